@@ -31,6 +31,7 @@ STAGING = (
     models.STG_WORLD_BANK_INDICATORS,
 )
 GOLD_MODELS = (DIM_COUNTRY, FCT_COUNTRY_INDICATORS_YEARLY, DQ_INDICATOR_COVERAGE)
+TABLES = (*(LOOKUP_TABLES[name] for name in LOOKUPS), INT_COUNTRIES, *GOLD_MODELS)
 
 
 def _write_silver(sources: Sources, lake: Lake) -> Tables:

@@ -75,6 +75,16 @@ class BuildResult:
         """Whether no check of error severity failed."""
         return all(layer.status != ERROR for layer in self.layers)
 
+    def describe(self) -> str:
+        """Each layer's status and failed checks, as lines for a log."""
+        lines = []
+        for layer in self.layers:
+            lines.append(f"{self.domain} {layer.layer}: {layer.status}")
+            for check in sorted(layer.failed_checks):
+                subject = f"{check.table_name}.{check.column_name}".rstrip(".")
+                lines.append(f"  {check.status}: {check.check_name} on {subject} ({check.failures})")
+        return "\n".join(lines)
+
 
 def _new_run_id() -> str:
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:6]}"

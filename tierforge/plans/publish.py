@@ -1,25 +1,20 @@
 """Publishing every model under its name in its layer's catalog schema."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierforge.countries.models import INT_COUNTRIES
 from tierforge.operators.cleaning import union_all
-from tierforge.plans import countries
-from tierforge.plans.lookups import LOOKUP_TABLES
+from tierforge.plans import countries, weather
+from tierforge.plans.domains import DOMAINS
 from tierforge.sources import Lake, Sources
 from tierforge.sources.catalog import LayerCatalog
 from tierforge.sources.lake import SILVER
-from tierforge.weather import models as weather
 
-VIEWS = (weather.STG_WEATHER_HOURLY, weather.STG_LOCATIONS, *countries.STAGING)
-TABLES = (
-    *LOOKUP_TABLES.values(),
-    *(weather.INT_WEATHER_HOURLY, weather.DIM_CITY, weather.FCT_WEATHER_DAILY),
-    *(INT_COUNTRIES, *countries.GOLD_MODELS),
-)
+_VIEWS = {weather.DOMAIN: weather.STAGING, countries.DOMAIN: countries.STAGING}
+_TABLES = {weather.DOMAIN: weather.TABLES, countries.DOMAIN: countries.TABLES}
 
 
 @dataclass(frozen=True)
@@ -32,20 +27,22 @@ class Published:
     identifier: str
 
 
-def publish_lake(sources: Sources, lake: Lake, prefix: str = "") -> list[Published]:
-    """Publish the staging views and all tables built so far in ``<prefix>silver`` and ``…gold``.
+def publish_lake(
+    sources: Sources, lake: Lake, prefix: str = "", domains: Collection[str] = DOMAINS
+) -> list[Published]:
+    """Publish the domains' staging views and stored tables in the schemas ``<prefix><layer>``.
 
-    Run it after each build. Views follow the raw tables by themselves, but a table's name shows
-    the version that was last published, so consumers never see one that failed its gate.
+    Views follow the raw tables by themselves. A table's name shows the version that was last
+    published, so if only accepted builds are published, consumers never see one that failed.
     """
     catalog, entries = LayerCatalog(lake, prefix), []
-    for view in VIEWS:
-        identifier = catalog.publish_query(view.view_sql(sources), SILVER, view.name)
-        entries.append(Published(catalog.schema_name(SILVER), view.name, "view", identifier))
-    for spec in TABLES:
-        if (table := lake.table(spec)).exists():
-            identifier = catalog.publish_to_layer(table, spec.layer, spec.name)
-            entries.append(Published(catalog.schema_name(spec.layer), spec.name, "table", identifier))
+    for domain in domains:
+        for view in _VIEWS[domain]:
+            name = catalog.publish_query(view.view_sql(sources), SILVER, view.name)
+            entries.append(Published(catalog.schema_name(SILVER), view.name, "view", name))
+        for spec in _TABLES[domain]:
+            name = catalog.publish_to_layer(lake.table(spec), spec.layer, spec.name)
+            entries.append(Published(catalog.schema_name(spec.layer), spec.name, "table", name))
     return entries
 
 

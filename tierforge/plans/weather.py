@@ -9,7 +9,7 @@ from functools import partial
 
 from tierforge.operators.incremental import LoadWindow, incremental_load
 from tierforge.plans.layers import BuildResult, Gate, Layer, LayerResult, Run
-from tierforge.plans.lookups import store_lookups
+from tierforge.plans.lookups import LOOKUP_TABLES, store_lookups
 from tierforge.quality.checks import Tables
 from tierforge.session import run_together
 from tierforge.sources import Lake, Sources, StoredTable
@@ -18,6 +18,9 @@ from tierforge.weather import checks, models
 
 DOMAIN = "weather"
 INPUTS = ("weather_hourly", "weather_locations", "weather_codes")
+STAGING = (models.STG_WEATHER_HOURLY, models.STG_LOCATIONS)
+GOLD_MODELS = (models.DIM_CITY, models.FCT_WEATHER_DAILY)
+TABLES = (LOOKUP_TABLES["weather_codes"], models.INT_WEATHER_HOURLY, *GOLD_MODELS)
 
 
 def load_codes(sources: Sources, lake: Lake) -> Tables:
@@ -96,10 +99,9 @@ def build_weather(
         )
         return {models.DIM_CITY.name: cities.read(), models.FCT_WEATHER_DAILY.name: daily.read()}
 
-    gold_checks = checks.gold_checks(window.start, window.end)
     layers = (
         Layer(BRONZE, bronze, checks.BRONZE_CHECKS),
         Layer(SILVER, silver, checks.SILVER_CHECKS, [models.INT_WEATHER_HOURLY]),
-        Layer(GOLD, gold, gold_checks, [models.DIM_CITY, models.FCT_WEATHER_DAILY]),
+        Layer(GOLD, gold, checks.gold_checks(window.start, window.end), GOLD_MODELS),
     )
     return Run(lake, DOMAIN, window.start).build(layers, gate)
