@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierforge.operators.cleaning import keep_valid_rows
+from tierforge.session import planned_bytes
 
 BROADCAST_LIMIT_BYTES = 1 << 20
 
 
 def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Mark ``df`` for broadcast if Spark sizes it within the limit; else leave it to a shuffle."""
-    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return F.broadcast(df) if size <= limit_bytes else df
+    return F.broadcast(df) if planned_bytes(df) <= limit_bytes else df
 
 
 def lookup_enrich(

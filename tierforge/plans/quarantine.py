@@ -7,11 +7,11 @@ from tierforge.operators.cleaning import union_all
 from tierforge.operators.summaries import summarize
 from tierforge.sources import Lake, Sources
 from tierforge.sources.lake import SILVER, TableSpec
-from tierforge.weather.models import STG_WEATHER_HOURLY, int_weather_hourly
+from tierforge.weather.models import READING_KEY, STG_WEATHER_HOURLY, int_weather_hourly
 from tierforge.weather.screening import screen_readings
 
-SCREENED_HOURLY = TableSpec(SILVER, "int_weather_hourly_screened", day_column="observed_date")
-QUARANTINE = TableSpec(SILVER, "weather_hourly_quarantine", day_column="dt")
+SCREENED_HOURLY = TableSpec(SILVER, "int_weather_hourly_screened", "observed_date", READING_KEY)
+QUARANTINE = TableSpec(SILVER, "weather_hourly_quarantine", "dt")
 
 
 def load_with_quarantine(sources: Sources, lake: Lake) -> DataFrame:

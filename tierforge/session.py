@@ -18,12 +18,17 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# One machine holds small files, which Spark's defaults would leave to one or two cores.
+# One machine holds small files, which Spark's defaults would leave to one or two cores. On its own
+# disk, the default way of writing stream checkpoints starts several processes for every file.
 _LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
@@ -65,6 +70,17 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def planned_bytes(df: DataFrame) -> int:
+    """The optimizer's size for ``df``: that of the files for a scan, a wary estimate otherwise."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def input_bytes(df: DataFrame) -> int:
+    """The size of everything that ``df`` reads, before any filter."""
+    inputs = df._jdf.queryExecution().withCachedData().collectLeaves()
+    return sum(int(inputs.apply(i).computeStats().sizeInBytes()) for i in range(inputs.size()))
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit independent Spark actions at once, so that a small one never idles the cluster.
 

@@ -21,6 +21,7 @@ class TableSpec:
     layer: str
     name: str
     day_column: str | None = None
+    cluster_by: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,8 @@ class Lake:
 
     def table(self, spec: TableSpec) -> StoredTable:
         """The table that ``spec`` describes, whether or not it has been written yet."""
-        return StoredTable(self.spark, f"{self.location(spec.layer)}/{spec.name}", spec.day_column)
+        path = f"{self.location(spec.layer)}/{spec.name}"
+        return StoredTable(self.spark, path, spec.day_column, spec.cluster_by)
 
     def replace_tables(self, contents: Mapping[TableSpec, DataFrame]) -> dict[str, DataFrame]:
         """Replace independent tables side by side, and return their stored rows by name."""

@@ -1,15 +1,18 @@
 """Where the inputs are and how they are read: Parquet, hand-kept CSV, or a catalog table."""
 
 import posixpath
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierforge.session import input_bytes
 from tierforge.sources.schemas import INPUTS, schema_of
 
+RANGE_LAYOUT_BYTES = 8 << 30
+
 _CATALOG_PREFIX = "table:"
 
 # RFC 4180, with every character of a field kept as typed.
@@ -31,12 +34,22 @@ def read_source(spark: SparkSession, location: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(location)
 
 
-def write_partitioned(df: DataFrame, location: str, day_column: str) -> None:
-    """Write ``df`` to a new location as one folder per day.
+def write_partitioned(
+    df: DataFrame, location: str, day_column: str, cluster_by: Sequence[str] = ()
+) -> None:
+    """Write ``df`` to a new location as one folder per day, in the order of ``cluster_by``.
 
-    Rebalancing gathers a small day into one file and splits a large one over many tasks.
+    Rebalancing gathers a small day into one file and splits a large one over many tasks, but at
+    arbitrary rows. A large input is therefore cut into key ranges instead, at the cost of a
+    sampling pass. An entity's rows then lie together, so they compress well, a filter on it skips
+    files, and a later aggregate by it has next to nothing to shuffle.
     """
-    df.hint("rebalance", day_column).write.partitionBy(day_column).parquet(location)
+    order = [day_column, *cluster_by]
+    if cluster_by and input_bytes(df) > RANGE_LAYOUT_BYTES:
+        spread = df.repartitionByRange(*order)
+    else:
+        spread = df.hint("rebalance", day_column)
+    spread.sortWithinPartitions(*order).write.partitionBy(day_column).parquet(location)
 
 
 def load_seed(spark: SparkSession, location: str, schema: str) -> DataFrame:

@@ -44,11 +44,16 @@ def day_of(folder: str) -> str:
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table at ``path``, stored as one folder per value of ``day_column`` if that is given."""
+    """A table at ``path``.
+
+    With ``day_column``, it has one folder per day, whose rows are ordered by ``cluster_by``.
+    Those columns should tell a day's rows apart, so that no key is too large to split.
+    """
 
     spark: SparkSession
     path: str
     day_column: str | None = None
+    cluster_by: tuple[str, ...] = ()
 
     def exists(self) -> bool:
         """Whether any write has completed, even one without rows."""
@@ -136,7 +141,7 @@ class StoredTable:
         if self.day_column is None:
             df.write.parquet(folder)
         else:
-            write_partitioned(df, folder, self.day_column)
+            write_partitioned(df, folder, self.day_column, self.cluster_by)
 
     def _folders_of(self, load: str) -> list[str]:
         if self.day_column is None:

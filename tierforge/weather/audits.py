@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tierforge.functions.conditions import differs, first_label
 from tierforge.functions.dates import HOURS_PER_DAY, utc_timestamp
 from tierforge.operators.cleaning import classify, keep_valid_rows, union_all
-from tierforge.operators.joins import join_dimension
+from tierforge.operators.joins import join_dimension, restrict_to_members
 from tierforge.operators.latest import latest_per_key
 from tierforge.operators.panel import count_values, coverage_of_counts, densify
 from tierforge.operators.series import covered_hours, missing_hour_runs, revision_summary
@@ -68,11 +68,16 @@ def lookback_drift(staged: DataFrame, last_full_load: datetime, lookback_days: i
 
 
 def reingestion_changes(staged: DataFrame) -> DataFrame:
-    """For each reading loaded more than once: how often it changed and what it lost."""
-    rows = keep_valid_rows(staged, READING_KEY).drop("dt")
+    """For each reading loaded more than once: how often it changed and what it lost.
+
+    Most readings load once. A narrow aggregate finds the others, and only those are put in order.
+    """
+    is_reloaded = {"is_reloaded": F.min("ingested_at") < F.max("ingested_at")}
+    loads = summarize(keep_valid_rows(staged, READING_KEY), READING_KEY, is_reloaded)
+    rows = restrict_to_members(staged.drop("dt"), loads.where("is_reloaded"), READING_KEY)
     versions = latest_per_key(rows, [*READING_KEY, "ingested_at"], order_by=[])
     revised = revision_summary(versions, READING_KEY, "ingested_at", OBSERVED_VALUES)
-    return revised.where(F.col("versions") > 1).select(
+    return revised.select(
         *READING_KEY,
         "versions",
         "changed_versions",

@@ -19,14 +19,14 @@ from tierforge.operators.summaries import count_positive, summarize
 from tierforge.sources.lake import GOLD, SILVER, TableSpec
 from tierforge.sources.staging import StagingModel
 
-INT_WEATHER_HOURLY = TableSpec(SILVER, "int_weather_hourly", day_column="observed_date")
-DIM_CITY = TableSpec(GOLD, "dim_city")
-FCT_WEATHER_DAILY = TableSpec(GOLD, "fct_weather_daily", day_column="observed_date")
-
 READING_KEY = ("city", "observed_at")
 DAILY_KEY = ("city", "observed_date")
 CITY_ATTRIBUTES = ("state", "region", "latitude", "longitude")
 
+INT_WEATHER_HOURLY = TableSpec(SILVER, "int_weather_hourly", "observed_date", READING_KEY)
+DIM_CITY = TableSpec(GOLD, "dim_city")
+FCT_WEATHER_DAILY = TableSpec(GOLD, "fct_weather_daily", "observed_date", ("city",))
+
 # What is physically possible, per measure.
 PHYSICAL_RANGES = {
     "temperature_c": Bounds(-60, 60),
