@@ -13,6 +13,8 @@ def spark(tmp_path_factory):
     session = create_local_session(
         cores=4,
         settings={
+            # Every task gets a second attempt, as it would on a cluster.
+            "spark.master": "local[4,2]",
             "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
             # A zone with daylight saving, because no result may depend on the session's zone.

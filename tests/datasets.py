@@ -86,7 +86,13 @@ def rest_country(code: str | None, number: int = 2, **changes) -> dict:
 
 
 def bank_country(code: str | None, number: int = 2, **changes) -> dict:
-    return {"iso3": code, "name": f"Bank {code}", "is_aggregate": False, **_filed(number), **changes}
+    return {
+        "iso3": code,
+        "name": f"Bank {code}",
+        "is_aggregate": False,
+        **_filed(number),
+        **changes,
+    }
 
 
 def indicator(code, indicator_id, year, value, number: int = 2) -> dict:

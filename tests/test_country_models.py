@@ -36,7 +36,14 @@ def test_the_newest_snapshot_is_chosen_before_any_other_filter(spark):
 
 
 def test_every_crosswalk_outcome(spark):
-    rules = {"OLD": " NEW\t", "NIL": "", "LOST": "new", "SAME": "SAME", "RIVAL": "AAA", "GONE": "AAA"}
+    rules = {
+        "OLD": " NEW\t",
+        "NIL": "",
+        "LOST": "new",
+        "SAME": "SAME",
+        "RIVAL": "AAA",
+        "GONE": "AAA",
+    }
     inputs = staged_registries(
         sources_of(
             spark,
@@ -48,7 +55,8 @@ def test_every_crosswalk_outcome(spark):
         )
     )
     countries = models.int_countries(*inputs)
-    assert tuples(countries, "world_bank_iso3", "country_key", "match_status", "has_crosswalk_rule") == [
+    shown = ("world_bank_iso3", "country_key", "match_status", "has_crosswalk_rule")
+    assert tuples(countries, *shown) == [
         (None, "NIL", models.REST_ONLY, False),
         ("AAA", "AAA", models.IN_BOTH, False),
         ("LOST", "LOST", models.BANK_ONLY, True),
@@ -107,9 +115,13 @@ def test_the_panel_is_complete_and_finds_indicators_under_the_banks_code(spark):
 
 def test_coverage_is_graded_on_the_rounded_share_inside_the_window(spark):
     present = {2019: 0, 2020: 2249, 2024: 2248, 2025: 0, None: 0}
-    rows = [(year, 1.0 if n < count else None) for year, count in present.items() for n in range(2500)]
+    rows = [
+        (year, 1.0 if n < count else None) for year, count in present.items() for n in range(2500)
+    ]
     catalog = IndicatorCatalog([Indicator("GDP", "gdp_usd", min_coverage_pct=90.0)])
-    coverage = models.dq_indicator_coverage(frame(spark, "year int, gdp_usd double", rows), catalog, WINDOW)
+    coverage = models.dq_indicator_coverage(
+        frame(spark, "year int, gdp_usd double", rows), catalog, WINDOW
+    )
     assert tuples(coverage, "year", "coverage_pct", "in_reference_window", "status") == [
         (None, 0.0, None, models.BELOW_MINIMUM),
         (2019, 0.0, False, models.OUTSIDE_WINDOW),
@@ -142,7 +154,9 @@ def test_populations_may_differ_by_exactly_a_quarter_of_the_banks_figure(spark):
 
 
 def test_the_ends_of_the_indicator_ranges(spark):
-    schema = "country_key string, year int, " + ", ".join(f"{n} double" for n in checks.INDICATOR_RANGES)
+    schema = "country_key string, year int, " + ", ".join(
+        f"{n} double" for n in checks.INDICATOR_RANGES
+    )
     passing = {"inflation_pct": -100.0, "poverty_pct": 100.0, "life_expectancy_years": 10.0}
     rows = [{"country_key": "sound", **passing}, {"country_key": "no output", "gdp_usd": 0.0}]
     impossible = checks.impossible_indicators(frame(spark, schema, rows))
@@ -199,7 +213,9 @@ def test_the_nowcast_follows_the_last_five_values(spark):
     ignored = [indicator("AAA", "GDP", 2010, 0.0), indicator("AAA", "POP", 2020, 1.0)]
     sources = sources_of(spark, world_bank_indicators=[*line, *ignored])
     catalog = IndicatorCatalog.read(sources.read("indicator_catalog"))
-    nowcast = indicators.trend_nowcast(models.STG_WORLD_BANK_INDICATORS.read(sources), catalog, 2026)
+    nowcast = indicators.trend_nowcast(
+        models.STG_WORLD_BANK_INDICATORS.read(sources), catalog, 2026
+    )
     assert tuples(nowcast, "year", "points_used", "estimate") == [
         (year, 5, pytest.approx(1e12 + year, abs=0.01, rel=0)) for year in (2025, 2026)
     ]

@@ -32,9 +32,9 @@ def test_column_profiles(spark, damaged_dir):
     rows, database = approx_source_profile(spark, damaged_dir).collect(), connect(damaged_dir)
     assert len(rows) == 21
     for table, column, *figures in rows:
-        counts = f"SELECT count(*), count(*) - count({column}), count(DISTINCT {column}) FROM {table}"
-        total, nulls, distinct = database.sql(counts).fetchall()[0]
-        assert figures == [total, nulls, roughly(distinct)]
+        counts = f"SELECT count(*), count({column}), count(DISTINCT {column}) FROM {table}"
+        total, known, distinct = database.sql(counts).fetchall()[0]
+        assert figures == [total, total - known, roughly(distinct)]
 
 
 def test_reading_growth(spark, damaged_dir):

@@ -28,7 +28,9 @@ def test_stable_round_sends_halves_away_from_zero(spark):
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_stable_totals_equal_decimal_arithmetic(spark, partitions):
     chance = random.Random(1)
-    groups = [[Decimal(chance.randint(-900, 900)) / 20 for _ in range(n % 6 + 1)] for n in range(600)]
+    groups = [
+        [Decimal(chance.randint(-900, 900)) / 20 for _ in range(n % 6 + 1)] for n in range(600)
+    ]
     rows = [(key, float(value)) for key, group in enumerate(groups) for value in group]
     totals = (
         frame(spark, "key int, x double", rows)
@@ -37,7 +39,8 @@ def test_stable_totals_equal_decimal_arithmetic(spark, partitions):
         .agg(numeric.stable_sum(F.col("x")), numeric.stable_mean(F.col("x")))
     )
     assert tuples(totals) == [
-        (key, tenths(sum(group)), tenths(sum(group) / len(group))) for key, group in enumerate(groups)
+        (key, tenths(sum(group)), tenths(sum(group) / len(group)))
+        for key, group in enumerate(groups)
     ]
 
 
@@ -68,7 +71,9 @@ def test_ratios(spark):
 def test_clock_hours_ignore_the_sessions_daylight_saving(spark):
     skipped_in_new_york = datetime(2026, 3, 8, 2, 30)
     moments = [skipped_in_new_york, datetime(1969, 12, 31, 23, 59), datetime(9999, 12, 31, 23, 1)]
-    hours = evaluate(spark, "t timestamp_ntz", [(t,) for t in moments], dates.clock_hour(F.col("t")))
+    hours = evaluate(
+        spark, "t timestamp_ntz", [(t,) for t in moments], dates.clock_hour(F.col("t"))
+    )
     assert hours == [moment.replace(minute=0) for moment in moments]
 
 
@@ -91,16 +96,19 @@ def test_text_forms(spark):
 
     assert forms(text.strip_to_null, " A B\t\n", " \t", "", None) == ["A B", None, None, None]
     assert forms(text.plain_name, " ÎLE Verde , Rep.", ", Rep.", None) == ["île verde", None, None]
-    spellings = forms(text.spelling_key, "Najorovoße", "NAHJOROVOSSE, Rep.", "New Nájorovosse", "Io")
+    spellings = forms(
+        text.spelling_key, "Najorovoße", "NAHJOROVOSSE, Rep.", "New Nájorovosse", "Io"
+    )
     assert spellings == ["NJRVS", "NJRVS", "NJRVS", None]
 
 
 def test_bounds_never_flag_null(spark):
     rows = [(x,) for x in (-1.0, 0.0, 100.0, 100.5, None)]
     closed, positive = conditions.Bounds(0, 100), conditions.Bounds(low=0, low_included=False)
-    x = F.col("x")
-    assert evaluate(spark, "x double", rows, closed.includes(x)) == [False, True, True, False, False]
-    assert evaluate(spark, "x double", rows, positive.excludes(x)) == [True, True, False, False, None]
+    inside = evaluate(spark, "x double", rows, closed.includes(F.col("x")))
+    outside = evaluate(spark, "x double", rows, positive.excludes(F.col("x")))
+    assert inside == [False, True, True, False, False]
+    assert outside == [True, True, False, False, None]
 
 
 def test_first_label_passes_over_unknown_conditions(spark):

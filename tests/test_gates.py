@@ -9,9 +9,23 @@ from tests import datasets
 from tests.datasets import at, day, frame, reading, rest_country, sources_of, tuples, whole_day
 from tierforge import cli
 from tierforge.countries.catalog import CoverageWindow
-from tierforge.operators.incremental import merge_into
-from tierforge.plans import Gate, build_domains, build_summary, build_weather, check_history
-from tierforge.quality import AcceptedValues, Assertion, NotNull, Relationships, Unique, quality_report
+from tierforge.operators.incremental import LoadWindow, merge_into
+from tierforge.plans import (
+    Gate,
+    build_domains,
+    build_summary,
+    build_weather,
+    check_history,
+    refresh_weather,
+)
+from tierforge.quality import (
+    AcceptedValues,
+    Assertion,
+    NotNull,
+    Relationships,
+    Unique,
+    quality_report,
+)
 from tierforge.quality.freshness import source_freshness
 from tierforge.sources import Lake
 from tierforge.sources.catalog import LayerCatalog
@@ -51,7 +65,9 @@ def test_freshness_limits_are_exclusive_and_an_empty_source_fails(spark):
     now = at(10)
     ages = {"ahead": -1, "edge": 24, "late": 24.5, "last chance": 48, "dead": 48.5}
     schema = "ingested_at timestamp_ntz"
-    tables = {n: frame(spark, schema, [(now - timedelta(hours=h),), (at(1),)]) for n, h in ages.items()}
+    tables = {
+        n: frame(spark, schema, [(now - timedelta(hours=h),), (at(1),)]) for n, h in ages.items()
+    }
     report = source_freshness({**tables, "empty": frame(spark, schema, [])}, now)
     assert tuples(report, "age_seconds", "status") == [
         (None, "error"),
@@ -86,8 +102,12 @@ def test_an_error_stops_only_its_own_domain_and_a_warning_stops_nothing(spark, l
 
 def test_a_team_can_relax_a_layer_and_add_its_own_assertion(spark, lake):
     sources = sources_of(spark, weather_hourly=[*whole_day("A", 1), reading("A", None)])
-    calm = Assertion("fct_weather_daily", "calm", lambda daily: daily.where("wind_speed_max_kmh > 1"))
-    result = build_weather(sources, lake, gate=Gate(warn_only=["bronze"], extra_checks={"gold": [calm]}))
+    calm = Assertion(
+        "fct_weather_daily", "calm", lambda daily: daily.where("wind_speed_max_kmh > 1")
+    )
+    result = build_weather(
+        sources, lake, gate=Gate(warn_only=["bronze"], extra_checks={"gold": [calm]})
+    )
     assert result.describe().splitlines() == [
         "weather bronze: warn",
         "  warn: not_null on weather_hourly.observed_at (1)",
@@ -97,6 +117,14 @@ def test_a_team_can_relax_a_layer_and_add_its_own_assertion(spark, lake):
     ]
 
 
+def test_an_old_fault_blocks_later_runs_unless_only_their_own_days_are_checked(spark, lake):
+    sources = sources_of(spark, weather_hourly=[reading(None, at(1)), *whole_day("A", 9)])
+    refresh_weather(sources, lake)
+    assert not build_weather(sources, lake, LoadWindow(day(9))).succeeded
+    assert build_weather(sources, lake, LoadWindow(day(9)), check_all_days=False).succeeded
+    assert not build_weather(sources, lake, LoadWindow(day(1)), check_all_days=False).succeeded
+
+
 def test_a_published_name_follows_its_table_only_when_published_again(spark, tmp_path):
     lake = Lake(spark, str(tmp_path / "lake"), {"gold": str(tmp_path / "gold's own")})
     catalog, table = LayerCatalog(lake, "follow_"), lake.table(TableSpec("gold", "facts", "day"))
@@ -133,10 +161,13 @@ def test_a_model_without_a_layer_goes_to_the_default_schema(spark, lake, tmp_pat
 
 
 def test_the_command_line_builds_checks_and_publishes_sound_data(spark, tmp_path, capsys):
-    arguments = ["--sources", datasets.write_inputs(tmp_path / "raw"), "--target", str(tmp_path / "lake")]
-    assert cli.main(["build", *arguments, "--run-date", "2026-02-01", "--publish", "cli_"], spark) == 0
+    sources = ["--sources", datasets.write_inputs(tmp_path / "raw")]
+    build = ["build", *sources, "--target", str(tmp_path / "lake"), "--run-date", "2026-02-01"]
+    assert cli.main([*build, "--publish", "cli_"], spark) == 0
     assert capsys.readouterr().out.count(": pass") == 6
-    kinds = [table.tableType for table in spark.catalog.listTables("cli_silver") if not table.isTemporary]
+    kinds = [
+        table.tableType for table in spark.catalog.listTables("cli_silver") if not table.isTemporary
+    ]
     assert sorted(kinds) == ["EXTERNAL"] * 5 + ["VIEW"] * 5
     report = "SELECT region FROM cli_gold.fct_weather_daily NATURAL JOIN cli_silver.stg_locations"
     assert tuples(spark.sql(report)) == [("Norte",), ("Norte",), ("Sul",), ("Sul",)]
@@ -144,8 +175,8 @@ def test_the_command_line_builds_checks_and_publishes_sound_data(spark, tmp_path
 
 def test_the_command_line_reports_failures_in_its_exit_code(spark, lake, tmp_path):
     sources = ["--sources", datasets.write_inputs(tmp_path, weather_hourly=[reading(None, at(1))])]
-    build = ["build", *sources, "--target", lake.root, "--domain", "weather", "--publish", "failed_"]
-    assert cli.main(build, spark) == 1
+    build = ["build", *sources, "--target", lake.root, "--domain", "weather"]
+    assert cli.main([*build, "--publish", "failed_"], spark) == 1
     assert not lake.table(INT_WEATHER_HOURLY).exists()
     assert not spark.catalog.databaseExists("failed_silver")
     assert cli.main(["freshness", *sources, "--as-of", "2026-01-03T00:00"], spark) == 0

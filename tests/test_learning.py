@@ -62,7 +62,8 @@ def test_poverty_beats_the_training_mean_on_later_years(spark, damaged_dir):
     result = queries.poverty_imputation_model(spark, damaged_dir)
     examples = f"""WITH {COUNTRY_MODELS}
         SELECT country_iso3, year,
-               max(value) FILTER (column_name = 'poverty_pct' AND value BETWEEN 0 AND 100) AS poverty_pct,
+               max(value) FILTER (column_name = 'poverty_pct' AND value BETWEEN 0 AND 100)
+                   AS poverty_pct,
                poverty_pct NOTNULL AND year <= 2021 AS is_training
         FROM published GROUP BY country_iso3, year
         HAVING count(*) FILTER (column_name IN ('gdp_usd', 'population') AND value > 0) = 2"""
@@ -91,16 +92,19 @@ def test_bands_are_tight_and_hold_most_later_readings(spark, damaged_dir):
     database = connect(damaged_dir)
     database.register("bands", bands)
     usable = f"""WITH {WEATHER_MODELS}, usable AS (
-        SELECT *, hour(observed_at) AS hour_of_day, observed_at < '2026-01-22' AS trains {USABLE})"""
+        SELECT *, hour(observed_at) AS hour_of_day,
+               observed_at < '2026-01-22' AS trains {USABLE})"""
     recounted = database.sql(
         f"""{usable}
-        SELECT city, hour_of_day, count(*) FILTER (trains), count(*) FILTER (NOT trains), low_c, high_c,
+        SELECT city, hour_of_day, count(*) FILTER (trains), count(*) FILTER (NOT trains),
+               low_c, high_c,
                count(*) FILTER (NOT trains AND (temperature_c < low_c OR temperature_c > high_c))
         FROM usable LEFT JOIN bands USING (city, hour_of_day)
         GROUP BY ALL HAVING count(*) FILTER (trains) >= 14"""
     )
     assert_same_rows(list(bands.itertuples(index=False)), recounted.fetchall())
-    (spread,) = database.sql(f"{usable} SELECT stddev_pop(temperature_c) FROM usable WHERE trains").fetchall()[0]
+    overall = f"{usable} SELECT stddev_pop(temperature_c) FROM usable WHERE trains"
+    [(spread,)] = database.sql(overall).fetchall()
     assert len(bands) >= 1000 and (bands.low_c <= bands.high_c).all()
     assert bands.test_outside.sum() <= 0.15 * bands.test_readings.sum()
     assert (bands.high_c - bands.low_c).mean() <= 2.2 * spread
@@ -108,9 +112,13 @@ def test_bands_are_tight_and_hold_most_later_readings(spark, damaged_dir):
 
 def test_a_band_ignores_wild_and_later_readings(spark):
     temperatures = {number: 20.0 for number in range(1, 21)} | {21: 60.0, 25: 20.0, 26: -30.0}
-    rows = [reading("A", at(number), temperature_2m=value) for number, value in temperatures.items()]
+    rows = [
+        reading("A", at(number), temperature_2m=value) for number, value in temperatures.items()
+    ]
     usable = usable_temperatures(STG_WEATHER_HOURLY.read(sources_of(spark, weather_hourly=rows)))
-    assert tuples(temperature_bands(usable, queries.FIRST_TEST_DAY)) == [("A", 0, 21, 2, 20.0, 20.0, 1)]
+    assert tuples(temperature_bands(usable, queries.FIRST_TEST_DAY)) == [
+        ("A", 0, 21, 2, 20.0, 20.0, 1)
+    ]
 
 
 def test_rain_beats_the_base_rate_and_sees_only_the_past(spark, damaged_dir):
@@ -124,14 +132,19 @@ def test_rain_beats_the_base_rate_and_sees_only_the_past(spark, damaged_dir):
     earlier = f"SELECT avg(rained::INT) FROM ({examples}) WHERE observed_date < '2026-01-22'"
     (base_rate,), rows = connect(damaged_dir).sql(earlier).fetchall()[0], forecasts.toPandas()
     assert rows.rain_probability.between(0, 1).all()
-    error, base_error = (((p - rows.rained) ** 2).mean() for p in (rows.rain_probability, base_rate))
+    error, base_error = (
+        ((p - rows.rained) ** 2).mean() for p in (rows.rain_probability, base_rate)
+    )
     assert error <= 0.9 * base_error
 
     turning_day = F.lit(queries.FIRST_TEST_DAY + timedelta(days=3))
     flood = F.when(F.col("observed_date") >= turning_day, 9.0).otherwise(F.col("precipitation_mm"))
     hourly = readings(STG_WEATHER_HOURLY.read(Sources(spark, damaged_dir)))
     flooded = forecast_rain(hourly.withColumn("precipitation_mm", flood), queries.FIRST_TEST_DAY)
-    so_far = (df.where(F.col("observed_date") <= turning_day).drop("rained") for df in (forecasts, flooded))
+    so_far = (
+        df.where(F.col("observed_date") <= turning_day).drop("rained")
+        for df in (forecasts, flooded)
+    )
     assert_same_rows(*(df.collect() for df in so_far))
 
 
@@ -161,11 +174,14 @@ def test_hidden_matches_are_found_again_and_swapped_ones_are_doubted(spark, medi
     data = CountryData(spark, medium_dir)
     codes = f"""WITH {COUNTRY_MODELS}
         SELECT country_key FROM countries GROUP BY ALL
-        HAVING count(*) = 1 AND bool_and(match_status = 'ambas' AND NOT has_crosswalk_rule) ORDER BY 1"""
+        HAVING count(*) = 1 AND bool_and(match_status = 'ambas' AND NOT has_crosswalk_rule)
+        ORDER BY 1"""
     matched = [code for (code,) in connect(medium_dir).sql(codes).fetchall()]
     hidden, swapped = matched[:30], matched[30:40]
     recoded = {code: code.lower() for code in hidden} | dict(zip(swapped, reversed(swapped)))
-    populations = data.indicators.where(F.col("indicator_id") == data.catalog.ids_by_column["population"])
+    populations = data.indicators.where(
+        F.col("indicator_id") == data.catalog.ids_by_column["population"]
+    )
     rest = data.rest.replace(recoded, subset=["alpha_3"])
     rows = review_matches(data.bank, rest, data.crosswalk, populations).collect()
 
@@ -195,7 +211,9 @@ def test_planted_faults_are_found_and_a_shared_heat_wave_is_not(spark):
     sources = sources_of(
         spark,
         weather_hourly=[*odd, *(made_up(c, n, h) for c in cities for n in days for h in range(24))],
-        weather_locations=[location(city, number) for city in [*cities, *cities] for number in days],
+        weather_locations=[
+            location(city, number) for city in [*cities, *cities] for number in days
+        ],
     )
     usable = usable_temperatures(STG_WEATHER_HOURLY.read(sources))
     faults = find_faults(usable, sources.read("weather_locations"))

@@ -100,12 +100,18 @@ def test_proximity_links_connect_exactly_what_all_pairs_would(spark):
         *two_rows(30, gap_km=1.002),
         *two_rows(40, gap_km=0.9995),
     ]
-    points = [(f"city {index % (len(places) - 5):03}", *place) for index, place in enumerate(places)]
+    points = [
+        (f"city {index % (len(places) - 5):03}", *place) for index, place in enumerate(places)
+    ]
     df = frame(spark, "city string, latitude double, longitude double", points)
     links = tuples(proximity_links(df, "city", radius_km=1.0))
 
     cities = {city for city, *_ in points}
-    near = [(a[0], b[0]) for a, b in itertools.combinations(points, 2) if haversine_km(a[1:], b[1:]) <= 1]
+    near = [
+        (a[0], b[0])
+        for a, b in itertools.combinations(points, 2)
+        if haversine_km(a[1:], b[1:]) <= 1
+    ]
     assert groups_by_search(cities, links) == groups_by_search(cities, near)
     assert len(links) < 2 * len(points) < len(near)
 

@@ -94,7 +94,9 @@ def test_reconciling_equals_a_full_outer_join(spark):
 
 def test_the_grid_has_the_observed_periods_only_including_null(spark):
     entities = frame(spark, "key string", [("a",), ("b",)])
-    facts = frame(spark, "key string, year int, x int", [("a", 2020, 1), ("a", None, 2), ("z", 2022, 3)])
+    facts = frame(
+        spark, "key string, year int, x int", [("a", 2020, 1), ("a", None, 2), ("z", 2022, 3)]
+    )
     grid = panel.build_grid(entities, panel.distinct_periods(facts, "year"))
     assert tuples(panel.densify(grid, facts, ["key", "year"])) == [
         (key, year, 1 if (key, year) == ("a", 2020) else None)
@@ -121,7 +123,11 @@ def test_pivot_takes_the_greatest_value_and_coverage_counts_the_gaps(spark):
 
 def test_date_spine_includes_both_ends(spark):
     start, end = date(2024, 2, 28), date(2024, 3, 1)
-    assert tuples(panel.date_spine(spark, start, end, "day")) == [(start,), (date(2024, 2, 29),), (end,)]
+    assert tuples(panel.date_spine(spark, start, end, "day")) == [
+        (start,),
+        (date(2024, 2, 29),),
+        (end,),
+    ]
     with pytest.raises(ValueError):
         panel.date_spine(spark, end, start, "day")
 

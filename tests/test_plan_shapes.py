@@ -9,12 +9,12 @@ from tests.datasets import at, day, reading, rest_country, sources_of
 from tierforge.countries.models import STG_REST_COUNTRIES, STG_WORLD_BANK_INDICATORS
 from tierforge.countries.queries import coverage_report
 from tierforge.operators import joins, reconcile
-from tierforge.operators.incremental import date_window
 from tierforge.operators.panel import column_coverage
 from tierforge.quality.checks import required
 from tierforge.quality.report import quality_report
 from tierforge.session import materialize
 from tierforge.sources import Sources
+from tierforge.sources.days import DayRange
 from tierforge.sources.raw import write_partitioned
 from tierforge.weather import models
 from tierforge.weather.queries import weather_report
@@ -56,14 +56,17 @@ def test_a_hot_key_is_split_even_against_a_freshly_grouped_dimension(hot, nothin
 def test_reconciling_splits_a_hot_key_on_either_side(hot, nothing_is_small):
     even = hot.select("key").distinct()
     for left, right in ((hot, even), (even, hot)):
-        assert plan_of(reconcile.reconcile_sources(left, right, "key"), run=True).count("skew=true") == 2
+        reconciled = reconcile.reconcile_sources(left, right, "key")
+        assert plan_of(reconciled, run=True).count("skew=true") == 2
 
 
 def test_staging_splits_a_hot_country(spark, hot, nothing_is_small):
     sources = sources_of(spark)
     template = sources.read("world_bank_indicators")
     rows = hot.toDF("country_iso3", "country_name").withColumn("dt", F.lit("2026-01-01"))
-    staged = STG_WORLD_BANK_INDICATORS.read(sources.using(world_bank_indicators=rows.to(template.schema)))
+    staged = STG_WORLD_BANK_INDICATORS.read(
+        sources.using(world_bank_indicators=rows.to(template.schema))
+    )
     assert "skew=true" in plan_of(staged, run=True)
 
 
@@ -83,18 +86,23 @@ def test_deduplication_reduces_each_task_before_its_only_shuffle(spark, small_di
 
 
 def test_windows_and_snapshots_prune_raw_folders(spark, tmp_path):
-    given = sources_of(spark, weather_hourly=[reading("A", at(1))], rest_countries=[rest_country("AAA")])
+    given = sources_of(
+        spark, weather_hourly=[reading("A", at(1))], rest_countries=[rest_country("AAA")]
+    )
     folders = Sources(spark, str(tmp_path))
     for name in ("weather_hourly", "rest_countries"):
         write_partitioned(given.read(name), folders.location(name), "dt")
-    window = date_window(models.STG_WEATHER_HOURLY.read(folders), "dt", day(1))
+    window = DayRange(day(1)).select(models.STG_WEATHER_HOURLY.read(folders), "dt")
     assert re.search(r"PartitionFilters: \[[^]]*dt#\d+ >= 2026-01-01", plan_of(window))
-    assert re.search(r"PartitionFilters: \[[^]]*dt#\d+ = Subquery", plan_of(STG_REST_COUNTRIES.read(folders)))
+    assert re.search(
+        r"PartitionFilters: \[[^]]*dt#\d+ = Subquery", plan_of(STG_REST_COUNTRIES.read(folders))
+    )
 
 
 def test_coverage_and_not_null_checks_scan_a_table_once(spark, small_dir):
     raw = Sources(spark, small_dir).read("weather_hourly")
-    assert plan_of(column_coverage(raw, ["dt"], ["city", "latitude", "longitude"])).count("FileScan") == 1
+    coverage = column_coverage(raw, ["dt"], ["city", "latitude", "longitude"])
+    assert plan_of(coverage).count("FileScan") == 1
     checked = plan_of(quality_report(required("raw", "city", "observed_at"), {"raw": raw}))
     assert checked.count("FileScan") == 1 and "Or(IsNull(city),IsNull(observed_at))" in checked
 

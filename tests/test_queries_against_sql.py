@@ -27,6 +27,7 @@ EXPECTED = {
     countries.crosswalk_audit: country_sql.RULE_OUTCOMES_SQL,
     countries.crosswalk_candidates: country_sql.RULE_CANDIDATES_SQL,
     countries.dim_country: country_sql.COUNTRY_DIMENSION_SQL,
+    countries.dq_indicator_coverage: country_sql.INDICATOR_COVERAGE_SQL,
     countries.fct_country_indicators_yearly: country_sql.YEARLY_INDICATORS_SQL,
     countries.indicator_gap_fill: country_sql.CONTINUOUS_SERIES_SQL,
     countries.indicator_revisions: country_sql.INDICATOR_REVISIONS_SQL,
@@ -47,6 +48,7 @@ EXPECTED = {
     plans.publish_layers: plan_sql.PUBLISHED_MODELS_SQL,
     plans.source_checks: plan_sql.SOURCE_CHECKS_SQL,
     plans.source_freshness: plan_sql.SOURCE_FRESHNESS_SQL,
+    plans.source_volume_check: plan_sql.LOAD_VOLUMES_SQL,
     plans.weather_build: weather_sql.DAILY_SUMMARY_SQL,
     plans.weather_model_checks: plan_sql.WEATHER_MODEL_CHECKS_SQL,
     plans.weather_quarantine_load: plan_sql.QUARANTINE_ACCOUNT_SQL,
@@ -57,11 +59,15 @@ EXPECTED = {
     weather.check_not_null: weather_sql.MISSING_REQUIRED_VALUES_SQL,
     weather.city_day_gaps: weather_sql.INCOMPLETE_CITY_DAYS_SQL,
     weather.city_history: weather_sql.CITY_HISTORY_SQL,
+    weather.city_name_variants: weather_sql.MISSPELT_CITIES_SQL,
     weather.city_site_groups: weather_sql.SITE_GROUPS_SQL,
+    weather.fct_weather_daily: weather_sql.DAILY_SUMMARY_SQL,
     weather.incremental_drift_audit: weather_sql.LOOKBACK_DRIFT_SQL,
     weather.late_arrival_profile: weather_sql.ARRIVAL_DELAYS_SQL,
     weather.region_weather_rollup: weather_sql.WEEKLY_ROLLUP_SQL,
+    weather.stg_locations: weather_sql.CITY_DIMENSION_SQL,
     weather.stg_weather_hourly: weather_sql.STAGED_READINGS_SQL,
+    weather.weather_backfill_plan: weather_sql.BACKFILL_WINDOWS_SQL,
     weather.weather_hourly_gap_fill: weather_sql.REGULAR_TEMPERATURES_SQL,
     weather.weather_measure_coverage: weather_sql.MEASURE_COVERAGE_SQL,
     weather.weather_outages: weather_sql.OUTAGES_SQL,

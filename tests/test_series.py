@@ -17,7 +17,9 @@ HOUR = timedelta(hours=1)
 @pytest.mark.parametrize("start", [datetime(2026, 3, 5), datetime(1969, 12, 28)])
 def test_missing_hour_runs(spark, start):
     chance = random.Random(2)
-    covered = {share: [h for h in range(200) if chance.random() < share] for share in (0.02, 0.5, 0.97)}
+    covered = {
+        share: [h for h in range(200) if chance.random() < share] for share in (0.02, 0.5, 0.97)
+    }
     covered[1.0] = [*range(24), *range(72, 120)]
     rows = [
         (key, start + hour * HOUR + timedelta(minutes=minute))
@@ -51,11 +53,20 @@ def test_interpolation_also_across_block_borders(spark, max_step):
             if max_step is None or b - a <= max_step:
                 slope = (high - low) / (b - a)
                 expected += [(key, at, low + slope * (at - a), True) for at in range(a + 1, b)]
-    assert_same_rows(series.interpolate_gaps(df, ["key"], "at", "value", max_step).collect(), expected)
+    assert_same_rows(
+        series.interpolate_gaps(df, ["key"], "at", "value", max_step).collect(), expected
+    )
 
 
 def test_version_history_starts_a_version_on_every_change(spark):
-    rows = [("a", 1, None), ("a", 2, None), ("a", 5, "x"), ("a", 9, "x"), ("a", 10, None), ("b", 3, "y")]
+    rows = [
+        ("a", 1, None),
+        ("a", 2, None),
+        ("a", 5, "x"),
+        ("a", 9, "x"),
+        ("a", 10, None),
+        ("b", 3, "y"),
+    ]
     df = frame(spark, "key string, day int, state string", rows)
     assert tuples(series.version_history(df, ["key"], "day", ["state"])) == [
         ("a", 1, None, 1, 5, 2),
@@ -66,7 +77,9 @@ def test_version_history_starts_a_version_on_every_change(spark):
 
 
 def test_runs_break_on_a_change_and_on_a_long_gap(spark):
-    df = frame(spark, "key int, at int, x int", [(0, 1, 7), (0, 3, 7), (0, 6, 7), (0, 7, 8), (0, 8, 8)])
+    df = frame(
+        spark, "key int, at int, x int", [(0, 1, 7), (0, 3, 7), (0, 6, 7), (0, 7, 8), (0, 8, 8)]
+    )
     runs = series.number_runs(df, ["key"], "at", F.col("x"), max_step=2)
     assert tuples(runs, "at", "run") == [(1, 1), (3, 1), (6, 2), (7, 3), (8, 3)]
 

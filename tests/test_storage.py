@@ -5,14 +5,16 @@ from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.datasets import at, day, frame, reading, sources_of, tuples
+from tests.datasets import at, day, frame, reading, sources_of, tuples, write_rows
 from tierforge.operators.incremental import LoadWindow, RepeatedKeysError, merge_into
 from tierforge.plans.lookups import LOOKUP_TABLES, InvalidLookupError, load_lookups
 from tierforge.session import materialize, run_together, scratch_path
-from tierforge.sources import Sources, StoredTable, files
+from tierforge.sources import Sources, StoredTable, files, raw
+from tierforge.sources.days import DayRange
 from tierforge.sources.raw import export_seed, load_seed, write_partitioned
 
 SCHEMA = "key string, day date, x int"
@@ -33,7 +35,13 @@ def data_files(table):
 def test_merge_replaces_adds_and_rewrites_only_the_touched_days(spark, table):
     first_day = table.read([day(1)]).inputFiles()
     batch = frame(spark, SCHEMA, [("a", day(2), None), (None, day(2), 0), ("c", day(3), 5)])
-    merged = [(None, day(2), 0), ("a", day(1), 1), ("a", day(2), None), ("b", day(2), 3), ("c", day(3), 5)]
+    merged = [
+        (None, day(2), 0),
+        ("a", day(1), 1),
+        ("a", day(2), None),
+        ("b", day(2), 3),
+        ("c", day(3), 5),
+    ]
     assert tuples(merge_into(table, batch, KEYS).read()) == merged
     assert tuples(merge_into(table, batch, KEYS).read()) == merged
     assert table.read([day(1)]).inputFiles() == first_day
@@ -60,7 +68,9 @@ def test_merge_adds_new_columns_and_drops_none(spark, table):
 
 def test_merge_refuses_to_change_a_stored_type(spark, table):
     with pytest.raises(ValueError, match="x:int"):
-        merge_into(table, frame(spark, "key string, day date, x double", [("a", day(1), 0.5)]), KEYS)
+        merge_into(
+            table, frame(spark, "key string, day date, x double", [("a", day(1), 0.5)]), KEYS
+        )
 
 
 def test_empty_tables_and_batches_and_null_days(spark, tmp_path):
@@ -79,17 +89,32 @@ def test_replacing_leaves_no_old_day_but_open_readers_keep_their_rows(spark, tab
     table.replace(frame(spark, "day date, z int", [(day(2), 7)]))
     assert tuples(table.read()) == [(day(2), 7)]
     assert opened.count() == 4
-    assert table.unused_folders() == old_folders
+    assert table.unused_paths() == [*old_folders, f"{table.path}/_pointers/00000001.json"]
 
 
 def test_a_replacement_that_fails_in_a_task_leaves_the_old_table(spark, table):
     before = tuples(table.read())
-    poisoned = table.read().withColumn("x", F.when(F.col("x") < 4, 0).otherwise(F.raise_error("lost")))
+    poisoned = table.read().withColumn(
+        "x", F.when(F.col("x") < 4, 0).otherwise(F.raise_error("lost"))
+    )
     with pytest.raises(SPARK_FAILURE):
         table.replace(poisoned)
     assert tuples(table.read()) == before
 
 
+def test_tasks_that_die_halfway_through_a_write_double_no_row(spark, tmp_path, settings):
+    def lost_once(batches):
+        for number, batch in enumerate(batches):
+            if number == 3 and TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("a lost executor, made up for the test")
+            yield batch
+
+    settings({"spark.sql.files.maxRecordsPerFile": "8000"})
+    rows = spark.range(0, 100_000, 1, 2).mapInArrow(lost_once, "id long")
+    stored = StoredTable(spark, str(tmp_path)).replace(rows).read()
+    assert stored.agg(F.count("id"), F.count_distinct("id")).first() == (100_000, 100_000)
+
+
 def test_files_of_a_stopped_write_never_show_as_rows(spark, table, monkeypatch):
     before, files_before = tuples(table.read()), data_files(table)
     batch = frame(spark, SCHEMA, [("c", day(2), 5)])
@@ -98,7 +123,7 @@ def test_files_of_a_stopped_write_never_show_as_rows(spark, table, monkeypatch):
         with pytest.raises(ZeroDivisionError):
             merge_into(table, batch, KEYS)
     assert len(data_files(table)) > len(files_before)
-    assert tuples(table.read()) == before and table.unused_folders() == []
+    assert tuples(table.read()) == before and table.unused_paths() == []
     assert tuples(merge_into(table, batch, KEYS).read()) == [*before, ("c", day(2), 5)]
 
 
@@ -115,17 +140,41 @@ def test_windows_are_validated():
 
 
 def test_a_read_of_some_days_opens_only_their_folders(spark, tmp_path):
-    raw = sources_of(spark, weather_hourly=[reading("A", at(n)) for n in (1, 2, 3)])
-    write_partitioned(raw.read("weather_hourly"), str(tmp_path / "landing"), "dt")
+    given = sources_of(spark, weather_hourly=[reading("A", at(n)) for n in (1, 2, 3)])
+    write_partitioned(given.read("weather_hourly"), str(tmp_path / "landing"), "dt")
     for file in (tmp_path / "landing" / "dt=2026-01-01").glob("*.parquet"):
         file.write_bytes(b"damaged on purpose for this test")
-    folders = Sources(spark, str(tmp_path), {"weather_hourly": "landing"}).read("weather_hourly")
-    assert folders.dtypes == raw.read("weather_hourly").dtypes
+    landed = Sources(spark, str(tmp_path), {"weather_hourly": "landing"})
+    assert len(landed.read("weather_hourly", DayRange(day(2))).inputFiles()) == 2
+    assert landed.read("weather_hourly", DayRange(day(4))).collect() == []
+    folders = landed.read("weather_hourly")
+    assert folders.dtypes == given.read("weather_hourly").dtypes
     assert len(folders.where(F.col("dt").between("2026-01-02", "2026-01-03")).collect()) == 2
     with pytest.raises(SPARK_FAILURE):
         folders.collect()
 
 
+def test_pinned_inputs_do_not_see_files_that_land_later(spark, tmp_path):
+    live = Sources(spark, names={"weather_hourly": str(tmp_path)})
+    write_rows(tmp_path / "1.parquet", "weather_hourly", [reading("A", at(1))])
+    pinned = live.pinned("weather_hourly")
+    write_rows(tmp_path / "2.parquet", "weather_hourly", [reading("B", at(1))])
+    assert [sources.read("weather_hourly").count() for sources in (pinned, live)] == [1, 2]
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_a_hot_day_is_split_and_a_large_one_into_key_ranges(
+    spark, tmp_path, settings, monkeypatch, is_large
+):
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"})
+    monkeypatch.setattr(raw, "RANGE_LAYOUT_BYTES", 0 if is_large else 10**9)
+    rows = spark.range(0, 200_000, 1, 4).select(F.lit(day(1)), F.xxhash64("id")).toDF("day", "key")
+    stored = StoredTable(spark, str(tmp_path), "day", ("key",)).replace(rows).read()
+    per_file = stored.groupBy("_metadata.file_name").agg(F.min("key"), F.max("key"))
+    ends = [end for span in tuples(per_file.drop("file_name")) for end in span]
+    assert len(ends) >= 6 and (ends == sorted(ends)) == is_large
+
+
 def test_an_input_can_be_a_catalog_table_and_gets_the_declared_types(spark):
     spark.sql("SELECT 'Fair' AS description, 1 AS weather_code").createOrReplaceTempView("wmo")
     codes = Sources(spark, names={"weather_codes": "table:wmo"}).read("weather_codes")
@@ -136,8 +185,23 @@ def test_an_input_can_be_a_catalog_table_and_gets_the_declared_types(spark):
 
 def test_csv_returns_every_text_as_typed(spark, tmp_path):
     texts = [
-        *("a,b", 'say "hi"', '"', '""', "back\\slash", 'ends in \\"', "\\", "#hash", "null", "\\N"),
-        *("two\nlines", "windows\r\nlines", "lone\rreturn", "\n", " padded\t", " ", "céu 😀"),
+        "a,b",
+        'say "hi"',
+        '"',
+        '""',
+        "back\\slash",
+        'ends in \\"',
+        "\\",
+        "#hash",
+        "null",
+        "\\N",
+        "two\nlines",
+        "windows\r\nlines",
+        "lone\rreturn",
+        "\n",
+        " padded\t",
+        " ",
+        "céu 😀",
         "long " * 20_000,
     ]
     schema = "text string, n int"
@@ -164,7 +228,10 @@ def test_a_bad_lookup_file_replaces_nothing(spark, lake, tmp_path, content, fail
     load_lookups(sources.using(weather_codes="good.csv"), lake, ["weather_codes"])
     with pytest.raises(failure):
         load_lookups(sources.using(weather_codes="bad.csv"), lake, ["weather_codes"])
-    assert tuples(lake.table(LOOKUP_TABLES["weather_codes"]).read()) == [(1, "Fair, dry"), (2, None)]
+    assert tuples(lake.table(LOOKUP_TABLES["weather_codes"]).read()) == [
+        (1, "Fair, dry"),
+        (2, None),
+    ]
 
 
 def test_intermediate_results_go_to_the_configured_shared_folder(spark):

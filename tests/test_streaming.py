@@ -48,7 +48,9 @@ def interrupted(whole, lake, tmp_path, monkeypatch):
 
 
 def batch_hourly(sources):
-    return models.int_weather_hourly(models.STG_WEATHER_HOURLY.read(sources), sources.read("weather_codes"))
+    return models.int_weather_hourly(
+        models.STG_WEATHER_HOURLY.read(sources), sources.read("weather_codes")
+    )
 
 
 def test_hourly_stream_equals_the_batch_model(whole, lake, interrupted):
@@ -72,7 +74,9 @@ def test_city_stream_equals_the_batch_dimension(whole, lake, interrupted):
 
 def test_a_repeated_batch_is_not_counted_twice(whole, lake, interrupted):
     interrupted(monitors.count_faults, "weather_hourly")
-    expected = fault_counts(*map(whole.read, ["weather_hourly", "weather_locations", "weather_codes"]))
+    expected = fault_counts(
+        *map(whole.read, ["weather_hourly", "weather_locations", "weather_codes"])
+    )
     assert tuples(lake.table(monitors.FAULTS_PER_HOUR).read()) == tuples(expected)
 
 
@@ -115,7 +119,10 @@ def test_only_the_newest_snapshot_is_kept(lake, deliver):
 
 def test_a_city_grows_stale_without_receiving_a_row(lake, deliver):
     for hours, status in ((24, "pass"), (48, "warn"), (49, "error")):
-        rows = [reading(None, None, ingested_at=at(1, hours)), reading("A", None, ingested_at=at(1))]
+        rows = [
+            reading(None, None, ingested_at=at(1, hours)),
+            reading("A", None, ingested_at=at(1)),
+        ]
         deliver(monitors.track_city_activity, "weather_hourly", rows if hours == 24 else rows[:1])
         assert tuples(monitors.city_freshness(lake)) == [("A", at(1), None, 1, status)]
 

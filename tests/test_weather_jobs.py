@@ -6,7 +6,7 @@ from tests.datasets import at, day, frame, location, reading, sources_of, tuples
 from tierforge.operators.incremental import LoadWindow
 from tierforge.plans import check_history, load_with_quarantine, refresh_weather, run_weather_days
 from tierforge.plans.quarantine import QUARANTINE, SCREENED_HOURLY
-from tierforge.plans.weather import load_daily, load_hourly
+from tierforge.plans.weather import catch_up_daily, load_daily, load_hourly
 from tierforge.weather import audits, checks, models
 
 
@@ -54,7 +54,9 @@ def test_a_backfill_overwrites_even_a_reading_that_was_ingested_later(spark, lak
     revised = reading("A", at(1), temperature_2m=2.0, dt="2026-01-05", ingested_at=at(6))
     sources = feed(spark, original, revised)
     assert tuples(load_hourly(sources, lake).read(), "temperature_c") == [(2.0,)]
-    assert tuples(load_hourly(sources, lake, LoadWindow(day(1))).read(), "temperature_c") == [(1.0,)]
+    assert tuples(
+        load_hourly(sources, lake, LoadWindow(day(1))).read(), "temperature_c"
+    ) == [(1.0,)]
 
 
 def test_a_scheduled_run_summarizes_and_checks_its_own_day_only(spark, lake):
@@ -64,7 +66,9 @@ def test_a_scheduled_run_summarizes_and_checks_its_own_day_only(spark, lake):
     assert run_weather_days(sources, lake, day(9)).status == "pass"
     assert run_weather_days(sources, lake, day(10)).status == "error"
 
-    hourly, daily = (lake.table(s).read() for s in (models.INT_WEATHER_HOURLY, models.FCT_WEATHER_DAILY))
+    hourly, daily = (
+        lake.table(s).read() for s in (models.INT_WEATHER_HOURLY, models.FCT_WEATHER_DAILY)
+    )
     balance = audits.layer_balance(hourly, daily)
     assert tuples(balance, "observed_date", "hourly_rows", "daily_hours") == [
         (day(1), 2, 1),
@@ -76,6 +80,16 @@ def test_a_scheduled_run_summarizes_and_checks_its_own_day_only(spark, lake):
     ]
 
 
+def test_catching_up_repairs_the_days_that_late_readings_changed_and_no_others(spark, lake):
+    refresh_weather(feed(spark, reading("A", at(1)), reading("A", at(2))), lake)
+    sources = feed(spark, reading("A", at(1, 5), dt="2026-01-09"))
+    _, daily = refresh_weather(sources, lake, LoadWindow(day(9)))
+    for rewritten in ({day(1)}, set()):
+        version = daily.version()
+        assert catch_up_daily(sources, lake).days(written_after=version) == rewritten
+    assert tuples(daily.read(), "observed_date", "hours_observed") == [(day(1), 2), (day(2), 1)]
+
+
 def test_each_table_looks_back_from_its_own_newest_day(spark, lake):
     refresh_weather(feed(spark, reading("A", at(5))), lake)
     sources = feed(spark, reading("A", at(6)), reading("A", at(20)))
@@ -146,3 +160,22 @@ def test_the_drift_audit_predicts_what_a_real_lookback_run_gets_wrong(spark, lak
     stored = load_hourly(everything, lake).read().select(version)
     lacking = models.readings(staged).select(version).subtract(stored)
     assert tuples(lacking) == tuples(drift, "city", "observed_at", "newest_ingested_at")
+
+    assert tuples(audits.backfill_windows(drift)) == [(day(1), day(2), 1, 1)]
+    repaired = load_hourly(everything, lake, LoadWindow(day(1), day(2))).read()
+    assert tuples(repaired, *version) == tuples(models.readings(staged), *version)
+
+
+def test_misspelt_cities_point_to_a_listed_name_only_if_it_is_the_one_alike(spark):
+    reported = ["São Luís", "SÃO LUÍS", "Sa\u0303o Lui\u0301s", "São Luís ", "para", "Other", None]
+    sources = sources_of(
+        spark,
+        weather_hourly=[reading(city, at(1)) for city in reported],
+        weather_locations=[location(city) for city in ("São Luís", "São Luís", "Pará", "Para")],
+    )
+    variants = audits.misspelt_cities(*map(sources.read, ["weather_hourly", "weather_locations"]))
+    assert tuples(variants, "city", "listed_city", "names_alike") == [
+        ("Other", None, 0),
+        *((city, "São Luís", 1) for city in sorted(reported[1:4])),
+        ("para", None, 2),
+    ]

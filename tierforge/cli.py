@@ -37,6 +37,11 @@ _QUERIES = {
 _SHOWN_ROWS = 100
 
 
+def _session(args: argparse.Namespace) -> SparkSession:
+    settings = dict(args.conf)
+    return create_local_session(args.local, settings) if args.local else create_session(settings)
+
+
 def _sources(spark: SparkSession, args: argparse.Namespace) -> Sources:
     return Sources(spark, args.sources, dict(args.source))
 
@@ -64,6 +69,7 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> bool:
             name: plans.Gate(not args.keep_going, [layer for of, layer in relaxed if of == name])
             for name in DOMAINS
         },
+        check_all_days=not args.check_changed_days,
     )
     for result in results:
         print(result.describe())
@@ -127,7 +133,8 @@ def _parser() -> argparse.ArgumentParser:
     assignments = {**repeated, "type": _assignment, "metavar": "NAME=VALUE"}
 
     def command(run: Callable, renames: bool = True, writes: bool = True) -> Callable:
-        sub = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
+        name, summary = run.__name__.lstrip("_"), run.__doc__
+        sub = commands.add_parser(name, help=summary, description=summary)
         sub.set_defaults(run=run)
         add = sub.add_argument
         add("--sources", required=True, help="folder of the input tables")
@@ -150,6 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--run-date", **day, help="grade coverage as of this day; default: start date or today")
     add("--lag-years", type=int, default=CoverageWindow.lag_years)
     add("--span-years", type=int, default=CoverageWindow.span_years)
+    add("--check-changed-days", action="store_true", help="do not check untouched days again")
     add("--keep-going", action="store_true", help="record errors, but build every layer")
     add("--warn-only", **repeated, choices=layers, help="treat a layer's errors as warnings")
     add("--publish", nargs="?", const="", metavar="PREFIX", help="publish what passed its gate")
@@ -176,7 +184,4 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run a command, in the given session or a new one, and return the exit code."""
     args = _parser().parse_args(argv)
-    if spark is None:
-        settings = dict(args.conf)
-        spark = create_local_session(args.local, settings) if args.local else create_session(settings)
-    return 0 if args.run(spark, args) else 1
+    return 0 if args.run(spark or _session(args), args) else 1

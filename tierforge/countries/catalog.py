@@ -48,7 +48,7 @@ class IndicatorCatalog:
             raise ValueError(f"The catalog must list between 1 and {MAX_INDICATORS} indicators")
         for indicator in indicators:
             if indicator.indicator_id is None:
-                raise ValueError(f"The catalog row for {indicator.column_name!r} has no indicator_id")
+                raise ValueError(f"Indicator {indicator.column_name!r} has no indicator_id")
             name = indicator.column_name or ""
             if not _COLUMN_NAME.fullmatch(name) or name.lower() in _RESERVED_NAMES:
                 raise ValueError(f"{indicator.column_name!r} cannot be an indicator's column_name")

@@ -119,7 +119,9 @@ GOLD_CHECKS = (
     Relationships(_YEARLY, "country_key", parent="dim_country"),
     Assertion(_YEARLY, "one_row_per_country_year", repeated_country_years),
     Assertion(_YEARLY, "indicator_ranges", impossible_indicators),
-    Assertion(_YEARLY, "population_consistent", population_mismatches, ["dim_country"], severity=WARN),
+    Assertion(
+        _YEARLY, "population_consistent", population_mismatches, ["dim_country"], severity=WARN
+    ),
     AcceptedValues("dq_indicator_coverage", "status", COVERAGE_STATUSES),
     Assertion("dq_indicator_coverage", "indicator_coverage", coverage_shortfalls),
 )

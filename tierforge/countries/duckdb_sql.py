@@ -6,7 +6,13 @@ join all pairs where that is simplest.
 
 from tierforge.weather.duckdb_sql import percentage_sql
 
-INDICATOR_COLUMNS = ("gdp_usd", "inflation_pct", "life_expectancy_years", "population", "poverty_pct")
+INDICATOR_COLUMNS = (
+    "gdp_usd",
+    "inflation_pct",
+    "life_expectancy_years",
+    "population",
+    "poverty_pct",
+)
 
 _LISTS_AS_TEXT = ", ".join(
     f"if({name} IS NULL, NULL, coalesce(list_aggregate({name}, 'string_agg', ','), '')) AS {name}"
@@ -94,7 +100,8 @@ COUNTRY_MODELS = f"""{country_models_sql()},
         FROM (SELECT country_key, year, count() AS rows_found FROM yearly GROUP BY ALL)
         WHERE rows_found > 1),
     impossible_years AS (
-        SELECT country_key, year, gdp_usd, population, life_expectancy_years, poverty_pct, inflation_pct
+        SELECT country_key, year, gdp_usd, population, life_expectancy_years, poverty_pct,
+               inflation_pct
         FROM yearly
         WHERE least(gdp_usd, population) <= 0 OR greatest(life_expectancy_years, poverty_pct) > 100
            OR life_expectancy_years < 10 OR poverty_pct < 0 OR inflation_pct < -100),
@@ -148,7 +155,8 @@ FROM rest_countries WHERE alpha_3 IS NULL AND iso_status NOT IN ('unassigned')""
 
 REPEATED_CODES_SQL = f"""{_WITH}
 SELECT *, count(*) AS rows_found FROM (
-    SELECT 'stg_rest_countries' AS table_name, 'alpha_3' AS column_name, alpha_3 AS key_value FROM rest
+    SELECT 'stg_rest_countries' AS table_name, 'alpha_3' AS column_name, alpha_3 AS key_value
+    FROM rest
     UNION ALL SELECT 'stg_world_bank_countries', 'iso3', iso3 FROM bank
     UNION ALL SELECT 'int_countries', 'country_key', country_key FROM countries)
 WHERE key_value IS NOT NULL GROUP BY ALL HAVING rows_found > 1"""
@@ -160,7 +168,8 @@ FROM published p GROUP BY ALL"""
 
 CONTINUOUS_SERIES_SQL = f"""{_WITH},
     calendar AS (
-        SELECT country_iso3, indicator_id, unnest(generate_series(min(year), max(year)))::INT AS year
+        SELECT country_iso3, indicator_id,
+               unnest(generate_series(min(year), max(year)))::INT AS year
         FROM published GROUP BY country_iso3, indicator_id)
 SELECT c.*,
        if(a.year = c.year, a.value,
@@ -189,7 +198,8 @@ FROM lines JOIN range(1000, 2027) AS years(year) ON year > last_year"""
 MISSING_CELLS_SQL = f"""{_WITH},
     wanted AS (
         SELECT iso3 AS country_iso3, indicator_id, unnest([2020, 2021, 2022, 2023, 2024]) AS year
-        FROM (SELECT iso3, unnest((SELECT list(indicator_id) FROM indicator_catalog)) AS indicator_id
+        FROM (SELECT iso3,
+                     unnest((SELECT list(indicator_id) FROM indicator_catalog)) AS indicator_id
               FROM bank_codes))
 SELECT w.*,
        if(EXISTS (FROM staged s WHERE s.country_iso3 = w.country_iso3
@@ -304,7 +314,8 @@ FROM rules"""
 RULE_CANDIDATES_SQL = f"""{_WITH},
     open_rows AS (
         SELECT b.iso3, r.alpha_3, ifnull(b.iso2, r.alpha_2) AS short_code,
-               nullif(lower(trim(split_part(ifnull(b.name, r.name_common), ',', 1), ' ')), '') AS name
+               nullif(lower(trim(split_part(ifnull(b.name, r.name_common), ',', 1), ' ')), '')
+                   AS name
         FROM pairs WHERE (b.iso3 ISNULL) != (r.alpha_3 ISNULL) AND b.ruled ISNULL),
     alphabet AS (
         SELECT string_agg(letter, '' ORDER BY n) AS letters,
@@ -337,4 +348,5 @@ CODE_FAMILIES_SQL = f"""WITH RECURSIVE {COUNTRY_MODELS},
     reached AS (
         FROM links
         UNION SELECT r.code, l.other FROM reached r JOIN links l ON l.code = r.other)
-SELECT code, min(other) AS family_key, count(DISTINCT other) AS family_size FROM reached GROUP BY code"""
+SELECT code, min(other) AS family_key, count(DISTINCT other) AS family_size FROM reached
+GROUP BY code"""

@@ -12,7 +12,13 @@ from tierforge.countries.catalog import CoverageWindow, IndicatorCatalog
 from tierforge.countries.checks import INDICATOR_RANGES
 from tierforge.functions.conditions import differs, first_label
 from tierforge.functions.numeric import percentage, safe_ratio
-from tierforge.operators.cleaning import classify, keep_valid_rows, latest_snapshot, standardize
+from tierforge.operators.cleaning import (
+    classify,
+    keep_valid_rows,
+    latest_snapshot,
+    standardize,
+    union_all,
+)
 from tierforge.operators.joins import broadcast_if_small, join_dimension, restrict_to_members
 from tierforge.operators.latest import dedup_latest, latest_non_null
 from tierforge.operators.panel import column_coverage, pivot_by_catalog
@@ -62,7 +68,7 @@ def trend_nowcast(
     points: int = 5,
     min_points: int = 3,
 ) -> DataFrame:
-    """Extend each series to ``through_year`` along the least-squares line of its last ``points``."""
+    """Extend each series to ``through_year`` on the least-squares line of its last ``points``."""
     recency = F.row_number().over(Window.partitionBy(*SERIES_KEY).orderBy(F.desc("year")))
     recent = published_values(staged, catalog).withColumn("recency", recency)
     lines = summarize(
@@ -95,7 +101,7 @@ def missing_cells(
     expected = keep_valid_rows(bank, ["iso3"]).select(
         F.col("iso3").alias("country_iso3"), F.explode(F.lit(catalog.ids)).alias("indicator_id")
     )
-    rows = staged.where(F.col("indicator_id").isin(catalog.ids)).select(*SERIES_KEY, "year", "value")
+    rows = staged.where(F.col("indicator_id").isin(catalog.ids))
 
     def cell(year: int) -> Column:
         has_row = F.bool_or(F.col("year") == year)
@@ -106,11 +112,8 @@ def missing_cells(
             F.max(F.when(known_by_then, F.col("year"))).alias("last_year_with_value"),
         )
 
-    series = summarize(
-        rows.unionByName(expected, allowMissingColumns=True),
-        SERIES_KEY,
-        {"cells": F.array(*map(cell, window.years))},
-    )
+    graded = {"cells": F.array(*map(cell, window.years))}
+    series = summarize(union_all(rows, expected), SERIES_KEY, graded)
     cells = series.select(*SERIES_KEY, F.inline("cells"))
     return cells.where(differs(F.col("last_year_with_value"), F.col("year")))
 

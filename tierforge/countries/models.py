@@ -55,8 +55,9 @@ STG_WORLD_BANK_INDICATORS = StagingModel(
     SELECT indicator_id, indicator_name, country_iso3, country_name, int(year) AS year,
            value, obs_status, ingested_at
     FROM {_newest_snapshot("world_bank_indicators")}
-    LEFT SEMI JOIN (SELECT DISTINCT iso3 FROM ({STG_WORLD_BANK_COUNTRIES.sql}) WHERE iso3 IS NOT NULL)
-        ON country_iso3 <=> iso3
+    LEFT SEMI JOIN (
+        SELECT DISTINCT iso3 FROM ({STG_WORLD_BANK_COUNTRIES.sql}) WHERE iso3 IS NOT NULL
+    ) ON country_iso3 <=> iso3
     """,
 )
 
@@ -82,14 +83,32 @@ _PRECEDENCE = {
     "longitude": ("longitude", "bank_longitude"),
 }
 _MATCH_COLUMNS = (
-    *("rest_countries_alpha_3", "world_bank_iso3"),
-    *("match_status", "has_crosswalk_rule", "crosswalk_reason"),
+    "rest_countries_alpha_3",
+    "world_bank_iso3",
+    "match_status",
+    "has_crosswalk_rule",
+    "crosswalk_reason",
 )
 _ATTRIBUTES = (
-    *("country_name", "name_official", "alpha_2", "numeric_code", "region", "subregion"),
-    *("world_bank_region", "income_level", "lending_type", "population_current", "area_km2"),
-    *("capital", "currencies", "languages", "timezones", "un_member", "sovereign"),
-    *("latitude", "longitude"),
+    "country_name",
+    "name_official",
+    "alpha_2",
+    "numeric_code",
+    "region",
+    "subregion",
+    "world_bank_region",
+    "income_level",
+    "lending_type",
+    "population_current",
+    "area_km2",
+    "capital",
+    "currencies",
+    "languages",
+    "timezones",
+    "un_member",
+    "sovereign",
+    "latitude",
+    "longitude",
 )
 
 

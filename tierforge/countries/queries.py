@@ -63,9 +63,6 @@ class CountryData:
     def yearly(self) -> DataFrame:
         return models.fct_country_indicators_yearly(self.countries, self.indicators, self.catalog)
 
-    def coverage(self, window: CoverageWindow) -> DataFrame:
-        return models.dq_indicator_coverage(self.yearly, self.catalog, window)
-
 
 def _stored(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return lists_as_text(Lake.scratch(rows.sparkSession).table(spec).replace(rows).read())
@@ -101,13 +98,22 @@ def fct_country_indicators_yearly(spark: SparkSession, data_dir: str) -> DataFra
     return _stored(CountryData(spark, data_dir).yearly, models.FCT_COUNTRY_INDICATORS_YEARLY)
 
 
+def dq_indicator_coverage(
+    spark: SparkSession, data_dir: str, window: CoverageWindow = GRADED_YEARS
+) -> DataFrame:
+    """Each indicator's coverage per year, straight from the raw tables and without storing one."""
+    data = CountryData(spark, data_dir)
+    return models.dq_indicator_coverage(data.yearly, data.catalog, window)
+
+
 def coverage_report(
     spark: SparkSession, data_dir: str, window: CoverageWindow = REPORTED_YEARS
 ) -> DataFrame:
     """Each indicator's graded coverage per year, in order."""
-    shown = ["indicator_id", "year", "coverage_pct", "min_coverage_pct", "countries_missing", "status"]
-    coverage = CountryData(spark, data_dir).coverage(window)
-    return coverage.select(shown).orderBy("indicator_id", F.asc_nulls_last("year"))
+    coverage = dq_indicator_coverage(spark, data_dir, window).select(
+        "indicator_id", "year", "coverage_pct", "min_coverage_pct", "countries_missing", "status"
+    )
+    return coverage.orderBy("indicator_id", F.asc_nulls_last("year"))
 
 
 def check_required_country_code(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +149,7 @@ def assert_indicator_coverage(
     spark: SparkSession, data_dir: str, window: CoverageWindow = GRADED_YEARS
 ) -> DataFrame:
     """The indicators and graded years whose coverage is below the catalog's minimum."""
-    return checks.coverage_shortfalls(CountryData(spark, data_dir).coverage(window))
+    return checks.coverage_shortfalls(dq_indicator_coverage(spark, data_dir, window))
 
 
 def assert_countries_matched(spark: SparkSession, data_dir: str) -> DataFrame:

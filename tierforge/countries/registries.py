@@ -9,7 +9,12 @@ from tierforge.countries.models import BANK_ONLY, with_sought_code
 from tierforge.functions.text import folded, plain_name, strip_to_null
 from tierforge.operators.cleaning import classify, keep_valid_rows, union_all
 from tierforge.operators.graph import connected_groups, star_links
-from tierforge.operators.joins import flag_orphans, join_dimension, restrict_to_members
+from tierforge.operators.joins import (
+    flag_orphans,
+    join_dimension,
+    missing_keys,
+    restrict_to_members,
+)
 from tierforge.operators.similarity import similar_texts
 from tierforge.operators.snapshots import row_changes
 from tierforge.operators.summaries import summarize
@@ -65,6 +70,7 @@ def rule_outcomes(bank: DataFrame, rest: DataFrame, crosswalk: DataFrame) -> Dat
     rules = crosswalk.select(BANK_CODE, strip_to_null(F.col(REST_CODE)).alias("target"))
     rules = flag_orphans(rules, countries.toDF(BANK_CODE), BANK_CODE, "no_country")
     rules = flag_orphans(rules, rest.select("alpha_3").toDF("target"), "target", "no_target")
+    rules = join_dimension(rules, demand, ["target"], "left")
     outcomes = {
         "unused": F.col("no_country"),
         "no_equivalent": F.col("target").isNull(),
@@ -72,8 +78,7 @@ def rule_outcomes(bank: DataFrame, rest: DataFrame, crosswalk: DataFrame) -> Dat
         "collision": F.col("seekers") > 1,
         "redundant": F.col("target") == F.col(BANK_CODE),
     }
-    audited = classify(join_dimension(rules, demand, ["target"], "left"), "outcome", outcomes, "remap")
-    return audited.select(BANK_CODE, "target", "outcome")
+    return classify(rules, "outcome", outcomes, "remap").select(BANK_CODE, "target", "outcome")
 
 
 def rule_candidates(countries: DataFrame, max_distance: int = 2) -> DataFrame:
@@ -97,16 +102,20 @@ def rule_candidates(countries: DataFrame, max_distance: int = 2) -> DataFrame:
     bank_names, rest_names = known(BANK_CODE, "name", "left"), known(REST_CODE, "name", "right")
     near = similar_texts(bank_names.select("left"), rest_names.select("right"), max_distance)
     by_name = join_dimension(join_dimension(near, bank_names, ["left"]), rest_names, ["right"])
-
-    by_code = join_dimension(
-        known(BANK_CODE, "alpha_2", "alpha_2"), known(REST_CODE, "alpha_2", "alpha_2"), ["alpha_2"]
-    ).select(*PAIR)
-    by_code = join_dimension(by_code.distinct(), bank_names, [BANK_CODE], "left")
-    by_code = join_dimension(by_code, rest_names, [REST_CODE], "left").withColumns(
-        {"distance": F.levenshtein("left", "right"), "same_code": F.lit(True)}
+    by_name = materialize(summarize(by_name, PAIR, {"distance": F.min("distance")}), "near-names")
+
+    short_codes = (known(code, "alpha_2", "alpha_2") for code in PAIR)
+    by_code = join_dimension(*short_codes, ["alpha_2"]).select(*PAIR).distinct()
+    # Only a pair that shares a short code and has no near names still needs its names measured.
+    far = join_dimension(missing_keys(by_code, by_name, PAIR), bank_names, [BANK_CODE])
+    far = join_dimension(far, rest_names, [REST_CODE])
+    evidence = union_all(
+        by_name,
+        by_code.withColumn("same_code", F.lit(True)),
+        far.select(*PAIR, F.levenshtein("left", "right").alias("distance")),
     )
-    evidence = {"name_distance": F.min("distance"), "same_short_code": F.count("same_code") > 0}
-    return summarize(union_all(by_name, by_code), PAIR, evidence)
+    verdict = {"name_distance": F.min("distance"), "same_short_code": F.count("same_code") > 0}
+    return summarize(evidence, PAIR, verdict)
 
 
 def code_families(raw_bank: DataFrame, raw_rest: DataFrame, crosswalk: DataFrame) -> DataFrame:

@@ -29,6 +29,6 @@ def spelling_key(name: Column) -> Column:
     doubled letters and the silent h.
     """
     words = F.split(F.upper(plain_name(name)), r"[^\p{L}\p{M}\p{N}]+")
-    longest = F.array_max(F.transform(words, lambda word: F.struct(F.length(word), word.alias("word"))))
-    consonants = F.regexp_replace(longest["word"], r"[AEIOUYHÀ-ÆÈ-ÏÒ-ÖØ-Ý\p{M}]", "")
+    by_length = F.transform(words, lambda word: F.struct(F.length(word), word.alias("word")))
+    consonants = F.regexp_replace(F.array_max(by_length)["word"], r"[AEIOUYHÀ-ÆÈ-ÏÒ-ÖØ-Ý\p{M}]", "")
     return F.nullif(F.regexp_replace(consonants, r"(.)(?=\1)", ""), F.lit(""))

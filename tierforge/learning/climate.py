@@ -45,5 +45,5 @@ def climate_types(
     model = min(run_together(hourly.sparkSession, *starts), key=lambda m: m.summary.trainingCost)
 
     centres = [tuple(centre) for centre in model.clusterCenters()]
-    numbers = F.lit([sorted(centres).index(centre) for centre in centres])
-    return model.transform(points).select(*cities.columns, numbers[F.col("prediction")].alias("cluster"))
+    number = F.lit([sorted(centres).index(centre) for centre in centres])[F.col("prediction")]
+    return model.transform(points).select(*cities.columns, number.alias("cluster"))

@@ -22,6 +22,11 @@ from tierforge.operators.summaries import summarize
 from tierforge.session import materialize
 from tierforge.weather.models import DAILY_KEY
 
+_PLACE = ["city", "latitude", "longitude"]
+_STRETCH = ["city", "fault", "run"]
+
+# Readings up to this far apart belong to one stretch.
+_BRIDGED_HOURS = 3
 # A reading this far from normal is a lone spike, which is the learned ranges' business.
 _SPIKE_C = 25.0
 # A day needs this many readings to be judged, and a daily cycle this strong to have a phase.
@@ -49,17 +54,24 @@ def find_faults(
 
     - 'stuck': one value for hours, while the normal moves by ``magnitude`` degrees;
     - 'drifting': for days, ``magnitude`` degrees off what normal and neighbours predict;
-    - 'misplaced': reported from ``magnitude`` km off that day's listed location, or with a daily
-      cycle that runs against the city's own, as another longitude's would.
+    - 'misplaced': reported from ``magnitude`` km off the city's location, or with a daily cycle
+      that runs against the city's own, as another longitude's would (no magnitude).
     """
-    readings = materialize(_mark_stuck(usable, limits), "profiled-readings")
-    stuck = summarize(
-        readings.where("is_stuck").withColumn("fault", F.lit("stuck")),
-        ["city", "fault", "run"],
-        _extent("observed_at", "observed_at", F.count("*"), F.max("normal") - F.min("normal")),
-    )
-    days = materialize(_city_days(readings.where("NOT is_stuck"), locations), "profiled-days")
-    return union_all(stuck, _faulty_days(_own_errors(days, limits), limits)).drop("run")
+    profiled = materialize(_mark_stuck(usable, limits), "profiled-readings")
+    readings = join_dimension(profiled, _off_site(profiled, locations, limits), _PLACE, "left")
+    is_stuck, is_away = F.col("is_stuck"), F.col("off_site_km").isNotNull()
+
+    def stretches(runs: DataFrame, fault: str, magnitude: Column) -> DataFrame:
+        extent = _extent("observed_at", "observed_at", F.count("*"), magnitude)
+        return summarize(runs.withColumn("fault", F.lit(fault)), _STRETCH, extent)
+
+    away = number_runs(readings.where(is_away), ["city"], "hour", is_away, _BRIDGED_HOURS)
+    days = materialize(_city_days(readings.where(~is_stuck & ~is_away)), "profiled-days")
+    return union_all(
+        stretches(profiled.where(is_stuck), "stuck", F.max("normal") - F.min("normal")),
+        stretches(away, "misplaced", F.avg("off_site_km")),
+        _faulty_days(_own_errors(days, limits), limits),
+    ).drop("run")
 
 
 def _extent(first: str, last: str, readings: Column, magnitude: Column) -> dict[str, Column]:
@@ -81,7 +93,7 @@ def _mark_stuck(usable: DataFrame, limits: FaultLimits) -> DataFrame:
     columns = ["city", "observed_at", "observed_date", "latitude", "longitude", "temperature_c"]
     timed = usable.select(*columns, hour_number(F.col("observed_at")).alias("hour"))
     same_hour = Window.partitionBy("city", F.hour("observed_at"))
-    runs = number_runs(timed, ["city"], "hour", F.col("temperature_c"), max_step=3)
+    runs = number_runs(timed, ["city"], "hour", F.col("temperature_c"), _BRIDGED_HOURS)
     runs = runs.withColumn("normal", F.percentile("temperature_c", 0.5).over(same_hour))
     run = Window.partitionBy("city", "run")
     is_long = F.count("*").over(run) >= limits.stuck_hours
@@ -89,32 +101,34 @@ def _mark_stuck(usable: DataFrame, limits: FaultLimits) -> DataFrame:
     return runs.withColumn("is_stuck", is_long & (swing >= limits.stuck_while_normal_moves_c))
 
 
-def _city_days(readings: DataFrame, locations: DataFrame) -> DataFrame:
-    """Per city and day: its ``departure`` from normal, how it ``follows`` it, and where it lay."""
+def _off_site(readings: DataFrame, locations: DataFrame, limits: FaultLimits) -> DataFrame:
+    """The places that a city reported from, but was never listed near, with ``off_site_km``.
+
+    Every position that a snapshot has listed counts, so a city that really moved is not at fault.
+    """
+    listings = dedup_latest(locations, ["city", "dt"])
+    sites = summarize(listings, ["city"], {"sites": F.collect_set(_position())})
+    nearest = F.array_min(F.transform("sites", lambda site: great_circle_km(_position(), site)))
+    places = join_dimension(readings.select(_PLACE).distinct(), sites, ["city"])
+    distances = places.select(*_PLACE, nearest.alias("off_site_km"))
+    return materialize(distances.where(F.col("off_site_km") > limits.misplaced_km), "off-site")
+
+
+def _city_days(readings: DataFrame) -> DataFrame:
+    """Per city and day: its ``departure`` from normal, and how closely it ``follows`` its cycle."""
     departure = F.col("temperature_c") - F.col("normal")
     has_cycle = F.stddev_pop("normal") >= _MIN_CYCLE_C
-    days = summarize(
-        readings.where(F.abs(departure) < _SPIKE_C),
-        DAILY_KEY,
-        {
-            "first": F.min("observed_at"),
-            "last": F.max("observed_at"),
-            "readings": F.count("*"),
-            "departure": F.avg(departure),
-            "follows": F.when(has_cycle, F.regr_slope("temperature_c", "normal")),
-            "latitude": F.avg("latitude"),
-            "longitude": F.max("longitude"),
-        },
-    ).where(F.col("readings") >= _MIN_DAY_READINGS)
-    listed = dedup_latest(locations, ["city", "dt"]).select(
-        "city", F.to_date("dt").alias("observed_date"), _position().alias("listed")
-    )
-    return join_dimension(days, listed, DAILY_KEY, "left").withColumns(
-        {
-            "off_site_km": great_circle_km(_position(), F.col("listed")),
-            "position": F.coalesce(F.col("listed"), _position()),
-        }
-    )
+    measures = {
+        "first": F.min("observed_at"),
+        "last": F.max("observed_at"),
+        "readings": F.count("*"),
+        "departure": F.avg(departure),
+        "follows": F.when(has_cycle, F.regr_slope("temperature_c", "normal")),
+        "latitude": F.max("latitude"),
+        "longitude": F.max("longitude"),
+    }
+    days = summarize(readings.where(F.abs(departure) < _SPIKE_C), DAILY_KEY, measures)
+    return days.where(F.col("readings") >= _MIN_DAY_READINGS)
 
 
 def _own_errors(days: DataFrame, limits: FaultLimits) -> DataFrame:
@@ -123,7 +137,7 @@ def _own_errors(days: DataFrame, limits: FaultLimits) -> DataFrame:
     Neighbours are the other cities of a grid cube. Their mean comes from the cube's total less
     the city itself, so no pair of cities is formed. Each city learns how closely it follows them.
     """
-    placed = days.withColumn("cube", grid_cube(F.col("position"), limits.neighbourhood_km))
+    placed = days.withColumn("cube", grid_cube(_position(), limits.neighbourhood_km))
     area = ["cube", "observed_date"]
     totals = summarize(placed, area, {"total": F.sum("departure"), "cities": F.count("*")})
     others = safe_ratio(F.col("total") - F.col("departure"), F.col("cities") - 1)
@@ -144,17 +158,17 @@ def _faulty_days(days: DataFrame, limits: FaultLimits) -> DataFrame:
     """Join consecutive days with the same fault, and for a drift the same sign, into stretches."""
     error, fault = F.col("error"), F.col("fault")
     verdicts = {
-        "misplaced": (F.col("off_site_km") > limits.misplaced_km) | (F.col("follows") < 0),
+        "misplaced": F.col("follows") < 0,
         "drifting": F.abs(error) > limits.drift_deviations * F.col("usual_error"),
     }
     drifting = fault == "drifting"
     faulty = days.withColumns({"fault": first_label(verdicts), "day": F.unix_date("observed_date")})
     state = F.struct(fault, drifting & (error > 0))
     runs = number_runs(faulty.where(fault.isNotNull()), ["city"], "day", state, max_step=1)
-    magnitude = F.avg(F.when(drifting, error).otherwise(F.col("off_site_km")))
+    magnitude = F.avg(F.when(drifting, error))
     stretches = summarize(
         runs,
-        ["city", "fault", "run"],
+        _STRETCH,
         {**_extent("first", "last", F.sum("readings"), magnitude), "days": F.count("*")},
     )
     return stretches.where(~drifting | (F.col("days") >= limits.drift_days)).drop("days")

@@ -26,7 +26,11 @@ def _profiles(rows: DataFrame, *also: str) -> DataFrame:
     columns = ["id", "name", "short_code", "capital", "latitude", "longitude", "population", *also]
     records = latest_per_key(keep_valid_rows(rows, ["id"]).select(columns), ["id"], order_by=[])
     profiles = records.select(
-        *("id", "name", population.cast("double"), position.alias("position"), *also),
+        "id",
+        "name",
+        population.cast("double"),
+        position.alias("position"),
+        *also,
         spelling_key(F.col("name")).alias("spelling"),
         F.upper(strip_to_null(F.col("short_code"))).alias("short_code"),
         plain_name(F.col("capital")).alias("capital"),
@@ -46,12 +50,13 @@ def review_matches(
     ``populations`` holds the staged rows of that indicator. ``finding`` is
 
     - 'doubtful_match': matched today, but more likely than not two different countries;
-    - 'candidate': one of a country's ``top`` partners, ordered by ``rank``;
-    - 'no_candidate': the country shares no clue with any other.
+    - 'candidate': one of the ``top`` partners, by ``rank``, that the evidence speaks for;
+    - 'no_candidate': the evidence speaks against every partner.
 
     A country whose rule says that it has no equivalent is left alone.
     """
-    latest = latest_non_null(populations.where(F.col("value") > 0), ["country_iso3"], "value", "year")
+    counted = populations.where(F.col("value") > 0)
+    latest = latest_non_null(counted, ["country_iso3"], "value", "year")
     sized = join_dimension(
         with_sought_code(bank, crosswalk),
         latest.select(F.col("country_iso3").alias("iso3"), F.col("value").alias("population")),
@@ -73,8 +78,8 @@ def review_matches(
     model = fit_linkage(left, right, by_code.where(matched), CLUES)
 
     open_cases = materialize(by_code.where(~matched | (model.log_odds() < 0)), "open-matches")
-    seekers = open_cases.select("left.*")
-    partners = best_partners(seekers, right, model, top).select("left.id", "right", "rank")
+    ranked = best_partners(open_cases.select("left.*"), right, model, top)
+    partners = ranked.where(model.log_odds() > model.prior).select("left.id", "right", "rank")
     proposals = join_dimension(open_cases.select("left", "left.id"), partners, ["id"], "left")
     kinds = {"no_candidate": ~matched, "doubtful_match": F.col("rank").isNull()}
     return union_all(open_cases.where(matched), proposals).select(

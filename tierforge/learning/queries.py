@@ -36,7 +36,8 @@ def country_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The doubtful matches between the registries, and likely partners for the open cases."""
     data = CountryData(spark, data_dir)
     is_population = F.col("indicator_id") == data.catalog.ids_by_column["population"]
-    return review_matches(data.bank, data.rest, data.crosswalk, data.indicators.where(is_population))
+    populations = data.indicators.where(is_population)
+    return review_matches(data.bank, data.rest, data.crosswalk, populations)
 
 
 def weather_learned_ranges(

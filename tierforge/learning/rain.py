@@ -52,5 +52,5 @@ def forecast_rain(hourly: DataFrame, first_test_day: date) -> DataFrame:
     examples = materialize(_examples(hourly), "rain-examples")
     is_test = F.col("observed_date") >= F.lit(first_test_day)
     chance = fit_probability(examples.where(~is_test), _FEATURES, F.col("rained"))
-    forecasts = examples.where(is_test).select(*DAILY_KEY, "rained", chance.alias("rain_probability"))
+    forecasts = examples.where(is_test).withColumn("rain_probability", chance).drop(*_FEATURES)
     return forecasts.dropna(subset=["rain_probability"])

@@ -1,14 +1,15 @@
 """Loading a window of days into a stored table without touching the rest of it."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierforge.operators.cleaning import union_all
 from tierforge.operators.joins import join_null_safe
+from tierforge.sources.days import ALL_DAYS, DayRange
 from tierforge.sources.tables import StoredTable
 
 
@@ -36,23 +37,18 @@ class LoadWindow:
         if self.lookback_days < 0:
             raise ValueError(f"The lookback cannot be negative, got {self.lookback_days}")
 
+    def rebuilds(self, table: StoredTable) -> bool:
+        """Whether this run replaces the table instead of merging into it."""
+        return self.full_refresh or not table.exists()
 
-def _day_like(df: DataFrame, column: str, day: date) -> Column:
-    """``day`` in the column's own type, so that the bare column is compared and prunes."""
-    return F.lit(day.isoformat()).cast(df.schema[column].dataType)
-
-
-def date_window(df: DataFrame, column: str, start: date, end: date | None = None) -> DataFrame:
-    """The rows whose day (a date, or its text) is ``start`` to ``end``, or ``start`` alone."""
-    first, last = _day_like(df, column, start), _day_like(df, column, end or start)
-    return df.where(F.col(column).between(first, last))
-
-
-def lookback_window(df: DataFrame, column: str, mark: date | None, days: int) -> DataFrame:
-    """The rows from ``days`` before the high-water ``mark`` onward; all rows without a mark."""
-    if mark is None:
-        return df
-    return df.where(F.col(column) >= _day_like(df, column, mark - timedelta(days=days)))
+    def days(self, table: StoredTable) -> DayRange:
+        """The source days to read into a table. An empty one has no day to look back from."""
+        if self.rebuilds(table):
+            return ALL_DAYS
+        if self.start:
+            return DayRange(self.start, self.end or self.start)
+        newest = table.newest_day()
+        return DayRange(newest - timedelta(days=self.lookback_days)) if newest else ALL_DAYS
 
 
 def merge_upsert(existing: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -80,32 +76,29 @@ def merge_into(table: StoredTable, batch: DataFrame, keys: Sequence[str]) -> Sto
         batch.unpersist()
 
 
-def _touched_days(batch: DataFrame, keys: Sequence[str], day_column: str) -> list[date]:
+def _touched_days(batch: DataFrame, keys: Sequence[str], day_column: str) -> set[date]:
     """The batch's days, found in the pass that proves its keys unique. One row per day returns."""
     per_key = batch.groupBy(*dict.fromkeys([*keys, day_column])).agg(F.count("*").alias("_rows"))
-    per_day = dict(per_key.groupBy(day_column).agg(F.count_if(F.col("_rows") > 1)).collect())
+    repeats = per_key.groupBy(F.to_date(day_column)).agg(F.count_if(F.col("_rows") > 1))
+    per_day = dict(repeats.collect())
     if repeated := sum(per_day.values()):
         raise RepeatedKeysError(f"The batch repeats {repeated} values of ({', '.join(keys)})")
-    return list(per_day)
+    return set(per_day)
 
 
 def incremental_load(
     table: StoredTable,
-    source: DataFrame,
-    source_day: str,
-    build: Callable[[DataFrame], DataFrame],
+    build: Callable[[DayRange], DataFrame],
     keys: Sequence[str],
     window: LoadWindow,
+    notes_if_whole: Mapping | None = None,
 ) -> StoredTable:
-    """Bring ``table`` up to date with ``build(source)``.
+    """Bring ``table`` up to date; ``build`` gives the model's rows from some days of its source.
 
-    A first run or a full refresh replaces the table. Any other run selects source rows by
-    ``source_day``, builds from those alone, and merges the result on ``keys``.
+    A first run or a full refresh replaces the table, and stores ``notes_if_whole`` with it. Any
+    other run builds from the window's days alone and merges the result on ``keys``.
     """
-    if window.full_refresh or not table.exists():
-        return table.replace(build(source))
-    if window.start:
-        rows = date_window(source, source_day, window.start, window.end)
-    else:
-        rows = lookback_window(source, source_day, table.newest_day(), window.lookback_days)
-    return merge_into(table, build(rows), keys)
+    rows = build(window.days(table))
+    if window.rebuilds(table):
+        return table.replace(rows, notes_if_whole)
+    return merge_into(table, rows, keys)

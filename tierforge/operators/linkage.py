@@ -63,18 +63,22 @@ def fit_linkage(
     """
 
     def values(records: DataFrame, side: str) -> DataFrame:
+        # All records agree on "_any", so its tallies are the totals.
         everyone = records.select(F.lit("").alias("_any"), *clues)
         return everyone.unpivot([], None, "clue", "value").dropna().withColumn(side, F.lit(1.0))
 
-    counts = {side: F.sum(side) for side in ("left", "right")}
-    shared = summarize(union_all(values(left, "left"), values(right, "right")), ["clue", "value"], counts)
+    def added_up(df: DataFrame, keys: list[str], *columns: str) -> DataFrame:
+        return summarize(df, keys, {name: F.sum(name) for name in columns}).fillna(0.0)
+
+    both = union_all(values(left, "left"), values(right, "right"))
+    shared = added_up(both, ["clue", "value"], "left", "right")
     agreed = F.array(F.lit("_any"), *(F.when(_agrees(clue), clue) for clue in clues))
     tallies = union_all(
         shared.select("clue", "right", (F.col("left") * F.col("right")).alias("pairs")),
         matches.select(F.explode(agreed).alias("clue"), F.lit(1.0).alias("matched")),
     )
-    sums = summarize(tallies, ["clue"], {name: F.sum(name) for name in ("matched", "pairs", "right")})
-    totals = {clue: figures for clue, *figures in sums.fillna(0.0).collect()}
+    per_clue = added_up(tallies, ["clue"], "matched", "pairs", "right")
+    totals = {clue: figures for clue, *figures in per_clue.collect()}
 
     all_matched, all_pairs, candidates = totals.get("_any", (0, 0, 0))
     agreeing, differing = {}, {}

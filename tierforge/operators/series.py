@@ -71,7 +71,7 @@ def interpolate_gaps(
     if max_step is None:
         home_block, blocks = F.lit(0), F.array(F.lit(0))
     else:
-        # A point near the start of a block is also lent to the block before, which may bridge to it.
+        # A point near the start of a block is lent to the one before, which may bridge to it.
         span = max_step * _STEPS_PER_BLOCK
         home_block, reached_from = F.floor(here / span), F.floor((here - max_step) / span)
         blocks = F.sequence(reached_from, home_block)
@@ -159,7 +159,8 @@ def revision_summary(
         *(F.col(name).isNotNull().alias(flag) for name, flag in zip(tracked, seen)),
     )
     whole = _join_stretches(_join_stretches(stretches, [*keys, "_second"], seen), keys, seen)
-    lost = count_true(F.col(flag) & F.col("last")[name].isNull() for name, flag in zip(tracked, seen))
+    last = F.col("last")
+    lost = count_true(F.col(flag) & last[name].isNull() for name, flag in zip(tracked, seen))
     return whole.withColumn("values_lost", lost).drop("_from", *seen)
 
 

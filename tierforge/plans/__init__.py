@@ -7,7 +7,7 @@ from tierforge.plans.lookups import load_lookups
 from tierforge.plans.monitoring import check_freshness
 from tierforge.plans.publish import publish_lake
 from tierforge.plans.quarantine import load_with_quarantine
-from tierforge.plans.weather import build_weather, refresh_weather, run_weather_days
+from tierforge.plans.weather import build_weather, catch_up_daily, refresh_weather, run_weather_days
 
 __all__ = [
     "BuildResult",
@@ -17,6 +17,7 @@ __all__ = [
     "build_domains",
     "build_summary",
     "build_weather",
+    "catch_up_daily",
     "check_freshness",
     "check_history",
     "load_lookups",

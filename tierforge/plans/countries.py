@@ -16,7 +16,7 @@ from tierforge.countries.models import (
 from tierforge.operators.cleaning import classify, union_all
 from tierforge.operators.summaries import summarize
 from tierforge.plans.layers import BuildResult, Gate, Layer, Run
-from tierforge.plans.lookups import LOOKUP_TABLES, store_lookups
+from tierforge.plans.lookups import LOOKUP_TABLES
 from tierforge.quality.checks import Tables
 from tierforge.session import run_together
 from tierforge.sources import Lake, Sources
@@ -35,11 +35,11 @@ TABLES = (*(LOOKUP_TABLES[name] for name in LOOKUPS), INT_COUNTRIES, *GOLD_MODEL
 
 
 def _write_silver(sources: Sources, lake: Lake) -> Tables:
-    lookups = store_lookups(lake, {name: sources.read(name) for name in LOOKUPS})
     views = {model.name: model.publish(sources) for model in STAGING}
     bank, rest, _ = views.values()
-    countries = models.int_countries(bank, rest, lookups["country_code_crosswalk"])
-    return {**lookups, **views, **lake.replace_tables({INT_COUNTRIES: countries})}
+    countries = models.int_countries(bank, rest, sources.read("country_code_crosswalk"))
+    lookups = {LOOKUP_TABLES[name]: sources.read(name) for name in LOOKUPS}
+    return {**views, **lake.replace_tables({**lookups, INT_COUNTRIES: countries})}
 
 
 def _write_gold(sources: Sources, lake: Lake, window: CoverageWindow) -> Tables:
@@ -72,10 +72,14 @@ def build_countries(
     sources: Sources, lake: Lake, window: CoverageWindow, gate: Gate = Gate()
 ) -> BuildResult:
     """Build the whole countries domain, recording each layer's checks before the next is built."""
+    # What is built must be what was checked, even if files land during the run.
+    sources = sources.pinned(*INPUTS)
+    silver = partial(_write_silver, sources, lake)
+    gold = partial(_write_gold, sources, lake, window)
     layers = (
-        Layer(BRONZE, lambda _: {name: sources.read(name) for name in INPUTS}, checks.BRONZE_CHECKS),
-        Layer(SILVER, lambda _: _write_silver(sources, lake), checks.SILVER_CHECKS, [INT_COUNTRIES]),
-        Layer(GOLD, lambda _: _write_gold(sources, lake, window), checks.GOLD_CHECKS, GOLD_MODELS),
+        Layer(BRONZE, lambda: {name: sources.read(name) for name in INPUTS}, checks.BRONZE_CHECKS),
+        Layer(SILVER, silver, checks.SILVER_CHECKS, [INT_COUNTRIES]),
+        Layer(GOLD, gold, checks.GOLD_CHECKS, GOLD_MODELS),
     )
     return Run(lake, DOMAIN, window.run_date).build(layers, gate)
 
@@ -89,9 +93,10 @@ def refresh_countries(sources: Sources, lake: Lake, window: CoverageWindow) -> D
 
     def stored(when: str) -> list[DataFrame]:
         dimension, yearly = lake.table(DIM_COUNTRY), lake.table(FCT_COUNTRY_INDICATORS_YEARLY)
+        values = F.col("indicators_available")
         return [
             dimension.read().select("country_key", F.lit(1).alias(f"rows_{when}")),
-            yearly.read().select("country_key", F.col("indicators_available").alias(f"values_{when}")),
+            yearly.read().select("country_key", values.alias(f"values_{when}")),
         ]
 
     before = stored("before")

@@ -21,6 +21,7 @@ def build_domains(
     load_window: LoadWindow = LoadWindow(),
     coverage_window: CoverageWindow | None = None,
     gates: Mapping[str, Gate] | None = None,
+    check_all_days: bool = True,
 ) -> list[BuildResult]:
     """Build the chosen domains side by side, each behind its own gate, and return their results.
 
@@ -30,10 +31,13 @@ def build_domains(
     """
     if unknown := sorted(set(domains) - set(DOMAINS)):
         raise ValueError(f"Unknown domains {unknown}; choose among {list(DOMAINS)}")
-    coverage_window = coverage_window or CoverageWindow(load_window.start or datetime.now(UTC).date())
-    jobs = {
-        weather.DOMAIN: partial(weather.build_weather, sources, lake, load_window),
-        countries.DOMAIN: partial(countries.build_countries, sources, lake, coverage_window),
-    }
-    chosen = (partial(jobs[name], (gates or {}).get(name, Gate())) for name in dict.fromkeys(domains))
-    return run_together(lake.spark, *chosen)
+    if coverage_window is None:
+        coverage_window = CoverageWindow(load_window.start or datetime.now(UTC).date())
+
+    def build(domain: str) -> BuildResult:
+        gate = (gates or {}).get(domain, Gate())
+        if domain == weather.DOMAIN:
+            return weather.build_weather(sources, lake, load_window, gate, check_all_days)
+        return countries.build_countries(sources, lake, coverage_window, gate)
+
+    return run_together(lake.spark, *(partial(build, name) for name in dict.fromkeys(domains)))

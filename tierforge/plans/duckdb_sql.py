@@ -7,8 +7,11 @@ from tierforge.countries.duckdb_sql import COUNTRY_MODELS
 from tierforge.weather.duckdb_sql import IMPOSSIBLE_RAW_VALUE, WEATHER_MODELS, winners_sql
 
 RAW_TABLE_NAMES = (
-    *("weather_hourly", "weather_locations"),
-    *("rest_countries", "world_bank_countries", "world_bank_indicators"),
+    "weather_hourly",
+    "weather_locations",
+    "rest_countries",
+    "world_bank_countries",
+    "world_bank_indicators",
 )
 
 # The common table expression that holds each model's rows.
@@ -62,7 +65,8 @@ def _related(table: str, name: str, parent: str) -> str:
 
 def _report(*checks: str) -> str:
     return f"""
-    SELECT *, if(failures = 0, 'pass', if(check_name = 'population_consistent', 'warn', 'error')) AS status
+    SELECT *, if(failures = 0, 'pass',
+                 if(check_name = 'population_consistent', 'warn', 'error')) AS status
     FROM ({" UNION ALL ".join(checks)})"""
 
 
@@ -93,7 +97,9 @@ _WEATHER_CHECKS = _report(
     _related("fct_weather_daily", "city", "cities"),
     _related("int_weather_hourly", "weather_code", "weather_codes"),
     _check(
-        *("int_weather_hourly", "one_row_per_city_hour", ""),
+        "int_weather_hourly",
+        "one_row_per_city_hour",
+        "",
         "SELECT city, observed_at FROM hourly GROUP BY ALL HAVING count() > 1",
     ),
     _check("int_weather_hourly", "weather_ranges", "", "FROM impossible_readings"),
@@ -172,13 +178,29 @@ _NEWEST_LOADS = " UNION ALL ".join(
 )
 
 SOURCE_FRESHNESS_SQL = f"""
-SELECT *, (epoch_us(TIMESTAMP '2026-02-02 12:00:00') - epoch_us(max_ingested_at)) / 1e6 AS age_seconds,
+SELECT *, (epoch_us(TIMESTAMP '2026-02-02 12:00:00') - epoch_us(max_ingested_at)) / 1e6
+       AS age_seconds,
        if(age_seconds <= 86400, 'pass', if(age_seconds <= 172800, 'warn', 'error')) AS status
 FROM ({_NEWEST_LOADS})"""
 
+_ROWS_PER_DAY = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, dt, count(*) AS row_count FROM {name} GROUP BY dt"
+    for name in RAW_TABLE_NAMES
+)
+
+LOAD_VOLUMES_SQL = f"""
+SELECT table_name, dt, (dt::DATE - lag(dt::DATE) OVER loads)::INT AS days_since_last, row_count,
+       median(row_count) OVER (loads ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS usual_rows,
+       CASE WHEN usual_rows IS NULL THEN 'first'
+            WHEN 5 * row_count < 4 * usual_rows THEN 'short'
+            WHEN 5 * row_count > 6 * usual_rows THEN 'inflated' ELSE 'ok' END AS status
+FROM ({_ROWS_PER_DAY}) WINDOW loads AS (PARTITION BY table_name ORDER BY dt)"""
+
 UNACCEPTED_VALUES_SQL = f"""WITH {WEATHER_MODELS}
-SELECT 'dim_city' AS table_name, 'region' AS column_name, region AS bad_value, count(*) AS rows_found
-FROM cities WHERE region NOT IN ('Norte', 'Nordeste', 'Centro-Oeste', 'Sudeste', 'Sul') GROUP BY region
+SELECT 'dim_city' AS table_name, 'region' AS column_name, region AS bad_value,
+       count(*) AS rows_found
+FROM cities WHERE region NOT IN ('Norte', 'Nordeste', 'Centro-Oeste', 'Sudeste', 'Sul')
+GROUP BY region
 UNION ALL
 SELECT 'rest_countries', 'iso_status', iso_status, count(*) FROM rest_countries
 WHERE iso_status NOT IN ('official', 'user_assigned', 'unassigned') GROUP BY iso_status"""
@@ -198,7 +220,8 @@ ORPHAN_VALUES_SQL = f"WITH {WEATHER_MODELS} " + " UNION ALL ".join(
 
 RAW_READING_FAULTS = f"""
     SELECT *, city IS NULL OR observed_at IS NULL AS null_key,
-           city NOTNULL AND NOT EXISTS (FROM weather_locations l WHERE l.city = w.city) AS unknown_city,
+           city NOTNULL AND NOT EXISTS (FROM weather_locations l WHERE l.city = w.city)
+               AS unknown_city,
            weather_code NOTNULL AND weather_code NOT IN (SELECT weather_code FROM weather_codes)
                AS unknown_code,
            {IMPOSSIBLE_RAW_VALUE} AS out_of_range

@@ -41,10 +41,10 @@ class Gate:
 
 @dataclass(frozen=True)
 class Layer:
-    """``build`` takes the earlier layers' tables, stores ``models``, and returns its own tables."""
+    """``build`` stores ``models`` and returns, by name, all that the layer adds for checks."""
 
     name: str
-    build: Callable[[Tables], Tables]
+    build: Callable[[], Tables]
     checks: Sequence[Check]
     models: Sequence[TableSpec] = ()
 
@@ -82,7 +82,8 @@ class BuildResult:
             lines.append(f"{self.domain} {layer.layer}: {layer.status}")
             for check in sorted(layer.failed_checks):
                 subject = f"{check.table_name}.{check.column_name}".rstrip(".")
-                lines.append(f"  {check.status}: {check.check_name} on {subject} ({check.failures})")
+                finding = f"{check.check_name} on {subject} ({check.failures})"
+                lines.append(f"  {check.status}: {finding}")
         return "\n".join(lines)
 
 
@@ -102,7 +103,8 @@ class Run:
     def check(self, layer: str, checks: Sequence[Check], tables: Tables) -> LayerResult:
         """Run checks, add their results to the lake's history, and return the worst status."""
         folder = f"{_history(self.lake)}/domain={self.domain}/run_id={self.run_id}/layer={layer}"
-        report = quality_report(checks, tables).withColumn("run_date", F.lit(self.run_date).cast("date"))
+        run_date = F.lit(self.run_date).cast("date")
+        report = quality_report(checks, tables).withColumn("run_date", run_date)
         report.write.parquet(folder)
         results = self.lake.spark.read.schema(report.schema).parquet(folder).collect()
         worst = max((row.status for row in results), key=[PASS, WARN, ERROR].index)
@@ -116,7 +118,7 @@ class Run:
             if gate.stop_on_error and any(result.status == ERROR for result in results):
                 results.append(LayerResult(layer.name, SKIPPED))
                 continue
-            tables |= layer.build(tables)
+            tables |= layer.build()
             result = self.check(layer.name, gate.checks_for(layer), tables)
             results.append(replace(result, models=[tables[model.name] for model in layer.models]))
         return BuildResult(self.domain, results)

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierforge.operators.cleaning import union_all
+from tierforge.operators.cleaning import classify, union_all
 from tierforge.operators.sketches import profile_columns
 from tierforge.operators.summaries import summarize
 from tierforge.quality.checks import ERROR
@@ -54,6 +54,30 @@ def daily_inventory(sources: Sources) -> DataFrame:
     return days.withColumn("is_newest", F.col("dt") == newest)
 
 
+def load_volumes(sources: Sources, history: int = 7, tolerance: float = 0.2) -> DataFrame:
+    """Each raw day's rows against the median of the table's ``history`` days before it.
+
+    Freshness passes as soon as one row lands, yet a half-loaded newest snapshot silently drops
+    countries from every model. ``status`` is 'short' or 'inflated' beyond ``tolerance``, 'first'
+    without earlier days, else 'ok'.
+    """
+    in_order = Window.partitionBy("table_name").orderBy("dt")
+    rows, usual = F.col("row_count"), F.col("usual_rows")
+    days = daily_inventory(sources).select(
+        "table_name",
+        "dt",
+        F.datediff(F.to_date("dt"), F.to_date(F.lag("dt").over(in_order))).alias("days_since_last"),
+        rows,
+        F.percentile(rows, 0.5).over(in_order.rowsBetween(-history, -1)).alias("usual_rows"),
+    )
+    verdicts = {
+        "first": usual.isNull(),
+        "short": usual - rows > tolerance * usual,
+        "inflated": rows - usual > tolerance * usual,
+    }
+    return classify(days, "status", verdicts, "ok")
+
+
 def column_profiles(sources: Sources, *names: str) -> DataFrame:
     """Per named input and column: rows, nulls and an estimate of the distinct values."""
     profiles = (

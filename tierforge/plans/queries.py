@@ -3,6 +3,7 @@
 Those that store tables do so in a new lake under the session's scratch folder.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -17,7 +18,7 @@ from tierforge.plans.domains import build_domains
 from tierforge.plans.layers import Gate, build_summary
 from tierforge.plans.publish import publish_lake, published_row_counts
 from tierforge.plans.quarantine import load_with_quarantine
-from tierforge.quality.checks import AcceptedValues, Relationships, of_kind
+from tierforge.quality.checks import AcceptedValues, Check, Relationships, of_kind
 from tierforge.quality.report import offending_values, quality_report
 from tierforge.session import materialize, run_together
 from tierforge.sources import Lake, Sources
@@ -94,6 +95,11 @@ def source_freshness(spark: SparkSession, data_dir: str, as_of: datetime = CHECK
     return monitoring.check_freshness(Sources(spark, data_dir), as_of).report
 
 
+def source_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grade the size of each raw table's daily loads against the loads before them."""
+    return monitoring.load_volumes(Sources(spark, data_dir))
+
+
 def approx_source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the nulls and estimate the distinct values of the two large raw tables' columns."""
     sources = Sources(spark, data_dir)
@@ -107,8 +113,10 @@ def source_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_report(checks, {name: sources.read(name) for name in INPUTS})
 
 
-def weather_model_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report every declared check on the weather models, without touching a lake."""
+def weather_model_checks(
+    spark: SparkSession, data_dir: str, extra_checks: Sequence[Check] = ()
+) -> DataFrame:
+    """Report every declared check on the weather models, and any others, without a lake."""
     sources = Sources(spark, data_dir)
     codes, locations = sources.read("weather_codes"), weather_models.STG_LOCATIONS.read(sources)
     staged = weather_models.STG_WEATHER_HOURLY.read(sources)
@@ -124,7 +132,8 @@ def weather_model_checks(spark: SparkSession, data_dir: str) -> DataFrame:
         "dim_city": weather_models.dim_city(locations),
         "fct_weather_daily": materialize(weather_models.fct_weather_daily(hourly, codes), "daily"),
     }
-    return quality_report([*weather_checks.SILVER_CHECKS, *weather_checks.gold_checks()], tables)
+    checks = [*weather_checks.SILVER_CHECKS, *weather_checks.gold_checks(), *extra_checks]
+    return quality_report(checks, tables)
 
 
 def country_model_checks(
@@ -157,5 +166,6 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
         "int_weather_hourly": hourly,
         "fct_weather_daily": weather_models.daily_measures(hourly),
     }
-    declared = weather_checks.SILVER_CHECKS, weather_checks.gold_checks(), country_checks.BRONZE_CHECKS
-    return offending_values(of_kind(Relationships, *declared), tables, "orphan_value")
+    on_weather = [*weather_checks.SILVER_CHECKS, *weather_checks.gold_checks()]
+    checks = of_kind(Relationships, on_weather, country_checks.BRONZE_CHECKS)
+    return offending_values(checks, tables, "orphan_value")

@@ -4,16 +4,20 @@ A run keeps no state but the tables themselves. After a stop at any point, runni
 the same window gives the tables of an uninterrupted run.
 """
 
+from collections.abc import Callable, Mapping
 from datetime import date
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from tierforge.operators.incremental import LoadWindow, incremental_load
 from tierforge.plans.layers import BuildResult, Gate, Layer, LayerResult, Run
 from tierforge.plans.lookups import LOOKUP_TABLES, store_lookups
 from tierforge.quality.checks import Tables
 from tierforge.session import run_together
 from tierforge.sources import Lake, Sources, StoredTable
-from tierforge.sources.lake import BRONZE, GOLD, SILVER
+from tierforge.sources.days import ALL_DAYS, DayRange
+from tierforge.sources.lake import BRONZE, GOLD, SILVER, TableSpec
 from tierforge.weather import checks, models
 
 DOMAIN = "weather"
@@ -22,6 +26,9 @@ STAGING = (models.STG_WEATHER_HOURLY, models.STG_LOCATIONS)
 GOLD_MODELS = (models.DIM_CITY, models.FCT_WEATHER_DAILY)
 TABLES = (LOOKUP_TABLES["weather_codes"], models.INT_WEATHER_HOURLY, *GOLD_MODELS)
 
+# The daily table's note of the hourly version up to which all of its days are current.
+_SUMMARIZED = "hourly_version"
+
 
 def load_codes(sources: Sources, lake: Lake) -> Tables:
     """Replace the stored weather code lookup, and return it by name."""
@@ -30,26 +37,37 @@ def load_codes(sources: Sources, lake: Lake) -> Tables:
 
 def load_hourly(sources: Sources, lake: Lake, window: LoadWindow = LoadWindow()) -> StoredTable:
     """Merge the readings filed under the window's ``dt`` days into the hourly table."""
-    return incremental_load(
-        lake.table(models.INT_WEATHER_HOURLY),
-        source=models.STG_WEATHER_HOURLY.publish(sources),
-        source_day="dt",
-        build=partial(models.int_weather_hourly, codes=sources.read("weather_codes")),
-        keys=models.READING_KEY,
-        window=window,
-    )
+
+    def build(days: DayRange) -> DataFrame:
+        filed = sources.using(weather_hourly=sources.read("weather_hourly", days))
+        staged = models.STG_WEATHER_HOURLY.read(filed)
+        return models.int_weather_hourly(staged, sources.read("weather_codes"))
+
+    table = lake.table(models.INT_WEATHER_HOURLY)
+    return incremental_load(table, build, models.READING_KEY, window)
 
 
 def load_daily(sources: Sources, lake: Lake, window: LoadWindow = LoadWindow()) -> StoredTable:
     """Summarize the window's days of the stored hourly table into the daily table."""
-    return incremental_load(
-        lake.table(models.FCT_WEATHER_DAILY),
-        source=lake.table(models.INT_WEATHER_HOURLY).read(),
-        source_day="observed_date",
-        build=partial(models.fct_weather_daily, codes=sources.read("weather_codes")),
-        keys=models.DAILY_KEY,
-        window=window,
-    )
+    hourly, daily = lake.table(models.INT_WEATHER_HOURLY), lake.table(models.FCT_WEATHER_DAILY)
+
+    def build(days: DayRange) -> DataFrame:
+        return models.fct_weather_daily(hourly.read(days), sources.read("weather_codes"))
+
+    return incremental_load(daily, build, models.DAILY_KEY, window, {_SUMMARIZED: hourly.version()})
+
+
+def catch_up_daily(sources: Sources, lake: Lake, notes: Mapping | None = None) -> StoredTable:
+    """Summarize again every day whose hours have changed since the daily table was last whole.
+
+    A late reading enters the hourly table under its own day, which may lie outside the window
+    that the run then summarizes. The tables' versions say which days those can be, without a scan.
+    """
+    hourly, daily = lake.table(models.INT_WEATHER_HOURLY), lake.table(models.FCT_WEATHER_DAILY)
+    notes = {**(notes or {}), _SUMMARIZED: hourly.version()}
+    changed = hourly.read(hourly.days(written_after=daily.notes().get(_SUMMARIZED, 0)))
+    summaries = models.fct_weather_daily(changed, sources.read("weather_codes"))
+    return daily.replace_days(summaries, notes)
 
 
 def load_cities(sources: Sources, lake: Lake) -> StoredTable:
@@ -75,29 +93,46 @@ def run_weather_days(
 
 
 def build_weather(
-    sources: Sources, lake: Lake, window: LoadWindow = LoadWindow(), gate: Gate = Gate()
+    sources: Sources,
+    lake: Lake,
+    window: LoadWindow = LoadWindow(),
+    gate: Gate = Gate(),
+    check_all_days: bool = True,
 ) -> BuildResult:
-    """Build the whole weather domain, recording each layer's checks before the next is built."""
-
-    def bronze(_: Tables) -> Tables:
-        return {name: sources.read(name) for name in INPUTS}
-
-    def silver(_: Tables) -> Tables:
-        lookups = load_codes(sources, lake)
-        hourly = load_hourly(sources.using(**lookups), lake, window)
-        return {
-            **lookups,
-            models.STG_LOCATIONS.name: models.STG_LOCATIONS.publish(sources),
-            models.INT_WEATHER_HOURLY.name: hourly.read(),
-        }
+    """Build the whole weather domain, recording each layer's checks before the next is built.
+
+    Without ``check_all_days``, readings are checked only on the days that this run reads or
+    rewrites, so that the checks cost no more than the load however long the history is.
+    """
+    # What is built must be what was checked, even if files land during the run.
+    sources = sources.pinned(*INPUTS)
+
+    def load(spec: TableSpec, job: Callable[..., StoredTable]) -> Tables:
+        checked_after = 0 if check_all_days else lake.table(spec).version()
+        table = job(sources, lake, window)
+        return {spec.name: table.read(table.days(written_after=checked_after))}
+
+    def bronze() -> Tables:
+        days = ALL_DAYS if check_all_days else window.days(lake.table(models.INT_WEATHER_HOURLY))
+        inputs = {name: sources.read(name) for name in INPUTS}
+        return {**inputs, "weather_hourly": sources.read("weather_hourly", days)}
+
+    def silver() -> Tables:
+        views = {model.name: model.publish(sources) for model in STAGING}
+        lookups, hourly = run_together(
+            lake.spark,
+            partial(load_codes, sources, lake),
+            partial(load, models.INT_WEATHER_HOURLY, load_hourly),
+        )
+        return {**views, **lookups, **hourly}
 
-    def gold(tables: Tables) -> Tables:
+    def gold() -> Tables:
         cities, daily = run_together(
             lake.spark,
             partial(load_cities, sources, lake),
-            partial(load_daily, sources.using(weather_codes=tables["weather_codes"]), lake, window),
+            partial(load, models.FCT_WEATHER_DAILY, load_daily),
         )
-        return {models.DIM_CITY.name: cities.read(), models.FCT_WEATHER_DAILY.name: daily.read()}
+        return {models.DIM_CITY.name: cities.read(), **daily}
 
     layers = (
         Layer(BRONZE, bronze, checks.BRONZE_CHECKS),

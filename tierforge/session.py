@@ -27,7 +27,8 @@ _LOCAL_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
     ),
 }
 

@@ -1,11 +1,13 @@
 """Names for models, so that SQL users need to know neither paths nor this library."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierforge.sources.days import day_of
 from tierforge.sources.lake import Lake
-from tierforge.sources.tables import StoredTable, day_of
+from tierforge.sources.tables import StoredTable
 
 _LAYOUT_PROPERTY = "tierforge.layout"
 _PUBLISHED_PROPERTY = "tierforge.published"
@@ -96,18 +98,18 @@ class LayerCatalog:
         return {}
 
     def _point_days(self, target: str, column: str, folders: list[str], published: str) -> None:
-        def partition(day: str) -> str:
-            return f"PARTITION ({_identifier(column)} = {_text(day)})"
+        def partition(day: date | None) -> str:
+            return f"PARTITION ({_identifier(column)} = {_text(str(day)) if day else 'null'})"
 
         current = {day_of(folder): folder for folder in folders}
         known = {day_of(row[0]) for row in self.spark.sql(f"SHOW PARTITIONS {target}").collect()}
-        if added := sorted(current.keys() - known):
+        if added := current.keys() - known:
             places = " ".join(f"{partition(day)} LOCATION {_text(current[day])}" for day in added)
             self.spark.sql(f"ALTER TABLE {target} ADD {places}")
-        for day in sorted(current.keys() & known):
+        for day in current.keys() & known:
             # Folder names sort in the order in which they were written.
             if current[day] > published:
                 location = _text(current[day])
                 self.spark.sql(f"ALTER TABLE {target} {partition(day)} SET LOCATION {location}")
-        if gone := sorted(known - current.keys()):
+        if gone := known - current.keys():
             self.spark.sql(f"ALTER TABLE {target} DROP {', '.join(map(partition, gone))}")

@@ -5,8 +5,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -15,7 +19,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+    # The paths are joined in the JVM, because fetching each one would cost a call of its own.
+    entries = file_system.listStatus(location)
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    listing = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -7,8 +7,11 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tierforge.session import input_bytes
+from tierforge.sources import files
+from tierforge.sources.days import ALL_DAYS, DayRange, day_of
 from tierforge.sources.schemas import INPUTS, schema_of
 
 RANGE_LAYOUT_BYTES = 8 << 30
@@ -25,13 +28,30 @@ _CSV_DIALECT = {
 }
 
 
-def read_source(spark: SparkSession, location: str, schema: str) -> DataFrame:
-    """Scan a Parquet file, or a folder with one ``dt=`` folder per day.
+def read_folders(
+    spark: SparkSession, root: str, folders: Sequence[str], schema: StructType
+) -> DataFrame:
+    """Scan just these partition folders of a Parquet table; without any, the result is empty."""
+    if not folders:
+        nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
+        return spark.range(0).select(*nulls).limit(0)
+    reader = spark.read.schema(schema).option("basePath", root)
+    return reader.parquet(*(f"{root}/{folder}" for folder in folders)).select(schema.names)
 
-    Declaring the schema keeps ``dt`` text and spares Spark the footers. A filter on ``dt`` then
-    opens only the folders that it selects.
+
+def read_source(
+    spark: SparkSession, location: str, schema: str, days: DayRange = ALL_DAYS
+) -> DataFrame:
+    """Scan Parquet files, or a folder with one ``dt=`` folder per day.
+
+    Declaring the schema keeps ``dt`` text and spares Spark the footers. The folders of other
+    ``days`` are neither opened nor listed, so a daily run does not slow down as history grows.
     """
-    return spark.read.schema(schema).parquet(location)
+    names = [] if days == ALL_DAYS else files.list_names(spark, location)
+    if day_folders := [name for name in names if name.startswith("dt=")]:
+        wanted = [name for name in day_folders if day_of(name) in days]
+        return read_folders(spark, location, wanted, StructType.fromDDL(schema))
+    return days.select(spark.read.schema(schema).parquet(location), "dt")
 
 
 def write_partitioned(
@@ -87,15 +107,20 @@ class Sources:
         """The same inputs, with the named ones taken from elsewhere."""
         return replace(self, names={**self.names, **names})
 
-    def read(self, name: str) -> DataFrame:
-        """The named input, with its declared schema."""
+    def pinned(self, *names: str) -> "Sources":
+        """The same inputs, with the named ones listed once: files that land later stay unseen."""
+        return self.using(**{name: self.read(name) for name in names})
+
+    def read(self, name: str, days: DayRange = ALL_DAYS) -> DataFrame:
+        """The named input with its declared schema, or a raw table's rows filed under ``days``."""
         if isinstance(self.names.get(name), DataFrame):
-            return self.names[name]
+            return days.select(self.names[name], "dt")
         location = self.location(name)
         if location.startswith(_CATALOG_PREFIX):
-            return self.spark.sql(self.as_sql(name))
-        reader = load_seed if location.endswith(".csv") else read_source
-        return reader(self.spark, location, schema_of(name))
+            return days.select(self.spark.sql(self.as_sql(name)), "dt")
+        if location.endswith(".csv"):
+            return days.select(load_seed(self.spark, location, schema_of(name)), "dt")
+        return read_source(self.spark, location, schema_of(name), days)
 
     def read_stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The named raw table as a stream of the Parquet files that land in its folder."""

@@ -15,18 +15,16 @@ keeps showing the rows it was opened on. A table has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Container, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierforge.sources import files
-from tierforge.sources.raw import write_partitioned
-
-_NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
+from tierforge.sources.days import day_of
+from tierforge.sources.raw import read_folders, write_partitioned
 
 
 @dataclass(frozen=True)
@@ -37,9 +35,9 @@ class _Pointer:
     notes: dict = field(default_factory=dict)
 
 
-def day_of(folder: str) -> str:
-    """The day that a partition folder holds, as its name spells it."""
-    return folder.rpartition("=")[2]
+def _load_name(version: int) -> str:
+    """The start of the folder name of a write. Names sort in the order of writing."""
+    return f"load_id={version:08d}"
 
 
 @dataclass(frozen=True)
@@ -55,9 +53,13 @@ class StoredTable:
     day_column: str | None = None
     cluster_by: tuple[str, ...] = ()
 
+    def version(self) -> int:
+        """How many writes have completed."""
+        return self._pointer().version
+
     def exists(self) -> bool:
         """Whether any write has completed, even one without rows."""
-        return self._pointer().version > 0
+        return self.version() > 0
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows."""
@@ -67,73 +69,68 @@ class StoredTable:
         """What writers stored together with the rows, such as the last stream batch applied."""
         return self._pointer().notes
 
+    def days(self, written_after: int = 0) -> set[date | None]:
+        """The stored days, or those rewritten after the given version. No file is opened."""
+        first_load = _load_name(written_after + 1)
+        return {day_of(folder) for folder in self._pointer().folders if folder > first_load}
+
     def newest_day(self) -> date | None:
-        """The greatest stored day, found without a scan. None if the table is empty."""
-        days = {day_of(folder) for folder in self._pointer().folders} - {_NULL_DAY}
-        return max(map(date.fromisoformat, days), default=None)
+        """The table's high-water mark; None if it is empty."""
+        return max(self.days() - {None}, default=None)
 
-    def read(self, days: Iterable[date | str | None] | None = None) -> DataFrame:
+    def read(self, days: Container[date | None] | None = None) -> DataFrame:
         """The current rows, or those of the given days. Columns added later are null before."""
         pointer = self._pointer()
         if pointer.schema is None:
             raise FileNotFoundError(f"No table has been written at {self.path}")
-        schema, folders = StructType.fromJson(pointer.schema), pointer.folders
-        if days is not None:
-            wanted = {_NULL_DAY if day is None else str(day) for day in days}
-            folders = [folder for folder in folders if day_of(folder) in wanted]
-        if not folders:
-            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
-            return self.spark.range(0).select(*nulls).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(schema.names)
+        folders = [folder for folder in pointer.folders if days is None or day_of(folder) in days]
+        return read_folders(self.spark, self.path, folders, StructType.fromJson(pointer.schema))
 
     def replace(self, df: DataFrame, notes: Mapping | None = None) -> "StoredTable":
         """Make ``df`` the whole table, with its own columns."""
-        return self._write(self._pointer(), df, notes, keep=lambda folder, new_days: False)
+        return self._write(self._pointer(), df, notes, lambda old, new: new)
 
     def replace_days(self, df: DataFrame, notes: Mapping | None = None) -> "StoredTable":
         """Replace the days that occur in ``df``. The files of other days are left alone."""
         if self.day_column is None:
             raise ValueError(f"{self.path} is not stored by day")
-        current = self._pointer_accepting(df)
-        return self._write(current, df, notes, lambda folder, days: day_of(folder) not in days)
+
+        def newest_per_day(old: list[str], new: list[str]) -> list[str]:
+            return list({day_of(folder): folder for folder in old + new}.values())
+
+        return self._write(self._pointer_accepting(df), df, notes, newest_per_day)
 
     def append(self, df: DataFrame, notes: Mapping | None = None) -> "StoredTable":
         """Add the rows of ``df``."""
-        return self._write(self._pointer_accepting(df), df, notes, lambda folder, days: True)
+        return self._write(self._pointer_accepting(df), df, notes, lambda old, new: old + new)
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced or stopped writes, for a retention job to expire.
+    def unused_paths(self) -> list[str]:
+        """What replaced and stopped writes have left behind, for a retention job to expire.
 
         A write that may still be running is not listed.
         """
-        pointer = self._pointer()
-        loads = [
-            name
-            for name in files.list_names(self.spark, self.path)
-            if name.startswith("load_id=") and name < f"load_id={pointer.version + 1:08d}"
-        ]
+        pointers, current = self._pointer_files(), self._pointer()
+        names = files.list_names(self.spark, self.path)
+        loads = [name for name in names if _load_name(0) < name < _load_name(current.version + 1)]
         stored = {folder for load in loads for folder in self._folders_of(load)}
-        return [f"{self.path}/{folder}" for folder in sorted(stored - set(pointer.folders))]
+        unused = [*sorted(stored - set(current.folders)), *pointers[:-1]]
+        return [f"{self.path}/{name}" for name in unused]
 
     def _write(
         self,
         current: _Pointer,
         df: DataFrame,
         notes: Mapping | None,
-        keep: Callable[[str, set[str]], bool],
+        combine: Callable[[list[str], list[str]], list[str]],
     ) -> "StoredTable":
-        load = f"load_id={current.version + 1:08d}_{uuid.uuid4().hex[:8]}"
+        """Write ``df``, then point to what ``combine`` keeps of the old and the new folders."""
+        version = current.version + 1
+        load = f"{_load_name(version)}_{uuid.uuid4().hex[:8]}"
         self._write_files(df, f"{self.path}/{load}")
-        written = self._folders_of(load)
-        new_days = {day_of(folder) for folder in written}
-        pointer = _Pointer(
-            version=current.version + 1,
-            schema=df.schema.jsonValue(),
-            folders=[folder for folder in current.folders if keep(folder, new_days)] + written,
-            notes={**current.notes, **(notes or {})},
-        )
-        target = f"{self.path}/_pointers/{pointer.version:08d}.json"
+        folders = combine(current.folders, self._folders_of(load))
+        notes = {**current.notes, **(notes or {})}
+        pointer = _Pointer(version, df.schema.jsonValue(), folders, notes)
+        target = f"{self.path}/_pointers/{version:08d}.json"
         files.create_text(self.spark, target, json.dumps(asdict(pointer)))
         return self
 
@@ -149,12 +146,14 @@ class StoredTable:
         names = files.list_names(self.spark, f"{self.path}/{load}")
         return [f"{load}/{name}" for name in names if name.startswith(f"{self.day_column}=")]
 
+    def _pointer_files(self) -> list[str]:
+        names = files.list_names(self.spark, f"{self.path}/_pointers")
+        return [f"_pointers/{name}" for name in names if name.endswith(".json")]
+
     def _pointer(self) -> _Pointer:
-        folder = f"{self.path}/_pointers"
-        names = [name for name in files.list_names(self.spark, folder) if name.endswith(".json")]
-        if not names:
+        if not (pointers := self._pointer_files()):
             return _Pointer()
-        return _Pointer(**json.loads(files.read_text(self.spark, f"{folder}/{names[-1]}")))
+        return _Pointer(**json.loads(files.read_text(self.spark, f"{self.path}/{pointers[-1]}")))
 
     def _pointer_accepting(self, df: DataFrame) -> _Pointer:
         """The current pointer, provided that the stored files can be read with df's columns."""

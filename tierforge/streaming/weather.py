@@ -4,7 +4,7 @@ A batch load lets the newest load win. A stream has no such order, so here store
 with arriving ones under the models' own rules, and a loser that comes late changes nothing.
 """
 
-from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tierforge.operators.cleaning import union_all
 from tierforge.operators.latest import latest_per_key
+from tierforge.plans.weather import catch_up_daily
 from tierforge.sources import Lake, Sources
 from tierforge.sources.lake import GOLD, TableSpec
 from tierforge.streaming.runner import Pace, start_stream
@@ -21,23 +22,19 @@ from tierforge.weather.models import CITY_ATTRIBUTES, FCT_WEATHER_DAILY, INT_WEA
 TRACKED_CITIES = TableSpec(GOLD, "dim_city_tracked")
 
 
-def _merge_readings(batch: DataFrame, sources: Sources, lake: Lake, notes: dict) -> list[date]:
-    """Rebuild the hourly table's days that a raw batch touches, and return those days."""
+def _merge_readings(sources: Sources, lake: Lake, batch: DataFrame, notes: dict) -> None:
+    """Rebuild the hourly table's days that a raw batch touches."""
     table = lake.table(INT_WEATHER_HOURLY)
     rows = models.STG_WEATHER_HOURLY.read(sources.using(weather_hourly=batch))
-    days = [day for (day,) in rows.select(F.to_date("observed_at")).dropna().distinct().collect()]
     if table.exists():
-        rows = union_all(rows, table.read(days))
+        touched = rows.select(F.to_date("observed_at")).distinct().collect()
+        rows = union_all(rows, table.read({day for (day,) in touched}))
     table.replace_days(models.int_weather_hourly(rows, sources.read("weather_codes")), notes)
-    return days
 
 
 def update_hourly(sources: Sources, lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
     """Keep the hourly table equal to a full build over all raw readings so far."""
-
-    def write(batch: DataFrame, notes: dict) -> None:
-        _merge_readings(batch, sources, lake, notes)
-
+    write = partial(_merge_readings, sources, lake)
     stream = sources.read_stream("weather_hourly", pace.files_per_batch)
     return start_stream(stream, lake, INT_WEATHER_HOURLY, write, pace)
 
@@ -51,10 +48,8 @@ def update_daily(sources: Sources, lake: Lake, pace: Pace = Pace()) -> Streaming
     """
 
     def write(batch: DataFrame, notes: dict) -> None:
-        days = _merge_readings(batch, sources, lake, notes={})
-        hourly = lake.table(INT_WEATHER_HOURLY).read(days)
-        daily = models.fct_weather_daily(hourly, sources.read("weather_codes"))
-        lake.table(FCT_WEATHER_DAILY).replace_days(daily, notes)
+        _merge_readings(sources, lake, batch, notes={})
+        catch_up_daily(sources, lake, notes)
 
     stream = sources.read_stream("weather_hourly", pace.files_per_batch)
     return start_stream(stream, lake, FCT_WEATHER_DAILY, write, pace)

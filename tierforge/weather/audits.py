@@ -7,14 +7,18 @@ from pyspark.sql import functions as F
 
 from tierforge.functions.conditions import differs, first_label
 from tierforge.functions.dates import HOURS_PER_DAY, utc_timestamp
+from tierforge.functions.text import strip_to_null
 from tierforge.operators.cleaning import classify, keep_valid_rows, union_all
 from tierforge.operators.joins import join_dimension, restrict_to_members
 from tierforge.operators.latest import latest_per_key
 from tierforge.operators.panel import count_values, coverage_of_counts, densify
 from tierforge.operators.series import covered_hours, missing_hour_runs, revision_summary
 from tierforge.operators.summaries import high_water_mark, summarize
+from tierforge.quality.violations import check_relationships
 from tierforge.weather.models import DAILY_KEY, OBSERVED_VALUES, READING_KEY
 
+_DRIFT_KINDS = ("missing", "stale")
+
 
 def arrival_delays(staged: DataFrame) -> DataFrame:
     """Per delay in days, how many readings first arrived and how many were last revised then.
@@ -39,7 +43,9 @@ def arrival_delays(staged: DataFrame) -> DataFrame:
     return counts.withColumn("settled_share", settled.over(shorter) / settled.over(everything))
 
 
-def lookback_drift(staged: DataFrame, last_full_load: datetime, lookback_days: int = 3) -> DataFrame:
+def lookback_drift(
+    staged: DataFrame, last_full_load: datetime, lookback_days: int = 3
+) -> DataFrame:
     """The readings that a lookback run would miss or leave stale, and the ``dt`` to backfill.
 
     It compares a full refresh with a full load at ``last_full_load`` followed by one lookback
@@ -48,14 +54,11 @@ def lookback_drift(staged: DataFrame, last_full_load: datetime, lookback_days: i
     ingested_at = F.col("ingested_at")
     in_full_load = ingested_at < utc_timestamp(last_full_load)
     mark = high_water_mark(staged.where(in_full_load), "observed_at").cast("date")
-    in_lookback = F.coalesce(F.col("dt") >= F.date_sub(mark, lookback_days).cast("string"), F.lit(True))
+    first_dt = F.coalesce(F.date_sub(mark, lookback_days).cast("string"), F.lit(""))
+    rows = keep_valid_rows(staged, ["observed_at"]).withColumn("reread", F.col("dt") >= first_dt)
+    by_load = (F.max(F.when(seen, ingested_at)) for seen in (F.col("reread"), in_full_load))
     compared = latest_per_key(
-        keep_valid_rows(staged, ["observed_at"]).withColumn("in_lookback", in_lookback),
-        READING_KEY,
-        ["ingested_at"],
-        stored_ingested_at=F.coalesce(
-            F.max(F.when(F.col("in_lookback"), ingested_at)), F.max(F.when(in_full_load, ingested_at))
-        ),
+        rows, READING_KEY, ["ingested_at"], stored_ingested_at=F.coalesce(*by_load)
     )
     stored = F.col("stored_ingested_at")
     return compared.where(differs(stored, ingested_at)).select(
@@ -67,6 +70,42 @@ def lookback_drift(staged: DataFrame, last_full_load: datetime, lookback_days: i
     )
 
 
+def backfill_windows(drift: DataFrame) -> DataFrame:
+    """The fewest unbroken ranges of ``dt`` that hold the readings of a ``lookback_drift``.
+
+    Run them oldest first, since a later merge overwrites an earlier one.
+    """
+    counts = {f"{kind}_readings": F.count_if(F.col("problem") == kind) for kind in _DRIFT_KINDS}
+    days = summarize(drift.withColumn("day", F.to_date("backfill_dt")), ["day"], counts)
+    # This window sees one row per day. Consecutive days have the same day minus position.
+    stretch = F.date_sub("day", F.row_number().over(Window.orderBy("day")))
+    totals = {"start_date": F.min("day"), "end_date": F.max("day")}
+    totals |= {name: F.sum(name) for name in counts}
+    return summarize(days.withColumn("stretch", stretch), ["stretch"], totals).drop("stretch")
+
+
+def misspelt_cities(staged: DataFrame, locations: DataFrame) -> DataFrame:
+    """Each unlisted city name with its raw rows, and the listed city that it probably means.
+
+    Names are alike if they differ only in case, accents, Unicode form or surrounding white space.
+    ``listed_city`` is null unless exactly one listed name is alike.
+    """
+    spelling = F.collate(strip_to_null(F.col("city")), "UNICODE_CI_AI")
+    orphans = check_relationships(staged, "city", locations, "city")
+    unlisted = orphans.withColumn("spelling", spelling)
+    alike = summarize(
+        locations.select("city").distinct().withColumn("spelling", spelling),
+        ["spelling"],
+        {"names_alike": F.count("*"), "first_alike": F.min("city")},
+    )
+    return join_dimension(unlisted, alike, ["spelling"], "left").select(
+        "city",
+        "rows_found",
+        F.when(F.col("names_alike") == 1, F.col("first_alike")).alias("listed_city"),
+        F.coalesce("names_alike", F.lit(0)).alias("names_alike"),
+    )
+
+
 def reingestion_changes(staged: DataFrame) -> DataFrame:
     """For each reading loaded more than once: how often it changed and what it lost.
 
@@ -117,12 +156,14 @@ def measure_coverage(hourly: DataFrame, cities: DataFrame) -> DataFrame:
     keys = ["region", "observed_date"]
     city_days = count_values(hourly, DAILY_KEY, OBSERVED_VALUES)
     located = join_dimension(city_days, cities.select("city", "region"), ["city"], "left")
-    counts = summarize(located, keys, {name: F.sum(name) for name in ("expected", *OBSERVED_VALUES)})
-    return coverage_of_counts(counts, keys, OBSERVED_VALUES).select(
+    totals = {name: F.sum(name) for name in ("expected", *OBSERVED_VALUES)}
+    return coverage_of_counts(summarize(located, keys, totals), keys, OBSERVED_VALUES).select(
         *keys,
         F.col("column_name").alias("measure"),
         F.col("expected").alias("readings"),
-        *("with_value", "missing", "coverage_pct"),
+        "with_value",
+        "missing",
+        "coverage_pct",
     )
 
 
@@ -140,7 +181,8 @@ def layer_balance(hourly: DataFrame, daily: DataFrame) -> DataFrame:
     """
     from_hourly, from_daily = F.col("hours_observed").isNull(), F.col("hours_observed").isNotNull()
     both = union_all(
-        hourly.select("observed_date", "ingested_at"), daily.select("observed_date", "hours_observed")
+        hourly.select("observed_date", "ingested_at"),
+        daily.select("observed_date", "hours_observed"),
     )
     measures = {
         "hourly_rows": F.count_if(from_hourly),

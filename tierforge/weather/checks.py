@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tierforge.functions.dates import HOURS_PER_DAY
 from tierforge.operators.cleaning import latest_snapshot, union_all
-from tierforge.operators.incremental import date_window
 from tierforge.operators.joins import missing_keys
 from tierforge.operators.panel import date_spine
 from tierforge.operators.summaries import duplicate_keys
@@ -21,6 +20,7 @@ from tierforge.quality.checks import (
     required,
 )
 from tierforge.quality.violations import check_ranges
+from tierforge.sources.days import DayRange
 from tierforge.weather.models import PHYSICAL_RANGES, READING_KEY
 
 # Brazil's five regions.
@@ -56,7 +56,7 @@ def incomplete_days(
         missing = expected.where(F.col("observed_date").isNull())
     else:
         expected = date_spine(daily.sparkSession, start, end or start, "observed_date")
-        arrived = date_window(daily, "observed_date", start, end)
+        arrived = DayRange(start, end or start).select(daily, "observed_date")
         missing = missing_keys(expected, arrived, ["observed_date"])
     uneven = arrived.where(F.col("hours_observed") != HOURS_PER_DAY)
     return union_all(

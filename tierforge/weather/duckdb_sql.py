@@ -37,7 +37,8 @@ def _tenths(aggregate: str, column: str) -> str:
 
 def _mean_tenths(column: str) -> str:
     total = f"(sum({column}::DECIMAL(30, 6)) * 1000000)::HUGEINT"
-    return f"sign({total}) * ((abs({total}) + 50000 * count({column})) // (100000 * count({column}))) / 10"
+    count = f"count({column})"
+    return f"sign({total}) * ((abs({total}) + 50000 * {count}) // (100000 * {count})) / 10"
 
 
 def percentage_sql(part: str, whole: str) -> str:
@@ -115,7 +116,8 @@ ORDER BY observed_date DESC, region NULLS LAST, city"""
 WEEKLY_ROLLUP_SQL = f"""
 WITH {WEATHER_MODELS}
 SELECT date_trunc('week', observed_date)::DATE AS week_start,
-       CASE grouping(region, state) WHEN 0 THEN 'state' WHEN 1 THEN 'region' ELSE 'all' END AS level,
+       CASE grouping(region, state) WHEN 0 THEN 'state' WHEN 1 THEN 'region'
+           ELSE 'all' END AS level,
        region, state, count(DISTINCT city) AS cities, count(*) AS city_days,
        count(*) FILTER (hours_with_precipitation > 0) AS rainy_city_days,
        min(temperature_min_c) AS temperature_min_c, max(temperature_max_c) AS temperature_max_c,
@@ -132,7 +134,8 @@ WITH snapshots AS (
         SELECT *, place IS DISTINCT FROM lag(place) OVER (PARTITION BY city ORDER BY dt) AS moved
         FROM snapshots),
     numbered AS (
-        SELECT *, (sum(moved::INT) OVER (PARTITION BY city ORDER BY dt))::INT AS version FROM marked)
+        SELECT *, (sum(moved::INT) OVER (PARTITION BY city ORDER BY dt))::INT AS version
+        FROM marked)
 SELECT city, version, state, region, latitude, longitude, min(dt) AS valid_from,
        lead(min(dt)) OVER (PARTITION BY city ORDER BY version) AS valid_to, max(dt) AS last_seen
 FROM numbered GROUP BY city, version, state, region, latitude, longitude"""
@@ -148,7 +151,8 @@ WITH {WEATHER_MODELS},
         WINDOW onward AS (PARTITION BY city ORDER BY observed_at))
 SELECT city, observed_at, temperature_c, false AS is_filled FROM usable
 UNION ALL
-SELECT city, observed_at + to_hours(step), temperature_c + (next_c - temperature_c) * step / hours, true
+SELECT city, observed_at + to_hours(step),
+       temperature_c + (next_c - temperature_c) * step / hours, true
 FROM usable JOIN range(1, 6) AS steps(step) ON step < hours WHERE hours <= 6"""
 
 MISSING_REQUIRED_VALUES_SQL = " UNION ALL ".join(
@@ -164,18 +168,41 @@ LOOKBACK_DRIFT_SQL = f"""
 WITH complete AS ({winners_sql("weather_hourly")}),
     first_load AS ({winners_sql("(FROM weather_hourly WHERE ingested_at < '2026-01-25')")}),
     reread AS (FROM weather_hourly
-               WHERE dt >= (SELECT coalesce((max(observed_at)::DATE - 3)::TEXT, '') FROM first_load)),
+               WHERE dt >= (SELECT coalesce((max(observed_at)::DATE - 3)::TEXT, '')
+                            FROM first_load)),
     second_load AS ({winners_sql("reread")}),
     compared AS (
         SELECT c.city, c.observed_at, coalesce(s.ingested_at, f.ingested_at) AS stored,
                c.ingested_at, c.dt
         FROM complete c
-        LEFT JOIN first_load f ON f.city IS NOT DISTINCT FROM c.city AND f.observed_at = c.observed_at
-        LEFT JOIN second_load s ON s.city IS NOT DISTINCT FROM c.city AND s.observed_at = c.observed_at)
+        LEFT JOIN first_load f
+            ON f.city IS NOT DISTINCT FROM c.city AND f.observed_at = c.observed_at
+        LEFT JOIN second_load s
+            ON s.city IS NOT DISTINCT FROM c.city AND s.observed_at = c.observed_at)
 SELECT city, observed_at, if(stored IS NULL, 'missing', 'stale') AS problem,
        stored AS stored_ingested_at, ingested_at AS newest_ingested_at, dt AS backfill_dt
 FROM compared WHERE stored IS DISTINCT FROM ingested_at"""
 
+BACKFILL_WINDOWS_SQL = f"""
+WITH drift AS (SELECT backfill_dt::DATE AS day, problem FROM ({LOOKBACK_DRIFT_SQL})),
+    starts AS (
+        SELECT DISTINCT day AS start_date FROM drift WHERE day - 1 NOT IN (SELECT day FROM drift))
+SELECT start_date, max(day) AS end_date,
+       count(*) FILTER (problem = 'missing') AS missing_readings,
+       count(*) FILTER (problem = 'stale') AS stale_readings
+FROM drift ASOF JOIN starts ON day >= start_date GROUP BY start_date"""
+
+MISSPELT_CITIES_SQL = """
+WITH unlisted AS (
+        SELECT city, count(*) AS rows_found
+        FROM weather_hourly ANTI JOIN weather_locations USING (city)
+        WHERE city IS NOT NULL GROUP BY city)
+SELECT u.city, rows_found, if(count(l.city) = 1, min(l.city), NULL) AS listed_city,
+       count(l.city) AS names_alike
+FROM unlisted u LEFT JOIN (SELECT DISTINCT city FROM weather_locations) l
+    ON strip_accents(lower(trim(l.city))) = nullif(strip_accents(lower(trim(u.city))), '')
+GROUP BY u.city, rows_found"""
+
 ARRIVAL_DELAYS_SQL = """
 WITH delays AS (
         SELECT min(ingested_at)::DATE - observed_at::DATE AS earliest,
@@ -193,7 +220,8 @@ FROM steps"""
 REINGESTION_CHANGES_SQL = f"""
 WITH loads AS (
         SELECT city, observed_at, ingested_at,
-               [temperature_2m, relative_humidity_2m, precipitation, wind_speed_10m, weather_code] AS v
+               [temperature_2m, relative_humidity_2m, precipitation, wind_speed_10m,
+                weather_code] AS v
         FROM weather_hourly WHERE city IS NOT NULL AND observed_at IS NOT NULL
         QUALIFY 1 = row_number() OVER (PARTITION BY city, observed_at, ingested_at
                                        ORDER BY {_TIE_BREAK})),
@@ -220,7 +248,8 @@ GROUP BY e.city, observed_date HAVING count(hour) < 24"""
 
 OUTAGES_SQL = f"""
 WITH {WEATHER_MODELS},
-    steps AS (SELECT *, lead(hour) OVER (PARTITION BY city ORDER BY hour) AS resumed FROM covered_hours)
+    steps AS (
+        SELECT *, lead(hour) OVER (PARTITION BY city ORDER BY hour) AS resumed FROM covered_hours)
 SELECT city, hour + INTERVAL 1 HOUR AS first_missing_hour,
        resumed - INTERVAL 1 HOUR AS last_missing_hour,
        date_diff('hour', hour, resumed) - 1 AS hours_missing

@@ -89,8 +89,15 @@ def int_weather_hourly(staged: DataFrame, codes: DataFrame, carry: Sequence[str]
         readings(staged, carry), codes, "weather_code", {"description": "weather_description"}
     )
     return labelled.select(
-        *("city", "latitude", "longitude", "observed_at", "observed_date"),
-        *(*OBSERVED_VALUES, "weather_description", "ingested_at", *carry),
+        "city",
+        "latitude",
+        "longitude",
+        "observed_at",
+        "observed_date",
+        *OBSERVED_VALUES,
+        "weather_description",
+        "ingested_at",
+        *carry,
     )
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierforge.operators.sketches import distinct_growth
 from tierforge.quality import violations
-from tierforge.session import materialize
 from tierforge.sources import Sources
 from tierforge.weather import audits, checks, models, reports, sites
 
@@ -30,10 +29,8 @@ def _cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.dim_city(models.STG_LOCATIONS.read(Sources(spark, data_dir)))
 
 
-def _daily_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The part of the daily table that the completeness check reads, computed once."""
-    daily = models.daily_measures(_readings(spark, data_dir))
-    return materialize(daily.select(*models.DAILY_KEY, "hours_observed"), "daily-hours")
+def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.daily_measures(_readings(spark, data_dir))
 
 
 def stg_weather_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,17 +38,25 @@ def stg_weather_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.STG_WEATHER_HOURLY.publish(Sources(spark, data_dir))
 
 
+def stg_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every city ever listed, as its newest snapshot has it, read through its view."""
+    return models.STG_LOCATIONS.publish(Sources(spark, data_dir))
+
+
+def fct_weather_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily summary per city, straight from the raw readings and without storing a table."""
+    codes = _input(spark, data_dir, "weather_codes")
+    return models.fct_weather_daily(_readings(spark, data_dir), codes)
+
+
 def weather_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed city's daily high, rain and worst condition, newest day first."""
-    codes = _input(spark, data_dir, "weather_codes")
-    daily = models.fct_weather_daily(_readings(spark, data_dir), codes)
-    return reports.daily_report(daily, _cities(spark, data_dir))
+    return reports.daily_report(fct_weather_daily(spark, data_dir), _cities(spark, data_dir))
 
 
 def region_weather_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather per week, by state, by region and for the whole network."""
-    daily = models.daily_measures(_readings(spark, data_dir))
-    return reports.weekly_rollup(daily, _cities(spark, data_dir))
+    return reports.weekly_rollup(_daily(spark, data_dir), _cities(spark, data_dir))
 
 
 def city_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,12 +100,12 @@ def assert_days_complete(
     spark: SparkSession, data_dir: str, start: date = FIRST_DAY, end: date = LAST_DAY
 ) -> DataFrame:
     """The days of a window without data, and its city-days without exactly 24 hours."""
-    return checks.incomplete_days(_daily_hours(spark, data_dir), start, end)
+    return checks.incomplete_days(_daily(spark, data_dir), start, end)
 
 
 def assert_newest_day_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities that do not have exactly 24 hours on the newest day."""
-    return checks.incomplete_days(_daily_hours(spark, data_dir))
+    return checks.incomplete_days(_daily(spark, data_dir))
 
 
 def incremental_drift_audit(
@@ -110,6 +115,19 @@ def incremental_drift_audit(
     return audits.lookback_drift(_staged(spark, data_dir), last_full_load)
 
 
+def weather_backfill_plan(
+    spark: SparkSession, data_dir: str, last_full_load: datetime = LAST_FULL_LOAD
+) -> DataFrame:
+    """The date ranges to backfill in order to repair what a lookback run leaves behind."""
+    return audits.backfill_windows(incremental_drift_audit(spark, data_dir, last_full_load))
+
+
+def city_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unlisted city names among the readings, with the listed name that each may mean."""
+    locations = _input(spark, data_dir, "weather_locations")
+    return audits.misspelt_cities(_staged(spark, data_dir), locations)
+
+
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days readings take to arrive and to settle."""
     return audits.arrival_delays(_staged(spark, data_dir))

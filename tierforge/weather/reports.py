@@ -20,8 +20,12 @@ def daily_report(daily: DataFrame, cities: DataFrame) -> DataFrame:
     return (
         join_dimension(daily, cities.select("city", "region"), ["city"])
         .select(
-            *("observed_date", "region", "city"),
-            *("temperature_max_c", "precipitation_total_mm", "most_severe_weather_description"),
+            "observed_date",
+            "region",
+            "city",
+            "temperature_max_c",
+            "precipitation_total_mm",
+            "most_severe_weather_description",
         )
         .orderBy(F.desc("observed_date"), F.asc_nulls_last("region"), "city")
     )
@@ -50,7 +54,8 @@ def weekly_rollup(daily: DataFrame, cities: DataFrame) -> DataFrame:
     )
     located = join_dimension(city_weeks, cities.select("city", "region", "state"), ["city"])
     levels = [["week_start", "region", "state"], ["week_start", "region"], ["week_start"]]
-    level = first_label({"all": F.grouping("region") == 1, "region": F.grouping("state") == 1}, "state")
+    rolled_up = {"all": F.grouping("region") == 1, "region": F.grouping("state") == 1}
+    level = first_label(rolled_up, "state")
     measures = {
         "cities": F.count("*"),
         "city_days": F.sum("days"),

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from tierforge.functions.conditions import any_of, out_of_bounds
 from tierforge.functions.dates import clock_hour
 from tierforge.operators.cleaning import classify
-from tierforge.operators.joins import flag_orphans, lookup_enrich
+from tierforge.operators.joins import flag_orphans, join_dimension, lookup_enrich
 from tierforge.operators.summaries import summarize
+from tierforge.quality.violations import check_relationships
+from tierforge.session import materialize
 from tierforge.weather.models import PHYSICAL_RANGES, RAW_NAMES, READING_KEY
 
 # In order of precedence.
@@ -29,8 +31,14 @@ def _flag_own_faults(raw: DataFrame, codes: DataFrame) -> DataFrame:
 
 
 def screen_readings(raw: DataFrame, locations: DataFrame, codes: DataFrame) -> DataFrame:
-    """The raw rows, unchanged, with their first fault as ``outcome``; null for a sound row."""
-    flagged = flag_orphans(_flag_own_faults(raw, codes), locations, "city", "unknown_city")
+    """The raw rows, unchanged, with their first fault as ``outcome``; null for a sound row.
+
+    The unlisted names are far fewer than the listed. They are found first and stored, so that
+    Spark knows their size and spares the rows a shuffle whenever it can broadcast them.
+    """
+    orphans = check_relationships(raw, "city", locations, "city")
+    unlisted = materialize(orphans.select("city", F.lit(True).alias("unknown_city")), "unlisted")
+    flagged = join_dimension(_flag_own_faults(raw, codes), unlisted, ["city"], "left")
     screened = classify(flagged, "outcome", {fault: F.col(fault) for fault in FAULTS})
     return screened.select(*raw.columns, "outcome")
 
