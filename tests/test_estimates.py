@@ -2,10 +2,13 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import connect
+from tests.datasets import frame, tuples
 from tierforge.countries.duckdb_sql import COUNTRY_MODELS
 from tierforge.countries.queries import approx_indicator_quantiles
+from tierforge.operators import sketches
 from tierforge.plans.queries import approx_source_profile
 from tierforge.weather.duckdb_sql import winners_sql
 from tierforge.weather.queries import approx_reading_growth, approx_weather_quantiles
@@ -66,3 +69,32 @@ def test_indicator_quantiles(spark, damaged_dir):
     )
     estimated = approx_indicator_quantiles(spark, damaged_dir)
     assert_quantiles(estimated, groups.fetchall(), (0.1, 0.5, 0.9))
+
+
+def test_empty_text_is_a_value_and_null_is_not(spark):
+    rows = [
+        ("1", "", 0.0, None),
+        ("1", "", -0.0, None),
+        ("2", None, 1.0, None),
+        ("3", " ", 0.0, None),
+    ]
+    df = frame(spark, "dt string, name string, x double, never double", rows)
+    assert tuples(sketches.profile_columns(df.drop("dt"))) == [
+        ("name", 4, 1, 2),
+        ("never", 4, 4, 0),
+        ("x", 4, 0, 2),
+    ]
+    growth = sketches.distinct_growth(df, "dt", ["name", "x"])
+    assert tuples(growth) == [("1", 2, 1, 1), ("2", 1, 0, 1), ("3", 1, 1, 2)]
+    medians = sketches.quantile_summary(df, ["name"], ["x", "never"], {"median": 0.5})
+    assert tuples(medians) == [(None, "x", 1, 1.0), ("", "x", 2, 0.0), (" ", "x", 1, 0.0)]
+
+
+def test_quantiles_hold_for_every_group_size_and_across_many_merges(spark):
+    sizes = [*range(1, 130), 499, 501, 999, 1001, 2500, 200_000]
+    members = F.explode(F.sequence(F.lit(1), "size")).alias("x")
+    values = frame(spark, "size int", [(size,) for size in sizes]).select("size", members)
+    shares = {"low": 0.05, "middle": 0.5, "high": 0.95}
+    estimated = sketches.quantile_summary(values.repartition(150, "x"), ["size"], ["x"], shares)
+    groups = [(size, "x", range(1, size + 1)) for size in sizes]
+    assert_quantiles(estimated, groups, shares.values())

@@ -8,10 +8,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, assert_same_rows, connect
-from tests.datasets import at, frame, location, reading, sources_of, tuples
+from tests.datasets import (
+    at,
+    bank_country,
+    frame,
+    location,
+    reading,
+    rest_country,
+    sources_of,
+    tuples,
+)
 from tierforge.countries.duckdb_sql import COUNTRY_MODELS
+from tierforge.countries.models import STG_REST_COUNTRIES, STG_WORLD_BANK_COUNTRIES
 from tierforge.countries.queries import CountryData
 from tierforge.learning import queries
+from tierforge.learning.climate import climate_types
 from tierforge.learning.faults import find_faults
 from tierforge.learning.matching import review_matches
 from tierforge.learning.poverty import impute_poverty
@@ -170,6 +181,43 @@ def test_climate_types_are_compact_and_ordered_by_warmth(spark, damaged_dir):
     assert list(centres[:, 0]) == sorted(centres[:, 0])
 
 
+@pytest.mark.parametrize(
+    ("temperatures", "clusters"),
+    [([5], [0]), ([5, 5], [0, 0]), ([30, 5], [1, 0]), ([0, 1, 15, 16, 30, 45], [0, 0, 1, 1, 2, 3])],
+)
+def test_climate_types_of_few_or_identical_cities(spark, temperatures, clusters):
+    rows = [reading(str(n), at(1), temperature_2m=t) for n, t in enumerate(temperatures)]
+    odd = [reading(None, at(1)), reading("0", at(2), temperature_2m=-999.0), *rows]
+    odd.append(reading("no gauge", at(1), precipitation=None))
+    hourly = readings(STG_WEATHER_HOURLY.read(sources_of(spark, weather_hourly=rows + odd)))
+    assert [row[-1] for row in tuples(climate_types(hourly, min_readings=1))] == clusters
+
+
+def test_match_findings_on_odd_registries(spark):
+    names = ["Bolda", "Cremo", "Dusk", "Fenwal", "Gortz", "Jumpa", "Kwist", "Lunvar"]
+    details = [(name.upper(), name, name[:2], f"Port {name}") for name in names]
+    rest = [rest_country(c, name_common=n, alpha_2=s, capital=p) for c, n, s, p in details]
+    bank = [bank_country(c, name=n, iso2=s, capital_city=p) for c, n, s, p in details[1:]]
+    recoded = bank_country("XXX", name="BOLLDA, Rep.", capital_city=" port bolda")
+    odd = [bank_country(None), bank_country("BARE", name=None), bank_country("NIL", name="Dusk")]
+    sources = sources_of(
+        spark,
+        rest_countries=[*rest, *rest, rest_country("VOID", name_common=None)],
+        world_bank_countries=[*bank, recoded, recoded, *odd],
+        country_code_crosswalk=[("NIL", "", "no equivalent")],
+    )
+    findings = review_matches(
+        STG_WORLD_BANK_COUNTRIES.read(sources),
+        STG_REST_COUNTRIES.read(sources),
+        sources.read("country_code_crosswalk"),
+        sources.read("world_bank_indicators").limit(0),
+    )
+    assert [row[:4] for row in tuples(findings)] == [
+        ("BARE", None, "no_candidate", None),
+        ("XXX", "BOLDA", "candidate", 1),
+    ]
+
+
 def test_hidden_matches_are_found_again_and_swapped_ones_are_doubted(spark, medium_dir):
     data = CountryData(spark, medium_dir)
     codes = f"""WITH {COUNTRY_MODELS}

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.datasets import at, day, reading, rest_country, sources_of
+from tests.datasets import day, rest_country, sources_of, tuples, write_rows
 from tierforge.countries.models import STG_REST_COUNTRIES, STG_WORLD_BANK_INDICATORS
 from tierforge.countries.queries import coverage_report
 from tierforge.operators import joins, reconcile
@@ -85,18 +85,24 @@ def test_deduplication_reduces_each_task_before_its_only_shuffle(spark, small_di
     assert "Sort" not in keys_only and "struct<city:string,observed_at:timestamp_ntz>" in keys_only
 
 
-def test_windows_and_snapshots_prune_raw_folders(spark, tmp_path):
-    given = sources_of(
-        spark, weather_hourly=[reading("A", at(1))], rest_countries=[rest_country("AAA")]
-    )
+def test_a_window_prunes_the_folders_of_a_pinned_input(spark, tmp_path):
     folders = Sources(spark, str(tmp_path))
-    for name in ("weather_hourly", "rest_countries"):
-        write_partitioned(given.read(name), folders.location(name), "dt")
-    window = DayRange(day(1)).select(models.STG_WEATHER_HOURLY.read(folders), "dt")
-    assert re.search(r"PartitionFilters: \[[^]]*dt#\d+ >= 2026-01-01", plan_of(window))
-    assert re.search(
-        r"PartitionFilters: \[[^]]*dt#\d+ = Subquery", plan_of(STG_REST_COUNTRIES.read(folders))
-    )
+    raw = sources_of(spark).read("weather_hourly")
+    write_partitioned(raw, folders.location("weather_hourly"), "dt")
+    window = folders.pinned("weather_hourly").read("weather_hourly", DayRange(day(2)))
+    assert re.search(r"PartitionFilters: \[[^]]*dt#\d+ >= 2026-01-02", plan_of(window))
+
+
+def test_staging_reads_only_the_newest_snapshot_that_has_rows(spark, tmp_path):
+    folders = Sources(spark, names={"rest_countries": str(tmp_path)})
+    for number, codes in {1: ["OLD"], 2: ["NEW"], 3: []}.items():
+        rows = [rest_country(code, number) for code in codes]
+        write_rows(tmp_path / f"dt={day(number)}" / "part.parquet", "rest_countries", rows)
+    staged = STG_REST_COUNTRIES.read(folders)
+    view = spark.sql(STG_REST_COUNTRIES.view_sql(folders))
+    assert tuples(staged, "alpha_3") == tuples(view, "alpha_3") == [("NEW",)]
+    assert len(staged.inputFiles()) == 1 and "Subquery" not in plan_of(staged)
+    assert re.search(r"PartitionFilters: \[[^]]*= Subquery", plan_of(view))
 
 
 def test_coverage_and_not_null_checks_scan_a_table_once(spark, small_dir):

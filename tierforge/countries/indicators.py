@@ -12,13 +12,7 @@ from tierforge.countries.catalog import CoverageWindow, IndicatorCatalog
 from tierforge.countries.checks import INDICATOR_RANGES
 from tierforge.functions.conditions import differs, first_label
 from tierforge.functions.numeric import percentage, safe_ratio
-from tierforge.operators.cleaning import (
-    classify,
-    keep_valid_rows,
-    latest_snapshot,
-    standardize,
-    union_all,
-)
+from tierforge.operators.cleaning import classify, keep_valid_rows, standardize, union_all
 from tierforge.operators.joins import broadcast_if_small, join_dimension, restrict_to_members
 from tierforge.operators.latest import dedup_latest, latest_non_null
 from tierforge.operators.panel import column_coverage, pivot_by_catalog
@@ -118,12 +112,13 @@ def missing_cells(
     return cells.where(differs(F.col("last_year_with_value"), F.col("year")))
 
 
-def group_totals(staged: DataFrame, raw_bank: DataFrame, catalog: IndicatorCatalog) -> DataFrame:
+def group_totals(staged: DataFrame, newest_bank: DataFrame, catalog: IndicatorCatalog) -> DataFrame:
     """Per bank region, income level and year: population, and indicators weighted by it.
 
-    An impossible value is left out together with its country's weight.
+    ``newest_bank`` is the bank's newest raw snapshot, whose load times decide among repeats. An
+    impossible value is left out together with its country's weight.
     """
-    listed = keep_valid_rows(latest_snapshot(raw_bank), ["iso3"], exclude_flag="is_aggregate")
+    listed = keep_valid_rows(newest_bank, ["iso3"], exclude_flag="is_aggregate")
     groups = standardize(
         dedup_latest(listed.select("iso3", "ingested_at", "region", "income_level"), ["iso3"]),
         ["iso3", "region", "income_level"],

@@ -26,26 +26,19 @@ IN_BOTH, BANK_ONLY, REST_ONLY = "ambas", "so_world_bank", "so_rest_countries"
 # The published labels of a coverage status: sufficient, below the minimum, outside the window.
 COVERED, BELOW_MINIMUM, OUTSIDE_WINDOW = "ok", "abaixo_do_minimo", "fora_da_janela"
 
-
-def _newest_snapshot(table: str) -> str:
-    """SQL for a raw table's newest snapshot. The scalar subquery prunes the older folders."""
-    return f"(SELECT * FROM {{{table}}} WHERE dt = (SELECT max(dt) FROM {{{table}}}))"
-
-
 STG_REST_COUNTRIES = StagingModel(
     "stg_rest_countries",
-    f"""
-    SELECT * EXCEPT (ingested_at, dt) FROM {_newest_snapshot("rest_countries")}
-    WHERE alpha_3 IS NOT NULL
-    """,
+    "SELECT * EXCEPT (ingested_at, dt) FROM {rest_countries} WHERE alpha_3 IS NOT NULL",
+    newest_only=True,
 )
 
 STG_WORLD_BANK_COUNTRIES = StagingModel(
     "stg_world_bank_countries",
-    f"""
-    SELECT * EXCEPT (is_aggregate, ingested_at, dt) FROM {_newest_snapshot("world_bank_countries")}
+    """
+    SELECT * EXCEPT (is_aggregate, ingested_at, dt) FROM {world_bank_countries}
     WHERE NOT is_aggregate
     """,
+    newest_only=True,
 )
 
 # The null-safe comparison lets Spark split a hot country; see operators.joins.join_dimension.
@@ -54,11 +47,12 @@ STG_WORLD_BANK_INDICATORS = StagingModel(
     f"""
     SELECT indicator_id, indicator_name, country_iso3, country_name, int(year) AS year,
            value, obs_status, ingested_at
-    FROM {_newest_snapshot("world_bank_indicators")}
+    FROM {{world_bank_indicators}}
     LEFT SEMI JOIN (
         SELECT DISTINCT iso3 FROM ({STG_WORLD_BANK_COUNTRIES.sql}) WHERE iso3 IS NOT NULL
     ) ON country_iso3 <=> iso3
     """,
+    newest_only=True,
 )
 
 _FROM_REST = {

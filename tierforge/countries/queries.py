@@ -200,8 +200,8 @@ def missing_indicator_cells(
 def country_group_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicators per bank region, income level and year, weighted by population."""
     data = CountryData(spark, data_dir)
-    raw_bank = data.sources.read("world_bank_countries")
-    return indicators.group_totals(data.indicators, raw_bank, data.catalog)
+    newest_bank = data.sources.read_newest("world_bank_countries")
+    return indicators.group_totals(data.indicators, newest_bank, data.catalog)
 
 
 def indicator_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,14 @@
 import posixpath
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from datetime import date
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tierforge.operators.cleaning import latest_snapshot
 from tierforge.session import input_bytes
 from tierforge.sources import files
 from tierforge.sources.days import ALL_DAYS, DayRange, day_of
@@ -39,6 +41,10 @@ def read_folders(
     return reader.parquet(*(f"{root}/{folder}" for folder in folders)).select(schema.names)
 
 
+def _day_folders(spark: SparkSession, location: str) -> list[str]:
+    return [name for name in files.list_names(spark, location) if name.startswith("dt=")]
+
+
 def read_source(
     spark: SparkSession, location: str, schema: str, days: DayRange = ALL_DAYS
 ) -> DataFrame:
@@ -47,9 +53,8 @@ def read_source(
     Declaring the schema keeps ``dt`` text and spares Spark the footers. The folders of other
     ``days`` are neither opened nor listed, so a daily run does not slow down as history grows.
     """
-    names = [] if days == ALL_DAYS else files.list_names(spark, location)
-    if day_folders := [name for name in names if name.startswith("dt=")]:
-        wanted = [name for name in day_folders if day_of(name) in days]
+    if days != ALL_DAYS and (folders := _day_folders(spark, location)):
+        wanted = [folder for folder in folders if day_of(folder) in days]
         return read_folders(spark, location, wanted, StructType.fromDDL(schema))
     return days.select(spark.read.schema(schema).parquet(location), "dt")
 
@@ -98,6 +103,7 @@ class Sources:
     spark: SparkSession
     root: str = ""
     names: Mapping[str, str | DataFrame] = field(default_factory=dict)
+    _listed: Mapping[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def __post_init__(self):
         if unknown := sorted(set(self.names) - set(INPUTS)):
@@ -105,16 +111,17 @@ class Sources:
 
     def using(self, **names: str | DataFrame) -> "Sources":
         """The same inputs, with the named ones taken from elsewhere."""
-        return replace(self, names={**self.names, **names})
+        listed = {name: rows for name, rows in self._listed.items() if name not in names}
+        return replace(self, names={**self.names, **names}, _listed=listed)
 
     def pinned(self, *names: str) -> "Sources":
         """The same inputs, with the named ones listed once: files that land later stay unseen."""
-        return self.using(**{name: self.read(name) for name in names})
+        return replace(self, _listed={**self._listed, **{name: self.read(name) for name in names}})
 
     def read(self, name: str, days: DayRange = ALL_DAYS) -> DataFrame:
         """The named input with its declared schema, or a raw table's rows filed under ``days``."""
-        if isinstance(self.names.get(name), DataFrame):
-            return days.select(self.names[name], "dt")
+        if isinstance(given := self._listed.get(name, self.names.get(name)), DataFrame):
+            return days.select(given, "dt")
         location = self.location(name)
         if location.startswith(_CATALOG_PREFIX):
             return days.select(self.spark.sql(self.as_sql(name)), "dt")
@@ -122,6 +129,17 @@ class Sources:
             return days.select(load_seed(self.spark, location, schema_of(name)), "dt")
         return read_source(self.spark, location, schema_of(name), days)
 
+    def read_newest(self, name: str) -> DataFrame:
+        """A raw table's rows of its greatest ``dt``.
+
+        In a table of day folders, the names tell which that is and no older snapshot is touched.
+        Any other table has its ``dt`` column scanned.
+        """
+        for day in sorted(self._folder_days(name), reverse=True):
+            if not (rows := self.read(name, DayRange(day, day))).isEmpty():
+                return rows
+        return latest_snapshot(self.read(name))
+
     def read_stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The named raw table as a stream of the Parquet files that land in its folder."""
         reader = self.spark.readStream.schema(schema_of(name))
@@ -147,3 +165,9 @@ class Sources:
         if isinstance(given, DataFrame):
             raise ValueError(f"{name} was given as a DataFrame and has no location")
         return given if urlparse(given).scheme else posixpath.join(self.root, given)
+
+    def _folder_days(self, name: str) -> set[date]:
+        given = self.names.get(name, "")
+        if isinstance(given, DataFrame) or given.startswith(_CATALOG_PREFIX):
+            return set()
+        return set(map(day_of, _day_folders(self.spark, self.location(name)))) - {None}

@@ -8,21 +8,26 @@ from pyspark.sql import DataFrame
 from tierforge.sources.catalog import publish_view
 from tierforge.sources.raw import Sources
 
+# A scalar subquery, because unlike a join it prunes the older folders.
+_NEWEST_SNAPSHOT = "(SELECT * FROM ({0}) WHERE dt = (SELECT max(dt) FROM ({0})))"
+
 
 @dataclass(frozen=True)
 class StagingModel:
     """A Spark SQL query in which ``{name}`` stands for the raw table of that name.
 
-    Staging is SQL because a catalog stores views as text: one definition serves the builds and
-    the published views.
+    With ``newest_only``, it stands for the table's newest snapshot. Staging is SQL because a
+    catalog stores views as text: one definition serves the builds and the published views.
     """
 
     name: str
     sql: str
+    newest_only: bool = False
 
     def read(self, sources: Sources) -> DataFrame:
         """The model's rows."""
-        return sources.spark.sql(self.sql, **{name: sources.read(name) for name in self._inputs()})
+        read = sources.read_newest if self.newest_only else sources.read
+        return sources.spark.sql(self.sql, **{name: read(name) for name in self._inputs()})
 
     def publish(self, sources: Sources) -> DataFrame:
         """Expose the model to this session under its name, and read it through that view."""
@@ -30,7 +35,9 @@ class StagingModel:
 
     def view_sql(self, sources: Sources) -> str:
         """The model as text that depends on nothing in this session."""
-        return self.sql.format(**{name: f"({sources.as_sql(name)})" for name in self._inputs()})
+        scope = _NEWEST_SNAPSHOT if self.newest_only else "({0})"
+        relations = {name: scope.format(sources.as_sql(name)) for name in self._inputs()}
+        return self.sql.format(**relations)
 
     def _inputs(self) -> set[str]:
         return {name for _, name, _, _ in Formatter().parse(self.sql) if name}
