@@ -1,5 +1,6 @@
 """Checks, gates, freshness, publishing and the command line."""
 
+import os
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -161,8 +162,8 @@ def test_a_model_without_a_layer_goes_to_the_default_schema(spark, lake, tmp_pat
 
 
 def test_the_command_line_builds_checks_and_publishes_sound_data(spark, tmp_path, capsys):
-    sources = ["--sources", datasets.write_inputs(tmp_path / "raw")]
-    build = ["build", *sources, "--target", str(tmp_path / "lake"), "--run-date", "2026-02-01"]
+    raw, target = map(os.path.relpath, (datasets.write_inputs(tmp_path / "raw"), tmp_path / "lake"))
+    build = ["build", "--sources", raw, "--target", target, "--run-date", "2026-02-01"]
     assert cli.main([*build, "--publish", "cli_"], spark) == 0
     assert capsys.readouterr().out.count(": pass") == 6
     kinds = [
@@ -185,3 +186,16 @@ def test_the_command_line_reports_failures_in_its_exit_code(spark, lake, tmp_pat
     output = str(tmp_path / "nulls")
     assert cli.main(["query", "check_not_null", *sources, "--output", output], spark) == 0
     assert tuples(spark.read.parquet(output), "null_column") == [("city",)]
+
+
+def test_the_command_line_refuses_bad_input_and_lists_leftovers(spark, lake, tmp_path, capsys):
+    places = ["--sources", datasets.write_inputs(tmp_path), "--target", lake.root]
+    (tmp_path / "twice.csv").write_text("weather_code,description\n1,Fair\n1,Wet\n")
+    assert cli.main(["lookups", *places, "--source", "weather_codes=twice.csv"], spark) == 2
+    assert "weather_codes.weather_code fails unique" in capsys.readouterr().err
+
+    assert cli.main(["lookups", *places], spark) == cli.main(["lookups", *places], spark) == 0
+    capsys.readouterr()
+    assert cli.main(["unused", "--target", lake.root], spark) == 0
+    leftovers = capsys.readouterr().out.split()
+    assert len(leftovers) == 6 and all("00000001" in path for path in leftovers)

@@ -39,6 +39,19 @@ def test_missing_hour_runs(spark, start):
     )
 
 
+def test_times_per_day_tells_apart_times_a_microsecond_apart(spark):
+    chance, start = random.Random(1), datetime(2026, 3, 7)
+    offsets = [timedelta(0), timedelta(microseconds=1), timedelta(minutes=30)]
+    rows = [
+        (chance.choice(["a", None]), start + chance.randrange(72) * HOUR + chance.choice(offsets))
+        for _ in range(400)
+    ]
+    df = frame(spark, "key string, t timestamp_ntz", [*rows, ("b", None)])
+    days = df.dropna(subset=["t"]).groupBy("key", F.to_date("t"))
+    expected = days.agg(F.count("*"), F.count_distinct("t"))
+    assert tuples(series.times_per_day(df, ["key"], "t")) == tuples(expected)
+
+
 @pytest.mark.parametrize("max_step", [None, 1, 3])
 def test_interpolation_also_across_block_borders(spark, max_step):
     chance = random.Random(3)

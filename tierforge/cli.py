@@ -1,7 +1,8 @@
-"""The command line for schedulers. The exit code is 1 if a check of error severity failed."""
+"""The command line. It exits with 1 if a check fails, and with 2 if it refuses its input."""
 
 import argparse
 import inspect
+import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 
@@ -12,6 +13,7 @@ from tierforge.countries import queries as country_queries
 from tierforge.countries.catalog import CoverageWindow
 from tierforge.learning import queries as learning_queries
 from tierforge.operators.incremental import LoadWindow
+from tierforge.plans import countries, weather
 from tierforge.plans import queries as plan_queries
 from tierforge.plans.domains import DOMAINS
 from tierforge.quality.freshness import FreshnessLimits
@@ -119,6 +121,14 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> bool:
     return True
 
 
+def _unused(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """List the folders and files that the built tables no longer need. Nothing is deleted."""
+    for spec in (*weather.TABLES, *countries.TABLES):
+        for path in _lake(spark, args).table(spec).unused_paths():
+            print(path)
+    return True
+
+
 def _assignment(text: str) -> tuple[str, str]:
     name, separator, value = text.partition("=")
     if not separator:
@@ -131,23 +141,25 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     repeated = {"action": "append", "default": []}
     assignments = {**repeated, "type": _assignment, "metavar": "NAME=VALUE"}
-
-    def command(run: Callable, renames: bool = True, writes: bool = True) -> Callable:
+    places = {
+        "--sources": {"required": True, "help": "folder of the input tables"},
+        "--source": {**assignments, "help": "an input's path (from --sources), or table:NAME"},
+        "--target": {"required": True, "help": "folder of the lake"},
+        "--layer": {**assignments, "help": "store a layer at its own location"},
+    }
+
+    def command(run: Callable, *shared: str) -> Callable:
         name, summary = run.__name__.lstrip("_"), run.__doc__
         sub = commands.add_parser(name, help=summary, description=summary)
         sub.set_defaults(run=run)
         add = sub.add_argument
-        add("--sources", required=True, help="folder of the input tables")
-        if renames:
-            add("--source", **assignments, help="read an input from another path or table")
-        if writes:
-            add("--target", required=True, help="folder of the lake")
-            add("--layer", **assignments, help="store a layer at its own location")
+        for option in shared:
+            add(option, **places[option])
         add("--local", type=int, metavar="CORES", help="run on this machine, tuned for it")
         add("--conf", **assignments, help="a Spark setting")
         return add
 
-    add, day = command(_build), {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+    add, day = command(_build, *places), {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
     layers = [f"{domain}.{layer}" for domain in DOMAINS for layer in (BRONZE, SILVER, GOLD)]
     add("--domain", **repeated, choices=DOMAINS, help="build only this domain")
     add("--start-date", **day, help="load these days instead of the lookback")
@@ -162,20 +174,21 @@ def _parser() -> argparse.ArgumentParser:
     add("--warn-only", **repeated, choices=layers, help="treat a layer's errors as warnings")
     add("--publish", nargs="?", const="", metavar="PREFIX", help="publish what passed its gate")
 
-    add = command(_freshness, writes=False)
+    add = command(_freshness, "--sources", "--source")
     add("--as-of", type=datetime.fromisoformat, help="the check time in UTC; default: now")
     add("--warn-hours", type=float, default=FreshnessLimits.warn_after / timedelta(hours=1))
     add("--error-hours", type=float, default=FreshnessLimits.error_after / timedelta(hours=1))
 
-    command(_lookups)
-    command(_quarantine)
+    command(_lookups, *places)
+    command(_quarantine, *places)
+    command(_unused, "--target", "--layer")
 
-    add = command(_stream)
+    add = command(_stream, *places)
     add("job", choices=_STREAMS)
     add("--files-per-batch", type=int)
     add("--interval", help="keep running, such as every '5 minutes'; default: catch up and stop")
 
-    add = command(_query, renames=False, writes=False)
+    add = command(_query, "--sources")
     add("name", choices=sorted(_QUERIES), metavar="name", help="one of: %(choices)s")
     add("--output", help=f"write all rows to this new folder instead of showing {_SHOWN_ROWS}")
     return parser
@@ -184,4 +197,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run a command, in the given session or a new one, and return the exit code."""
     args = _parser().parse_args(argv)
-    return 0 if args.run(spark or _session(args), args) else 1
+    try:
+        return 0 if args.run(spark or _session(args), args) else 1
+    except ValueError as refusal:
+        print(f"tierforge: {refusal}", file=sys.stderr)
+        return 2

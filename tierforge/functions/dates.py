@@ -35,6 +35,11 @@ def clock_hour(moment: Column) -> Column:
     return hour_start(hour_number(moment))
 
 
+def seconds_past_hour(moment: Column) -> Column:
+    """How far ``moment`` lies into its clock hour, with the fraction of a second."""
+    return F.minute(moment) * 60 + F.extract(F.lit("second"), moment).cast("double")
+
+
 def second_number(moment: Column) -> Column:
     """The whole seconds from 1970 to ``moment``."""
     return (moment - utc_timestamp(_EPOCH)).cast("long")

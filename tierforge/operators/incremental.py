@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tierforge.operators.cleaning import union_all
 from tierforge.operators.joins import join_null_safe
+from tierforge.session import materialize
 from tierforge.sources.days import ALL_DAYS, DayRange
 from tierforge.sources.tables import StoredTable
 
@@ -63,17 +64,15 @@ def merge_upsert(existing: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
 def merge_into(table: StoredTable, batch: DataFrame, keys: Sequence[str]) -> StoredTable:
     """Upsert ``batch`` into a table stored by day, rewriting only the days that it touches.
 
-    The key must determine the day. A batch with repeated keys is refused before anything is
-    written. Merging the same batch again changes no row.
+    The key must determine the day. A batch with repeated keys is refused before the table is
+    written to. Merging the same batch again changes no row.
     """
-    batch = batch.persist()
-    try:
-        days = _touched_days(batch, keys, table.day_column)
-        if not table.exists():
-            return table.replace(batch)
-        return table.replace_days(merge_upsert(table.read(days), batch, keys))
-    finally:
-        batch.unpersist()
+    # Computed once, so that the rows that are checked are the rows that are merged.
+    batch = materialize(batch, "merge-batch")
+    days = _touched_days(batch, keys, table.day_column)
+    if not table.exists():
+        return table.replace(batch)
+    return table.replace_days(merge_upsert(table.read(days), batch, keys))
 
 
 def _touched_days(batch: DataFrame, keys: Sequence[str], day_column: str) -> set[date]:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierforge.functions.conditions import count_true, differs
-from tierforge.functions.dates import HOURS_PER_DAY, hour_start, second_number
+from tierforge.functions.dates import HOURS_PER_DAY, hour_start, second_number, seconds_past_hour
 from tierforge.operators.summaries import summarize
 
 _WHOLE_DAY = (1 << HOURS_PER_DAY) - 1
@@ -32,6 +32,21 @@ def covered_hours(df: DataFrame, keys: Sequence[str], time_column: str) -> DataF
     return summarize(dated, [*keys, "day"], {"hour_mask": F.bit_or(_bit(F.hour(moment)))})
 
 
+def times_per_day(df: DataFrame, keys: Sequence[str], time_column: str) -> DataFrame:
+    """Per key and ``day``, its ``rows`` and the exact number of distinct ``times`` among them.
+
+    Times that lie equally far past the hour share one bit mask. For hourly data that leaves one
+    row per day to shuffle, where a distinct count would shuffle every time.
+    """
+    moment = F.col(time_column)
+    placed = df.where(moment.isNotNull()).withColumns(
+        {"day": moment.cast("date"), "_past_the_hour": seconds_past_hour(moment)}
+    )
+    hours = {"rows": F.count("*"), "times": F.bit_count(F.bit_or(_bit(F.hour(moment))))}
+    masks = summarize(placed, [*keys, "day", "_past_the_hour"], hours)
+    return summarize(masks, [*keys, "day"], {name: F.sum(name) for name in hours})
+
+
 def missing_hour_runs(df: DataFrame, keys: Sequence[str], time_column: str) -> DataFrame:
     """Per key, each unbroken run of clock hours without a row between two hours that have one."""
     mask, hour = F.col("hour_mask"), F.col("hour")

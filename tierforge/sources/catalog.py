@@ -1,10 +1,11 @@
 """Names for models, so that SQL users need to know neither paths nor this library."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierforge.sources import files
 from tierforge.sources.days import day_of
 from tierforge.sources.lake import Lake
 from tierforge.sources.tables import StoredTable
@@ -57,6 +58,8 @@ class LayerCatalog:
         No row is copied. Publishing again moves only what has been written since.
         """
         target = self._prepare_name(layer, name)
+        # A catalog would resolve a relative path against its own warehouse.
+        table = replace(table, path=files.absolute(self.spark, table.path))
         folders = table.folders()
         if table.day_column is None and len(folders) > 1:
             raise ValueError(f"{table.path} has been appended to and has no single location")
@@ -73,7 +76,7 @@ class LayerCatalog:
     def _prepare_name(self, layer: str | None, name: str) -> str:
         schema = self.schema_name(layer)
         if layer is not None:
-            location = _text(self.lake.location(layer))
+            location = _text(files.absolute(self.spark, self.lake.location(layer)))
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_identifier(schema)} LOCATION {location}")
         return _identifier(schema, name)
 

@@ -14,6 +14,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with its file system, so that it means the same to every reader."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
     file_system, location = _locate(spark, folder)

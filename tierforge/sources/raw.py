@@ -155,7 +155,7 @@ class Sources:
         if location.startswith(_CATALOG_PREFIX):
             relation = location.removeprefix(_CATALOG_PREFIX)
         else:
-            relation = f"parquet.`{location.replace('`', '``')}`"
+            relation = f"parquet.`{files.absolute(self.spark, location).replace('`', '``')}`"
         typed = (f"CAST({column} AS {kind}) AS {column}" for column, kind in INPUTS[name].items())
         return f"SELECT {', '.join(typed)} FROM {relation}"
 

@@ -12,9 +12,15 @@ from tierforge.operators.cleaning import classify, keep_valid_rows, union_all
 from tierforge.operators.joins import join_dimension, restrict_to_members
 from tierforge.operators.latest import latest_per_key
 from tierforge.operators.panel import count_values, coverage_of_counts, densify
-from tierforge.operators.series import covered_hours, missing_hour_runs, revision_summary
+from tierforge.operators.series import (
+    covered_hours,
+    missing_hour_runs,
+    revision_summary,
+    times_per_day,
+)
 from tierforge.operators.summaries import high_water_mark, summarize
 from tierforge.quality.violations import check_relationships
+from tierforge.session import materialize
 from tierforge.weather.models import DAILY_KEY, OBSERVED_VALUES, READING_KEY
 
 _DRIFT_KINDS = ("missing", "stale")
@@ -109,14 +115,16 @@ def misspelt_cities(staged: DataFrame, locations: DataFrame) -> DataFrame:
 def reingestion_changes(staged: DataFrame) -> DataFrame:
     """For each reading loaded more than once: how often it changed and what it lost.
 
-    Most readings load once. A narrow aggregate finds the others, and only those are put in order.
+    Most days of a city load once. A cheap count finds the others, and only those are put in order.
     """
-    is_reloaded = {"is_reloaded": F.min("ingested_at") < F.max("ingested_at")}
-    loads = summarize(keep_valid_rows(staged, READING_KEY), READING_KEY, is_reloaded)
-    rows = restrict_to_members(staged.drop("dt"), loads.where("is_reloaded"), READING_KEY)
+    keyed = keep_valid_rows(staged, READING_KEY).drop("dt")
+    counts = times_per_day(keyed, ["city"], "observed_at")
+    reloaded = materialize(counts.where(F.col("rows") > F.col("times")), "reloaded-days")
+    dated = keyed.withColumn("day", F.to_date("observed_at"))
+    rows = restrict_to_members(dated, reloaded, ["city", "day"]).drop("day")
     versions = latest_per_key(rows, [*READING_KEY, "ingested_at"], order_by=[])
     revised = revision_summary(versions, READING_KEY, "ingested_at", OBSERVED_VALUES)
-    return revised.select(
+    return revised.where(F.col("versions") > 1).select(
         *READING_KEY,
         "versions",
         "changed_versions",

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierforge.functions.conditions import Bounds
-from tierforge.functions.dates import clock_hour
+from tierforge.functions.dates import seconds_past_hour
 from tierforge.functions.numeric import stable_mean, stable_round, stable_sum
 from tierforge.operators.cleaning import keep_valid_rows, standardize
 from tierforge.operators.joins import lookup_enrich
 from tierforge.operators.latest import dedup_latest
+from tierforge.operators.series import times_per_day
 from tierforge.operators.summaries import count_positive, summarize
 from tierforge.sources.lake import GOLD, SILVER, TableSpec
 from tierforge.sources.staging import StagingModel
@@ -78,7 +79,7 @@ def readings(staged: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
 def usable_temperatures(staged: DataFrame) -> DataFrame:
     """The readings of named cities that lie exactly on the hour and have a possible temperature."""
-    on_the_hour = F.col("observed_at") == clock_hour(F.col("observed_at"))
+    on_the_hour = seconds_past_hour(F.col("observed_at")) == 0
     hourly = readings(keep_valid_rows(staged, ["city"]).where(on_the_hour))
     return hourly.where(PHYSICAL_RANGES["temperature_c"].includes(F.col("temperature_c")))
 
@@ -123,6 +124,13 @@ def daily_measures(hourly: DataFrame) -> DataFrame:
     return summarize(hourly, DAILY_KEY, measures)
 
 
+def daily_hours(staged: DataFrame) -> DataFrame:
+    """The daily summary's keys and ``hours_observed`` alone, which need no deduplication."""
+    return times_per_day(staged, ["city"], "observed_at").select(
+        "city", F.col("day").alias("observed_date"), F.col("times").alias("hours_observed")
+    )
+
+
 def fct_weather_daily(hourly: DataFrame, codes: DataFrame) -> DataFrame:
     """The daily summary, with the description of the day's most severe (greatest) code."""
     return lookup_enrich(

@@ -29,10 +29,6 @@ def _cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.dim_city(models.STG_LOCATIONS.read(Sources(spark, data_dir)))
 
 
-def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.daily_measures(_readings(spark, data_dir))
-
-
 def stg_weather_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw readings, read through a view whose column names carry their units."""
     return models.STG_WEATHER_HOURLY.publish(Sources(spark, data_dir))
@@ -56,7 +52,8 @@ def weather_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_weather_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather per week, by state, by region and for the whole network."""
-    return reports.weekly_rollup(_daily(spark, data_dir), _cities(spark, data_dir))
+    daily = models.daily_measures(_readings(spark, data_dir))
+    return reports.weekly_rollup(daily, _cities(spark, data_dir))
 
 
 def city_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,12 +97,12 @@ def assert_days_complete(
     spark: SparkSession, data_dir: str, start: date = FIRST_DAY, end: date = LAST_DAY
 ) -> DataFrame:
     """The days of a window without data, and its city-days without exactly 24 hours."""
-    return checks.incomplete_days(_daily(spark, data_dir), start, end)
+    return checks.incomplete_days(models.daily_hours(_staged(spark, data_dir)), start, end)
 
 
 def assert_newest_day_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities that do not have exactly 24 hours on the newest day."""
-    return checks.incomplete_days(_daily(spark, data_dir))
+    return checks.incomplete_days(models.daily_hours(_staged(spark, data_dir)))
 
 
 def incremental_drift_audit(
