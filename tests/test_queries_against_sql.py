@@ -21,6 +21,7 @@ EXPECTED = {
     countries.country_attribute_conflicts: country_sql.ATTRIBUTE_CONFLICTS_SQL,
     countries.country_code_families: country_sql.CODE_FAMILIES_SQL,
     countries.country_group_indicators: country_sql.GROUP_TOTALS_SQL,
+    countries.country_list_bridge: country_sql.LIST_BRIDGE_SQL,
     countries.country_registry_changes: country_sql.REGISTRY_CHANGES_SQL,
     countries.coverage_by_snapshot: country_sql.COVERAGE_HISTORY_SQL,
     countries.coverage_report: country_sql.COVERAGE_REPORT_SQL,
@@ -68,11 +69,13 @@ EXPECTED = {
     weather.stg_locations: weather_sql.CITY_DIMENSION_SQL,
     weather.stg_weather_hourly: weather_sql.STAGED_READINGS_SQL,
     weather.weather_backfill_plan: weather_sql.BACKFILL_WINDOWS_SQL,
+    weather.weather_daily_as_listed: weather_sql.DAILY_AS_LISTED_SQL,
     weather.weather_hourly_gap_fill: weather_sql.REGULAR_TEMPERATURES_SQL,
     weather.weather_measure_coverage: weather_sql.MEASURE_COVERAGE_SQL,
     weather.weather_outages: weather_sql.OUTAGES_SQL,
     weather.weather_reingestion_changes: weather_sql.REINGESTION_CHANGES_SQL,
     weather.weather_report: weather_sql.DAILY_REPORT_SQL,
+    weather.weather_spells: weather_sql.SPELLS_SQL,
 }
 ORDERED = (weather.weather_report, countries.coverage_report)
 

@@ -89,6 +89,13 @@ def test_version_history_starts_a_version_on_every_change(spark):
     ]
 
 
+def test_as_of_join_takes_the_whole_version_in_force(spark):
+    facts = frame(spark, "key string, day int", [("a", 1), ("a", 2), ("a", 4), ("a", 9), ("b", 9)])
+    versions = frame(spark, "key string, day int, state string", [("a", 2, "x"), ("a", 5, None)])
+    joined = series.as_of_join(facts, versions, ["key"], "day")
+    assert [state for _, _, state in tuples(joined)] == [None, "x", "x", None, None]
+
+
 def test_runs_break_on_a_change_and_on_a_long_gap(spark):
     df = frame(
         spark, "key int, at int, x int", [(0, 1, 7), (0, 3, 7), (0, 6, 7), (0, 7, 8), (0, 8, 8)]

@@ -127,10 +127,11 @@ def test_a_city_grows_stale_without_receiving_a_row(lake, deliver):
         assert tuples(monitors.city_freshness(lake)) == [("A", at(1), None, 1, status)]
 
 
-def test_a_stream_that_lost_its_checkpoint_refuses_to_go_on(spark, lake, deliver, tmp_path):
+@pytest.mark.parametrize("lost_layer", ["operations", "silver"], ids=["checkpoint", "table"])
+def test_a_stream_that_lost_half_its_state_refuses_to_go_on(spark, lake, deliver, lost_layer):
     rows = [indicator("AAA", "GDP", 2020, 1.0)]
     deliver(indicators.keep_newest_indicators, "world_bank_indicators", rows)
-    moved = Lake(spark, lake.root, {"operations": str(tmp_path / "elsewhere")})
-    with pytest.raises(StreamingQueryException, match="another checkpoint"):
-        deliver(indicators.keep_newest_indicators, "world_bank_indicators", lake=moved)
+    moved = Lake(spark, lake.root, {lost_layer: f"{lake.root}/elsewhere"})
+    with pytest.raises(StreamingQueryException, match="not built from this stream's checkpoint"):
+        deliver(indicators.keep_newest_indicators, "world_bank_indicators", rows, lake=moved)
     assert lake.table(indicators.NEWEST_INDICATORS).read().count() == 1

@@ -1,5 +1,7 @@
 """The incremental weather loads, the daily summary and the quarantine, on hand-made histories."""
 
+import random
+
 import pytest
 
 from tests.datasets import at, day, frame, location, reading, sources_of, tuples, whole_day
@@ -90,6 +92,33 @@ def test_catching_up_repairs_the_days_that_late_readings_changed_and_no_others(s
     assert tuples(daily.read(), "observed_date", "hours_observed") == [(day(1), 2), (day(2), 1)]
 
 
+def test_catching_up_completes_a_full_refresh_that_stopped_between_the_tables(spark, lake):
+    refresh_weather(feed(spark, reading("A", at(1)), reading("A", at(2))), lake)
+    remaining = feed(spark, reading("A", at(2)))
+    load_hourly(remaining, lake, LoadWindow(full_refresh=True))
+    assert stored_days(catch_up_daily(remaining, lake)) == [2]
+
+
+def test_lookback_runs_equal_a_full_refresh_while_nothing_is_later_than_the_lookback(spark, lake):
+    chance = random.Random(3)
+    history = [
+        reading(
+            city,
+            at(number, chance.randrange(3)),
+            temperature_2m=chance.choice([1.0, 2.0, None]),
+            ingested_at=at(number + chance.randrange(4)),
+        )
+        for city in ["A", "B", None] * 4
+        for number in range(1, 13)
+    ]
+    for today in (5, 10, 15):
+        sources = feed(spark, *(row for row in history if row["ingested_at"] <= at(today)))
+        hourly, daily = refresh_weather(sources, lake)
+    incremental = tuples(hourly.read()), tuples(daily.read())
+    refresh_weather(sources, lake, LoadWindow(full_refresh=True))
+    assert (tuples(hourly.read()), tuples(daily.read())) == incremental
+
+
 def test_each_table_looks_back_from_its_own_newest_day(spark, lake):
     refresh_weather(feed(spark, reading("A", at(5))), lake)
     sources = feed(spark, reading("A", at(6)), reading("A", at(20)))

@@ -131,6 +131,16 @@ SELECT * EXCLUDE (rest_countries_alpha_3, world_bank_iso3, has_crosswalk_rule, c
        world_bank_iso3 NOTNULL AS in_world_bank
 FROM countries"""
 
+LIST_BRIDGE_SQL = f"""{_WITH},
+    lists AS (
+        SELECT country_key, unnest(['currencies', 'languages', 'timezones']) AS list_name,
+               unnest([currencies, languages, timezones]) AS members
+        FROM countries)
+SELECT country_key, list_name, member, min(list_position(members, member)) AS position,
+       1 / count(*) OVER (PARTITION BY country_key, list_name) AS weight
+FROM (SELECT *, unnest(members) AS member FROM lists)
+WHERE member IS NOT NULL GROUP BY country_key, list_name, member"""
+
 YEARLY_INDICATORS_SQL = f"{_WITH} FROM yearly"
 
 INDICATOR_COVERAGE_SQL = f"{_WITH} FROM coverage"

@@ -12,7 +12,9 @@ from tierforge.countries.catalog import CoverageWindow, IndicatorCatalog
 from tierforge.functions.numeric import safe_ratio
 from tierforge.operators import panel
 from tierforge.operators.cleaning import classify, keep_valid_rows, standardize
+from tierforge.operators.joins import join_dimension
 from tierforge.operators.reconcile import apply_crosswalk, reconcile_sources, resolve_attributes
+from tierforge.operators.summaries import summarize
 from tierforge.sources.lake import GOLD, SILVER, TableSpec
 from tierforge.sources.staging import StagingModel
 
@@ -137,6 +139,21 @@ def dim_country(countries: DataFrame) -> DataFrame:
     ).drop("lending_type")
 
 
+def country_list_bridge(dimension: DataFrame) -> DataFrame:
+    """The dimension's lists as rows, to join indicators to a currency, language or time zone.
+
+    A country has each ``member`` once, at its first ``position``. Its ``weight`` values in one list
+    add up to 1, so that totals over the members do not count a country several times.
+    """
+    lists = ["currencies", "languages", "timezones"]
+    entries = dimension.unpivot("country_key", lists, "list_name", "members").select(
+        "country_key", "list_name", F.posexplode("members").alias("index", "member")
+    )
+    owner = ["country_key", "list_name"]
+    members = summarize(entries.dropna(), [*owner, "member"], {"position": F.min("index") + 1})
+    return join_dimension(members, summarize(members, owner, {"weight": 1 / F.count("*")}), owner)
+
+
 def fct_country_indicators_yearly(
     countries: DataFrame, indicators: DataFrame, catalog: IndicatorCatalog
 ) -> DataFrame:

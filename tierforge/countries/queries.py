@@ -93,6 +93,13 @@ def dim_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(models.dim_country(CountryData(spark, data_dir).countries), models.DIM_COUNTRY)
 
 
+def country_list_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's currencies, languages and time zones as weighted rows."""
+    # Only the rest registry has lists, and its code is the key of every country that it knows.
+    rest = CountryData(spark, data_dir).rest
+    return models.country_list_bridge(rest.withColumnRenamed("alpha_3", "country_key"))
+
+
 def fct_country_indicators_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the complete country-by-year panel of indicators and return it."""
     return _stored(CountryData(spark, data_dir).yearly, models.FCT_COUNTRY_INDICATORS_YEARLY)

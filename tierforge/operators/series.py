@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tierforge.functions.conditions import count_true, differs
 from tierforge.functions.dates import HOURS_PER_DAY, hour_start, second_number, seconds_past_hour
+from tierforge.operators.cleaning import union_all
 from tierforge.operators.summaries import summarize
 
 _WHOLE_DAY = (1 << HOURS_PER_DAY) - 1
@@ -150,6 +151,21 @@ def version_history(
     )
 
 
+def as_of_join(facts: DataFrame, versions: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
+    """Add to each fact the other columns of its key's last version on or before its ``day``.
+
+    Both sides have one row per key and day at most. They are sorted together once, where a range
+    join would try every version on every fact. A fact before the first version gets nulls.
+    """
+    attributes = F.struct(*versions.drop(*keys, day).columns).alias("_version")
+    timeline = union_all(
+        facts.withColumn("_is_fact", F.lit(True)), versions.select(*keys, day, attributes)
+    )
+    in_force = F.last("_version", ignorenulls=True).over(Window.partitionBy(*keys).orderBy(day))
+    dated = timeline.withColumn("_version", in_force).where("_is_fact")
+    return dated.select(*facts.columns, "_version.*")
+
+
 def revision_summary(
     df: DataFrame, keys: Sequence[str], version_time: str, tracked: Sequence[str]
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tierforge.functions.conditions import differs
 from tierforge.operators.cleaning import classify, keep_valid_rows
 from tierforge.operators.joins import broadcast_if_small, restrict_to_members
+from tierforge.operators.series import as_of_join
 from tierforge.operators.summaries import summarize
 from tierforge.session import materialize
 
@@ -76,9 +77,6 @@ def snapshot_as_of(df: DataFrame, other: DataFrame, column: str) -> DataFrame:
 
     The result has one row per snapshot day and is stored, so that its size is known to joins.
     """
-    days = df.select("dt", F.lit(True).alias("_own")).union(other.select("dt", F.lit(False)))
-    so_far = Window.orderBy("dt").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    matched = days.distinct().withColumn(
-        column, F.max(F.when(~F.col("_own"), F.col("dt"))).over(so_far)
-    )
-    return materialize(matched.where("_own").select("dt", column).dropna(), "snapshot-days")
+    listings = other.select("dt").distinct().withColumn(column, F.col("dt"))
+    matched = as_of_join(df.select("dt").distinct(), listings, keys=[], day="dt")
+    return materialize(matched.dropna(), "snapshot-days")

@@ -1,7 +1,8 @@
 """The weather jobs. Both big tables are incremental: a run rewrites only the days it touches.
 
 A run keeps no state but the tables themselves. After a stop at any point, running it again with
-the same window gives the tables of an uninterrupted run.
+the same dates gives the tables of an uninterrupted run. A restarted lookback run loses nothing
+either, because each table looks back from its own newest day.
 """
 
 from collections.abc import Callable, Mapping
@@ -65,9 +66,11 @@ def catch_up_daily(sources: Sources, lake: Lake, notes: Mapping | None = None) -
     """
     hourly, daily = lake.table(models.INT_WEATHER_HOURLY), lake.table(models.FCT_WEATHER_DAILY)
     notes = {**(notes or {}), _SUMMARIZED: hourly.version()}
-    changed = hourly.read(hourly.days(written_after=daily.notes().get(_SUMMARIZED, 0)))
-    summaries = models.fct_weather_daily(changed, sources.read("weather_codes"))
-    return daily.replace_days(summaries, notes)
+    changed = hourly.days(written_after=daily.notes().get(_SUMMARIZED, 0))
+    summaries = models.fct_weather_daily(hourly.read(changed), sources.read("weather_codes"))
+    # If every day is new, the hourly table may have been replaced and have lost some.
+    store = daily.replace if changed == hourly.days() else daily.replace_days
+    return store(summaries, notes)
 
 
 def load_cities(sources: Sources, lake: Lake) -> StoredTable:

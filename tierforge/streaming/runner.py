@@ -29,16 +29,17 @@ def start_stream(
 
     Spark repeats the last batch if it stopped before noting it as done. The table therefore
     stores the number of the last batch that it took in, together with the rows, and a repeat is
-    skipped. That number belongs to one checkpoint, so a stream whose checkpoint is lost stops
-    with an error instead of skipping or doubling input.
+    skipped. That number belongs to one checkpoint, so a stream that has lost its checkpoint or its
+    table stops with an error instead of skipping or doubling input.
     """
     spark, table = lake.spark, lake.table(target)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         applied = table.notes()
-        if applied.get("stream_id", stream_id) != stream_id:
-            raise RuntimeError(f"{table.path} was built from another checkpoint than this stream's")
+        is_new = batch_id == 0 and "stream_id" not in applied
+        if not is_new and applied.get("stream_id") != stream_id:
+            raise RuntimeError(f"{table.path} was not built from this stream's checkpoint")
         if applied.get("batch_id", -1) < batch_id:
             write(_in_session(spark, batch), {"stream_id": stream_id, "batch_id": batch_id})
         else:

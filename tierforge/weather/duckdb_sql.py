@@ -140,6 +140,23 @@ SELECT city, version, state, region, latitude, longitude, min(dt) AS valid_from,
        lead(min(dt)) OVER (PARTITION BY city ORDER BY version) AS valid_to, max(dt) AS last_seen
 FROM numbered GROUP BY city, version, state, region, latitude, longitude"""
 
+DAILY_AS_LISTED_SQL = f"""
+WITH {WEATHER_MODELS}
+SELECT d.*, version, state, region FROM daily d LEFT JOIN ({CITY_HISTORY_SQL}) h
+    ON h.city = d.city AND observed_date >= valid_from::DATE
+        AND (valid_to IS NULL OR observed_date < valid_to::DATE)"""
+
+SPELLS_SQL = f"""
+WITH {WEATHER_MODELS},
+    days AS (
+        SELECT *, if(hours_with_precipitation > 0, 'wet', 'dry') AS kind,
+               observed_date - (row_number() OVER same_kind)::INT AS spell
+        FROM daily WHERE city IS NOT NULL AND precipitation_total_mm IS NOT NULL
+        WINDOW same_kind AS (PARTITION BY city, kind ORDER BY observed_date))
+SELECT city, kind, min(observed_date) AS first_day, max(observed_date) AS last_day,
+       count(*) AS days, sum(hours_with_precipitation)::BIGINT AS hours_with_precipitation
+FROM days GROUP BY city, kind, spell"""
+
 REGULAR_TEMPERATURES_SQL = f"""
 WITH {WEATHER_MODELS},
     usable AS (

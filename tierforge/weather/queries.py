@@ -61,6 +61,17 @@ def city_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.city_versions(_input(spark, data_dir, "weather_locations"))
 
 
+def weather_daily_as_listed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily summary with the state and region that each city had on that day."""
+    daily = fct_weather_daily(spark, data_dir)
+    return reports.daily_as_listed(daily, city_history(spark, data_dir))
+
+
+def weather_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's unbroken runs of wet and of dry days."""
+    return reports.spells(models.daily_measures(_readings(spark, data_dir)))
+
+
 def weather_hourly_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's temperatures on an hourly grid, with short gaps interpolated and marked."""
     return reports.regular_temperatures(_staged(spark, data_dir))

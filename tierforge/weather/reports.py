@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tierforge.functions.conditions import first_label
 from tierforge.functions.dates import hour_number, hour_start, week_start
 from tierforge.functions.numeric import safe_ratio
-from tierforge.operators.cleaning import keep_valid_rows
+from tierforge.operators.cleaning import classify, keep_valid_rows
 from tierforge.operators.joins import join_dimension
 from tierforge.operators.latest import dedup_latest
-from tierforge.operators.series import interpolate_gaps, version_history
+from tierforge.operators.series import as_of_join, interpolate_gaps, number_runs, version_history
 from tierforge.operators.sketches import quantile_summary
 from tierforge.operators.summaries import summarize
 from tierforge.weather.models import CITY_ATTRIBUTES, RAW_NAMES, usable_temperatures
@@ -76,6 +76,36 @@ def city_versions(locations: DataFrame) -> DataFrame:
     return version_history(snapshots, ["city"], "dt", CITY_ATTRIBUTES)
 
 
+def daily_as_listed(daily: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each daily row with the ``city_versions`` entry that was valid on its day.
+
+    The dimension knows only a city's newest state and region, so a report through it moves the
+    city's whole past whenever the city is reassigned. This one leaves the past where it was.
+    """
+    starts = F.to_date("valid_from").alias("observed_date")
+    listings = versions.select("city", starts, "version", "state", "region")
+    return as_of_join(daily, listings, ["city"], "observed_date")
+
+
+def spells(daily: DataFrame) -> DataFrame:
+    """Each named city's unbroken runs of 'wet' and of 'dry' days, with their hours of rain.
+
+    Nothing is known of a day without a precipitation value, so such a day ends a spell.
+    """
+    rainy_hours = F.col("hours_with_precipitation")
+    gauged = keep_valid_rows(daily, ["city", "precipitation_total_mm"])
+    days = classify(gauged, "kind", {"wet": rainy_hours > 0}, "dry")
+    numbered = days.withColumn("day", F.unix_date("observed_date"))
+    runs = number_runs(numbered, ["city"], "day", F.col("kind"), max_step=1)
+    extent = {
+        "first_day": F.min("observed_date"),
+        "last_day": F.max("observed_date"),
+        "days": F.count("*"),
+        "hours_with_precipitation": F.sum(rainy_hours),
+    }
+    return summarize(runs, ["city", "run", "kind"], extent).drop("run")
+
+
 def regular_temperatures(staged: DataFrame, max_gap_hours: int = 6) -> DataFrame:
     """Usable temperatures on an hourly grid, interpolated across gaps up to ``max_gap_hours``."""
     points = usable_temperatures(staged).withColumn("hour", hour_number(F.col("observed_at")))
