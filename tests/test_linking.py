@@ -59,7 +59,7 @@ def test_similar_texts_misses_no_pair_of_any_length(spark, max_distance):
             word = word[:at] + chance.choice(["", *letters]) + word[at + chance.randint(0, 1) :]
         return word
 
-    lengths = [0, 1, 2, 3, 5, 8, 13, 63, 64, 65, 66, 129, 200]
+    lengths = [0, 1, 2, 3, 5, 8, 13, 39, 40, 41, 42, 43, 63, 64, 65, 66, 129, 200]
     words = ["".join(chance.choices(letters, k=length)) for length in lengths] + ["a" * 70]
     left, right = ({mistyped(word) for word in words * 4} for _ in range(2))
     near = [(a, b) for a in left for b in right if abs(len(a) - len(b)) <= max_distance]

@@ -10,6 +10,7 @@ from tierforge.countries.models import STG_REST_COUNTRIES, STG_WORLD_BANK_INDICA
 from tierforge.countries.queries import coverage_report
 from tierforge.operators import joins, reconcile
 from tierforge.operators.panel import column_coverage
+from tierforge.operators.similarity import similar_texts
 from tierforge.quality.checks import required
 from tierforge.quality.report import quality_report
 from tierforge.session import materialize
@@ -77,6 +78,11 @@ def test_only_a_table_of_checked_size_is_marked_for_broadcast(hot, nothing_is_sm
         assert ("Broadcast" in plan_of(joined)) == broadcast
 
 
+def test_expanded_signatures_are_not_mistaken_for_a_small_table(hot):
+    names = materialize(hot.limit(10), "names")
+    assert "Broadcast" not in plan_of(similar_texts(names.select("key"), names.select("load"), 2))
+
+
 def test_deduplication_reduces_each_task_before_its_only_shuffle(spark, small_dir):
     deduplicated = models.readings(models.STG_WEATHER_HOURLY.read(Sources(spark, small_dir)))
     above, below = plan_of(deduplicated).split("Exchange")

@@ -20,6 +20,11 @@ def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES)
     return F.broadcast(df) if planned_bytes(df) <= limit_bytes else df
 
 
+def never_broadcast(df: DataFrame) -> DataFrame:
+    """Keep an exploded table out of broadcasts: Spark sizes it as if each row had given one."""
+    return df.hint("merge")
+
+
 def lookup_enrich(
     df: DataFrame,
     lookup: DataFrame,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tierforge.functions.conditions import all_of
 from tierforge.operators.cleaning import union_all
-from tierforge.operators.joins import join_dimension, restrict_to_members
+from tierforge.operators.joins import join_dimension, never_broadcast, restrict_to_members
 from tierforge.operators.summaries import summarize
 
 _LEAST_GAIN = 1e-6
@@ -108,10 +108,11 @@ def best_partners(left: DataFrame, right: DataFrame, model: LinkageModel, top: i
             F.when(all_of(known[clue] for clue in chosen), F.array(F.lit(str(number)), *chosen))
             for number, chosen in enumerate(sets)
         )
-        return records.select(F.struct("*").alias(side), F.explode(F.array(*keys)).alias("key"))
+        rows = records.select(F.struct("*").alias(side), F.explode(F.array(*keys)).alias("key"))
+        return never_broadcast(rows.dropna())
 
-    seekers = keyed(left, "left").dropna()
-    sought = restrict_to_members(keyed(right, "right").dropna(), seekers, ["key"])
+    seekers = keyed(left, "left")
+    sought = restrict_to_members(keyed(right, "right"), seekers, ["key"])
     place = F.row_number().over(Window.partitionBy("key").orderBy("right.id"))
     leaders = sought.withColumn("place", place).where(F.col("place") <= top)
 

@@ -1,18 +1,22 @@
 """An exact edit-distance join that never compares all pairs.
 
-Two texts within k edits become equal when at most k characters are deleted from each. So every
-text is expanded into signatures of what such deletions leave, equal signatures are joined, and
-the few pairs that meet are measured in full.
+Two texts within k edits leave the same remainder when at most k characters are deleted from each.
+So every text is expanded into signatures of its remainders, equal signatures are joined, and the
+few pairs that meet are measured in full. Equal remainders always have equal signatures, so no pair
+is lost.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierforge.operators.joins import join_dimension
+from tierforge.operators.joins import join_dimension, never_broadcast
 
-# A longer remainder is signed by this many evenly spaced characters, which keeps the signatures of
-# any text below a few thousand. Equal remainders still have equal signatures, so no pair is lost.
-_SIGNED_CHARACTERS = 64
+# A remainder up to this long is its own signature. A longer one is signed by how often each class
+# of character occurs in it, which bounds the signatures of a text however long it is.
+_SHORT = 40
+_CHARACTER_CLASSES = 61
 
 
 def similar_texts(left: DataFrame, right: DataFrame, max_distance: int) -> DataFrame:
@@ -21,46 +25,52 @@ def similar_texts(left: DataFrame, right: DataFrame, max_distance: int) -> DataF
     Each side has one text column, and their names differ. An edit inserts, deletes or replaces one
     code point. The work per text grows steeply with ``max_distance``, which is meant to be small.
     """
-    (left_text,), (right_text,) = left.columns, right.columns
-    met = join_dimension(
-        _signatures(left, max_distance), _signatures(right, max_distance), ["signature"]
-    )
-    distance = F.levenshtein(left_text, right_text, max_distance)
-    pairs = met.select(left_text, right_text).distinct().withColumn("distance", distance)
-    return pairs.where(F.col("distance") >= 0)
+    pair = [*left.columns, *right.columns]
+    signed = (never_broadcast(_signatures(side, max_distance)) for side in (left, right))
+    # Tying the distance to an aggregate keeps it from being measured once per shared signature.
+    distance = F.when(F.count("*") > 0, F.levenshtein(*pair, max_distance))
+    measured = join_dimension(*signed, ["signature"]).groupBy(*pair).agg(distance.alias("distance"))
+    return measured.where(F.col("distance") >= 0)
 
 
 def _signatures(texts: DataFrame, max_deleted: int) -> DataFrame:
-    """Each text with a hash of everything that up to ``max_deleted`` deletions can leave of it.
+    """Each distinct text with the signatures of all that ``max_deleted`` deletions can leave."""
+    text, deleted = F.col(*texts.columns), F.col("_deleted")
+    is_short = F.length(text) - deleted <= _SHORT
 
-    Lane i is the text as it reads after i deletions have pulled it left. A remainder follows lane
-    0 up to its first deletion, lane 1 up to its second, and so on; the loop tries every place
-    to change lanes.
-    """
-    (text,) = texts.columns
-    deleted, kept = F.col("_deleted"), F.col("_kept")
+    def without_a_character(remainder: Column) -> Column:
+        places = F.sequence(F.lit(1), F.length(remainder))
+        return F.transform(places, lambda place: F.overlay(remainder, F.lit(""), place, 1))
+
+    def without_a_class(total: Column) -> Column:
+        return F.transform("_classes", lambda weight: total - weight)
+
+    def class_weight(character: Column) -> Column:
+        return F.shiftright(F.xxhash64(F.ascii(character) % _CHARACTER_CLASSES), 24)
+
+    weights = F.when(~is_short, F.transform(F.split(text, ""), class_weight))
+    total = F.aggregate(weights, F.lit(0).cast("long"), lambda so_far, weight: so_far + weight)
+    remainders = _repeat(without_a_character, deleted, text)
+    signatures = F.when(is_short, F.transform(remainders, lambda kept: F.xxhash64(kept))).otherwise(
+        _repeat(without_a_class, deleted, total)
+    )
+    # Texts are small until they are expanded, so Spark would otherwise leave them to few tasks.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     deletions = F.sequence(F.lit(0), F.least(F.length(text), F.lit(max_deleted)))
-    rows = (
+    return (
         texts.dropna()
         .distinct()
+        .repartition(tasks, F.xxhash64(text))
         .withColumn("_deleted", F.explode(deletions))
-        .withColumn("_kept", F.length(text) - deleted)
-        .withColumn("_lanes", F.array(*(_lane(text, i, kept) for i in range(max_deleted + 1))))
-        .withColumns({"_end": F.length(F.col("_lanes")[0]), "_at": F.lit(0), "_signed": F.lit("")})
+        .withColumn("_classes", F.array_distinct(weights))
+        .select(text, F.explode(signatures).alias("signature"))
+    )
+
+
+def _repeat(step: Callable[[Column], Column], times: Column, start: Column) -> Column:
+    """The distinct values that ``times`` steps can make of ``start``; a step gives an array."""
+    return F.aggregate(
+        F.array_repeat(F.lit(0), times),
+        F.array(start),
+        lambda values, _: F.array_distinct(F.flatten(F.transform(values, step))),
     )
-    at, until, end = F.col("_at"), F.col("_until"), F.col("_end")
-    for lane in range(max_deleted + 1):
-        first_exit = F.when(deleted > lane, at).otherwise(end)
-        stretch = F.col("_lanes")[lane].substr(at + 1, until - at)
-        rows = rows.withColumn("_until", F.explode(F.sequence(first_exit, end))).withColumns(
-            {"_signed": F.concat("_signed", stretch), "_at": until}
-        )
-    return rows.select(text, F.xxhash64(kept, "_signed").alias("signature")).distinct()
-
-
-def _lane(text: str, shift: int, length: Column) -> Column:
-    """The signed characters among the ``length`` that follow the first ``shift`` of a text."""
-    shifted = F.col(text).substr(F.lit(shift + 1), length)
-    skipped = F.ceil(length / _SIGNED_CHARACTERS) - 1
-    spaced = F.regexp_replace(shifted, F.format_string("(?s)(.).{0,%d}", skipped), F.lit("$1"))
-    return F.when(skipped > 0, spaced).otherwise(shifted)
