@@ -71,6 +71,15 @@ def test_staging_splits_a_hot_country(spark, hot, nothing_is_small):
     assert "skew=true" in plan_of(staged, run=True)
 
 
+def test_null_keys_that_cannot_match_are_dropped_at_the_scan(spark, small_dir):
+    sources = Sources(spark, small_dir)
+    listed = joins.restrict_to_members(
+        sources.read("weather_hourly"), sources_of(spark).read("weather_locations"), ["city"]
+    )
+    assert "IsNotNull(city)" in plan_of(listed)
+    assert "IsNotNull(country_iso3)" in plan_of(STG_WORLD_BANK_INDICATORS.read(sources))
+
+
 def test_only_a_table_of_checked_size_is_marked_for_broadcast(hot, nothing_is_small):
     stored = materialize(hot, "lookup")
     for limit, broadcast in ((10**8, True), (10**3, False)):

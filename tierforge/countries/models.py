@@ -53,6 +53,7 @@ STG_WORLD_BANK_INDICATORS = StagingModel(
     LEFT SEMI JOIN (
         SELECT DISTINCT iso3 FROM ({STG_WORLD_BANK_COUNTRIES.sql}) WHERE iso3 IS NOT NULL
     ) ON country_iso3 <=> iso3
+    WHERE country_iso3 IS NOT NULL
     """,
     newest_only=True,
 )

@@ -1,4 +1,4 @@
-"""Equi-joins from facts to smaller tables. A null key matches nothing.
+"""Equi-joins from facts to smaller tables. Unless stated, a null key matches nothing.
 
 Code tables are broadcast once their size has been checked. Dimensions grow with the data, so
 they get no hint: Spark broadcasts them while they are small and splits hot keys when they are not.
@@ -6,11 +6,11 @@ they get no hint: Spark broadcasts them while they are small and splits hot keys
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierforge.operators.cleaning import keep_valid_rows
-from tierforge.session import planned_bytes
+from tierforge.session import materialize, planned_bytes
 
 BROADCAST_LIMIT_BYTES = 1 << 20
 
@@ -60,6 +60,8 @@ def join_dimension(
     the split. Comparing null-safely, with the dimension's null keys removed, gives the same rows
     as ``=`` and gives each side a shuffle of its own.
     """
+    if how in ("inner", "left_semi"):
+        facts = keep_valid_rows(facts, on)
     return join_null_safe(facts, keep_valid_rows(dimension, on), on, how)
 
 
@@ -68,6 +70,15 @@ def restrict_to_members(df: DataFrame, members: DataFrame, on: Sequence[str]) ->
     return join_dimension(df, members.select(*on).distinct(), on, "left_semi")
 
 
+def groups_with(df: DataFrame, keys: Sequence[str], rare: Column) -> DataFrame:
+    """All rows of the keys, null included, that have some row meeting a ``rare`` condition.
+
+    Those keys are stored first, so that Spark knows how few they are when it plans the join.
+    """
+    wanted = materialize(df.where(rare).select(*keys).distinct(), "rare-keys")
+    return join_null_safe(df, wanted, keys, "left_semi")
+
+
 def missing_keys(expected: DataFrame, actual: DataFrame, on: Sequence[str]) -> DataFrame:
     """Keep the rows of ``expected`` whose key does not occur in ``actual``."""
     return join_dimension(expected, actual.select(*on).distinct(), on, "left_anti")

@@ -4,6 +4,8 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierforge.functions.conditions import out_of_bounds
+from tierforge.operators.joins import groups_with
 from tierforge.operators.sketches import distinct_growth
 from tierforge.quality import violations
 from tierforge.sources import Sources
@@ -100,8 +102,11 @@ def assert_one_row_per_city_hour(spark: SparkSession, data_dir: str) -> DataFram
 
 def assert_weather_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deduplicated readings that hold a physically impossible value."""
+    # Only a key with an impossible raw row can have an impossible reading.
+    impossible = out_of_bounds(models.PHYSICAL_RANGES)
+    suspects = groups_with(_staged(spark, data_dir), models.READING_KEY, impossible)
     codes = _input(spark, data_dir, "weather_codes")
-    return checks.impossible_readings(models.int_weather_hourly(_staged(spark, data_dir), codes))
+    return checks.impossible_readings(models.int_weather_hourly(suspects, codes))
 
 
 def assert_days_complete(
