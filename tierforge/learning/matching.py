@@ -13,7 +13,7 @@ from tierforge.operators.cleaning import keep_valid_rows, union_all
 from tierforge.operators.joins import join_dimension
 from tierforge.operators.latest import latest_non_null, latest_per_key
 from tierforge.operators.linkage import as_side, best_partners, fit_linkage
-from tierforge.session import materialize
+from tierforge.session import materialize, run_together
 
 CLUES = ("spelling", "short_code", "capital", "area", "size")
 _AREA_KM = 1000.0
@@ -65,8 +65,11 @@ def review_matches(
     )
     bank_names = {"iso3": "id", "iso2": "short_code", "capital_city": "capital"}
     rest_names = {"alpha_3": "id", "alpha_2": "short_code", "name_common": "name"}
-    left = _profiles(sized.withColumnsRenamed(bank_names), "sought_key")
-    right = _profiles(rest.withColumnsRenamed(rest_names))
+    left, right = run_together(
+        bank.sparkSession,
+        lambda: _profiles(sized.withColumnsRenamed(bank_names), "sought_key"),
+        lambda: _profiles(rest.withColumnsRenamed(rest_names)),
+    )
 
     by_code = join_dimension(
         as_side(left, "left").withColumn("code", F.col("left.sought_key")).dropna(subset=["code"]),

@@ -1,6 +1,6 @@
 """Probabilistic record linkage (Fellegi and Sunter, 1969) with an exact top-k and no all-pairs.
 
-A record is a unique ``id`` and a few *clues*: normalized values that two records of one entity
+A record is a unique ``id`` and a few *clues*: normalized texts that two records of one entity
 tend to share. Known matches show how often each clue agrees, value frequencies show how often it
 would by chance, and the ratio is the weight of the evidence.
 """
@@ -99,16 +99,16 @@ def best_partners(left: DataFrame, right: DataFrame, model: LinkageModel, top: i
     outranked by all with lesser ids. Keeping the first ``top`` for every set is therefore exact,
     however many records share a value.
     """
+    clues = list(model.agreeing)
+    known = {clue: F.col(clue).isNotNull() for clue in clues}
+    sets = [s for size in range(len(clues)) for s in itertools.combinations(clues, size + 1)]
+    keys = [
+        F.when(all_of(known[clue] for clue in chosen), F.array(F.lit(str(number)), *chosen))
+        for number, chosen in enumerate(sets)
+    ]
 
     def keyed(records: DataFrame, side: str) -> DataFrame:
-        clues = list(model.agreeing)
-        sets = [s for size in range(len(clues)) for s in itertools.combinations(clues, size + 1)]
-        known = {clue: F.col(clue).isNotNull() for clue in clues}
-        keys = (
-            F.when(all_of(known[clue] for clue in chosen), F.array(F.lit(str(number)), *chosen))
-            for number, chosen in enumerate(sets)
-        )
-        rows = records.select(F.struct("*").alias(side), F.explode(F.array(*keys)).alias("key"))
+        rows = records.select(F.struct("*").alias(side), F.explode(F.array(keys)).alias("key"))
         return never_broadcast(rows.dropna())
 
     seekers = keyed(left, "left")

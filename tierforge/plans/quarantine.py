@@ -1,6 +1,6 @@
 """A stricter hourly load, which sets faulty rows aside instead of failing on them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierforge.operators.cleaning import union_all
@@ -23,7 +23,7 @@ def load_with_quarantine(sources: Sources, lake: Lake) -> DataFrame:
     raw, codes = sources.read("weather_hourly"), sources.read("weather_codes")
     screened = screen_readings(raw, sources.read("weather_locations"), codes)
     faulty = F.col("outcome").isNotNull()
-    sound = STG_WEATHER_HOURLY.read(sources.using(weather_hourly=screened.where(~faulty)))
+    sound = STG_WEATHER_HOURLY.read(sources, weather_hourly=screened.where(~faulty))
     loaded, quarantined = lake.replace_tables(
         {
             SCREENED_HOURLY: int_weather_hourly(sound, codes, carry=["dt"]),
@@ -34,15 +34,11 @@ def load_with_quarantine(sources: Sources, lake: Lake) -> DataFrame:
 
 
 def _account_for(raw: DataFrame, stored: DataFrame) -> DataFrame:
-    """Count stored rows by outcome. Each raw row counts as superseded until it is found stored."""
-
-    def entry(outcome, rows: int):
-        return F.struct(outcome.alias("outcome"), F.lit(rows).alias("rows"))
-
-    superseded = F.lit("superseded")
-    ledger = union_all(
-        raw.select("dt", F.inline(F.array(entry(superseded, 1)))),
-        stored.select("dt", F.inline(F.array(entry(superseded, -1), entry(F.col("outcome"), 1)))),
+    """Count the stored rows by outcome. The rest of a day's raw rows were superseded."""
+    outcome, rows = F.col("outcome"), F.col("row_count")
+    both = union_all(raw.select("dt"), stored.select("dt", outcome))
+    kept = F.sum(F.when(outcome.isNull(), 0).otherwise(rows)).over(Window.partitionBy("dt"))
+    counts = summarize(both, ["dt", "outcome"], {"row_count": F.count("*")}).withColumn(
+        "row_count", F.when(outcome.isNull(), rows - kept).otherwise(rows)
     )
-    counts = summarize(ledger, ["dt", "outcome"], {"row_count": F.sum("rows")})
-    return counts.where(F.col("row_count") > 0)
+    return counts.fillna({"outcome": "superseded"}).where(rows > 0)

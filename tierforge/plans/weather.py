@@ -40,8 +40,8 @@ def load_hourly(sources: Sources, lake: Lake, window: LoadWindow = LoadWindow())
     """Merge the readings filed under the window's ``dt`` days into the hourly table."""
 
     def build(days: DayRange) -> DataFrame:
-        filed = sources.using(weather_hourly=sources.read("weather_hourly", days))
-        staged = models.STG_WEATHER_HOURLY.read(filed)
+        filed = sources.read("weather_hourly", days)
+        staged = models.STG_WEATHER_HOURLY.read(sources, weather_hourly=filed)
         return models.int_weather_hourly(staged, sources.read("weather_codes"))
 
     table = lake.table(models.INT_WEATHER_HOURLY)

@@ -24,10 +24,11 @@ class StagingModel:
     sql: str
     newest_only: bool = False
 
-    def read(self, sources: Sources) -> DataFrame:
-        """The model's rows."""
+    def read(self, sources: Sources, **given: DataFrame) -> DataFrame:
+        """The model's rows. A raw table that is ``given`` is used as it is, without scoping."""
         read = sources.read_newest if self.newest_only else sources.read
-        return sources.spark.sql(self.sql, **{name: read(name) for name in self._inputs()})
+        others = {name: read(name) for name in self._inputs() - given.keys()}
+        return sources.spark.sql(self.sql, **given, **others)
 
     def publish(self, sources: Sources) -> DataFrame:
         """Expose the model to this session under its name, and read it through that view."""

@@ -26,7 +26,8 @@ def keep_newest_indicators(sources: Sources, lake: Lake, pace: Pace = Pace()) ->
         arrived = batch.agg(F.max("dt")).first()[0] or ""
         if arrived < stored:
             return
-        rows = STG_WORLD_BANK_INDICATORS.read(sources.using(world_bank_indicators=batch))
+        newest = batch.where(F.col("dt") == arrived)
+        rows = STG_WORLD_BANK_INDICATORS.read(sources, world_bank_indicators=newest)
         store = table.append if arrived == stored else table.replace
         store(rows.withColumn("dt", F.lit(arrived)), {**notes, "snapshot": arrived})
 

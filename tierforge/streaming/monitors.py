@@ -29,7 +29,9 @@ def count_faults(sources: Sources, lake: Lake, pace: Pace = Pace()) -> Streaming
         table.replace(counts, notes)
 
     stream = sources.read_stream("weather_hourly", pace.files_per_batch)
-    return start_stream(stream, lake, FAULTS_PER_HOUR, write, pace)
+    # Spark cannot prune a batch's columns once the stream has handed it over.
+    needed = stream.drop("latitude", "longitude", "dt")
+    return start_stream(needed, lake, FAULTS_PER_HOUR, write, pace)
 
 
 def track_city_activity(sources: Sources, lake: Lake, pace: Pace = Pace()) -> StreamingQuery:

@@ -25,7 +25,7 @@ TRACKED_CITIES = TableSpec(GOLD, "dim_city_tracked")
 def _merge_readings(sources: Sources, lake: Lake, batch: DataFrame, notes: dict) -> None:
     """Rebuild the hourly table's days that a raw batch touches."""
     table = lake.table(INT_WEATHER_HOURLY)
-    rows = models.STG_WEATHER_HOURLY.read(sources.using(weather_hourly=batch))
+    rows = models.STG_WEATHER_HOURLY.read(sources, weather_hourly=batch)
     if table.exists():
         touched = rows.select(F.to_date("observed_at")).distinct().collect()
         rows = union_all(rows, table.read({day for (day,) in touched}))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tierforge.functions.conditions import first_label
 from tierforge.functions.dates import hour_number, hour_start, week_start
-from tierforge.functions.numeric import safe_ratio
+from tierforge.functions.numeric import safe_ratio, stable_sum
 from tierforge.operators.cleaning import classify, keep_valid_rows
 from tierforge.operators.joins import join_dimension
 from tierforge.operators.latest import dedup_latest
@@ -47,7 +47,7 @@ def weekly_rollup(daily: DataFrame, cities: DataFrame) -> DataFrame:
         {
             "days": F.count("*"),
             "rainy_days": F.count_if(F.col("hours_with_precipitation") > 0),
-            "rain_mm": F.sum("precipitation_total_mm"),
+            "rain_mm": stable_sum(F.col("precipitation_total_mm")),
             "gauged_days": F.count("precipitation_total_mm"),
             **extremes,
         },
@@ -61,7 +61,7 @@ def weekly_rollup(daily: DataFrame, cities: DataFrame) -> DataFrame:
         "city_days": F.sum("days"),
         "rainy_city_days": F.sum("rainy_days"),
         **extremes,
-        "precipitation_avg_mm": safe_ratio(F.sum("rain_mm"), F.sum("gauged_days")),
+        "precipitation_avg_mm": safe_ratio(stable_sum(F.col("rain_mm")), F.sum("gauged_days")),
     }
     return (
         located.groupingSets(levels, *levels[0])
