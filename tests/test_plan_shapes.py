@@ -9,6 +9,7 @@ from tests.datasets import day, rest_country, sources_of, tuples, write_rows
 from tierforge.countries.models import STG_REST_COUNTRIES, STG_WORLD_BANK_INDICATORS
 from tierforge.countries.queries import coverage_report
 from tierforge.operators import joins, reconcile
+from tierforge.operators.incremental import merge_upsert
 from tierforge.operators.panel import column_coverage
 from tierforge.operators.similarity import similar_texts
 from tierforge.quality.checks import required
@@ -100,6 +101,11 @@ def test_deduplication_reduces_each_task_before_its_only_shuffle(spark, small_di
     assert "Sort" not in keys_only and "struct<city:string,observed_at:timestamp_ntz>" in keys_only
 
 
+def test_a_merge_takes_one_shuffle(spark):
+    stored, batch = (spark.range(0, end, 1, 2).withColumn("x", F.lit(end)) for end in (9, 3))
+    assert plan_of(merge_upsert(stored, batch, ["id"])).count("Exchange") == 1
+
+
 def test_a_window_prunes_the_folders_of_a_pinned_input(spark, tmp_path):
     folders = Sources(spark, str(tmp_path))
     raw = sources_of(spark).read("weather_hourly")

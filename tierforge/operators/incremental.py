@@ -4,11 +4,10 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierforge.operators.cleaning import union_all
-from tierforge.operators.joins import join_null_safe
 from tierforge.session import materialize
 from tierforge.sources.days import ALL_DAYS, DayRange
 from tierforge.sources.tables import StoredTable
@@ -53,12 +52,18 @@ class LoadWindow:
 
 
 def merge_upsert(existing: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The batch, and the existing rows whose key it lacks. A null key matches itself.
+    """The batch, and the existing rows whose key it lacks, in key order. Null matches itself.
 
     The batch always wins, whatever the age of its rows. Its new columns are appended, and are null
     in the older rows; no existing column is dropped.
+
+    Each side must be unique by key. No key can then be hot, and one range shuffle both pairs the
+    rows and lays them out for writing, where an anti join would take a shuffle of its own.
     """
-    return union_all(join_null_safe(existing, batch.select(*keys), keys, "left_anti"), batch)
+    rows = union_all(existing, batch.withColumn("_in_batch", F.lit(True)))
+    batch_first = Window.partitionBy(*keys).orderBy(F.desc_nulls_last("_in_batch"))
+    ranked = rows.repartitionByRange(*keys).withColumn("_place", F.row_number().over(batch_first))
+    return ranked.where("_place = 1").drop("_in_batch", "_place").sortWithinPartitions(*keys)
 
 
 def merge_into(table: StoredTable, batch: DataFrame, keys: Sequence[str]) -> StoredTable:
@@ -69,15 +74,16 @@ def merge_into(table: StoredTable, batch: DataFrame, keys: Sequence[str]) -> Sto
     """
     # Computed once, so that the rows that are checked are the rows that are merged.
     batch = materialize(batch, "merge-batch")
-    days = _touched_days(batch, keys, table.day_column)
+    day_first = list(dict.fromkeys([table.day_column, *keys]))
+    days = _touched_days(batch, day_first, table.day_column)
     if not table.exists():
         return table.replace(batch)
-    return table.replace_days(merge_upsert(table.read(days), batch, keys))
+    return table.replace_days(merge_upsert(table.read(days), batch, day_first), arranged=True)
 
 
 def _touched_days(batch: DataFrame, keys: Sequence[str], day_column: str) -> set[date]:
     """The batch's days, found in the pass that proves its keys unique. One row per day returns."""
-    per_key = batch.groupBy(*dict.fromkeys([*keys, day_column])).agg(F.count("*").alias("_rows"))
+    per_key = batch.groupBy(*keys).agg(F.count("*").alias("_rows"))
     repeats = per_key.groupBy(F.to_date(day_column)).agg(F.count_if(F.col("_rows") > 1))
     per_day = dict(repeats.collect())
     if repeated := sum(per_day.values()):

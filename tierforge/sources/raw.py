@@ -59,10 +59,8 @@ def read_source(
     return days.select(spark.read.schema(schema).parquet(location), "dt")
 
 
-def write_partitioned(
-    df: DataFrame, location: str, day_column: str, cluster_by: Sequence[str] = ()
-) -> None:
-    """Write ``df`` to a new location as one folder per day, in the order of ``cluster_by``.
+def arrange_by_day(df: DataFrame, day_column: str, cluster_by: Sequence[str] = ()) -> DataFrame:
+    """Spread and sort ``df`` for writing as one folder per day, in the order of ``cluster_by``.
 
     Rebalancing gathers a small day into one file and splits a large one over many tasks, but at
     arbitrary rows. A large input is therefore cut into key ranges instead, at the cost of a
@@ -74,7 +72,12 @@ def write_partitioned(
         spread = df.repartitionByRange(*order)
     else:
         spread = df.hint("rebalance", day_column)
-    spread.sortWithinPartitions(*order).write.partitionBy(day_column).parquet(location)
+    return spread.sortWithinPartitions(*order)
+
+
+def write_partitioned(df: DataFrame, location: str, day_column: str) -> None:
+    """Write ``df`` to a new location as one folder per day."""
+    arrange_by_day(df, day_column).write.partitionBy(day_column).parquet(location)
 
 
 def load_seed(spark: SparkSession, location: str, schema: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from tierforge.sources import files
 from tierforge.sources.days import day_of
-from tierforge.sources.raw import read_folders, write_partitioned
+from tierforge.sources.raw import arrange_by_day, read_folders
 
 
 @dataclass(frozen=True)
@@ -90,15 +90,20 @@ class StoredTable:
         """Make ``df`` the whole table, with its own columns."""
         return self._write(self._pointer(), df, notes, lambda old, new: new)
 
-    def replace_days(self, df: DataFrame, notes: Mapping | None = None) -> "StoredTable":
-        """Replace the days that occur in ``df``. The files of other days are left alone."""
+    def replace_days(
+        self, df: DataFrame, notes: Mapping | None = None, arranged: bool = False
+    ) -> "StoredTable":
+        """Replace the days that occur in ``df``. The files of other days are left alone.
+
+        Rows that come ``arranged`` in day order are written without another shuffle.
+        """
         if self.day_column is None:
             raise ValueError(f"{self.path} is not stored by day")
 
         def newest_per_day(old: list[str], new: list[str]) -> list[str]:
             return list({day_of(folder): folder for folder in old + new}.values())
 
-        return self._write(self._pointer_accepting(df), df, notes, newest_per_day)
+        return self._write(self._pointer_accepting(df), df, notes, newest_per_day, arranged)
 
     def append(self, df: DataFrame, notes: Mapping | None = None) -> "StoredTable":
         """Add the rows of ``df``."""
@@ -122,10 +127,13 @@ class StoredTable:
         df: DataFrame,
         notes: Mapping | None,
         combine: Callable[[list[str], list[str]], list[str]],
+        arranged: bool = False,
     ) -> "StoredTable":
         """Write ``df``, then point to what ``combine`` keeps of the old and the new folders."""
         version = current.version + 1
         load = f"{_load_name(version)}_{uuid.uuid4().hex[:8]}"
+        if self.day_column and not arranged:
+            df = arrange_by_day(df, self.day_column, self.cluster_by)
         self._write_files(df, f"{self.path}/{load}")
         folders = combine(current.folders, self._folders_of(load))
         notes = {**current.notes, **(notes or {})}
@@ -135,10 +143,7 @@ class StoredTable:
         return self
 
     def _write_files(self, df: DataFrame, folder: str) -> None:
-        if self.day_column is None:
-            df.write.parquet(folder)
-        else:
-            write_partitioned(df, folder, self.day_column, self.cluster_by)
+        df.write.parquet(folder, partitionBy=self.day_column)
 
     def _folders_of(self, load: str) -> list[str]:
         if self.day_column is None:
