@@ -26,15 +26,17 @@ def connected_groups(nodes: DataFrame, links: DataFrame, key: str, size: str) ->
     """
     (name,) = nodes.columns
     members = nodes.select(F.col(name).alias("node"), F.col(name).alias("label"))
-    if (labels := _component_labels(links)) is not None:
+    if (labels := component_labels(links)) is not None:
         members = _relabel(members, "label", labels)
     groups = summarize(members, ["label"], {key: F.min("node"), size: F.count("*")})
     return join_dimension(members, groups, ["label"]).select(F.col("node").alias(name), key, size)
 
 
-def _component_labels(links: DataFrame) -> DataFrame | None:
+def component_labels(links: DataFrame) -> DataFrame | None:
     """A ``label`` per linked ``node``, shared by exactly the nodes of one component.
 
+    Without any link between two different nodes, the result is None.
+
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
     analysis", 2020). In each pass every node merges into the least of itself and its neighbours
     under a new hash order. The graph shrinks by a constant factor per pass whatever its shape, so

@@ -43,12 +43,20 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file that readers see whole or not at all. Never overwrites."""
+    """Create a small UTF-8 file, as ``create_bytes`` does."""
+    create_bytes(spark, path, text.encode())
+
+
+def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that readers see whole or not at all. An existing file is an error.
+
+    Two writers that race are told apart only where a rename refuses to overwrite, as on HDFS.
+    """
     file_system, location = _locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):
