@@ -38,14 +38,20 @@ def loss_and_gradients(scores: np.ndarray, transitions: np.ndarray, tags: np.nda
 def may_leave_outside(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """For (positions, tags, sequences) scores: false where the best path is provably all 0.
 
-    That is so if no position gains from another tag even with the best transitions in and out.
+    It follows an upper bound on what a detour through other tags can gain over staying outside.
+    That takes a step per tag, where decoding takes one per pair of tags.
     """
-    stay = transitions[0, 0]
-    slack = (transitions.max(axis=0) - stay).clip(0) + (transitions[:, 0] - stay).clip(0)
-    gain = np.full(scores.shape[1:], -np.inf, scores.dtype)
-    for position in scores:
-        np.maximum(gain, position - position[0], out=gain)
-    return (gain[1:] + slack[1:, None] >= 0).any(axis=0)
+    moves = transitions - transitions[0, 0]
+    enter, leave, stay = moves[0, 1:, None], moves[1:, :1], np.diag(moves)[1:, None]
+    others = np.where(np.eye(len(moves), dtype=bool), -np.inf, moves)[1:, 1:]
+    switch = others.max(axis=0, initial=-np.inf)[:, None]
+    gain = scores[0, 1:] - scores[0, 0]
+    finished = np.full_like(gain, -np.inf)
+    for position in scores[1:]:
+        np.maximum(finished, gain, out=finished)
+        onward = np.maximum(gain + stay, gain.max(axis=0, initial=-np.inf) + switch)
+        gain = np.maximum(onward, enter) + (position[1:] - position[0])
+    return (np.maximum(gain, finished + leave) >= 0).any(axis=0)
 
 
 def best_tags(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> np.ndarray:

@@ -1,13 +1,15 @@
 """Finding and redacting personal data: pattern rules, plus a BiLSTM-CRF for what they miss.
 
-The tagger learns from labelled spans. Where nobody has labelled any, the rules mark
-whatever has the shape of personal data, and each example is also shown in other spellings. The
-tagger then adds mistyped card numbers, phone numbers without a country code, disguised addresses
-and the like. Detection is one pass without a shuffle, and the weights are a few kilobytes.
+The tagger learns from labelled spans. Where nobody has labelled any, the rules mark whatever has
+the shape of personal data. Values are also shown in other surroundings and spellings, so the tagger
+adds mistyped card numbers, phone numbers without a country code, disguised addresses and the like.
+Detection is one pass without a shuffle, and the weights are a few kilobytes.
 """
 
+import random
 import re
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 
@@ -61,6 +63,7 @@ def fit_tagger(
         raise ValueError(f"More than {MAX_KINDS} kinds of span are labelled")
     rows = sorted(sample.collect(), key=lambda row: (row["sort"], row["rank"]))
     labelled = [(row["text"], [Span(*span) for span in row["spans"]]) for row in rows]
+    labelled += _transplants(labelled, examples_per_kind, random.Random(seed))
     return SpanTagger.fit(labelled, hidden, steps, seed)
 
 
@@ -135,13 +138,8 @@ def _examples(text: str, spans: list[Span]) -> Iterator[tuple[str, str, list[Spa
     yield "plain", *_excerpt(text, spans, draw % len(text), draw)
     for number, span in enumerate(spans):
         nearby = spans[max(number - _EXAMPLE_LENGTH, 0) : number + _EXAMPLE_LENGTH]
-        excerpt, inside = _excerpt(text, nearby, (span.start + span.end) // 2, draw + number)
-        yield f"span {span.kind}", excerpt, inside
-        if len(inside) == 1 and inside[0].start >= 0 and inside[0].end <= len(excerpt):
-            kind, start, end = inside[0]
-            for value in respellings(kind, excerpt[start:end]):
-                respelt = excerpt[:start] + value + excerpt[end:]
-                yield f"respelt {kind}", respelt, [Span(kind, start, start + len(value))]
+        middle = (span.start + span.end) // 2
+        yield f"span {span.kind}", *_excerpt(text, nearby, middle, draw + number)
     edges = [0, *(edge for span in spans for edge in (span.start, span.end)), len(text)]
     for start, end in zip(edges[::2], edges[1::2]):
         if match := _LOOKALIKE.search(text, start, end):
@@ -155,3 +153,26 @@ def _excerpt(text: str, spans: list[Span], around: int, draw: int) -> tuple[str,
     last = first + _EXAMPLE_LENGTH
     inside = [span for span in spans if span.start < last and span.end > first]
     return text[first:last], [Span(kind, start - first, end - first) for kind, start, end in inside]
+
+
+def _transplants(examples: list[tuple], per_kind: int, draw: random.Random) -> list[tuple]:
+    """More examples: labelled values, a third of them respelt, between the words of plain ones.
+
+    With few spans, the network would otherwise learn their surroundings by heart.
+    """
+    values = defaultdict(list)
+    for text, spans in examples:
+        for kind, start, end in spans:
+            if start >= 0 and end <= len(text):
+                values[kind].append(text[start:end])
+    hosts = [text for text, spans in examples if not spans] or [""]
+    made = []
+    for kind in sorted(values) * per_kind:
+        value = draw.choice(values[kind])
+        if draw.random() < 1 / 3:
+            value = draw.choice(respellings(kind, value) or [value])
+        host = draw.choice(hosts)[: max(_EXAMPLE_LENGTH - len(value) - 1, 0)]
+        start = draw.choice([0, *(gap.end() for gap in re.finditer(r"\s", host))])
+        text = f"{host[:start]}{value} {host[start:]}"
+        made.append((text, [Span(kind, start, start + len(value))]))
+    return made

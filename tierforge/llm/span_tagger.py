@@ -59,7 +59,7 @@ class SpanTagger:
         return cls(kinds, train(symbols, tags, 2 * len(kinds) + 1, hidden, steps, seed))
 
     def find(self, texts: Sequence[str]) -> list[list[Span]]:
-        """The spans of each text, in order. They do not depend on the other texts."""
+        """Each text's spans, in order and without outer white space. Other texts play no part."""
         # Texts are laid on one line, each after a padding symbol and with room for its windows.
         stride = self.window - self.overlap
         lengths = np.array([len(text) for text in texts], np.int64)
@@ -86,7 +86,10 @@ class SpanTagger:
         for kind, start, end in _spans(places, tags):
             owner = np.searchsorted(origins, start, "right") - 1
             shift = int(origins[owner]) + 1
-            found[owner].append(Span(self.kinds[kind], start - shift, end - shift))
+            value = texts[owner][start - shift : end - shift].lstrip()
+            if value:
+                first = end - shift - len(value)
+                found[owner].append(Span(self.kinds[kind], first, first + len(value.rstrip())))
         return found
 
     def _scored(self, line: np.ndarray, windows: np.ndarray) -> Iterator[tuple]:
