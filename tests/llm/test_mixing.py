@@ -31,7 +31,9 @@ def corpus(spark):
 
 
 def planned(docs, seed: int = 1):
-    return plan_mix(docs, named_weights(WEIGHTS), 0.8, 2, block_tokens=16, shard_blocks=50, seed=seed)
+    return plan_mix(
+        docs, named_weights(WEIGHTS), 0.8, 2, block_tokens=16, shard_blocks=50, seed=seed
+    )
 
 
 @pytest.fixture(scope="module")

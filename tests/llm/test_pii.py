@@ -127,7 +127,9 @@ def test_any_labelled_kind_can_be_learned(spark):
     draw, rows = random.Random(3), [(None, None), ("a", [None, ("x", None, 1), ("x", 0, 9)])]
     for _ in range(100):
         before = f"{chatter(draw, 12)} "
-        rows.append((f"{before}#AB-7 {chatter(draw, 12)}", [("badge", len(before), len(before) + 5)]))
+        rows.append(
+            (f"{before}#AB-7 {chatter(draw, 12)}", [("badge", len(before), len(before) + 5)])
+        )
     schema = "text string, marks array<struct<kind: string, start: int, end: int>>"
     badges = fit_tagger(frame(spark, rows, schema), spans="marks", steps=100)
     assert badges.find(["call me or #AB-7 and write"]) == [[("badge", 11, 16)]]

@@ -56,6 +56,7 @@ def test_a_whole_run_gives_one_gapless_token_stream(spark, small_dir):
 
 
 def test_an_empty_corpus_stays_empty(spark, small_dir, tmp_path):
-    read_table(spark, small_dir, "documents").limit(0).write.parquet(f"{tmp_path}/documents.parquet")
+    nothing = read_table(spark, small_dir, "documents").limit(0)
+    nothing.write.parquet(f"{tmp_path}/documents.parquet")
     shutil.copy(f"{small_dir}/benchmark.parquet", tmp_path)
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

@@ -15,7 +15,9 @@ LABELS = "doc_id long, quality int"
 
 def test_statistics_equal_brute_force_on_repetitive_and_odd_rows(spark):
     docs = [(n, prose(n, 2 * n, vocabulary=2)) for n in range(40)] + odd_documents()
-    docs += [(50, "a\na\n \n \na \n\na\r\n#<a>|"), (51, "x " * 8), (52, "x " * 9), (53, "y " * 50_000)]
+    docs += [
+        (50, "a\na\n \n \na \n\na\r\n#<a>|"), (51, "x " * 8), (52, "x " * 9), (53, "y " * 50_000)
+    ]
     rows = text_statistics(frame(spark, docs)).select("doc_id", *BASE).collect()
     assert_same_rows(rows, [(id_, *brute_force.text_statistics(text)) for id_, text in docs])
 

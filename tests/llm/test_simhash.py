@@ -61,7 +61,9 @@ def test_one_document_of_each_group_stays(spark):
     docs = frame(spark, [(9, text), (3, f"{text} more"), (5, text.upper()), *odd_documents()])
     groups = near_duplicate_groups(docs).select("doc_id", "component_id").collect()
     assert len(groups) == docs.count()
-    assert {row for row in groups if row[0] != row[1]} == {(9, 3), (5, 3), (1002, 1001), (1003, 1001)}
+    assert {row for row in groups if row[0] != row[1]} == {
+        (9, 3), (5, 3), (1002, 1001), (1003, 1001)
+    }
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     ids = [None, -(2**62), 3, 1001, 1004, 1005, 1006, 1006, 2**62]

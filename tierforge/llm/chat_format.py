@@ -156,16 +156,19 @@ def format_conversations(
         )
 
     nothing = F.array(visited(content_part("text")))
+    parts = F.when(F.size("parts") > 0, F.transform("parts", visited)).otherwise(nothing)
     rows = turns.select(
         "conv_id",
         F.floor(F.col("turn") / turns_per_segment).alias("segment"),
         "turn",
         F.coalesce(F.col("role"), F.lit("")).alias("role"),
-        F.when(F.size("parts") > 0, F.transform("parts", visited)).otherwise(nothing).alias("parts"),
+        parts.alias("parts"),
     )
 
     segment = Window.partitionBy("conv_id", "segment")
-    numbered = rows.withColumn("rank", F.row_number().over(segment.orderBy("turn", "role", "parts")))
+    numbered = rows.withColumn(
+        "rank", F.row_number().over(segment.orderBy("turn", "role", "parts"))
+    )
     first, last = F.col("pos") == 0, F.col("pos") == F.col("n_parts") - 1
     head = F.concat(F.lit(_TURN), escape(F.col("role")), F.lit(_CONTENT))
     after = F.when(last, _END).otherwise("\n")

@@ -146,7 +146,7 @@ def _plain_number(low: float, high: float) -> float:
 
 
 def _prune(tests: tuple, table: np.ndarray, wanted: np.ndarray) -> tuple[Threshold, ...]:
-    """The shortest beginning of the rule that gets the most right, less wrong, on fresh examples."""
+    """The shortest start of the rule that gets the most right, less wrong, on fresh examples."""
 
     def worth(length: int) -> int:
         covered = wanted[_cover(tests[:length], table)]

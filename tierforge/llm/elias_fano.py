@@ -50,9 +50,8 @@ class EliasFano:
         """The sequence stored at ``offset``, and the offset of what follows it."""
         count, base, width, high_bytes = _HEADER.unpack_from(data, offset)
         offset += _HEADER.size
-        sizes = ("u1", -(-count * width // 8)), ("u1", high_bytes), ("<u4", -(-count // _SAMPLE_EVERY))
-        parts = []
-        for kind, size in sizes:
+        low_bytes, samples, parts = -(-count * width // 8), -(-count // _SAMPLE_EVERY), []
+        for kind, size in ("u1", low_bytes), ("u1", high_bytes), ("<u4", samples):
             parts.append(np.frombuffer(data, kind, size, offset))
             offset += parts[-1].nbytes
         return cls(count, base, width, *parts), offset

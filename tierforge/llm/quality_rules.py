@@ -59,7 +59,9 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     all_words = F.regexp_extract_all(text, F.lit(WORD), 0)
     all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     measured = bind(all_words, lambda words: bind(all_lines, lambda lines: counts(words, lines)))
-    ratios = {name: F.col(top) / F.greatest(under, F.lit(1)) for name, (top, under) in _RATIOS.items()}
+    ratios = {
+        name: F.col(top) / F.greatest(under, F.lit(1)) for name, (top, under) in _RATIOS.items()
+    }
     # A generator is evaluated once, whereas a struct would be rebuilt for each of its fields.
     return docs.select("doc_id", F.inline(F.array(measured))).withColumns(ratios)
 

@@ -129,7 +129,8 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
             F.sum("n_tokens").alias("n_tokens"),
         )
     )
-    all_turns, trained = F.flatten("segments.turns"), F.array_join(F.flatten("segments.trained"), "")
+    all_turns = F.flatten("segments.turns")
+    trained = F.array_join(F.flatten("segments.trained"), "")
     return whole.select(
         "conv_id",
         F.size(all_turns).cast("long").alias("n_turns"),
@@ -147,7 +148,7 @@ def language_model(docs: DataFrame) -> LanguageModel:
 
 
 def standard_mix(docs: DataFrame) -> Mix:
-    """One and a half times the corpus, its sources weighing 3, 1, 2 in turn, in at most 2 epochs."""
+    """150% of the corpus in at most two epochs, its sources weighing 3, 1, 2 in turn."""
     return plan_mix(docs, repeating_weights([3, 1, 2]), budget_ratio=1.5, max_epochs=2)
 
 

@@ -27,7 +27,7 @@ CONCLUSIVE = 4
 
 @dataclass(frozen=True)
 class PartKind:
-    """Leftmost, non-overlapping matches of ``pattern``; those that lack ``required`` are dropped."""
+    """Leftmost, non-overlapping matches of ``pattern``, kept if they hold ``required``."""
 
     name: str
     role: str | None

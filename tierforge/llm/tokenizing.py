@@ -50,7 +50,7 @@ class TextEncoder:
 
     @cached_property
     def _token_bytes(self) -> np.ndarray:
-        """How many bytes of text each id stands for: a byte-level token has a character for each."""
+        """The bytes of text that each id stands for: its token has a character for each."""
         vocabulary = self._tokenizer.get_vocab()
         sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         sizes[list(vocabulary.values())] = list(map(len, vocabulary))
