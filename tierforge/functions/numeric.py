@@ -1,55 +1,60 @@
 """Arithmetic whose result does not depend on how rows are partitioned or ordered.
 
 Adding doubles in another order can move a mean across a rounding boundary, so a rerun would
-publish another figure. Measures are therefore taken as six-place decimals. They are held as whole
-millionths in a long, which aggregates several times faster than Spark's wide decimals.
+publish another figure. Measures are therefore taken as six-place decimals. Their whole units and
+their millionths are added up as two longs, which is several times faster than Spark's wide
+decimals. A result is exact at every size, or the query fails: nothing falls back on floating point.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _PLACES = 6
-# Up to here, twice the millionths fit a long. Beyond it, plain floating point takes over.
-_EXACT_LIMIT = 4e12
+# A result is counted in steps of its last place, of which a long holds this many.
+_MAX_STEPS = 9e18
+
+
+def _units(value: Column) -> Column:
+    return value.try_cast("long")
 
 
 def _millionths(value: Column) -> Column:
-    return (value * 10.0**_PLACES + F.signum(value) * 0.5).try_cast("long")
+    return ((value - _units(value)) * 10.0**_PLACES + F.signum(value) * 0.5).try_cast("long")
 
 
 def _rounded_quotient(dividend: Column, divisor: Column) -> Column:
-    """Divide a long by a positive long, rounding halves away from zero."""
+    """Divide a whole number by a positive one, rounding halves away from zero."""
     half_step = F.when(dividend < 0, -divisor).otherwise(divisor)
     return F.call_function("div", dividend * 2 + half_step, divisor * 2)
 
 
-def _round_millionths(millionths: Column, count: Column, places: int) -> Column:
+def _exact_quotient(
+    value: Column, add_up: Callable[[Column], Column], divisor: Column, places: int
+) -> Column:
     if not 0 <= places <= _PLACES:
         raise ValueError(f"places must be between 0 and {_PLACES}, got {places}")
-    return _rounded_quotient(millionths, count * 10 ** (_PLACES - places)) / 10.0**places
+    total = add_up(_units(value)).cast("decimal(19)") * 10**_PLACES + add_up(_millionths(value))
+    steps = _rounded_quotient(total, divisor * 10 ** (_PLACES - places))
+    too_large = add_up(F.abs(value)) > _MAX_STEPS / 10**places
+    refusal = F.raise_error("A measure is too large to be rounded or added up exactly")
+    return F.when(too_large, refusal).otherwise(steps / 10.0**places)
 
 
 def stable_round(value: Column, places: int = 1) -> Column:
     """Round a double as the six-place decimal that it stands for, halves away from zero."""
-    exact = _round_millionths(_millionths(value), F.lit(1), places)
-    return F.when(F.abs(value) < _EXACT_LIMIT, exact).otherwise(F.round(value, places))
-
-
-def _stable_total_over(value: Column, divisor: Column, places: int) -> Column:
-    magnitude = F.sum(F.abs(value))
-    exact = _round_millionths(F.try_sum(_millionths(value)), divisor, places)
-    floating = F.round(F.try_divide(F.sum(value), divisor), places)
-    return F.when(magnitude < _EXACT_LIMIT, exact).otherwise(floating)
+    return _exact_quotient(value, lambda part: part, F.lit(1), places)
 
 
 def stable_sum(value: Column, places: int = 1) -> Column:
     """Aggregate: the exact total, rounded once. Null without values."""
-    return _stable_total_over(value, F.lit(1), places)
+    return _exact_quotient(value, F.try_sum, F.lit(1), places)
 
 
 def stable_mean(value: Column, places: int = 1) -> Column:
     """Aggregate: the exact mean, rounded once. Null without values."""
-    return _stable_total_over(value, F.count(value), places)
+    return _exact_quotient(value, F.try_sum, F.count(value), places)
 
 
 def percentage(part: Column, whole: Column) -> Column:
