@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.datasets import frame, tuples
 from tierforge.operators.graph import connected_groups
 from tierforge.operators.linkage import LinkageModel, as_side, best_partners, fit_linkage
-from tierforge.operators.similarity import similar_texts
+from tierforge.operators.similarity import candidate_pairs, similar_texts
 from tierforge.operators.spatial import proximity_links
 
 
@@ -72,6 +72,18 @@ def test_similar_texts_misses_no_pair_of_any_length(spark, max_distance):
     assert tuples(found) == sorted(expected)
 
 
+def test_a_long_shared_prefix_does_not_multiply_the_candidates(spark):
+    chance = random.Random(7)
+    sides = [{"".join(chance.choices("abcdefgh", k=8)) for _ in range(300)} for _ in range(2)]
+
+    def candidates(prefix: str) -> int:
+        left, right = (frame(spark, "s string", [(prefix + s,) for s in side]) for side in sides)
+        return candidate_pairs(left.toDF("a"), right.toDF("b"), 2).distinct().count()
+
+    short, long = candidates(""), candidates("the democratic and federal republic of upper ")
+    assert long <= 2 * short < 300 * 300 / 10
+
+
 def haversine_km(a, b) -> float:
     (north_a, east_a), (north_b, east_b) = (map(math.radians, point) for point in (a, b))
     across = math.cos(north_a) * math.cos(north_b) * math.sin((east_a - east_b) / 2) ** 2

@@ -4,19 +4,20 @@ Two texts within k edits leave the same remainder when at most k characters are
 So every text is expanded into signatures of its remainders, equal signatures are joined, and the
 few pairs that meet are measured in full. Equal remainders always have equal signatures, so no pair
 is lost.
-"""
 
-from collections.abc import Callable
+A signature is a sum of hashes, one for each character together with the one before it. So it sees
+the order of characters, and a deletion changes it by an amount that depends on its two neighbours
+alone. Characters are taken by classes, which bounds those amounts, and with them the signatures of
+a text, however long it is.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierforge.operators.joins import join_dimension, never_broadcast
 
-# A remainder up to this long is its own signature. A longer one is signed by how often each class
-# of character occurs in it, which bounds the signatures of a text however long it is.
-_SHORT = 40
-_CHARACTER_CLASSES = 61
+# Classes by which a character is counted, and coarser ones by which a pair of neighbours is.
+_CHARACTER_CLASSES, _NEIGHBOUR_CLASSES = 60, 5
 
 
 def similar_texts(left: DataFrame, right: DataFrame, max_distance: int) -> DataFrame:
@@ -26,51 +27,61 @@ def similar_texts(left: DataFrame, right: DataFrame, max_distance: int) -> DataF
     code point. The work per text grows steeply with ``max_distance``, which is meant to be small.
     """
     pair = [*left.columns, *right.columns]
-    signed = (never_broadcast(_signatures(side, max_distance)) for side in (left, right))
     # Tying the distance to an aggregate keeps it from being measured once per shared signature.
     distance = F.when(F.count("*") > 0, F.levenshtein(*pair, max_distance))
-    measured = join_dimension(*signed, ["signature"]).groupBy(*pair).agg(distance.alias("distance"))
+    candidates = candidate_pairs(left, right, max_distance)
+    measured = candidates.groupBy(*pair).agg(distance.alias("distance"))
     return measured.where(F.col("distance") >= 0)
 
 
+def candidate_pairs(left: DataFrame, right: DataFrame, max_distance: int) -> DataFrame:
+    """The pairs of texts that have to be measured, once for each signature that they share."""
+    signed = (never_broadcast(_signatures(side, max_distance)) for side in (left, right))
+    return join_dimension(*signed, ["signature"]).drop("signature")
+
+
 def _signatures(texts: DataFrame, max_deleted: int) -> DataFrame:
     """Each distinct text with the signatures of all that ``max_deleted`` deletions can leave."""
-    text, deleted = F.col(*texts.columns), F.col("_deleted")
-    is_short = F.length(text) - deleted <= _SHORT
+    text, codes = F.col(*texts.columns), F.col("_codes")
 
-    def without_a_character(remainder: Column) -> Column:
-        places = F.sequence(F.lit(1), F.length(remainder))
-        return F.transform(places, lambda place: F.overlay(remainder, F.lit(""), place, 1))
+    def link(before: Column, after: Column) -> Column:
+        neighbours = F.xxhash64(*(codes[place] % _NEIGHBOUR_CLASSES for place in (before, after)))
+        own = F.xxhash64(codes[after] % _CHARACTER_CLASSES)
+        return F.shiftright(neighbours, 24) + F.shiftright(own, 24)
 
-    def without_a_class(total: Column) -> Column:
-        return F.transform("_classes", lambda weight: total - weight)
+    def places(links: int) -> Column:
+        return F.slice(
+            F.sequence(F.lit(0), F.size(codes)), 1, F.greatest(F.size(codes) - links, F.lit(0))
+        )
 
-    def class_weight(character: Column) -> Column:
-        return F.shiftright(F.xxhash64(F.ascii(character) % _CHARACTER_CLASSES), 24)
+    def changes(run: int) -> Column:
+        """What deleting ``run`` adjacent characters can add to the signature."""
+
+        def after(place: Column) -> Column:
+            broken = sum(link(place + step, place + step + 1) for step in range(run + 1))
+            return link(place, place + run + 1) - broken
+
+        return F.array_distinct(F.transform(places(run + 1), after))
+
+    def sums(totals: str, amounts: str) -> Column:
+        return F.flatten(F.transform(totals, lambda a: F.transform(amounts, lambda b: a + b)))
 
-    weights = F.when(~is_short, F.transform(F.split(text, ""), class_weight))
-    total = F.aggregate(weights, F.lit(0).cast("long"), lambda so_far, weight: so_far + weight)
-    remainders = _repeat(without_a_character, deleted, text)
-    signatures = F.when(is_short, F.transform(remainders, lambda kept: F.xxhash64(kept))).otherwise(
-        _repeat(without_a_class, deleted, total)
-    )
     # Texts are small until they are expanded, so Spark would otherwise leave them to few tasks.
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    deletions = F.sequence(F.lit(0), F.least(F.length(text), F.lit(max_deleted)))
-    return (
+    characters = F.regexp_extract_all(text, F.lit("(?s)."), 0)
+    edge, runs = F.array(F.lit(-1)), range(1, max_deleted + 1)
+    whole = F.aggregate(
+        places(1), F.lit(0).cast("long"), lambda total, at: total + link(at, at + 1)
+    )
+    signed = (
         texts.dropna()
         .distinct()
         .repartition(tasks, F.xxhash64(text))
-        .withColumn("_deleted", F.explode(deletions))
-        .withColumn("_classes", F.array_distinct(weights))
-        .select(text, F.explode(signatures).alias("signature"))
-    )
-
-
-def _repeat(step: Callable[[Column], Column], times: Column, start: Column) -> Column:
-    """The distinct values that ``times`` steps can make of ``start``; a step gives an array."""
-    return F.aggregate(
-        F.array_repeat(F.lit(0), times),
-        F.array(start),
-        lambda values, _: F.array_distinct(F.flatten(F.transform(values, step))),
+        .withColumn("_codes", F.concat(edge, F.transform(characters, F.ascii), edge))
+        .withColumns({"_less_0": F.array(whole), **{f"_run_{run}": changes(run) for run in runs}})
     )
+    for deleted in runs:
+        ways = (sums(f"_less_{deleted - run}", f"_run_{run}") for run in runs[:deleted])
+        signed = signed.withColumn(f"_less_{deleted}", F.array_distinct(F.concat(*ways)))
+    everything = F.concat(*(f"_less_{deleted}" for deleted in (0, *runs)))
+    return signed.select(text, F.explode(everything).alias("signature"))
