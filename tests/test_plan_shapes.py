@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.datasets import day, rest_country, sources_of, tuples, write_rows
 from tierforge.countries.models import STG_REST_COUNTRIES, STG_WORLD_BANK_INDICATORS
 from tierforge.countries.queries import coverage_report
+from tierforge.functions.dates import seconds_past_hour
 from tierforge.operators import joins, reconcile
 from tierforge.operators.incremental import merge_upsert
 from tierforge.operators.panel import column_coverage
@@ -101,6 +102,16 @@ def test_deduplication_reduces_each_task_before_its_only_shuffle(spark, small_di
     assert "Sort" not in keys_only and "struct<city:string,observed_at:timestamp_ntz>" in keys_only
 
 
+def test_a_city_day_stays_together_and_a_hot_key_is_combined_first(spark, small_dir, settings):
+    settings({"spark.sql.shuffle.partitions": "200", "spark.sql.adaptive.enabled": "false"})
+    staged = models.STG_WEATHER_HOURLY.read(Sources(spark, small_dir))
+    hourly = models.readings_by_day(staged)
+    assert "partial_max" in plan_of(hourly).split("Exchange")[1]
+    on_the_hour = hourly.where(seconds_past_hour(F.col("observed_at")) == 0)
+    places = tuples(on_the_hour.select(*models.DAILY_KEY, F.spark_partition_id()))
+    assert len(set(places)) == len({place[:2] for place in places}) < len(places) / 10
+
+
 def test_a_merge_takes_one_shuffle(spark):
     stored, batch = (spark.range(0, end, 1, 2).withColumn("x", F.lit(end)) for end in (9, 3))
     assert plan_of(merge_upsert(stored, batch, ["id"])).count("Exchange") == 1

@@ -33,6 +33,28 @@ def dedup_latest(
     return latest_per_key(df, keys, [version_column])
 
 
+def dedup_latest_by_day(
+    df: DataFrame, keys: Sequence[str], time_column: str, version_column: str = "ingested_at"
+) -> DataFrame:
+    """``dedup_latest`` per key and time, leaving the hours of a key's day in one partition.
+
+    A daily summary that follows then combines them in place, instead of shuffling every row again.
+    For that, rows are grouped by their time without its hour, and by a list of as many nulls as
+    the hour. Nulls add nothing to Spark's hash, so the list tells the hours apart without
+    scattering them. Repeats are still combined before they move, and times off the hour spread.
+    """
+
+    def hours(count: Column) -> Column:
+        return F.make_dt_interval(hours=count)
+
+    moment, hour = F.col(time_column), F.hour(time_column)
+    apart = df.withColumns(
+        {time_column: moment - hours(hour), "_hour": F.array_repeat(F.lit(None).cast("byte"), hour)}
+    )
+    latest = dedup_latest(apart, [*keys, time_column, "_hour"], version_column)
+    return latest.withColumn(time_column, moment + hours(F.size("_hour"))).drop("_hour")
+
+
 def latest_non_null(
     df: DataFrame, keys: Sequence[str], value: str, period: str, **aggregates: Column
 ) -> DataFrame:
