@@ -1,8 +1,10 @@
 """Stored tables, merges, raw folders, CSV lookups and the scratch folder."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark import TaskContext
@@ -10,10 +12,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.datasets import at, day, frame, reading, sources_of, tuples, write_rows
-from tierforge.operators.incremental import LoadWindow, RepeatedKeysError, merge_into
+from tierforge.operators.incremental import LoadWindow, RepeatedKeysError, merge_into, merge_newer
 from tierforge.plans.lookups import LOOKUP_TABLES, InvalidLookupError, load_lookups
 from tierforge.session import materialize, run_together, scratch_path
-from tierforge.sources import Sources, StoredTable, files, raw
+from tierforge.sources import Sources, StoredTable, files
 from tierforge.sources.days import DayRange
 from tierforge.sources.raw import export_seed, load_seed, write_partitioned
 
@@ -162,17 +164,32 @@ def test_pinned_inputs_do_not_see_files_that_land_later(spark, tmp_path):
     assert [sources.read("weather_hourly").count() for sources in (pinned, live)] == [1, 2]
 
 
-@pytest.mark.parametrize("is_large", [False, True])
-def test_a_hot_day_is_split_and_a_large_one_into_key_ranges(
-    spark, tmp_path, settings, monkeypatch, is_large
-):
+def test_a_hot_day_is_split_over_files_that_are_in_key_order(spark, tmp_path, settings):
     settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"})
-    monkeypatch.setattr(raw, "RANGE_LAYOUT_BYTES", 0 if is_large else 10**9)
     rows = spark.range(0, 200_000, 1, 4).select(F.lit(day(1)), F.xxhash64("id")).toDF("day", "key")
-    stored = StoredTable(spark, str(tmp_path), "day", ("key",)).replace(rows).read()
-    per_file = stored.groupBy("_metadata.file_name").agg(F.min("key"), F.max("key"))
-    ends = [end for span in tuples(per_file.drop("file_name")) for end in span]
-    assert len(ends) >= 6 and (ends == sorted(ends)) == is_large
+    table = StoredTable(spark, str(tmp_path), "day", ("key",)).replace(rows)
+    keys = [pq.read_table(file)["key"].to_pylist() for file in data_files(table)]
+    assert len(keys) >= 3 and all(part == sorted(part) for part in keys)
+
+
+def test_only_a_newer_row_rewrites_anything_and_then_only_its_bucket(spark, tmp_path):
+    rows = [(key, day(1), 5) for key in [None, *map(str, range(40))]]
+    table = StoredTable(spark, str(tmp_path), "day", ("key",), "key", buckets=4)
+    before = data_files(table.replace(frame(spark, SCHEMA, rows)))
+    losers = [rows[0], ("1", day(1), 4), ("2", day(1), None)]
+    assert data_files(merge_newer(table, frame(spark, SCHEMA, losers), KEYS, ["x"])) == before
+
+    # A table keeps the number of buckets with which it was written.
+    table, version = replace(table, buckets=9), table.version()
+    merge_newer(table, frame(spark, SCHEMA, [*losers[1:], (None, day(1), 6)]), KEYS, ["x"])
+    assert (len(table.parts(written_after=version)), len(table.parts())) == (1, 4)
+    assert tuples(table.read()) == [(None, day(1), 6), *sorted(rows[1:])]
+
+
+def test_a_table_written_without_buckets_can_still_be_merged_into(spark, table):
+    bucketed = replace(table, bucket_by="key", buckets=4)
+    merge_into(bucketed, frame(spark, SCHEMA, [("b", day(2), 0)]), KEYS)
+    assert tuples(bucketed.read([day(2)]), "x") == [(0,), (2,), (4,)]
 
 
 def test_an_input_can_be_a_catalog_table_and_gets_the_declared_types(spark):

@@ -1,6 +1,7 @@
 """Streams give the batch result, whatever the order of rows and wherever they are stopped."""
 
 import os
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -103,6 +104,35 @@ def deliver(spark, lake, tmp_path):
     return run
 
 
+def test_a_batch_of_repeats_writes_no_file_and_a_late_reading_one_bucket(lake, deliver):
+    rows = [reading(str(city), at(number)) for city in range(20) for number in (1, 2)]
+    hourly, daily = lake.table(models.INT_WEATHER_HOURLY), lake.table(models.FCT_WEATHER_DAILY)
+
+    def files_after(batch):
+        deliver(weather.update_daily, "weather_hourly", batch)
+        return [len(list(Path(table.path).rglob("*.parquet"))) for table in (hourly, daily)]
+
+    assert files_after(rows) == files_after(rows[::3]) == [8, 2]
+    assert files_after([reading("7", at(1, 5))]) == [9, 3]
+    assert tuples(daily.read().where("hours_observed > 1"), "city") == [("7",)]
+
+
+def test_fault_counts_by_hand(lake, deliver):
+    def loaded(minute, city="A", observed_at=at(1), **values):
+        return reading(city, observed_at, ingested_at=at(2, minute / 60), **values)
+
+    everything_wrong = loaded(
+        59, "a", None, weather_code=2, precipitation=-1.0, temperature_2m=61.0
+    )
+    at_the_bounds = loaded(0, temperature_2m=-60.0, relative_humidity_2m=100.0, weather_code=None)
+    first = [at_the_bounds, everything_wrong, loaded(60, None, wind_speed_10m=None)]
+    deliver(monitors.count_faults, "weather_hourly", first, [everything_wrong])
+    assert tuples(lake.table(monitors.FAULTS_PER_HOUR).read()) == [
+        (at(2), 3, 2, 2, 2, 2),
+        (at(2, 1), 1, 1, 0, 0, 0),
+    ]
+
+
 def test_only_the_newest_snapshot_is_kept(lake, deliver):
     def after(*deliveries):
         deliver(indicators.keep_newest_indicators, "world_bank_indicators", *deliveries)

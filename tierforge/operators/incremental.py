@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierforge.operators.cleaning import union_all
+from tierforge.operators.joins import join_null_safe
 from tierforge.session import materialize
 from tierforge.sources.days import ALL_DAYS, DayRange
-from tierforge.sources.tables import StoredTable
+from tierforge.sources.tables import Part, StoredTable
 
 
 class RepeatedKeysError(ValueError):
@@ -24,12 +25,17 @@ class LoadWindow:
     With ``start``, the days from it to ``end``, or that day alone. Without it, ``end`` is ignored
     and the run reads from ``lookback_days`` before the newest stored day onward. A first run and
     a ``full_refresh`` read everything, whatever the dates.
+
+    With ``catch_up``, a summary takes in every day whose rows have changed, in the window or not.
+    A ``repair`` does that too, and lets a stored row give way only to a newer one.
     """
 
     start: date | None = None
     end: date | None = None
     lookback_days: int = 3
     full_refresh: bool = False
+    catch_up: bool = False
+    repair: bool = False
 
     def __post_init__(self):
         if self.start and self.end and self.end < self.start:
@@ -66,29 +72,72 @@ def merge_upsert(existing: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
     return ranked.where("_place = 1").drop("_in_batch", "_place").sortWithinPartitions(*keys)
 
 
-def merge_into(table: StoredTable, batch: DataFrame, keys: Sequence[str]) -> StoredTable:
-    """Upsert ``batch`` into a table stored by day, rewriting only the days that it touches.
+def merge_into(
+    table: StoredTable, batch: DataFrame, keys: Sequence[str], notes: Mapping | None = None
+) -> StoredTable:
+    """Upsert ``batch`` into a table stored by day, rewriting only the parts that it touches.
 
-    The key must determine the day. A batch with repeated keys is refused before the table is
-    written to. Merging the same batch again changes no row.
+    The batch always wins, whatever the age of its rows. The key must determine the part. A batch
+    with repeated keys is refused before the table is written to. Merging it again changes no row.
     """
-    # Computed once, so that the rows that are checked are the rows that are merged.
-    batch = materialize(batch, "merge-batch")
-    day_first = list(dict.fromkeys([table.day_column, *keys]))
-    days = _touched_days(batch, day_first, table.day_column)
+    # Stored once, so that the rows that are checked are the rows that are merged. A batch that has
+    # just been grouped by its keys is numbered where it lies, without a shuffle.
+    copy = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys))
+    batch = materialize(batch.withColumn("_copy", copy).where("_copy <= 2"), "merge-batch")
+    day, *bucket = table.folder_columns()
+    per_part = table.placed(batch).groupBy(F.to_date(day), *bucket)
+    per_part = per_part.agg(F.count_if(F.col("_copy") == 2)).collect()
+    if repeated := sum(row[-1] for row in per_part):
+        raise RepeatedKeysError(f"The batch repeats {repeated} values of ({', '.join(keys)})")
     if not table.exists():
-        return table.replace(batch)
-    return table.replace_days(merge_upsert(table.read(days), batch, day_first), arranged=True)
+        return table.replace(batch.drop("_copy"), notes)
+    return _rewrite(table, {Part(*row[:-1]) for row in per_part}, batch.drop("_copy"), keys, notes)
 
 
-def _touched_days(batch: DataFrame, keys: Sequence[str], day_column: str) -> set[date]:
-    """The batch's days, found in the pass that proves its keys unique. One row per day returns."""
-    per_key = batch.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    repeats = per_key.groupBy(F.to_date(day_column)).agg(F.count_if(F.col("_rows") > 1))
-    per_day = dict(repeats.collect())
-    if repeated := sum(per_day.values()):
-        raise RepeatedKeysError(f"The batch repeats {repeated} values of ({', '.join(keys)})")
-    return set(per_day)
+def newer_rows(
+    batch: DataFrame, stored: DataFrame, keys: Sequence[str], newest_by: Sequence[str]
+) -> DataFrame:
+    """The rows of ``batch`` that are new, or greater by ``newest_by`` than their key's stored row.
+
+    Nulls rank lowest, and a null key matches itself. The stored rows are first narrowed to the
+    batch's keys, so that beside a small batch they are only scanned, never shuffled.
+    """
+    rivals = join_null_safe(stored, batch.select(*keys), keys, "left_semi")
+    rivals = rivals.select(F.struct(*keys).alias("_key"), F.struct(*newest_by).alias("_rank"))
+    same_key = [F.col(key).eqNullSafe(F.col("_key")[key]) for key in keys]
+    return batch.join(rivals, [*same_key, F.col("_rank") >= F.struct(*newest_by)], "left_anti")
+
+
+def merge_newer(
+    table: StoredTable,
+    batch: DataFrame,
+    keys: Sequence[str],
+    newest_by: Sequence[str],
+    notes: Mapping | None = None,
+) -> StoredTable:
+    """Merge a batch that is unique by key, letting a stored row give way only to a newer one.
+
+    Batches may therefore come in any order, or twice. Only the parts in which a row changes are
+    rewritten, so a batch of repeats writes no data file.
+    """
+    if not table.exists():
+        return table.replace(batch, notes)
+    batch = materialize(batch, "merge-batch")
+    winners = newer_rows(batch, table.read_parts(table.parts_of(batch)), keys, newest_by)
+    winners = materialize(winners, "merge-winners")
+    return _rewrite(table, table.parts_of(winners), winners, keys, notes)
+
+
+def _rewrite(
+    table: StoredTable,
+    parts: set[Part],
+    batch: DataFrame,
+    keys: Sequence[str],
+    notes: Mapping | None,
+) -> StoredTable:
+    folders_first = list(dict.fromkeys([*table.folder_columns(), *keys]))
+    merged = merge_upsert(table.placed(table.read_parts(parts)), table.placed(batch), folders_first)
+    return table.replace_parts(merged, notes, arranged=True)
 
 
 def incremental_load(
@@ -96,14 +145,14 @@ def incremental_load(
     build: Callable[[DayRange], DataFrame],
     keys: Sequence[str],
     window: LoadWindow,
-    notes_if_whole: Mapping | None = None,
+    notes: Mapping | None = None,
 ) -> StoredTable:
     """Bring ``table`` up to date; ``build`` gives the model's rows from some days of its source.
 
-    A first run or a full refresh replaces the table, and stores ``notes_if_whole`` with it. Any
-    other run builds from the window's days alone and merges the result on ``keys``.
+    A first run or a full refresh replaces the table. Any other run builds from the window's days
+    alone and merges the result on ``keys``. Either stores ``notes`` with the rows.
     """
     rows = build(window.days(table))
     if window.rebuilds(table):
-        return table.replace(rows, notes_if_whole)
-    return merge_into(table, rows, keys)
+        return table.replace(rows, notes)
+    return merge_into(table, rows, keys, notes)

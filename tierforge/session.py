@@ -76,12 +76,6 @@ def planned_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def input_bytes(df: DataFrame) -> int:
-    """The size of everything that ``df`` reads, before any filter."""
-    inputs = df._jdf.queryExecution().withCachedData().collectLeaves()
-    return sum(int(inputs.apply(i).computeStats().sizeInBytes()) for i in range(inputs.size()))
-
-
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit independent Spark actions at once, so that a small one never idles the cluster.
 

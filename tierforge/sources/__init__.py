@@ -1,7 +1,7 @@
 """Reading raw tables and lookups, and storing and publishing the tables built from them."""
 
 from tierforge.sources.lake import Lake
-from tierforge.sources.raw import Sources
+from tierforge.sources.raw import Inputs, Sources
 from tierforge.sources.tables import StoredTable
 
-__all__ = ["Lake", "Sources", "StoredTable"]
+__all__ = ["Inputs", "Lake", "Sources", "StoredTable"]

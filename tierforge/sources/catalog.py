@@ -1,14 +1,14 @@
 """Names for models, so that SQL users need to know neither paths nor this library."""
 
-from dataclasses import dataclass, replace
-from datetime import date
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tierforge.sources import files
-from tierforge.sources.days import day_of
 from tierforge.sources.lake import Lake
-from tierforge.sources.tables import StoredTable
+from tierforge.sources.tables import Part, StoredTable
 
 _LAYOUT_PROPERTY = "tierforge.layout"
 _PUBLISHED_PROPERTY = "tierforge.published"
@@ -29,6 +29,18 @@ def _text(value: str) -> str:
     return f"'{escaped}'"
 
 
+def _comment(description: str | None) -> str:
+    return f" COMMENT {_text(description)}" if description else ""
+
+
+@dataclass(frozen=True)
+class Description:
+    """What a table holds, and what some of its columns mean."""
+
+    table: str | None = None
+    columns: Mapping[str, str] = field(default_factory=dict)
+
+
 @dataclass(frozen=True)
 class LayerCatalog:
     """The schemas of one environment: ``<prefix><layer>``, each at its layer's location."""
@@ -46,13 +58,23 @@ class LayerCatalog:
             return self.spark.catalog.currentDatabase()
         return f"{self.prefix}{layer}"
 
-    def publish_query(self, query: str, layer: str | None, name: str) -> str:
+    def publish_query(
+        self, query: str, layer: str | None, name: str, about: Description = Description()
+    ) -> str:
         """Store a SQL query as a lasting view, and return its full name."""
         view = self._prepare_name(layer, name)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+        columns = ", ".join(
+            _identifier(column) + _comment(about.columns.get(column))
+            for column in self.spark.sql(query).columns
+        )
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {view} ({columns}){_comment(about.table)} AS {query}"
+        )
         return view
 
-    def publish_to_layer(self, table: StoredTable, layer: str | None, name: str) -> str:
+    def publish_to_layer(
+        self, table: StoredTable, layer: str | None, name: str, about: Description = Description()
+    ) -> str:
         """Point an external catalog table at a stored table's current folders; return its name.
 
         No row is copied. Publishing again moves only what has been written since.
@@ -63,11 +85,11 @@ class LayerCatalog:
         folders = table.folders()
         if table.day_column is None and len(folders) > 1:
             raise ValueError(f"{table.path} has been appended to and has no single location")
-        published = self._define(target, table).get(_PUBLISHED_PROPERTY, "")
+        published = self._define(target, table, about).get(_PUBLISHED_PROPERTY, "")
         if table.day_column is None:
             self.spark.sql(f"ALTER TABLE {target} SET LOCATION {_text(folders[0])}")
         else:
-            self._point_days(target, table.day_column, folders, published)
+            self._point_parts(target, table.folder_columns(), folders, published)
         newest = f"{_text(_PUBLISHED_PROPERTY)} = {_text(max(folders, default=''))}"
         self.spark.sql(f"ALTER TABLE {target} SET TBLPROPERTIES ({newest})")
         self.spark.catalog.refreshTable(target)
@@ -80,10 +102,16 @@ class LayerCatalog:
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_identifier(schema)} LOCATION {location}")
         return _identifier(schema, name)
 
-    def _define(self, target: str, table: StoredTable) -> dict[str, str]:
-        """Create the entry unless one with these columns and path exists; return its properties."""
-        columns = table.read().schema.toDDL()
-        layout = f"{table.path} ({columns})"
+    def _define(self, target: str, table: StoredTable, about: Description) -> dict[str, str]:
+        """Create the entry unless it exists just like this; return its properties."""
+        schema, folder_columns = table.read().schema, table.folder_columns()
+        for name in folder_columns[1:]:
+            schema.add(name, "integer")
+        for column in schema:
+            if column.name in about.columns:
+                column.metadata = {"comment": about.columns[column.name]}
+        definition = f"({schema.toDDL()}) USING parquet{_comment(about.table)}"
+        layout = sha256(f"{table.path} {definition}".encode()).hexdigest()
         if self.spark.catalog.tableExists(target):
             properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {target}").collect())
             if _LAYOUT_PROPERTY not in properties:
@@ -92,27 +120,32 @@ class LayerCatalog:
                 return properties
             # The entry is external, so this forgets the name and leaves every file.
             self.spark.sql(f"DROP TABLE {target}")
-        by_day = f"PARTITIONED BY ({_identifier(table.day_column)})" if table.day_column else ""
-        location = table.path if table.day_column else table.folders()[0]
+        if folder_columns:
+            definition += f" PARTITIONED BY ({', '.join(map(_identifier, folder_columns))})"
+        location = table.path if folder_columns else table.folders()[0]
         self.spark.sql(
-            f"CREATE TABLE {target} ({columns}) USING parquet {by_day} LOCATION {_text(location)} "
+            f"CREATE TABLE {target} {definition} LOCATION {_text(location)} "
             f"TBLPROPERTIES ({_text(_LAYOUT_PROPERTY)} = {_text(layout)})"
         )
         return {}
 
-    def _point_days(self, target: str, column: str, folders: list[str], published: str) -> None:
-        def partition(day: date | None) -> str:
-            return f"PARTITION ({_identifier(column)} = {_text(str(day)) if day else 'null'})"
+    def _point_parts(
+        self, target: str, columns: list[str], folders: list[str], published: str
+    ) -> None:
+        def partition(part: Part) -> str:
+            values = ("null" if value is None else _text(str(value)) for value in part)
+            pairs = (f"{_identifier(column)} = {value}" for column, value in zip(columns, values))
+            return f"PARTITION ({', '.join(pairs)})"
 
-        current = {day_of(folder): folder for folder in folders}
-        known = {day_of(row[0]) for row in self.spark.sql(f"SHOW PARTITIONS {target}").collect()}
+        current = {Part.of(folder): folder for folder in folders}
+        known = {Part.of(row[0]) for row in self.spark.sql(f"SHOW PARTITIONS {target}").collect()}
         if added := current.keys() - known:
-            places = " ".join(f"{partition(day)} LOCATION {_text(current[day])}" for day in added)
-            self.spark.sql(f"ALTER TABLE {target} ADD {places}")
-        for day in current.keys() & known:
+            places = (f"{partition(part)} LOCATION {_text(current[part])}" for part in added)
+            self.spark.sql(f"ALTER TABLE {target} ADD {' '.join(places)}")
+        for part in current.keys() & known:
             # Folder names sort in the order in which they were written.
-            if current[day] > published:
-                location = _text(current[day])
-                self.spark.sql(f"ALTER TABLE {target} {partition(day)} SET LOCATION {location}")
+            if current[part] > published:
+                location = _text(current[part])
+                self.spark.sql(f"ALTER TABLE {target} {partition(part)} SET LOCATION {location}")
         if gone := known - current.keys():
             self.spark.sql(f"ALTER TABLE {target} DROP {', '.join(map(partition, gone))}")

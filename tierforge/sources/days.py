@@ -1,5 +1,6 @@
 """Ranges of days, by which both raw and stored tables are read."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -15,6 +16,12 @@ def day_of(folder: str) -> date | None:
     return None if name == _NULL_DAY else date.fromisoformat(name)
 
 
+def select_days(df: DataFrame, column: str, days: Collection[date | None]) -> DataFrame:
+    """The rows whose ``column``, a day as text, is one of ``days``. Other folders are pruned."""
+    listed = F.col(column).isin([day.isoformat() for day in days if day])
+    return df.where(listed | F.col(column).isNull() if None in days else listed)
+
+
 @dataclass(frozen=True)
 class DayRange:
     """The days from ``first`` to ``last``, both included. A missing end is open."""

@@ -20,16 +20,17 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside ``folder``; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
+def list_names(spark: SparkSession, folder: str, depth: int = 1) -> list[str]:
+    """The sorted relative paths ``depth`` levels inside ``folder``; none if it does not exist."""
+    file_system, paths = _locate(spark, folder)
+    if not file_system.exists(paths):
         return []
+    for _ in range(depth):
+        entries = file_system.listStatus(paths)
+        paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
     # The paths are joined in the JVM, because fetching each one would cost a call of its own.
-    entries = file_system.listStatus(location)
-    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
     listing = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
-    return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
+    return sorted("/".join(path.split("/")[-depth:]) for path in listing.split("\0") if path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

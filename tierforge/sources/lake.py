@@ -22,15 +22,21 @@ class TableSpec:
     name: str
     day_column: str | None = None
     cluster_by: tuple[str, ...] = ()
+    bucket_by: str | None = None
 
 
 @dataclass(frozen=True)
 class Lake:
-    """Each layer lives at ``<root>/<layer>`` unless ``locations`` gives it a place of its own."""
+    """Each layer lives at ``<root>/<layer>`` unless ``locations`` gives it a place of its own.
+
+    A bucketed table splits each day into ``buckets``. Choose so many that one is cheap to rewrite;
+    a new number takes effect when the table is next replaced whole.
+    """
 
     spark: SparkSession
     root: str
     locations: Mapping[str, str] = field(default_factory=dict)
+    buckets: int = 4
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":
@@ -44,7 +50,8 @@ class Lake:
     def table(self, spec: TableSpec) -> StoredTable:
         """The table that ``spec`` describes, whether or not it has been written yet."""
         path = f"{self.location(spec.layer)}/{spec.name}"
-        return StoredTable(self.spark, path, spec.day_column, spec.cluster_by)
+        layout = spec.day_column, spec.cluster_by, spec.bucket_by, self.buckets
+        return StoredTable(self.spark, path, *layout)
 
     def replace_tables(self, contents: Mapping[TableSpec, DataFrame]) -> dict[str, DataFrame]:
         """Replace independent tables side by side, and return their stored rows by name."""

@@ -11,13 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierforge.operators.cleaning import latest_snapshot
-from tierforge.session import input_bytes
 from tierforge.sources import files
 from tierforge.sources.days import ALL_DAYS, DayRange, day_of
 from tierforge.sources.schemas import INPUTS, schema_of
 
-RANGE_LAYOUT_BYTES = 8 << 30
-
 _CATALOG_PREFIX = "table:"
 
 # RFC 4180, with every character of a field kept as typed.
@@ -59,25 +56,19 @@ def read_source(
     return days.select(spark.read.schema(schema).parquet(location), "dt")
 
 
-def arrange_by_day(df: DataFrame, day_column: str, cluster_by: Sequence[str] = ()) -> DataFrame:
-    """Spread and sort ``df`` for writing as one folder per day, in the order of ``cluster_by``.
+def arrange(
+    df: DataFrame, folder_columns: Sequence[str], cluster_by: Sequence[str] = ()
+) -> DataFrame:
+    """Spread and sort ``df`` for writing as partition folders, in the order of ``cluster_by``.
 
-    Rebalancing gathers a small day into one file and splits a large one over many tasks, but at
-    arbitrary rows. A large input is therefore cut into key ranges instead, at the cost of a
-    sampling pass. An entity's rows then lie together, so they compress well, a filter on it skips
-    files, and a later aggregate by it has next to nothing to shuffle.
+    Rebalancing gathers a small folder into one file and splits a large one over many tasks.
     """
-    order = [day_column, *cluster_by]
-    if cluster_by and input_bytes(df) > RANGE_LAYOUT_BYTES:
-        spread = df.repartitionByRange(*order)
-    else:
-        spread = df.hint("rebalance", day_column)
-    return spread.sortWithinPartitions(*order)
+    return df.hint("rebalance", *folder_columns).sortWithinPartitions(*folder_columns, *cluster_by)
 
 
 def write_partitioned(df: DataFrame, location: str, day_column: str) -> None:
     """Write ``df`` to a new location as one folder per day."""
-    arrange_by_day(df, day_column).write.partitionBy(day_column).parquet(location)
+    arrange(df, [day_column]).write.partitionBy(day_column).parquet(location)
 
 
 def load_seed(spark: SparkSession, location: str, schema: str) -> DataFrame:
@@ -112,14 +103,23 @@ class Sources:
         if unknown := sorted(set(self.names) - set(INPUTS)):
             raise ValueError(f"Unknown inputs {unknown}; choose among {sorted(INPUTS)}")
 
+    @classmethod
+    def of(cls, spark: SparkSession, inputs: "Inputs") -> "Sources":
+        """The inputs of a folder, or ``inputs`` itself if it is ``Sources`` already."""
+        return inputs if isinstance(inputs, cls) else cls(spark, inputs)
+
     def using(self, **names: str | DataFrame) -> "Sources":
         """The same inputs, with the named ones taken from elsewhere."""
         listed = {name: rows for name, rows in self._listed.items() if name not in names}
         return replace(self, names={**self.names, **names}, _listed=listed)
 
-    def pinned(self, *names: str) -> "Sources":
-        """The same inputs, with the named ones listed once: files that land later stay unseen."""
-        return replace(self, _listed={**self._listed, **{name: self.read(name) for name in names}})
+    def pinned(self, *names: str, days: DayRange = ALL_DAYS) -> "Sources":
+        """The same inputs, with the named ones listed once: files that land later stay unseen.
+
+        With ``days``, those inputs consist of just these days, and no other folder is listed.
+        """
+        listed = {name: self.read(name, days) for name in names}
+        return replace(self, _listed={**self._listed, **listed})
 
     def read(self, name: str, days: DayRange = ALL_DAYS) -> DataFrame:
         """The named input with its declared schema, or a raw table's rows filed under ``days``."""
@@ -143,6 +143,18 @@ class Sources:
                 return rows
         return latest_snapshot(self.read(name))
 
+    def day_signatures(self, name: str) -> dict[date | None, str]:
+        """For each day folder of a raw table, a text that changes whenever its files do.
+
+        It comes from their names, sizes and times, so no file is opened. A table that is not kept
+        as day folders has none.
+        """
+        if not self._folder_days(name):
+            return {}
+        listing = self.spark.read.format("binaryFile").load(self.location(name))
+        signature = F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+        return dict(listing.groupBy(F.to_date("dt")).agg(signature).collect())
+
     def read_stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The named raw table as a stream of the Parquet files that land in its folder."""
         reader = self.spark.readStream.schema(schema_of(name))
@@ -174,3 +186,7 @@ class Sources:
         if isinstance(given, DataFrame) or given.startswith(_CATALOG_PREFIX):
             return set()
         return set(map(day_of, _day_folders(self.spark, self.location(name)))) - {None}
+
+
+# A folder of input tables, or inputs with locations of their own.
+Inputs = str | Sources

@@ -5,8 +5,8 @@ ordinary Parquet write into a new folder, and a small pointer file, written last
 that now make up the table::
 
     int_weather_hourly/
-        load_id=00000001_5c1e77ab/observed_date=2026-01-30/
-        load_id=00000002_90d2c4f1/observed_date=2026-01-31/
+        load_id=00000001_5c1e77ab/observed_date=2026-01-31/key_bucket=0/
+        load_id=00000002_90d2c4f1/observed_date=2026-01-31/key_bucket=1/
         _pointers/00000002.json
 
 A write that stops earlier leaves a folder that nothing names. Nothing is deleted, so a DataFrame
@@ -18,13 +18,29 @@ import uuid
 from collections.abc import Callable, Container, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierforge.sources import files
 from tierforge.sources.days import day_of
-from tierforge.sources.raw import arrange_by_day, read_folders
+from tierforge.sources.raw import arrange, read_folders
+
+BUCKET_COLUMN = "key_bucket"
+
+
+class Part(NamedTuple):
+    """The unit in which a table is rewritten: a day, or one bucket of a day."""
+
+    day: date | None
+    bucket: int | None = None
+
+    @classmethod
+    def of(cls, folder: str) -> "Part":
+        day, _, bucket = folder.partition(f"/{BUCKET_COLUMN}=")
+        return cls(day_of(day), int(bucket) if bucket else None)
 
 
 @dataclass(frozen=True)
@@ -33,6 +49,8 @@ class _Pointer:
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
+    buckets: int = 0
+    replaced_at: int = 0
 
 
 def _load_name(version: int) -> str:
@@ -45,18 +63,24 @@ class StoredTable:
     """A table at ``path``.
 
     With ``day_column``, it has one folder per day, whose rows are ordered by ``cluster_by``.
-    Those columns should tell a day's rows apart, so that no key is too large to split.
+    With ``bucket_by``, a day is split further into ``buckets`` folders by that column's hash.
     """
 
     spark: SparkSession
     path: str
     day_column: str | None = None
     cluster_by: tuple[str, ...] = ()
+    bucket_by: str | None = None
+    buckets: int = 1
 
     def version(self) -> int:
         """How many writes have completed."""
         return self._pointer().version
 
+    def replaced_after(self, version: int) -> bool:
+        """Whether the table has been replaced whole since then, and so may have lost rows."""
+        return self._pointer().replaced_at > version
+
     def exists(self) -> bool:
         """Whether any write has completed, even one without rows."""
         return self.version() > 0
@@ -69,10 +93,19 @@ class StoredTable:
         """What writers stored together with the rows, such as the last stream batch applied."""
         return self._pointer().notes
 
-    def days(self, written_after: int = 0) -> set[date | None]:
-        """The stored days, or those rewritten after the given version. No file is opened."""
+    def parts(self, written_after: int = 0) -> set[Part]:
+        """The stored parts, or those rewritten after the given version. No file is opened."""
         first_load = _load_name(written_after + 1)
-        return {day_of(folder) for folder in self._pointer().folders if folder > first_load}
+        return {Part.of(folder) for folder in self._pointer().folders if folder > first_load}
+
+    def days(self, written_after: int = 0) -> set[date | None]:
+        """The days of ``parts``."""
+        return {part.day for part in self.parts(written_after)}
+
+    def day_signatures(self) -> dict[date | None, str]:
+        """For each stored day, a text that changes whenever some of it is rewritten."""
+        folders = sorted(self._pointer().folders)
+        return {Part.of(folder).day: folder.partition("/")[0] for folder in folders}
 
     def newest_day(self) -> date | None:
         """The table's high-water mark; None if it is empty."""
@@ -80,30 +113,47 @@ class StoredTable:
 
     def read(self, days: Container[date | None] | None = None) -> DataFrame:
         """The current rows, or those of the given days. Columns added later are null before."""
-        pointer = self._pointer()
-        if pointer.schema is None:
-            raise FileNotFoundError(f"No table has been written at {self.path}")
-        folders = [folder for folder in pointer.folders if days is None or day_of(folder) in days]
-        return read_folders(self.spark, self.path, folders, StructType.fromJson(pointer.schema))
+        return self._read(lambda folder: days is None or Part.of(folder).day in days)
+
+    def read_parts(self, parts: Container[Part]) -> DataFrame:
+        """The current rows of the given parts."""
+        return self._read(lambda folder: Part.of(folder) in parts)
+
+    def folder_columns(self) -> list[str]:
+        """The columns of ``placed`` rows that name their folder."""
+        return self._folder_columns(self._pointer().buckets)
+
+    def placed(self, df: DataFrame) -> DataFrame:
+        """``df`` with the bucket of each row, if the table has buckets."""
+        return self._placed(df, self._pointer().buckets)
+
+    def parts_of(self, df: DataFrame) -> set[Part]:
+        """The parts to which the rows of ``df`` belong."""
+        day, *bucket = self.folder_columns()
+        places = self.placed(df).select(F.to_date(day), *bucket).distinct()
+        return {Part(*place) for place in places.collect()}
 
     def replace(self, df: DataFrame, notes: Mapping | None = None) -> "StoredTable":
         """Make ``df`` the whole table, with its own columns."""
-        return self._write(self._pointer(), df, notes, lambda old, new: new)
+        current = self._pointer()
+        return self._write(
+            self._empty(current.version, current.notes), df, notes, lambda _, new: new
+        )
 
-    def replace_days(
+    def replace_parts(
         self, df: DataFrame, notes: Mapping | None = None, arranged: bool = False
     ) -> "StoredTable":
-        """Replace the days that occur in ``df``. The files of other days are left alone.
+        """Replace the parts that occur in ``df``. The files of other parts are left alone.
 
-        Rows that come ``arranged`` in day order are written without another shuffle.
+        Rows that come ``placed`` and ``arranged`` in folder order are not shuffled again.
         """
         if self.day_column is None:
             raise ValueError(f"{self.path} is not stored by day")
 
-        def newest_per_day(old: list[str], new: list[str]) -> list[str]:
-            return list({day_of(folder): folder for folder in old + new}.values())
+        def newest_per_part(old: list[str], new: list[str]) -> list[str]:
+            return list({Part.of(folder): folder for folder in old + new}.values())
 
-        return self._write(self._pointer_accepting(df), df, notes, newest_per_day, arranged)
+        return self._write(self._pointer_accepting(df), df, notes, newest_per_part, arranged)
 
     def append(self, df: DataFrame, notes: Mapping | None = None) -> "StoredTable":
         """Add the rows of ``df``."""
@@ -121,6 +171,21 @@ class StoredTable:
         unused = [*sorted(stored - set(current.folders)), *pointers[:-1]]
         return [f"{self.path}/{name}" for name in unused]
 
+    def _read(self, wanted: Callable[[str], bool]) -> DataFrame:
+        pointer = self._pointer()
+        if pointer.schema is None:
+            raise FileNotFoundError(f"No table has been written at {self.path}")
+        folders = list(filter(wanted, pointer.folders))
+        return read_folders(self.spark, self.path, folders, StructType.fromJson(pointer.schema))
+
+    def _folder_columns(self, buckets: int) -> list[str]:
+        return [name for name in (self.day_column, buckets and BUCKET_COLUMN) if name]
+
+    def _placed(self, df: DataFrame, buckets: int) -> DataFrame:
+        if not buckets:
+            return df
+        return df.withColumn(BUCKET_COLUMN, F.pmod(F.xxhash64(self.bucket_by), buckets).cast("int"))
+
     def _write(
         self,
         current: _Pointer,
@@ -133,31 +198,41 @@ class StoredTable:
         version = current.version + 1
         load = f"{_load_name(version)}_{uuid.uuid4().hex[:8]}"
         if self.day_column and not arranged:
-            df = arrange_by_day(df, self.day_column, self.cluster_by)
+            placed = self._placed(df, current.buckets)
+            df = arrange(placed, self._folder_columns(current.buckets), self.cluster_by)
         self._write_files(df, f"{self.path}/{load}")
         folders = combine(current.folders, self._folders_of(load))
         notes = {**current.notes, **(notes or {})}
-        pointer = _Pointer(version, df.schema.jsonValue(), folders, notes)
+        schema = df.drop(BUCKET_COLUMN).schema.jsonValue()
+        pointer = _Pointer(version, schema, folders, notes, current.buckets, current.replaced_at)
         target = f"{self.path}/_pointers/{version:08d}.json"
         files.create_text(self.spark, target, json.dumps(asdict(pointer)))
         return self
 
     def _write_files(self, df: DataFrame, folder: str) -> None:
-        df.write.parquet(folder, partitionBy=self.day_column)
+        df.write.parquet(folder, partitionBy=self._folder_columns(BUCKET_COLUMN in df.columns))
 
     def _folders_of(self, load: str) -> list[str]:
         if self.day_column is None:
             return [load]
-        names = files.list_names(self.spark, f"{self.path}/{load}")
+        folder = f"{self.path}/{load}"
+        nested = files.list_names(self.spark, folder, depth=2) if self.bucket_by else []
+        names = [name for name in nested if f"/{BUCKET_COLUMN}=" in name]
+        names = names or files.list_names(self.spark, folder)
         return [f"{load}/{name}" for name in names if name.startswith(f"{self.day_column}=")]
 
+    def _empty(self, version: int, notes: dict) -> _Pointer:
+        """What a write starts from that makes the whole table anew."""
+        buckets = self.buckets if self.bucket_by else 0
+        return _Pointer(version, notes=notes, buckets=buckets, replaced_at=version + 1)
+
     def _pointer_files(self) -> list[str]:
         names = files.list_names(self.spark, f"{self.path}/_pointers")
         return [f"_pointers/{name}" for name in names if name.endswith(".json")]
 
     def _pointer(self) -> _Pointer:
         if not (pointers := self._pointer_files()):
-            return _Pointer()
+            return self._empty(0, {})
         return _Pointer(**json.loads(files.read_text(self.spark, f"{self.path}/{pointers[-1]}")))
 
     def _pointer_accepting(self, df: DataFrame) -> _Pointer:

@@ -4,12 +4,21 @@ None uses a watermark, so no row is dropped for being late. Each can be stopped
 started again, and none depends on how rows are ordered or split into batches.
 """
 
-from tierforge.streaming.indicators import keep_newest_indicators
-from tierforge.streaming.monitors import count_faults, track_city_activity
+from tierforge.streaming.indicators import NEWEST_INDICATORS, keep_newest_indicators
+from tierforge.streaming.monitors import (
+    CITY_ACTIVITY,
+    FAULTS_PER_HOUR,
+    count_faults,
+    track_city_activity,
+)
 from tierforge.streaming.runner import Pace
-from tierforge.streaming.weather import update_cities, update_daily, update_hourly
+from tierforge.streaming.weather import TRACKED_CITIES, update_cities, update_daily, update_hourly
+
+# The tables that only streams write.
+TABLES = (TRACKED_CITIES, NEWEST_INDICATORS, FAULTS_PER_HOUR, CITY_ACTIVITY)
 
 __all__ = [
+    "TABLES",
     "Pace",
     "count_faults",
     "keep_newest_indicators",

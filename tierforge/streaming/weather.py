@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tierforge.operators.cleaning import union_all
+from tierforge.operators.incremental import merge_newer
 from tierforge.operators.latest import latest_per_key
 from tierforge.plans.weather import catch_up_daily
 from tierforge.sources import Lake, Sources
@@ -23,13 +23,11 @@ TRACKED_CITIES = TableSpec(GOLD, "dim_city_tracked")
 
 
 def _merge_readings(sources: Sources, lake: Lake, batch: DataFrame, notes: dict) -> None:
-    """Rebuild the hourly table's days that a raw batch touches."""
+    """Merge those readings of a raw batch that are new or beat the stored one."""
+    staged = models.STG_WEATHER_HOURLY.read(sources, weather_hourly=batch)
+    arrivals = models.int_weather_hourly(staged, sources.read("weather_codes"))
     table = lake.table(INT_WEATHER_HOURLY)
-    rows = models.STG_WEATHER_HOURLY.read(sources, weather_hourly=batch)
-    if table.exists():
-        touched = rows.select(F.to_date("observed_at")).distinct().collect()
-        rows = union_all(rows, table.read({day for (day,) in touched}))
-    table.replace_days(models.int_weather_hourly(rows, sources.read("weather_codes")), notes)
+    merge_newer(table, arrivals, models.READING_KEY, models.NEWEST_BY, notes)
 
 
 def update_hourly(sources: Sources, lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
@@ -42,7 +40,7 @@ def update_hourly(sources: Sources, lake: Lake, pace: Pace = Pace()) -> Streamin
 def update_daily(sources: Sources, lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
     """Keep the hourly and the daily table current; run it instead of ``update_hourly``.
 
-    A running aggregate could not take back a superseded minimum, so the touched days are
+    A running aggregate could not take back a superseded minimum, so the changed parts are
     summarized again from their readings. Merging readings twice is harmless, which makes a stop
     between the two tables safe.
     """

@@ -14,7 +14,7 @@ from tierforge.functions.dates import seconds_past_hour
 from tierforge.functions.numeric import stable_mean, stable_round, stable_sum
 from tierforge.operators.cleaning import keep_valid_rows, standardize
 from tierforge.operators.joins import lookup_enrich
-from tierforge.operators.latest import dedup_latest
+from tierforge.operators.latest import dedup_latest, dedup_latest_by_day
 from tierforge.operators.series import times_per_day
 from tierforge.operators.summaries import count_positive, summarize
 from tierforge.sources.lake import GOLD, SILVER, TableSpec
@@ -24,7 +24,7 @@ READING_KEY = ("city", "observed_at")
 DAILY_KEY = ("city", "observed_date")
 CITY_ATTRIBUTES = ("state", "region", "latitude", "longitude")
 
-INT_WEATHER_HOURLY = TableSpec(SILVER, "int_weather_hourly", "observed_date", READING_KEY)
+INT_WEATHER_HOURLY = TableSpec(SILVER, "int_weather_hourly", "observed_date", READING_KEY, "city")
 DIM_CITY = TableSpec(GOLD, "dim_city")
 FCT_WEATHER_DAILY = TableSpec(GOLD, "fct_weather_daily", "observed_date", ("city",))
 
@@ -37,6 +37,8 @@ PHYSICAL_RANGES = {
 }
 MEASURES = tuple(PHYSICAL_RANGES)
 OBSERVED_VALUES = (*MEASURES, "weather_code")
+# Of several rows for one city and time, the greatest by these columns is the reading.
+NEWEST_BY = ("ingested_at", "latitude", "longitude", *OBSERVED_VALUES)
 
 # Each measure's name in the raw table.
 RAW_NAMES = {
@@ -72,9 +74,19 @@ def readings(staged: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
     ``carry`` names further columns of the winning row to keep, such as ``dt``.
     """
+    latest = dedup_latest(_timed(staged, carry), READING_KEY)
+    return latest.withColumn("observed_date", F.to_date("observed_at"))
+
+
+def readings_by_day(staged: DataFrame) -> DataFrame:
+    """The ``readings``, partitioned so that a summary per city and day has little to shuffle."""
+    latest = dedup_latest_by_day(_timed(staged), ["city"], "observed_at")
+    return latest.withColumn("observed_date", F.to_date("observed_at"))
+
+
+def _timed(staged: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     columns = ["city", "latitude", "longitude", "observed_at", *OBSERVED_VALUES, "ingested_at"]
-    timed = keep_valid_rows(staged, ["observed_at"]).select(*columns, *carry)
-    return dedup_latest(timed, READING_KEY).withColumn("observed_date", F.to_date("observed_at"))
+    return keep_valid_rows(staged, ["observed_at"]).select(*columns, *carry)
 
 
 def usable_temperatures(staged: DataFrame) -> DataFrame:
