@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tierforge.operators.cleaning import union_all
 from tierforge.quality.checks import ERROR, PASS, WARN, Check, Tables
 from tierforge.quality.report import quality_report
+from tierforge.quality.tallies import DailyRows, tallied_failures
 from tierforge.sources.lake import OPERATIONS, Lake, TableSpec
 
 SKIPPED = "skipped"
@@ -41,12 +42,16 @@ class Gate:
 
 @dataclass(frozen=True)
 class Layer:
-    """``build`` stores ``models`` and returns, by name, all that the layer adds for checks."""
+    """``build`` stores ``models`` and returns, by name, all that the layer adds for checks.
+
+    ``by_day`` then names those of the tables whose unchanged days need not be read again.
+    """
 
     name: str
     build: Callable[[], Tables]
     checks: Sequence[Check]
     models: Sequence[TableSpec] = ()
+    by_day: Callable[[], Mapping[str, DailyRows]] = dict
 
 
 @dataclass(frozen=True)
@@ -87,24 +92,35 @@ class BuildResult:
         return "\n".join(lines)
 
 
-def _new_run_id() -> str:
+def new_run_id() -> str:
+    """A name that no other run has, and that sorts by the time at which it was made."""
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:6]}"
 
 
 @dataclass(frozen=True)
 class Run:
-    """One run of a domain for ``run_date``. Run ids sort by the time at which they began."""
+    """One run of a domain for ``run_date``."""
 
     lake: Lake
     domain: str
     run_date: date | None = None
-    run_id: str = field(default_factory=_new_run_id)
-
-    def check(self, layer: str, checks: Sequence[Check], tables: Tables) -> LayerResult:
+    run_id: str = field(default_factory=new_run_id)
+
+    def check(
+        self,
+        layer: str,
+        checks: Sequence[Check],
+        tables: Tables,
+        by_day: Mapping[str, DailyRows] | None = None,
+    ) -> LayerResult:
         """Run checks, add their results to the lake's history, and return the worst status."""
         folder = f"{_history(self.lake)}/domain={self.domain}/run_id={self.run_id}/layer={layer}"
         run_date = F.lit(self.run_date).cast("date")
-        report = quality_report(checks, tables).withColumn("run_date", run_date)
+        counted = {}
+        for name, rows in (by_day or {}).items():
+            store = self.lake.table(tally_table(name))
+            counted |= tallied_failures(checks, tables, name, rows, store)
+        report = quality_report(checks, tables, counted).withColumn("run_date", run_date)
         report.write.parquet(folder)
         results = self.lake.spark.read.schema(report.schema).parquet(folder).collect()
         worst = max((row.status for row in results), key=[PASS, WARN, ERROR].index)
@@ -119,11 +135,16 @@ class Run:
                 results.append(LayerResult(layer.name, SKIPPED))
                 continue
             tables |= layer.build()
-            result = self.check(layer.name, gate.checks_for(layer), tables)
+            result = self.check(layer.name, gate.checks_for(layer), tables, layer.by_day())
             results.append(replace(result, models=[tables[model.name] for model in layer.models]))
         return BuildResult(self.domain, results)
 
 
+def tally_table(name: str) -> TableSpec:
+    """Where the daily check counts of the named table are kept."""
+    return TableSpec(OPERATIONS, f"{name}_tallies")
+
+
 def _history(lake: Lake) -> str:
     return f"{lake.location(OPERATIONS)}/check_results"
 

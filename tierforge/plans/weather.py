@@ -5,20 +5,24 @@ the same dates gives the tables of an uninterrupted run. A restarted lookback ru
 either, because each table looks back from its own newest day.
 """
 
+import logging
 from collections.abc import Callable, Mapping
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tierforge.operators.incremental import LoadWindow, incremental_load
+from tierforge.operators.incremental import LoadWindow, incremental_load, merge_into, newer_rows
+from tierforge.operators.joins import join_null_safe
 from tierforge.plans.layers import BuildResult, Gate, Layer, LayerResult, Run
 from tierforge.plans.lookups import LOOKUP_TABLES, store_lookups
 from tierforge.quality.checks import Tables
-from tierforge.session import run_together
+from tierforge.quality.tallies import DailyRows
+from tierforge.session import materialize, run_together
 from tierforge.sources import Lake, Sources, StoredTable
-from tierforge.sources.days import ALL_DAYS, DayRange
+from tierforge.sources.days import ALL_DAYS, DayRange, select_days
 from tierforge.sources.lake import BRONZE, GOLD, SILVER, TableSpec
+from tierforge.sources.tables import Part
 from tierforge.weather import checks, models
 
 DOMAIN = "weather"
@@ -27,8 +31,10 @@ STAGING = (models.STG_WEATHER_HOURLY, models.STG_LOCATIONS)
 GOLD_MODELS = (models.DIM_CITY, models.FCT_WEATHER_DAILY)
 TABLES = (LOOKUP_TABLES["weather_codes"], models.INT_WEATHER_HOURLY, *GOLD_MODELS)
 
-# The daily table's note of the hourly version up to which all of its days are current.
-_SUMMARIZED = "hourly_version"
+# The daily table notes the hourly version that it summarizes, and the days that are still behind.
+_SUMMARIZED, _BEHIND = "hourly_version", "days_behind"
+
+_log = logging.getLogger(__name__)
 
 
 def load_codes(sources: Sources, lake: Lake) -> Tables:
@@ -45,9 +51,23 @@ def load_hourly(sources: Sources, lake: Lake, window: LoadWindow = LoadWindow())
         return models.int_weather_hourly(staged, sources.read("weather_codes"))
 
     table = lake.table(models.INT_WEATHER_HOURLY)
+    if window.repair and not window.rebuilds(table):
+        return repair_hourly(sources, lake, window.days(table))
     return incremental_load(table, build, models.READING_KEY, window)
 
 
+def repair_hourly(sources: Sources, lake: Lake, days: DayRange = ALL_DAYS) -> StoredTable:
+    """Merge those readings filed under ``days`` that the hourly table lacks or holds outdated."""
+    table, filed = lake.table(models.INT_WEATHER_HOURLY), sources.read("weather_hourly", days)
+    staged = models.STG_WEATHER_HOURLY.read(sources, weather_hourly=filed)
+    readings = models.int_weather_hourly(staged, sources.read("weather_codes"), carry=["dt"])
+    missed = newer_rows(readings, table.read(), models.READING_KEY, models.NEWEST_BY)
+    missed = materialize(missed, "missed-readings")
+    raw_days = sorted(str(day) for (day,) in missed.select("dt").distinct().collect())
+    _log.info("Raw days that hold missed readings: %s", ", ".join(raw_days) or "none")
+    return merge_into(table, missed.drop("dt"), models.READING_KEY) if raw_days else table
+
+
 def load_daily(sources: Sources, lake: Lake, window: LoadWindow = LoadWindow()) -> StoredTable:
     """Summarize the window's days of the stored hourly table into the daily table."""
     hourly, daily = lake.table(models.INT_WEATHER_HOURLY), lake.table(models.FCT_WEATHER_DAILY)
@@ -55,22 +75,44 @@ def load_daily(sources: Sources, lake: Lake, window: LoadWindow = LoadWindow())
     def build(days: DayRange) -> DataFrame:
         return models.fct_weather_daily(hourly.read(days), sources.read("weather_codes"))
 
-    return incremental_load(daily, build, models.DAILY_KEY, window, {_SUMMARIZED: hourly.version()})
+    notes = {_SUMMARIZED: hourly.version(), _BEHIND: []}
+    if not window.rebuilds(daily):
+        if window.repair or window.catch_up:
+            return catch_up_daily(sources, lake)
+        loaded, behind = window.days(daily), _parts_behind(hourly, daily)
+        left = sorted({str(part.day) for part in behind or () if part.day not in loaded})
+        notes = None if behind is None else {**notes, _BEHIND: left}
+    return incremental_load(daily, build, models.DAILY_KEY, window, notes)
 
 
-def catch_up_daily(sources: Sources, lake: Lake, notes: Mapping | None = None) -> StoredTable:
-    """Summarize again every day whose hours have changed since the daily table was last whole.
+def catch_up_daily(
+    sources: Sources, lake: Lake, notes: Mapping | None = None, verify_all: bool = False
+) -> StoredTable:
+    """Summarize again the hours that the daily table is behind on, and merge the rows that differ.
 
     A late reading enters the hourly table under its own day, which may lie outside the window
-    that the run then summarizes. The tables' versions say which days those can be, without a scan.
+    that the run then summarizes. The tables' versions say which parts those can be, without a scan.
+    With ``verify_all``, every part is summarized and compared.
     """
     hourly, daily = lake.table(models.INT_WEATHER_HOURLY), lake.table(models.FCT_WEATHER_DAILY)
-    notes = {**(notes or {}), _SUMMARIZED: hourly.version()}
-    changed = hourly.days(written_after=daily.notes().get(_SUMMARIZED, 0))
-    summaries = models.fct_weather_daily(hourly.read(changed), sources.read("weather_codes"))
-    # If every day is new, the hourly table may have been replaced and have lost some.
-    store = daily.replace if changed == hourly.days() else daily.replace_days
-    return store(summaries, notes)
+    notes = {**(notes or {}), _SUMMARIZED: hourly.version(), _BEHIND: []}
+    codes = sources.read("weather_codes")
+    if (behind := _parts_behind(hourly, daily)) is None:
+        return daily.replace(models.fct_weather_daily(hourly.read(), codes), notes)
+    parts = hourly.parts() if verify_all else behind
+    summaries = models.fct_weather_daily(hourly.read_parts(parts), codes)
+    stored = daily.read({part.day for part in parts})
+    changed = join_null_safe(summaries, stored, summaries.columns, "left_anti")
+    return merge_into(daily, changed, models.DAILY_KEY, notes)
+
+
+def _parts_behind(hourly: StoredTable, daily: StoredTable) -> set[Part] | None:
+    """The hourly parts not yet summarized, or None if only a new daily table can be right."""
+    notes = daily.notes()
+    summarized, behind = notes.get(_SUMMARIZED, 0), notes.get(_BEHIND, ())
+    if not daily.exists() or hourly.replaced_after(summarized):
+        return None
+    return hourly.parts(summarized) | {part for part in hourly.parts() if str(part.day) in behind}
 
 
 def load_cities(sources: Sources, lake: Lake) -> StoredTable:
@@ -104,11 +146,25 @@ def build_weather(
 ) -> BuildResult:
     """Build the whole weather domain, recording each layer's checks before the next is built.
 
-    Without ``check_all_days``, readings are checked only on the days that this run reads or
-    rewrites, so that the checks cost no more than the load however long the history is.
+    The verdict covers all days, but raw day folders and hourly days that have not changed since
+    they were last checked are not read again. Without ``check_all_days``, it covers only the days
+    that this run reads or rewrites: an old fault does not block it, and no old folder is listed.
     """
+    hourly_table = lake.table(models.INT_WEATHER_HOURLY)
+    raw_days = ALL_DAYS if check_all_days else window.days(hourly_table)
+    # Taken before the files are listed, so that one which lands in between is counted next time.
+    raw_signatures = sources.day_signatures("weather_hourly") if check_all_days else {}
     # What is built must be what was checked, even if files land during the run.
-    sources = sources.pinned(*INPUTS)
+    sources = sources.pinned("weather_hourly", days=raw_days).pinned(*INPUTS)
+
+    def raw_by_day() -> dict[str, DailyRows]:
+        read = partial(select_days, sources.read("weather_hourly"), "dt")
+        return {"weather_hourly": DailyRows("dt", raw_signatures, read)} if raw_signatures else {}
+
+    def hourly_by_day() -> dict[str, DailyRows]:
+        signatures = hourly_table.day_signatures()
+        rows = DailyRows("observed_date", signatures, hourly_table.read, time_column="observed_at")
+        return {models.INT_WEATHER_HOURLY.name: rows} if check_all_days else {}
 
     def load(spec: TableSpec, job: Callable[..., StoredTable]) -> Tables:
         checked_after = 0 if check_all_days else lake.table(spec).version()
@@ -116,9 +172,7 @@ def build_weather(
         return {spec.name: table.read(table.days(written_after=checked_after))}
 
     def bronze() -> Tables:
-        days = ALL_DAYS if check_all_days else window.days(lake.table(models.INT_WEATHER_HOURLY))
-        inputs = {name: sources.read(name) for name in INPUTS}
-        return {**inputs, "weather_hourly": sources.read("weather_hourly", days)}
+        return {name: sources.read(name) for name in INPUTS}
 
     def silver() -> Tables:
         views = {model.name: model.publish(sources) for model in STAGING}
@@ -138,8 +192,8 @@ def build_weather(
         return {models.DIM_CITY.name: cities.read(), **daily}
 
     layers = (
-        Layer(BRONZE, bronze, checks.BRONZE_CHECKS),
-        Layer(SILVER, silver, checks.SILVER_CHECKS, [models.INT_WEATHER_HOURLY]),
+        Layer(BRONZE, bronze, checks.BRONZE_CHECKS, by_day=raw_by_day),
+        Layer(SILVER, silver, checks.SILVER_CHECKS, [models.INT_WEATHER_HOURLY], hourly_by_day),
         Layer(GOLD, gold, checks.gold_checks(window.start, window.end), GOLD_MODELS),
     )
     return Run(lake, DOMAIN, window.start).build(layers, gate)

@@ -7,9 +7,11 @@ from tierforge.quality.checks import (
     AcceptedValues,
     Assertion,
     Check,
+    InRanges,
     NotNull,
     Relationships,
     Unique,
+    UniqueTimes,
 )
 from tierforge.quality.report import quality_report
 
@@ -20,8 +22,10 @@ __all__ = [
     "AcceptedValues",
     "Assertion",
     "Check",
+    "InRanges",
     "NotNull",
     "Relationships",
     "Unique",
+    "UniqueTimes",
     "quality_report",
 ]

@@ -7,6 +7,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierforge.functions.conditions import Bounds, out_of_bounds
+from tierforge.operators.summaries import duplicate_keys
 from tierforge.quality import violations
 
 PASS, WARN, ERROR = "pass", "warn", "error"
@@ -34,8 +36,19 @@ class Check(ABC):
         return F.lit(1)
 
 
+class RowCheck(Check):
+    """A rule that each row meets or breaks on its own. All such rules on a table share one scan."""
+
+    @abstractmethod
+    def fails(self) -> Column:
+        """True in a row that breaks the rule."""
+
+    def violations(self, tables: Tables) -> DataFrame:
+        return tables[self.table].where(self.fails())
+
+
 @dataclass(frozen=True)
-class NotNull(Check):
+class NotNull(RowCheck):
     """``column`` has a value in all rows, or in those that meet the SQL condition ``where``."""
 
     name = "not_null"
@@ -43,11 +56,32 @@ class NotNull(Check):
     where: str | None = None
 
     def fails(self) -> Column:
-        """True in a row that breaks the rule."""
         return violations.lacks(self.column, self.where)
 
+
+@dataclass(frozen=True)
+class InRanges(RowCheck):
+    """Every column named in ``bounds`` lies within them. Each other row is one failure."""
+
+    column = ""
+    name: str
+    bounds: Mapping[str, Bounds]
+
+    def fails(self) -> Column:
+        return out_of_bounds(self.bounds)
+
+
+@dataclass(frozen=True)
+class UniqueTimes(Check):
+    """No value of ``key`` has two rows for one ``time``. Each such pair is one failure."""
+
+    column = ""
+    name: str
+    key: str
+    time: str
+
     def violations(self, tables: Tables) -> DataFrame:
-        return tables[self.table].where(self.fails())
+        return duplicate_keys(tables[self.table], [self.key, self.time])
 
 
 @dataclass(frozen=True)

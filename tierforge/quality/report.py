@@ -1,13 +1,13 @@
 """Running declared checks. All run as one query, so a failing check never hides another."""
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierforge.quality.checks import PASS, Check, NotNull, Tables
+from tierforge.quality.checks import PASS, Check, RowCheck, Tables
 from tierforge.quality.violations import rows_by_failure
 
 
@@ -15,15 +15,20 @@ def _stack(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.union(lower), frames)
 
 
-def quality_report(checks: Sequence[Check], tables: Tables) -> DataFrame:
-    """One row per check: its table, name and column, its ``failures`` and its ``status``."""
+def quality_report(
+    checks: Sequence[Check], tables: Tables, counted: Mapping[int, DataFrame] | None = None
+) -> DataFrame:
+    """One row per check: its table, name and column, its ``failures`` and its ``status``.
+
+    ``counted`` holds, by position in ``checks``, failures that are known without reading the table.
+    """
     if not checks:
         raise ValueError("A report needs at least one check")
     spark = tables[checks[0].table].sparkSession
     declared = spark.range(len(checks), numPartitions=1).select(
         F.col("id").cast("int").alias("position"), F.lit(0).cast("long").alias("failures")
     )
-    totals = _stack([declared, *_failures(checks, tables)]).groupBy("position")
+    totals = _stack([declared, *_failures(checks, tables, counted or {})]).groupBy("position")
     position, failures = F.col("position"), F.sum("failures")
 
     def declared_as(attribute: str):
@@ -38,11 +43,15 @@ def quality_report(checks: Sequence[Check], tables: Tables) -> DataFrame:
     ).drop("position")
 
 
-def _failures(checks: Sequence[Check], tables: Tables) -> Iterator[DataFrame]:
-    """Rows of (position of the check, failures). A table's not-null checks share one scan."""
+def _failures(
+    checks: Sequence[Check], tables: Tables, counted: Mapping[int, DataFrame]
+) -> Iterator[DataFrame]:
+    """Rows of (position of the check, failures). A table's row checks share one scan."""
     row_rules = defaultdict(dict)
     for position, check in enumerate(checks):
-        if isinstance(check, NotNull):
+        if position in counted:
+            yield counted[position].select(F.lit(position), "rows_found")
+        elif isinstance(check, RowCheck):
             row_rules[check.table][position] = check.fails()
         else:
             yield check.violations(tables).select(F.lit(position), check.weight())

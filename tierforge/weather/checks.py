@@ -15,7 +15,9 @@ from tierforge.quality.checks import (
     AcceptedValues,
     Assertion,
     Check,
+    InRanges,
     Relationships,
+    UniqueTimes,
     primary_key,
     required,
 )
@@ -77,8 +79,8 @@ SILVER_CHECKS = (
     *required("int_weather_hourly", "city", "observed_at", "observed_date"),
     Relationships("int_weather_hourly", "city", parent="stg_locations"),
     Relationships("int_weather_hourly", "weather_code", parent="weather_codes"),
-    Assertion("int_weather_hourly", "one_row_per_city_hour", repeated_city_hours),
-    Assertion("int_weather_hourly", "weather_ranges", impossible_readings),
+    UniqueTimes("int_weather_hourly", "one_row_per_city_hour", *READING_KEY),
+    InRanges("int_weather_hourly", "weather_ranges", PHYSICAL_RANGES),
 )
 
 
