@@ -1,8 +1,11 @@
 """Sensor faults that pass every range check: stuck, drifting and misplaced readings.
 
-A city's normal is its median temperature per hour of day. Real weather moves its neighbours too,
-so what they cannot explain of a day's departure from normal is the city's own error. All windows
-here run over on-the-hour readings or over days, which the calendar bounds for every city.
+A city's normal is its median of a measure per hour of day. Real weather moves its neighbours too,
+so what they cannot explain of a day's departure from normal is the city's own error. Medians are
+used throughout, so no reading has to be dropped as an outlier, and no fault hides by being large.
+
+Every reading counts, on the hour or not. Readings are first folded into one row per city and clock
+hour, so that the calendar bounds every window, however often a city is polled.
 """
 
 from dataclasses import dataclass
@@ -11,28 +14,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierforge.functions.conditions import first_label
-from tierforge.functions.dates import hour_number
+from tierforge.functions.dates import HOURS_PER_DAY, hour_number
 from tierforge.functions.geo import earth_position, great_circle_km, grid_cube, is_on_earth
-from tierforge.functions.numeric import safe_ratio
-from tierforge.operators.cleaning import union_all
+from tierforge.operators.cleaning import keep_valid_rows, union_all
 from tierforge.operators.joins import join_dimension
 from tierforge.operators.latest import dedup_latest
 from tierforge.operators.series import number_runs
 from tierforge.operators.summaries import summarize
 from tierforge.session import materialize
-from tierforge.weather.models import DAILY_KEY
+from tierforge.weather.models import MEASURES, PHYSICAL_RANGES
 
 _PLACE = ["city", "latitude", "longitude"]
-_STRETCH = ["city", "fault", "run"]
+_SERIES = ["city", "measure"]
+_STRETCH = [*_SERIES, "fault", "run"]
 
 # Readings up to this far apart belong to one stretch.
-_BRIDGED_HOURS = 3
-# A reading this far from normal is a lone spike, which is the learned ranges' business.
-_SPIKE_C = 25.0
-# A day needs this many readings to be judged, and a daily cycle this strong to have a phase.
-_MIN_DAY_READINGS, _MIN_CYCLE_C = 12, 1.5
-# Turns a median absolute deviation into a standard deviation, which is never taken below the floor.
-_MAD_TO_DEVIATION, _MIN_DEVIATION_C = 1.4826, 1.0
+_BRIDGED_HOURS = 6
+# Turns a median absolute deviation into a standard deviation.
+_MAD_TO_DEVIATION = 1.4826
+# A day's usual error is never taken to be less than this, in each measure's own unit.
+_LEAST_DEVIATION = dict(zip(MEASURES, (1.0, 3.0, 0.5, 1.5)))
+# How closely a city may follow its neighbours; it learns the one that fits best.
+_COUPLINGS = (0.0, 0.25, 0.5, 0.75, 1.0)
+# With fewer cities in a cube, one faulty city could move its median, so the network's is used.
+_MIN_NEIGHBOURHOOD = 3
 
 
 @dataclass(frozen=True)
@@ -40,45 +45,53 @@ class FaultLimits:
     """How unusual a stretch must be to count as a fault."""
 
     stuck_hours: int = 6
-    stuck_while_normal_moves_c: float = 2.0
+    stuck_chance: float = 1e-7
     drift_days: int = 3
     drift_deviations: float = 3.0
+    inverted_deviations: float = 2.0
     neighbourhood_km: float = 400.0
     misplaced_km: float = 25.0
 
 
 def find_faults(
-    usable: DataFrame, locations: DataFrame, limits: FaultLimits = FaultLimits()
+    readings: DataFrame, locations: DataFrame, limits: FaultLimits = FaultLimits()
 ) -> DataFrame:
-    """One row per city and faulty stretch of ``usable_temperatures``, with its ``magnitude``.
+    """One row per named city, ``measure`` and faulty stretch, with its ``magnitude``.
+
+    - 'stuck': the value ``magnitude`` for longer than the measure repeats by chance;
+    - 'drifting': for days, ``magnitude`` off what normal and neighbours predict;
+    - 'misplaced': reported from ``magnitude`` km off the city's location (no measure), or with a
+      daily temperature cycle that runs against the city's own, as another longitude's would.
 
-    - 'stuck': one value for hours, while the normal moves by ``magnitude`` degrees;
-    - 'drifting': for days, ``magnitude`` degrees off what normal and neighbours predict;
-    - 'misplaced': reported from ``magnitude`` km off the city's location, or with a daily cycle
-      that runs against the city's own, as another longitude's would (no magnitude).
+    Impossible values are left to the range checks. A drift that lasts over half of a city's
+    history becomes its normal, and the rest of the history is flagged instead.
     """
-    profiled = materialize(_mark_stuck(usable, limits), "profiled-readings")
-    readings = join_dimension(profiled, _off_site(profiled, locations, limits), _PLACE, "left")
+    named = keep_valid_rows(readings, ["city"]).select(*_PLACE, "observed_at", *MEASURES)
+    named = materialize(named, "named-readings")
+    placed = join_dimension(named, _off_site(named, locations, limits), _PLACE, "left")
+    hours = materialize(_clock_hours(placed), "city-hours")
+
     is_stuck, is_away = F.col("is_stuck"), F.col("off_site_km").isNotNull()
+    away = hours.where(is_away).select("city", "hour", "off_site_km", "away.*")
+    away = number_runs(away, ["city"], "hour", is_away, _BRIDGED_HOURS)
+    series = _mark_stuck(materialize(_constant_runs(hours), "constant-runs"), limits)
+    days = materialize(_city_days(series.where(~is_stuck & ~is_away)), "profiled-days")
 
     def stretches(runs: DataFrame, fault: str, magnitude: Column) -> DataFrame:
-        extent = _extent("observed_at", "observed_at", F.count("*"), magnitude)
-        return summarize(runs.withColumn("fault", F.lit(fault)), _STRETCH, extent)
+        return summarize(runs.withColumn("fault", F.lit(fault)), _STRETCH, _extent(magnitude))
 
-    away = number_runs(readings.where(is_away), ["city"], "hour", is_away, _BRIDGED_HOURS)
-    days = materialize(_city_days(readings.where(~is_stuck & ~is_away)), "profiled-days")
     return union_all(
-        stretches(profiled.where(is_stuck), "stuck", F.max("normal") - F.min("normal")),
-        stretches(away, "misplaced", F.avg("off_site_km")),
+        stretches(series.where(is_stuck), "stuck", F.max("value")),
+        stretches(away.withColumn("measure", F.lit(None)), "misplaced", F.avg("off_site_km")),
         _faulty_days(_own_errors(days, limits), limits),
     ).drop("run")
 
 
-def _extent(first: str, last: str, readings: Column, magnitude: Column) -> dict[str, Column]:
+def _extent(magnitude: Column) -> dict[str, Column]:
     return {
-        "first_observed_at": F.min(first),
-        "last_observed_at": F.max(last),
-        "readings": readings,
+        "first_observed_at": F.min("first"),
+        "last_observed_at": F.max("last"),
+        "readings": F.sum("readings"),
         "magnitude": F.round(magnitude, 1),
     }
 
@@ -88,17 +101,8 @@ def _position() -> Column:
     return F.when(is_on_earth(latitude, longitude), earth_position(latitude, longitude))
 
 
-def _mark_stuck(usable: DataFrame, limits: FaultLimits) -> DataFrame:
-    """Add each reading's ``normal``, its ``run`` of equal values, and whether that is stuck."""
-    columns = ["city", "observed_at", "observed_date", "latitude", "longitude", "temperature_c"]
-    timed = usable.select(*columns, hour_number(F.col("observed_at")).alias("hour"))
-    same_hour = Window.partitionBy("city", F.hour("observed_at"))
-    runs = number_runs(timed, ["city"], "hour", F.col("temperature_c"), _BRIDGED_HOURS)
-    runs = runs.withColumn("normal", F.percentile("temperature_c", 0.5).over(same_hour))
-    run = Window.partitionBy("city", "run")
-    is_long = F.count("*").over(run) >= limits.stuck_hours
-    swing = F.max("normal").over(run) - F.min("normal").over(run)
-    return runs.withColumn("is_stuck", is_long & (swing >= limits.stuck_while_normal_moves_c))
+def _per_measure(values: dict) -> Column:
+    return F.coalesce(*(F.when(F.col("measure") == name, value) for name, value in values.items()))
 
 
 def _off_site(readings: DataFrame, locations: DataFrame, limits: FaultLimits) -> DataFrame:
@@ -114,61 +118,131 @@ def _off_site(readings: DataFrame, locations: DataFrame, limits: FaultLimits) ->
     return materialize(distances.where(F.col("off_site_km") > limits.misplaced_km), "off-site")
 
 
-def _city_days(readings: DataFrame) -> DataFrame:
-    """Per city and day: its ``departure`` from normal, and how closely it ``follows`` its cycle."""
-    departure = F.col("temperature_c") - F.col("normal")
-    has_cycle = F.stddev_pop("normal") >= _MIN_CYCLE_C
+def _clock_hours(readings: DataFrame) -> DataFrame:
+    """Per city and clock hour: the readings that came from ``away``, and the ``measures``."""
+
+    def span(value: Column) -> list[Column]:
+        moment = F.when(value.isNotNull(), F.col("observed_at"))
+        extent = {"first": F.min(moment), "last": F.max(moment), "readings": F.count(value)}
+        return [figure.alias(name) for name, figure in extent.items()]
+
+    def folded(name: str) -> Column:
+        value = PHYSICAL_RANGES[name].or_null(F.col(name))
+        steady = F.min(value) == F.max(value)
+        level = F.when(steady, F.min(value)).otherwise(F.round(F.avg(value), 6))
+        return F.struct(
+            F.lit(name).alias("measure"), level.alias("value"), steady.alias("steady"), *span(value)
+        )
+
     measures = {
-        "first": F.min("observed_at"),
-        "last": F.max("observed_at"),
-        "readings": F.count("*"),
-        "departure": F.avg(departure),
-        "follows": F.when(has_cycle, F.regr_slope("temperature_c", "normal")),
         "latitude": F.max("latitude"),
         "longitude": F.max("longitude"),
+        "off_site_km": F.max("off_site_km"),
+        "away": F.struct(*span(F.col("off_site_km"))),
+        "measures": F.array(*map(folded, MEASURES)),
     }
-    days = summarize(readings.where(F.abs(departure) < _SPIKE_C), DAILY_KEY, measures)
-    return days.where(F.col("readings") >= _MIN_DAY_READINGS)
+    timed = readings.withColumn("hour", hour_number(F.col("observed_at")))
+    return summarize(timed, ["city", "hour"], measures)
+
+
+def _constant_runs(hours: DataFrame) -> DataFrame:
+    """A row per city, measure and hour with a value, its ``run`` of equal values and its size."""
+    series = hours.select(*_PLACE, "hour", "off_site_km", F.inline("measures"))
+    state = F.struct("value", F.when(~F.col("steady"), F.col("hour")))
+    runs = number_runs(keep_valid_rows(series, ["value"]), _SERIES, "hour", state, _BRIDGED_HOURS)
+    return runs.withColumn("run_hours", F.count("*").over(Window.partitionBy(*_SERIES, "run")))
+
+
+def _mark_stuck(runs: DataFrame, limits: FaultLimits) -> DataFrame:
+    """Add ``is_stuck``, by how often a measure repeats from one reading to the next.
+
+    The rate is the median city's, so a sensor that is stuck throughout cannot make it normal. A
+    coarse sensor, known by its many short runs, has its own rate. A measure at the end of its
+    range, like no rain, rests there for days, and only a far longer rest counts.
+    """
+    at_an_end = {n: F.col("value").isin(ends.low, ends.high) for n, ends in PHYSICAL_RANGES.items()}
+    resting = _per_measure(at_an_end).eqNullSafe(True)
+    runs, kind = runs.withColumn("resting", resting), ["measure", "resting"]
+    size, is_short = F.col("run_hours"), F.col("run_hours") < limits.stuck_hours
+    repeats = 1 - 1 / size
+    own = {"rate": F.avg(repeats), "short_rate": F.avg(F.when(is_short, repeats))}
+    own = materialize(summarize(runs, ["city", *kind], own), "repeat-rates")
+    usual = summarize(own, kind, {"usual_rate": F.percentile_approx("rate", 0.5)})
+    rate = F.greatest("usual_rate", "short_rate")
+    chance = F.pow(rate, (size - 1) / F.when(F.col("resting"), HOURS_PER_DAY / 4).otherwise(1))
+    rated = join_dimension(runs, join_dimension(own, usual, kind), ["city", *kind])
+    return rated.withColumn("is_stuck", ~is_short & (chance < limits.stuck_chance))
+
+
+def _city_days(series: DataFrame) -> DataFrame:
+    """Per series and day: its ``departure`` from normal, and if it ``follows`` its cycle."""
+    hour = F.col("hour")
+    same_hour = Window.partitionBy(*_SERIES, F.pmod(hour, HOURS_PER_DAY))
+    profiled = series.repartition(*_SERIES).withColumns(
+        {"normal": F.percentile("value", 0.5).over(same_hour), "day": F.floor(hour / HOURS_PER_DAY)}
+    )
+    departure, cycle = F.col("value") - F.col("normal"), F.stddev_pop("normal")
+    correlation = F.try_divide(F.covar_pop("value", "normal"), F.stddev_pop("value") * cycle)
+    has_cycle = (F.col("measure") == "temperature_c") & (cycle > _LEAST_DEVIATION["temperature_c"])
+    measures = {
+        "first": F.min("first"),
+        "last": F.max("last"),
+        "readings": F.sum("readings"),
+        "hours": F.count("*"),
+        "departure": F.percentile(departure, 0.5),
+        "scatter": F.stddev_samp(departure),
+        "follows": F.when(has_cycle, correlation * F.sqrt(F.count("*") - 1)),
+        "latitude": F.max("latitude"),
+        "longitude": F.max("longitude"),
+    }
+    return summarize(profiled, [*_SERIES, "day"], measures)
 
 
 def _own_errors(days: DataFrame, limits: FaultLimits) -> DataFrame:
-    """Add the ``error`` that neighbours do not explain, and the city's usual size of it.
+    """Add the ``error`` that neighbours do not explain, and the ``usual_error`` of such a day.
 
-    Neighbours are the other cities of a grid cube. Their mean comes from the cube's total less
-    the city itself, so no pair of cities is formed. Each city learns how closely it follows them.
+    Neighbours are the cities of a grid cube, so no pair of cities is formed. A day with few hours
+    has a greater usual error, and so needs a greater one to count.
     """
     placed = days.withColumn("cube", grid_cube(_position(), limits.neighbourhood_km))
-    area = ["cube", "observed_date"]
-    totals = summarize(placed, area, {"total": F.sum("departure"), "cities": F.count("*")})
-    others = safe_ratio(F.col("total") - F.col("departure"), F.col("cities") - 1)
-
-    city = Window.partitionBy("city")
-    slope = F.coalesce(F.regr_slope("departure", "neighbours").over(city), F.lit(0.0))
-    coupling = F.greatest(F.lit(0.0), F.least(slope, F.lit(1.0)))
-    deviation = F.percentile(F.abs("error"), 0.5).over(city) * _MAD_TO_DEVIATION
-    return (
-        join_dimension(placed, totals, area)
-        .withColumn("neighbours", F.coalesce(others, F.lit(0.0)))
-        .withColumn("error", F.col("departure") - coupling * F.col("neighbours"))
-        .withColumn("usual_error", F.greatest(deviation, F.lit(_MIN_DEVIATION_C)))
+    everywhere, area = ["measure", "day"], ["measure", "day", "cube"]
+    typical = F.percentile_approx("departure", 0.5)
+    trusted = F.when(F.count("*") >= _MIN_NEIGHBOURHOOD, typical)
+    compared = join_dimension(placed, summarize(placed, area, {"nearby": trusted}), area)
+    compared = join_dimension(compared, summarize(days, everywhere, {"all": trusted}), everywhere)
+
+    def median(value: Column | str) -> Column:
+        return F.percentile(value, 0.5).over(Window.partitionBy(*_SERIES))
+
+    def error(coupling: Column | float) -> Column:
+        return F.col("departure") - coupling * F.coalesce("nearby", "all", F.lit(0.0))
+
+    misfits = (
+        F.struct(F.sum(F.abs(error(coupling))).over(Window.partitionBy(*_SERIES)), F.lit(coupling))
+        for coupling in _COUPLINGS
+    )
+    deviation = F.greatest(
+        median(F.abs("error")) * _MAD_TO_DEVIATION, _per_measure(_LEAST_DEVIATION)
+    )
+    sampling = F.coalesce(median("scatter"), F.lit(0.0)) / F.sqrt("hours")
+    return compared.withColumn("error", error(F.least(*misfits)["col2"])).withColumn(
+        "usual_error", F.hypot(deviation, sampling)
     )
 
 
 def _faulty_days(days: DataFrame, limits: FaultLimits) -> DataFrame:
-    """Join consecutive days with the same fault, and for a drift the same sign, into stretches."""
+    """Join days with the same fault, and for a drift the same sign, into stretches.
+
+    One day without any reading does not end a stretch.
+    """
     error, fault = F.col("error"), F.col("fault")
     verdicts = {
-        "misplaced": F.col("follows") < 0,
+        "misplaced": F.col("follows") < -limits.inverted_deviations,
         "drifting": F.abs(error) > limits.drift_deviations * F.col("usual_error"),
     }
     drifting = fault == "drifting"
-    faulty = days.withColumns({"fault": first_label(verdicts), "day": F.unix_date("observed_date")})
     state = F.struct(fault, drifting & (error > 0))
-    runs = number_runs(faulty.where(fault.isNotNull()), ["city"], "day", state, max_step=1)
-    magnitude = F.avg(F.when(drifting, error))
-    stretches = summarize(
-        runs,
-        _STRETCH,
-        {**_extent("first", "last", F.sum("readings"), magnitude), "days": F.count("*")},
-    )
+    runs = number_runs(days.withColumn("fault", first_label(verdicts)), _SERIES, "day", state, 2)
+    extent = {**_extent(F.avg(F.when(drifting, error))), "days": F.count("*")}
+    stretches = summarize(runs.where(fault.isNotNull()), _STRETCH, extent)
     return stretches.where(~drifting | (F.col("days") >= limits.drift_days)).drop("days")

@@ -13,53 +13,58 @@ from tierforge.learning.matching import review_matches
 from tierforge.learning.poverty import impute_poverty
 from tierforge.learning.rain import forecast_rain
 from tierforge.learning.ranges import temperature_bands
-from tierforge.sources import Sources
-from tierforge.weather.models import STG_WEATHER_HOURLY, readings, usable_temperatures
+from tierforge.sources import Inputs, Sources
+from tierforge.weather.models import (
+    STG_WEATHER_HOURLY,
+    readings,
+    readings_by_day,
+    usable_temperatures,
+)
 
 FIRST_TEST_DAY = date(2026, 1, 22)
 LAST_TRAINING_YEAR = 2021
 
 
-def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return STG_WEATHER_HOURLY.read(Sources(spark, data_dir))
+def _staged(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    return STG_WEATHER_HOURLY.read(Sources.of(spark, inputs))
 
 
 def poverty_imputation_model(
-    spark: SparkSession, data_dir: str, last_training_year: int = LAST_TRAINING_YEAR
+    spark: SparkSession, inputs: Inputs, last_training_year: int = LAST_TRAINING_YEAR
 ) -> DataFrame:
     """Poverty estimated for every country and year from the other indicators."""
-    data = CountryData(spark, data_dir)
+    data = CountryData(spark, inputs)
     return impute_poverty(country_years(data.indicators, data.catalog), last_training_year)
 
 
-def country_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_match_model(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The doubtful matches between the registries, and likely partners for the open cases."""
-    data = CountryData(spark, data_dir)
+    data = CountryData(spark, inputs)
     is_population = F.col("indicator_id") == data.catalog.ids_by_column["population"]
     populations = data.indicators.where(is_population)
     return review_matches(data.bank, data.rest, data.crosswalk, populations)
 
 
 def weather_learned_ranges(
-    spark: SparkSession, data_dir: str, first_test_day: date = FIRST_TEST_DAY
+    spark: SparkSession, inputs: Inputs, first_test_day: date = FIRST_TEST_DAY
 ) -> DataFrame:
     """A plausible temperature band per city and hour of day, and how later readings fit it."""
-    return temperature_bands(usable_temperatures(_staged(spark, data_dir)), first_test_day)
+    return temperature_bands(usable_temperatures(_staged(spark, inputs)), first_test_day)
 
 
 def rain_next_day_model(
-    spark: SparkSession, data_dir: str, first_test_day: date = FIRST_TEST_DAY
+    spark: SparkSession, inputs: Inputs, first_test_day: date = FIRST_TEST_DAY
 ) -> DataFrame:
     """Each city's chance of rain per day, as it could be told the evening before."""
-    return forecast_rain(readings(_staged(spark, data_dir)), first_test_day)
+    return forecast_rain(readings(_staged(spark, inputs)), first_test_day)
 
 
-def city_climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_climate_clusters(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The cities grouped into four climate types."""
-    return climate_types(readings(_staged(spark, data_dir)))
+    return climate_types(readings(_staged(spark, inputs)))
 
 
-def weather_feed_fault_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_feed_fault_model(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The stretches of stuck, drifting or misplaced readings that pass the range checks."""
-    locations = Sources(spark, data_dir).read("weather_locations")
-    return find_faults(usable_temperatures(_staged(spark, data_dir)), locations)
+    locations = Sources.of(spark, inputs).read("weather_locations")
+    return find_faults(readings_by_day(_staged(spark, inputs)), locations)
