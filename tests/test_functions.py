@@ -2,8 +2,10 @@ import math
 import random
 from datetime import UTC, date, datetime, timedelta, timezone
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import permutations
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.datasets import frame, tuples
@@ -44,16 +46,25 @@ def test_stable_totals_equal_decimal_arithmetic(spark, partitions):
     ]
 
 
-def test_stable_totals_survive_nulls_and_huge_values(spark):
-    rows = [(1, None), (2, 1e300), (2, 1e300), (3, 3.9e12), (3, 3.9e12), (3, 3.9e12), (3, None)]
+def test_stable_totals_stay_exact_among_huge_values_in_any_order(spark):
+    rows = [(1, None), (2, 4e17), (2, 4e17), (3, 3.9e12), (3, 3.9e12), (3, 3.9e12), (3, None)]
+    orders = [*permutations([4e12, 0.05, -4e12]), *permutations([3e17, 0.05, -3e17])]
+    rows += [(key, value) for key, order in enumerate(orders, 4) for value in order]
     totals = frame(spark, "key int, x double", rows).groupBy("key")
     assert tuples(totals.agg(numeric.stable_sum(F.col("x")), numeric.stable_mean(F.col("x")))) == [
         (1, None, None),
-        (2, 2e300, 1e300),
+        (2, 8e17, 4e17),
         (3, 11.7e12, 3.9e12),
+        *((key, 0.1, 0.0) for key in range(4, 16)),
     ]
 
 
+@pytest.mark.parametrize("values", [[1e300], [6e17, 6e17]])
+def test_a_total_that_cannot_be_exact_fails_loudly(spark, values):
+    with pytest.raises(PySparkException, match="too large"):
+        evaluate(spark, "x double", [(x,) for x in values], numeric.stable_sum(F.col("x")))
+
+
 def test_mean_just_below_a_half_is_rounded_only_once(spark):
     values = spark.range(3).select(F.when(F.col("id") == 0, 0.149999).otherwise(0.0).alias("x"))
     assert values.agg(numeric.stable_mean(F.col("x"))).first()[0] == 0.0
@@ -96,10 +107,9 @@ def test_text_forms(spark):
 
     assert forms(text.strip_to_null, " A B\t\n", " \t", "", None) == ["A B", None, None, None]
     assert forms(text.plain_name, " ÎLE Verde , Rep.", ", Rep.", None) == ["île verde", None, None]
-    spellings = forms(
-        text.spelling_key, "Najorovoße", "NAHJOROVOSSE, Rep.", "New Nájorovosse", "Io"
-    )
-    assert spellings == ["NJRVS", "NJRVS", "NJRVS", None]
+    names = "Najorovoße", "NAHJOROVOSSE, Rep.", "New Nájorovosse", "Io", None
+    spellings = [["NJRVS"], ["NJRVS", "RP"], ["NJRVS", "NW"], ["IO"], None]
+    assert forms(text.spelling_keys, *names) == spellings
 
 
 def test_bounds_never_flag_null(spark):

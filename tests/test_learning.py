@@ -1,5 +1,6 @@
 """The learned models: held-out accuracy, no use of what they must not see, and odd inputs."""
 
+import itertools
 import math
 from datetime import timedelta
 
@@ -12,6 +13,7 @@ from tests.datasets import (
     at,
     bank_country,
     frame,
+    indicator,
     location,
     reading,
     rest_country,
@@ -23,7 +25,6 @@ from tierforge.countries.models import STG_REST_COUNTRIES, STG_WORLD_BANK_COUNTR
 from tierforge.countries.queries import CountryData
 from tierforge.learning import queries
 from tierforge.learning.climate import climate_types
-from tierforge.learning.faults import find_faults
 from tierforge.learning.matching import review_matches
 from tierforge.learning.poverty import impute_poverty
 from tierforge.learning.rain import forecast_rain
@@ -240,34 +241,80 @@ def test_hidden_matches_are_found_again_and_swapped_ones_are_doubted(spark, medi
     assert len(doubted & set(matched[40:])) <= 0.05 * len(matched[40:])
 
 
+def test_whole_names_count_and_near_values_agree_across_grid_edges(spark):
+    def both(code, name, **place):
+        return rest_country(code, name_common=name, **place), bank_country(code, name=name, **place)
+
+    words = ["".join(letters) for letters in itertools.product("bfgk", "lmn", "stv")]
+    known = [
+        both(word, f"{word} {['Republic', 'Islands'][n % 2]}", latitude=2.0 * n, longitude=5.0 * n)
+        for n, word in enumerate(words, 1)
+    ]
+    sizes = {word: 2**n for n, word in enumerate(words, 5)}
+    rest = [row | {"population": sizes[row["alpha_3"]]} for row, _ in known]
+    rest += [both(name, name)[0] for name in ("A Czech Republic", "Chad", "Faroe Islands")]
+    rest.append(rest_country("EDGE", latitude=-0.001, longitude=-0.001, population=2**20 - 1))
+    bank = [row for _, row in known] + [bank_country("X1", name="Republic of Chad")]
+    bank += [
+        bank_country("X2", name="Cook Islands"), both("X3", None, latitude=0.0, longitude=0.0)[1]
+    ]
+    people = [indicator(code, "POP", 2020, size) for code, size in {**sizes, "X3": 2**20}.items()]
+    sources = sources_of(
+        spark, rest_countries=rest, world_bank_countries=bank, world_bank_indicators=people
+    )
+    findings = queries.country_match_model(spark, sources)
+    assert tuples(findings, "world_bank_iso3", "rest_countries_alpha_3", "rank", "agrees_on") == [
+        ("X1", "Chad", 1, "spelling"),
+        ("X2", None, None, ""),
+        ("X3", "EDGE", 1, "area,size"),
+    ]
+
+
 def test_planted_faults_are_found_and_a_shared_heat_wave_is_not(spark):
-    noise, cities = np.random.default_rng(9), [f"city {n}" for n in range(12)]
+    noise, days = np.random.default_rng(9), range(1, 31)
 
     def made_up(city, number, hour):
-        phase = hour + 12 * (city == "city 3" and number == 25)
+        phase = hour + 12 * (city == "inverted" and number == 25)
         heat_wave = 8 * (10 <= number <= 14)
         value = 20 + 5 * math.sin(phase * math.pi / 12) + heat_wave + noise.normal(0, 0.6)
-        if city == "city 0" and number == 5 and 3 <= hour <= 14:
-            value = 17.0
-        if city == "city 1" and 20 <= number <= 23:
-            value -= 6
-        latitude = -12.0 if city == "city 2" and number in (7, 8) else -10.0
-        return reading(city, at(number, hour), temperature_2m=round(value, 1), latitude=latitude)
-
-    days = range(1, 31)
-    odd = [reading(None, at(1)), reading("lone", at(1), latitude=None), reading("city 5", None)]
-    sources = sources_of(
-        spark,
-        weather_hourly=[*odd, *(made_up(c, n, h) for c in cities for n in days for h in range(24))],
-        weather_locations=[
-            location(city, number) for city in [*cities, *cities] for number in days
-        ],
-    )
-    usable = usable_temperatures(STG_WEATHER_HOURLY.read(sources))
-    faults = find_faults(usable, sources.read("weather_locations"))
-    assert tuples(faults.drop("magnitude")) == [
-        ("city 0", "stuck", at(5, 3), at(5, 14), 12),
-        ("city 1", "drifting", at(20), at(23, 23), 96),
-        ("city 2", "misplaced", at(7), at(8, 23), 48),
-        ("city 3", "misplaced", at(25), at(25, 23), 24),
+        humidity = round(60 - 15 * math.sin(hour * math.pi / 12) + noise.normal(0, 3))
+        stuck = {
+            "stuck briefly": number == 5 and 3 <= hour <= 14,
+            "stuck always": True,
+            "stuck mostly": number <= 20,
+            "stuck off the hour": number in (3, 4),
+        }
+        offsets = {"drifting": -6, "drifting far": 30, "drifting sparsely": 6}
+        value = 17.0 if stuck.get(city) else value + offsets.get(city, 0) * (20 <= number <= 23)
+        return reading(
+            city,
+            at(number, hour + 0.5 * (city == "stuck off the hour")),
+            temperature_2m=round(value, 1),
+            relative_humidity_2m=71.0 if city == "damp" and number in (16, 17) else humidity,
+            latitude=-12.0 if city == "moved" and number in (7, 8) else -10.0,
+        )
+
+    expected = [
+        ("damp", "relative_humidity_pct", "stuck", at(16), at(17, 23), 48),
+        ("drifting", "temperature_c", "drifting", at(20), at(23, 23), 96),
+        ("drifting far", "temperature_c", "drifting", at(20), at(23, 23), 96),
+        ("drifting sparsely", "temperature_c", "drifting", at(20), at(23, 21), 32),
+        ("inverted", "temperature_c", "misplaced", at(25), at(25, 23), 24),
+        ("moved", None, "misplaced", at(7), at(8, 23), 48),
+        ("stuck always", "temperature_c", "stuck", at(1), at(30, 23), 720),
+        ("stuck briefly", "temperature_c", "stuck", at(5, 3), at(5, 14), 12),
+        ("stuck mostly", "temperature_c", "stuck", at(1), at(20, 23), 480),
+        ("stuck off the hour", "temperature_c", "stuck", at(3, 0.5), at(4, 23.5), 48),
+    ]
+    cities = [row[0] for row in expected] + [f"sound {n}" for n in range(6)]
+    rows = [
+        made_up(city, number, hour)
+        for city in cities
+        for number in days
+        for hour in range(0, 24, 3 if city == "drifting sparsely" else 1)
     ]
+    rows += [made_up("sound 0", 2, minute / 60) for minute in range(1, 1440)]
+    odd = [reading(None, at(1)), reading("lone", at(1), latitude=None), reading("sound 5", None)]
+    listings = [location(city, number) for city in cities * 2 for number in days]
+    sources = sources_of(spark, weather_hourly=odd + rows, weather_locations=listings)
+    assert tuples(queries.weather_feed_fault_model(spark, sources).drop("magnitude")) == expected

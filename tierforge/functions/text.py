@@ -22,13 +22,17 @@ def plain_name(name: Column) -> Column:
     return F.nullif(folded(F.substring_index(name, ",", 1)), F.lit(""))
 
 
-def spelling_key(name: Column) -> Column:
-    """The consonants of a plain name's longest word, or null if it has none.
+def spelling_keys(text: Column) -> Column:
+    """The distinct keys of all words of a text, sorted. A word's key is its consonants, if any.
 
-    It survives added words such as "New", changes of case and accents, and slips in vowels,
-    doubled letters and the silent h.
+    A key survives changes of case and accents, and slips in vowels, doubled letters and silent h.
     """
-    words = F.split(F.upper(plain_name(name)), r"[^\p{L}\p{M}\p{N}]+")
-    by_length = F.transform(words, lambda word: F.struct(F.length(word), word.alias("word")))
-    consonants = F.regexp_replace(F.array_max(by_length)["word"], r"[AEIOUYHÀ-ÆÈ-ÏÒ-ÖØ-Ý\p{M}]", "")
-    return F.nullif(F.regexp_replace(consonants, r"(.)(?=\1)", ""), F.lit(""))
+
+    def key(word: Column) -> Column:
+        consonants = F.regexp_replace(word, r"[AEIOUYHÀ-ÆÈ-ÏÒ-ÖØ-Ý\p{M}]", "")
+        return F.coalesce(
+            F.nullif(F.regexp_replace(consonants, r"(\D)(?=\1)", ""), F.lit("")), word
+        )
+
+    words = F.regexp_extract_all(F.upper(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    return F.sort_array(F.array_distinct(F.transform(words, key)))

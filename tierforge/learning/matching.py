@@ -1,53 +1,44 @@
 """Matching countries by what they are rather than by their codes."""
 
-from pyspark.sql import Column, DataFrame
+import itertools
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierforge.countries.models import with_sought_code
 from tierforge.functions.conditions import first_label
-from tierforge.functions.geo import earth_position, great_circle_km, grid_cube, is_on_earth
+from tierforge.functions.geo import AXES, earth_position, great_circle_km, is_on_earth
 from tierforge.functions.numeric import safe_ratio
-from tierforge.functions.text import plain_name, spelling_key, strip_to_null
+from tierforge.functions.text import spelling_keys, strip_to_null
 from tierforge.learning.regression import logistic
 from tierforge.operators.cleaning import keep_valid_rows, union_all
+from tierforge.operators.evidence import (
+    Comparison,
+    fit_evidence,
+    weigh_words,
+    word_rarities,
+    word_similarity,
+)
 from tierforge.operators.joins import join_dimension
 from tierforge.operators.latest import latest_non_null, latest_per_key
-from tierforge.operators.linkage import as_side, best_partners, fit_linkage
+from tierforge.operators.linkage import as_side, best_partners, fit_linkage, rare_key_pairs
 from tierforge.session import materialize, run_together
 
-CLUES = ("spelling", "short_code", "capital", "area", "size")
+_TEXTS = ("name_words", "capital_words")
+# Whole values, by which a record finds partners even if many others share each of them.
+_CLUES = ("spelling", "short_code", "seat", "area", "size")
 _AREA_KM = 1000.0
 
 
-def _profiles(rows: DataFrame, *also: str) -> DataFrame:
-    """One record per code, with its clues. Of repeated rows, the one with values is kept."""
-    latitude, longitude, population = map(F.col, ("latitude", "longitude", "population"))
-    position = F.when(is_on_earth(latitude, longitude), earth_position(latitude, longitude))
-    columns = ["id", "name", "short_code", "capital", "latitude", "longitude", "population", *also]
-    records = latest_per_key(keep_valid_rows(rows, ["id"]).select(columns), ["id"], order_by=[])
-    profiles = records.select(
-        "id",
-        "name",
-        population.cast("double"),
-        position.alias("position"),
-        *also,
-        spelling_key(F.col("name")).alias("spelling"),
-        F.upper(strip_to_null(F.col("short_code"))).alias("short_code"),
-        plain_name(F.col("capital")).alias("capital"),
-        grid_cube(position, _AREA_KM).alias("area"),
-        F.floor(F.log2(population)).cast("string").alias("size"),
-    ).withColumn("area", F.when(F.col("position").isNotNull(), F.to_json("area")))
-    return materialize(profiles, "country-profiles")
-
-
 def review_matches(
     bank: DataFrame, rest: DataFrame, crosswalk: DataFrame, populations: DataFrame, top: int = 3
 ) -> DataFrame:
     """Flag the doubtful matches, and rank partners for them and for unmatched bank countries.
 
-    The countries matched by code teach the model how well the registries agree on a name's
-    spelling, the short code, the capital, the area of the globe and the size of the population;
-    ``populations`` holds the staged rows of that indicator. ``finding`` is
+    The countries matched by code teach the model how closely the registries agree: on all words of
+    the name and of the capital, weighted by rarity; on the short code; and in distance and
+    population ratio. ``populations`` holds the staged rows of that indicator. ``finding`` is
 
     - 'doubtful_match': matched today, but more likely than not two different countries;
     - 'candidate': one of the ``top`` partners, by ``rank``, that the evidence speaks for;
@@ -65,11 +56,14 @@ def review_matches(
     )
     bank_names = {"iso3": "id", "iso2": "short_code", "capital_city": "capital"}
     rest_names = {"alpha_3": "id", "alpha_2": "short_code", "name_common": "name"}
-    left, right = run_together(
+    sides = run_together(
         bank.sparkSession,
         lambda: _profiles(sized.withColumnsRenamed(bank_names), "sought_key"),
         lambda: _profiles(rest.withColumnsRenamed(rest_names)),
     )
+    rarities = materialize(word_rarities(union_all(*sides), _TEXTS), "word-rarities")
+    weighed = (partial(materialize, weigh_words(side, rarities, _TEXTS), "words") for side in sides)
+    left, right = run_together(bank.sparkSession, *weighed)
 
     by_code = join_dimension(
         as_side(left, "left").withColumn("code", F.col("left.sought_key")).dropna(subset=["code"]),
@@ -78,11 +72,27 @@ def review_matches(
         "left",
     )
     matched = F.col("right").isNotNull()
-    model = fit_linkage(left, right, by_code.where(matched), CLUES)
+    model, coarse = run_together(
+        bank.sparkSession,
+        lambda: fit_evidence(left, right, by_code.where(matched), _comparisons()),
+        lambda: fit_linkage(left, right, by_code.where(matched), _CLUES),
+    )
 
-    open_cases = materialize(by_code.where(~matched | (model.log_odds() < 0)), "open-matches")
-    ranked = best_partners(open_cases.select("left.*"), right, model, top)
-    partners = ranked.where(model.log_odds() > model.prior).select("left.id", "right", "rank")
+    open_cases = model.score(by_code).where(~matched | (F.col("log_odds") < 0))
+    open_cases = materialize(open_cases, "open-matches")
+    seekers = open_cases.select("left.*")
+    nominees = union_all(
+        rare_key_pairs(seekers, right, _keys(slack=0.5), _keys(slack=0.0)),
+        best_partners(seekers, right, coarse, top).drop("rank"),
+    ).distinct()
+    best_first = Window.partitionBy("left.id").orderBy(*model.ranking(), "right.id")
+    partners = (
+        model.score(nominees)
+        .where(F.col("log_odds") > model.prior)
+        .withColumns({"rank": F.row_number().over(best_first), "id": F.col("left.id")})
+        .where(F.col("rank") <= top)
+        .drop("left")
+    )
     proposals = join_dimension(open_cases.select("left", "left.id"), partners, ["id"], "left")
     kinds = {"no_candidate": ~matched, "doubtful_match": F.col("rank").isNull()}
     return union_all(open_cases.where(matched), proposals).select(
@@ -90,17 +100,68 @@ def review_matches(
         F.col("right.id").alias("rest_countries_alpha_3"),
         first_label(kinds, "candidate").alias("finding"),
         "rank",
-        F.when(matched, logistic(model.log_odds())).alias("match_probability"),
+        F.when(matched, logistic(F.col("log_odds"))).alias("match_probability"),
         model.agreements().alias("agrees_on"),
-        *_side_by_side(),
+        F.col("left.name").alias("bank_name"),
+        F.col("right.name").alias("rest_name"),
+        _distance_km().alias("distance_km"),
+        _population_ratio().alias("population_ratio"),
     )
 
 
-def _side_by_side() -> list[Column]:
-    """What a person needs to confirm a pair."""
-    return [
-        F.col("left.name").alias("bank_name"),
-        F.col("right.name").alias("rest_name"),
-        great_circle_km(F.col("left.position"), F.col("right.position")).alias("distance_km"),
-        safe_ratio(F.col("right.population"), F.col("left.population")).alias("population_ratio"),
-    ]
+def _profiles(rows: DataFrame, *also: str) -> DataFrame:
+    """One record per code. Of repeated rows, the one with values is kept."""
+    latitude, longitude = F.col("latitude"), F.col("longitude")
+    position = F.when(is_on_earth(latitude, longitude), earth_position(latitude, longitude))
+    columns = ["id", "name", "short_code", "capital", "latitude", "longitude", "population", *also]
+    records = latest_per_key(keep_valid_rows(rows, ["id"]).select(columns), ["id"], order_by=[])
+    profiles = records.select(
+        "id",
+        "name",
+        F.col("population").cast("double"),
+        position.alias("position"),
+        *also,
+        F.upper(strip_to_null(F.col("short_code"))).alias("short_code"),
+        spelling_keys(F.col("name")).alias("name_words"),
+        spelling_keys(F.col("capital")).alias("capital_words"),
+    )
+    *area, size = (F.floor(coordinate).cast("string") for coordinate in _grid_coordinates())
+    whole = {"spelling": ["name_words"], "seat": ["capital_words"], "area": area, "size": [size]}
+    clues = {name: F.nullif(F.concat_ws(" ", *parts), F.lit("")) for name, parts in whole.items()}
+    return materialize(profiles.withColumns(clues), "country-profiles")
+
+
+def _grid_coordinates() -> list[Column]:
+    return [*(F.col("position")[axis] / _AREA_KM for axis in AXES), F.log2("population")]
+
+
+def _keys(slack: float) -> Column:
+    """A record's words, its short code, and the cells of place and size within ``slack`` of it."""
+
+    def cell(shift: tuple[float, ...]) -> Column:
+        indices = (F.floor(place + step) for place, step in zip(_grid_coordinates(), shift))
+        return F.concat(*(F.concat(index, F.lit(" ")) for index in indices))
+
+    cells = map(cell, itertools.product({-slack, slack}, repeat=len(AXES) + 1))
+    others = F.array(F.concat(F.lit("#"), "short_code"), *cells)
+    return F.concat(*(F.col(text)["word"] for text in _TEXTS), others)
+
+
+def _distance_km() -> Column:
+    return great_circle_km(F.col("left.position"), F.col("right.position"))
+
+
+def _population_ratio() -> Column:
+    return safe_ratio(F.col("right.population"), F.col("left.population"))
+
+
+def _comparisons() -> dict[str, Comparison]:
+    name, capital = (word_similarity(F.col("left")[t], F.col("right")[t]) for t in _TEXTS)
+    same_code = F.col("left.short_code") == F.col("right.short_code")
+    return {
+        "spelling": Comparison(name, (0.25, 0.5, 0.75, 0.99)),
+        "short_code": Comparison(same_code.cast("double"), (1.0,)),
+        "capital": Comparison(capital, (0.25, 0.5, 0.75, 0.99)),
+        "area": Comparison(-_distance_km(), (-2000.0, -500.0, -100.0)),
+        "size": Comparison(-F.abs(F.log2(_population_ratio())), (-2.0, -0.5, -0.15)),
+    }
