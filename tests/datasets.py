@@ -1,5 +1,6 @@
 """Inputs for the tests. Every row here is made up, and the damage is deliberate."""
 
+import os
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -32,6 +33,13 @@ def write_rows(path: Path, name: str, rows: list) -> None:
     pq.write_table(_arrow(rows, schema_of(name)), path)
 
 
+def overwrite_unnoticed(file: Path, content: bytes) -> None:
+    """Change a file's content but not its time."""
+    status = file.stat()
+    file.write_bytes(content)
+    os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+
 def tuples(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     rows = (df.select(*columns) if columns else df).collect()

@@ -171,7 +171,9 @@ def test_quarantine_accounts_for_every_row_and_a_rerun_doubles_none(spark, lake)
 
 
 def test_the_drift_audit_predicts_what_a_real_lookback_run_gets_wrong(spark, lake):
-    early = [reading("A", at(1)), reading("A", at(10))]
+    # The revision of B is filed under a day that the plan leaves out.
+    revised = [reading("B", at(2)), reading("B", at(2), ingested_at=at(6), dt="2026-01-05")]
+    early = [reading("A", at(1)), reading("A", at(10)), *revised]
     late = [
         reading("A", at(1), ingested_at=at(15)),
         reading(None, at(2), ingested_at=at(15)),
@@ -191,7 +193,7 @@ def test_the_drift_audit_predicts_what_a_real_lookback_run_gets_wrong(spark, lak
     assert tuples(lacking) == tuples(drift, "city", "observed_at", "newest_ingested_at")
 
     assert tuples(audits.backfill_windows(drift)) == [(day(1), day(2), 1, 1)]
-    repaired = load_hourly(everything, lake, LoadWindow(day(1), day(2))).read()
+    repaired = load_hourly(everything, lake, LoadWindow(day(1), day(2), repair=True)).read()
     assert tuples(repaired, *version) == tuples(models.readings(staged), *version)
 
 

@@ -13,12 +13,14 @@ from tierforge.countries import queries as country_queries
 from tierforge.countries.catalog import CoverageWindow
 from tierforge.learning import queries as learning_queries
 from tierforge.operators.incremental import LoadWindow
-from tierforge.plans import countries, weather
+from tierforge.plans import countries, quarantine, weather
 from tierforge.plans import queries as plan_queries
 from tierforge.plans.domains import DOMAINS
+from tierforge.plans.layers import tally_table
 from tierforge.quality.freshness import FreshnessLimits
 from tierforge.session import create_local_session, create_session
 from tierforge.sources import Lake, Sources
+from tierforge.sources.days import DayRange
 from tierforge.sources.lake import BRONZE, GOLD, SILVER
 from tierforge.weather import queries as weather_queries
 
@@ -36,6 +38,14 @@ _QUERIES = {
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
+_TABLES = (
+    *weather.TABLES,
+    *countries.TABLES,
+    *streaming.TABLES,
+    quarantine.SCREENED_HOURLY,
+    quarantine.QUARANTINE,
+    *map(tally_table, ["weather_hourly", "int_weather_hourly"]),
+)
 _SHOWN_ROWS = 100
 
 
@@ -49,11 +59,22 @@ def _sources(spark: SparkSession, args: argparse.Namespace) -> Sources:
 
 
 def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
-    return Lake(spark, args.target, dict(args.layer))
+    return Lake(spark, args.target, dict(args.layer), args.buckets)
 
 
-def _show(df: DataFrame) -> None:
-    df.show(_SHOWN_ROWS, truncate=False)
+def _deliver(df: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        df.write.parquet(args.output)
+    else:
+        df.show(_SHOWN_ROWS, truncate=False)
+
+
+def _graded_years(args: argparse.Namespace) -> CoverageWindow | None:
+    return args.run_date and CoverageWindow(args.run_date, args.lag_years, args.span_years)
+
+
+def _stored(spark: SparkSession, args: argparse.Namespace) -> plans.StoredLake:
+    return plans.StoredLake(_lake(spark, args), args.start_date, args.end_date, _graded_years(args))
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> bool:
@@ -61,11 +82,12 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> bool:
     sources, lake = _sources(spark, args), _lake(spark, args)
     run_date = args.run_date or args.start_date or datetime.now(UTC).date()
     relaxed = [name.split(".") for name in args.warn_only]
+    modes = args.full_refresh, args.catch_up, args.repair
     results = plans.build_domains(
         sources,
         lake,
         args.domain or DOMAINS,
-        LoadWindow(args.start_date, args.end_date, args.lookback_days, args.full_refresh),
+        LoadWindow(args.start_date, args.end_date, args.lookback_days, *modes),
         CoverageWindow(run_date, args.lag_years, args.span_years),
         {
             name: plans.Gate(not args.keep_going, [layer for of, layer in relaxed if of == name])
@@ -86,7 +108,7 @@ def _freshness(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Grade how long ago each raw table was last loaded."""
     limits = FreshnessLimits(timedelta(hours=args.warn_hours), timedelta(hours=args.error_hours))
     result = plans.check_freshness(_sources(spark, args), args.as_of or datetime.now(UTC), limits)
-    _show(result.report.orderBy("table_name"))
+    _deliver(result.report.orderBy("table_name"), args)
     return result.succeeded
 
 
@@ -100,7 +122,7 @@ def _lookups(spark: SparkSession, args: argparse.Namespace) -> bool:
 def _quarantine(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Load the sound readings and set the faulty ones aside."""
     outcomes = plans.load_with_quarantine(_sources(spark, args), _lake(spark, args))
-    _show(outcomes.orderBy(outcomes.dt.desc(), "outcome"))
+    _deliver(outcomes.orderBy(outcomes.dt.desc(), "outcome"), args)
     return True
 
 
@@ -111,19 +133,74 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> bool:
     return True
 
 
+def _repair(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Load the readings that incremental runs missed, and count the changes per day."""
+    days = DayRange(args.start_date, args.start_date and (args.end_date or args.start_date))
+    changes = plans.repair_weather(_sources(spark, args), _lake(spark, args), days)
+    _deliver(changes.orderBy(changes.observed_date.desc()), args)
+    return True
+
+
+def _relabel(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Carry the weather_codes input into all stored hourly and daily rows."""
+    labels = plans.relabel_weather(_lake(spark, args), _sources(spark, args).read("weather_codes"))
+    _deliver(labels.orderBy("table_name", "weather_code"), args)
+    return True
+
+
+def _audit(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Run the assertions on the stored tables, and keep the rows that fail."""
+    result = _stored(spark, args).audit()
+    _deliver(result.listing, args)
+    print(f"failing rows in full: {result.folder}")
+    for name in result.skipped:
+        print(f"skipped {name}: its table has not been built")
+    return result.succeeded
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Run a report, audit or model over a folder of input tables."""
-    result = _QUERIES[args.name](spark, args.sources)
-    if args.output:
-        result.write.parquet(args.output)
+    """Run a report, assertion or model on a stored lake, or on the input tables."""
+    if bool(args.target) == bool(args.sources or args.source):
+        raise ValueError("A query reads either --target, or --sources and --source")
+    if args.target:
+        stored = _stored(spark, args).queries()
+        if args.name not in stored:
+            raise ValueError(f"A stored lake answers only {', '.join(stored)}")
+        _deliver(stored[args.name](), args)
+    elif args.name in _QUERIES:
+        query = _QUERIES[args.name]
+        _deliver(query(spark, _sources(spark, args), **_dates_for(query, args)), args)
     else:
-        _show(result)
+        raise ValueError(f"Choose a query among {', '.join(sorted(_QUERIES))}")
     return True
 
 
+def _dates_for(query: Callable, args: argparse.Namespace) -> dict:
+    """The dates given on the command line, under the names by which ``query`` takes them."""
+    meanings = {
+        "--start-date": {
+            "start": args.start_date,
+            "end": args.start_date and (args.end_date or args.start_date),
+            "first_test_day": args.start_date,
+        },
+        "--run-date": {
+            "window": _graded_years(args),
+            "through_year": args.run_date and args.run_date.year,
+        },
+        "--as-of": {"as_of": args.as_of, "last_full_load": args.as_of},
+    }
+    accepted, dates = inspect.signature(query).parameters, {}
+    for option, values in meanings.items():
+        if any(values.values()):
+            if not values.keys() & accepted:
+                raise ValueError(f"{query.__name__} takes no {option}")
+            dates |= {name: value for name, value in values.items() if name in accepted}
+    return dates
+
+
 def _unused(spark: SparkSession, args: argparse.Namespace) -> bool:
     """List the folders and files that the built tables no longer need. Nothing is deleted."""
-    for spec in (*weather.TABLES, *countries.TABLES):
+    for spec in _TABLES:
         for path in _lake(spark, args).table(spec).unused_paths():
             print(path)
     return True
@@ -141,56 +218,74 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     repeated = {"action": "append", "default": []}
     assignments = {**repeated, "type": _assignment, "metavar": "NAME=VALUE"}
-    places = {
+    day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+    inputs = {
         "--sources": {"required": True, "help": "folder of the input tables"},
         "--source": {**assignments, "help": "an input's path (from --sources), or table:NAME"},
+    }
+    lake = {
         "--target": {"required": True, "help": "folder of the lake"},
-        "--layer": {**assignments, "help": "store a layer at its own location"},
+        "--layer": {**assignments, "help": "a layer's own location"},
+        "--buckets": {"type": int, "default": Lake.buckets, "help": "folders per day of readings"},
     }
+    days = {
+        "--start-date": {**day, "help": "the first day to load or check"},
+        "--end-date": {**day, "help": "default: the start date"},
+    }
+    years = {
+        "--run-date": {**day, "help": "grade coverage as of this day"},
+        "--lag-years": {"type": int, "default": CoverageWindow.lag_years},
+        "--span-years": {"type": int, "default": CoverageWindow.span_years},
+    }
+    moment = {"--as-of": {"type": datetime.fromisoformat, "help": "a time in UTC"}}
+    output = {"--output": {"help": f"write all rows to this new folder; else {_SHOWN_ROWS} show"}}
 
-    def command(run: Callable, *shared: str) -> Callable:
+    def command(run: Callable, *shared: dict) -> Callable:
         name, summary = run.__name__.lstrip("_"), run.__doc__
         sub = commands.add_parser(name, help=summary, description=summary)
         sub.set_defaults(run=run)
         add = sub.add_argument
-        for option in shared:
-            add(option, **places[option])
+        for options in shared:
+            for option, settings in options.items():
+                add(option, **settings)
         add("--local", type=int, metavar="CORES", help="run on this machine, tuned for it")
         add("--conf", **assignments, help="a Spark setting")
         return add
 
-    add, day = command(_build, *places), {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+    add = command(_build, inputs, lake, days, years)
     layers = [f"{domain}.{layer}" for domain in DOMAINS for layer in (BRONZE, SILVER, GOLD)]
     add("--domain", **repeated, choices=DOMAINS, help="build only this domain")
-    add("--start-date", **day, help="load these days instead of the lookback")
-    add("--end-date", **day, help="default: the start date")
     add("--lookback-days", type=int, default=LoadWindow.lookback_days)
     add("--full-refresh", action="store_true", help="rebuild the incremental tables")
-    add("--run-date", **day, help="grade coverage as of this day; default: start date or today")
-    add("--lag-years", type=int, default=CoverageWindow.lag_years)
-    add("--span-years", type=int, default=CoverageWindow.span_years)
+    add("--catch-up", action="store_true", help="also summarize older days that got late readings")
+    add("--repair", action="store_true", help="catch up, and never overwrite a newer reading")
     add("--check-changed-days", action="store_true", help="do not check untouched days again")
     add("--keep-going", action="store_true", help="record errors, but build every layer")
     add("--warn-only", **repeated, choices=layers, help="treat a layer's errors as warnings")
     add("--publish", nargs="?", const="", metavar="PREFIX", help="publish what passed its gate")
 
-    add = command(_freshness, "--sources", "--source")
-    add("--as-of", type=datetime.fromisoformat, help="the check time in UTC; default: now")
+    add = command(_freshness, inputs, moment, output)
     add("--warn-hours", type=float, default=FreshnessLimits.warn_after / timedelta(hours=1))
     add("--error-hours", type=float, default=FreshnessLimits.error_after / timedelta(hours=1))
 
-    command(_lookups, *places)
-    command(_quarantine, *places)
-    command(_unused, "--target", "--layer")
+    command(_lookups, inputs, lake)
+    command(_quarantine, inputs, lake, output)
+    command(_repair, inputs, lake, days, output)
+    command(_relabel, inputs, lake, output)
+    command(_audit, lake, days, years, output)
+    command(_unused, lake)
 
-    add = command(_stream, *places)
+    add = command(_stream, inputs, lake)
     add("job", choices=_STREAMS)
     add("--files-per-batch", type=int)
     add("--interval", help="keep running, such as every '5 minutes'; default: catch up and stop")
 
-    add = command(_query, "--sources")
-    add("name", choices=sorted(_QUERIES), metavar="name", help="one of: %(choices)s")
-    add("--output", help=f"write all rows to this new folder instead of showing {_SHOWN_ROWS}")
+    either = inputs | lake
+    either |= {
+        o: {**either[o], "required": False, "default": ""} for o in ("--sources", "--target")
+    }
+    add = command(_query, either, days, years, moment, output)
+    add("name", help=f"one of: {', '.join(sorted(_QUERIES))}")
     return parser
 
 
@@ -199,6 +294,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     try:
         return 0 if args.run(spark or _session(args), args) else 1
-    except ValueError as refusal:
+    except (ValueError, FileNotFoundError) as refusal:
         print(f"tierforge: {refusal}", file=sys.stderr)
         return 2

@@ -73,7 +73,7 @@ def country_models_sql(
         FROM cells)"""
 
 
-def _coverage_sql(first_year: int, last_year: int) -> str:
+def coverage_sql(first_year: int, last_year: int) -> str:
     return f"""
     SELECT indicator_id, column_name, description, year, count(*) AS countries_expected,
            count(value) AS countries_with_value, count(*) - count(value) AS countries_missing,
@@ -88,7 +88,7 @@ def _coverage_sql(first_year: int, last_year: int) -> str:
 
 
 COUNTRY_MODELS = f"""{country_models_sql()},
-    coverage AS ({_coverage_sql(2020, 2024)}),
+    coverage AS ({coverage_sql(2020, 2024)}),
     shortfalls AS (
         SELECT indicator_id, year, coverage_pct, min_coverage_pct, countries_missing
         FROM coverage WHERE in_reference_window AND coverage_pct < min_coverage_pct),
@@ -157,7 +157,7 @@ POPULATION_MISMATCHES_SQL = f"{_WITH} FROM population_gaps"
 
 COVERAGE_REPORT_SQL = f"""{_WITH}
 SELECT indicator_id, year, coverage_pct, min_coverage_pct, countries_missing, status
-FROM ({_coverage_sql(2016, 2025)}) ORDER BY 1, 2 NULLS LAST"""
+FROM ({coverage_sql(2016, 2025)}) ORDER BY 1, 2 NULLS LAST"""
 
 MISSING_COUNTRY_CODES_SQL = """
 SELECT dt, ingested_at, name_common, alpha_2, numeric_code, iso_status

@@ -15,6 +15,7 @@ from tierforge.operators.cleaning import classify, keep_valid_rows, standardize
 from tierforge.operators.joins import join_dimension
 from tierforge.operators.reconcile import apply_crosswalk, reconcile_sources, resolve_attributes
 from tierforge.operators.summaries import summarize
+from tierforge.session import materialize
 from tierforge.sources.lake import GOLD, SILVER, TableSpec
 from tierforge.sources.staging import StagingModel
 
@@ -168,11 +169,11 @@ def fct_country_indicators_yearly(
         ["country_key", "world_bank_iso3"],
         renames={"world_bank_iso3": "country_iso3"},
     )
-    yearly = panel.densify(
-        panel.build_grid(members, panel.distinct_periods(indicators, "year")),
-        panel.pivot_by_catalog(indicators, cell, "indicator_id", "value", catalog.ids_by_column),
-        cell,
-    ).select(
+    wide = panel.pivot_by_catalog(indicators, cell, "indicator_id", "value", catalog.ids_by_column)
+    # Stored, so that the long table is read once although both the grid and its cells need it.
+    wide = materialize(wide, "indicator-cells")
+    grid = panel.build_grid(members, panel.distinct_periods(wide, "year"))
+    yearly = panel.densify(grid, wide, cell).select(
         "country_key",
         "year",
         *catalog.columns,
@@ -211,3 +212,10 @@ def dq_indicator_coverage(
         catalog.attribute("min_coverage_pct", column_name),
     )
     return grade_coverage(coverage, window)
+
+
+def coverage_report(coverage: DataFrame) -> DataFrame:
+    """The main columns of ``dq_indicator_coverage``, by indicator and year."""
+    return coverage.select(
+        "indicator_id", "year", "coverage_pct", "min_coverage_pct", "countries_missing", "status"
+    ).orderBy("indicator_id", F.asc_nulls_last("year"))

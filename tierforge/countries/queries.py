@@ -9,14 +9,14 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tierforge.countries import checks, indicators, models, registries
 from tierforge.countries.catalog import CoverageWindow, IndicatorCatalog
 from tierforge.operators.cleaning import lists_as_text
 from tierforge.quality.checks import Unique, of_kind
 from tierforge.quality.report import offending_values
-from tierforge.sources import Lake, Sources
+from tierforge.session import materialize
+from tierforge.sources import Inputs, Lake, Sources
 from tierforge.sources.lake import TableSpec
 
 RUN_DATE = date(2026, 2, 1)
@@ -29,11 +29,11 @@ class CountryData:
     """The domain's inputs in a folder, and its models over them, computed on demand."""
 
     spark: SparkSession
-    data_dir: str
+    inputs: Inputs
 
     @cached_property
     def sources(self) -> Sources:
-        return Sources(self.spark, self.data_dir)
+        return Sources.of(self.spark, self.inputs)
 
     @cached_property
     def catalog(self) -> IndicatorCatalog:
@@ -68,72 +68,69 @@ def _stored(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return lists_as_text(Lake.scratch(rows.sparkSession).table(spec).replace(rows).read())
 
 
-def stg_rest_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_rest_countries(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The newest rest snapshot without territories that have no code, through its view."""
-    return lists_as_text(models.STG_REST_COUNTRIES.publish(Sources(spark, data_dir)))
+    return lists_as_text(models.STG_REST_COUNTRIES.publish(Sources.of(spark, inputs)))
 
 
-def stg_world_bank_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_world_bank_countries(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The newest bank snapshot without regional and income aggregates, through its view."""
-    return models.STG_WORLD_BANK_COUNTRIES.publish(Sources(spark, data_dir))
+    return models.STG_WORLD_BANK_COUNTRIES.publish(Sources.of(spark, inputs))
 
 
-def stg_world_bank_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_world_bank_indicators(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The newest indicator snapshot for real countries, through its view."""
-    return models.STG_WORLD_BANK_INDICATORS.publish(Sources(spark, data_dir))
+    return models.STG_WORLD_BANK_INDICATORS.publish(Sources.of(spark, inputs))
 
 
-def int_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+def int_countries(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Store the two registries reconciled through the crosswalk, and return the table."""
-    return _stored(CountryData(spark, data_dir).countries, models.INT_COUNTRIES)
+    return _stored(CountryData(spark, inputs).countries, models.INT_COUNTRIES)
 
 
-def dim_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_country(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Store the country dimension and return it."""
-    return _stored(models.dim_country(CountryData(spark, data_dir).countries), models.DIM_COUNTRY)
+    return _stored(models.dim_country(CountryData(spark, inputs).countries), models.DIM_COUNTRY)
 
 
-def country_list_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_list_bridge(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each country's currencies, languages and time zones as weighted rows."""
     # Only the rest registry has lists, and its code is the key of every country that it knows.
-    rest = CountryData(spark, data_dir).rest
+    rest = CountryData(spark, inputs).rest
     return models.country_list_bridge(rest.withColumnRenamed("alpha_3", "country_key"))
 
 
-def fct_country_indicators_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
+def fct_country_indicators_yearly(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Store the complete country-by-year panel of indicators and return it."""
-    return _stored(CountryData(spark, data_dir).yearly, models.FCT_COUNTRY_INDICATORS_YEARLY)
+    return _stored(CountryData(spark, inputs).yearly, models.FCT_COUNTRY_INDICATORS_YEARLY)
 
 
 def dq_indicator_coverage(
-    spark: SparkSession, data_dir: str, window: CoverageWindow = GRADED_YEARS
+    spark: SparkSession, inputs: Inputs, window: CoverageWindow = GRADED_YEARS
 ) -> DataFrame:
     """Each indicator's coverage per year, straight from the raw tables and without storing one."""
-    data = CountryData(spark, data_dir)
+    data = CountryData(spark, inputs)
     return models.dq_indicator_coverage(data.yearly, data.catalog, window)
 
 
 def coverage_report(
-    spark: SparkSession, data_dir: str, window: CoverageWindow = REPORTED_YEARS
+    spark: SparkSession, inputs: Inputs, window: CoverageWindow = REPORTED_YEARS
 ) -> DataFrame:
     """Each indicator's graded coverage per year, in order."""
-    coverage = dq_indicator_coverage(spark, data_dir, window).select(
-        "indicator_id", "year", "coverage_pct", "min_coverage_pct", "countries_missing", "status"
-    )
-    return coverage.orderBy("indicator_id", F.asc_nulls_last("year"))
+    return models.coverage_report(dq_indicator_coverage(spark, inputs, window))
 
 
-def check_required_country_code(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_required_country_code(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The rest rows of any snapshot that lack a code although their status promises one."""
-    tables = {"rest_countries": Sources(spark, data_dir).read("rest_countries")}
+    tables = {"rest_countries": Sources.of(spark, inputs).read("rest_countries")}
     return checks.CODE_REQUIRED.violations(tables).select(
         "dt", "ingested_at", "name_common", "alpha_2", "numeric_code", "iso_status"
     )
 
 
-def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_unique_keys(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The codes that repeat in either staged registry or after reconciling them."""
-    data = CountryData(spark, data_dir)
+    data = CountryData(spark, inputs)
     tables = {
         models.STG_REST_COUNTRIES.name: data.rest,
         models.STG_WORLD_BANK_COUNTRIES.name: data.bank,
@@ -142,110 +139,112 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return offending_values(of_kind(Unique, checks.SILVER_CHECKS), tables, "key_value")
 
 
-def assert_one_row_per_country_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def assert_one_row_per_country_year(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The countries and years with several rows in the yearly table."""
-    return checks.repeated_country_years(CountryData(spark, data_dir).yearly)
+    return checks.repeated_country_years(CountryData(spark, inputs).yearly)
 
 
-def assert_indicator_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+def assert_indicator_ranges(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The country-years that hold an impossible indicator value."""
-    return checks.impossible_indicators(CountryData(spark, data_dir).yearly)
+    return checks.impossible_indicators(CountryData(spark, inputs).yearly)
 
 
 def assert_indicator_coverage(
-    spark: SparkSession, data_dir: str, window: CoverageWindow = GRADED_YEARS
+    spark: SparkSession, inputs: Inputs, window: CoverageWindow = GRADED_YEARS
 ) -> DataFrame:
     """The indicators and graded years whose coverage is below the catalog's minimum."""
-    return checks.coverage_shortfalls(dq_indicator_coverage(spark, data_dir, window))
+    return checks.coverage_shortfalls(dq_indicator_coverage(spark, inputs, window))
 
 
-def assert_countries_matched(spark: SparkSession, data_dir: str) -> DataFrame:
+def assert_countries_matched(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The bank countries without a match and without a documented exception."""
-    return checks.unmatched_bank_countries(CountryData(spark, data_dir).countries)
+    return checks.unmatched_bank_countries(CountryData(spark, inputs).countries)
 
 
-def assert_population_consistent(spark: SparkSession, data_dir: str) -> DataFrame:
+def assert_population_consistent(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The countries whose two population figures differ by more than a quarter."""
-    data = CountryData(spark, data_dir)
-    return checks.population_mismatches(data.yearly, models.dim_country(data.countries))
+    data = CountryData(spark, inputs)
+    countries = materialize(data.countries, "countries")
+    yearly = models.fct_country_indicators_yearly(countries, data.indicators, data.catalog)
+    return checks.population_mismatches(yearly, models.dim_country(countries))
 
 
-def latest_indicator_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_indicator_values(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each country's most recent value of every indicator."""
-    data = CountryData(spark, data_dir)
+    data = CountryData(spark, inputs)
     return indicators.latest_values(data.indicators, data.catalog)
 
 
-def indicator_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+def indicator_gap_fill(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each country's indicator series, with the years between published values interpolated."""
-    data = CountryData(spark, data_dir)
+    data = CountryData(spark, inputs)
     return indicators.continuous_series(data.indicators, data.catalog)
 
 
 def indicator_trend_nowcast(
-    spark: SparkSession, data_dir: str, through_year: int = RUN_DATE.year
+    spark: SparkSession, inputs: Inputs, through_year: int = RUN_DATE.year
 ) -> DataFrame:
     """Estimates for the years not yet published, from each series' recent trend."""
-    data = CountryData(spark, data_dir)
+    data = CountryData(spark, inputs)
     return indicators.trend_nowcast(data.indicators, data.catalog, through_year)
 
 
-def approx_indicator_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_indicator_quantiles(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The estimated spread of each indicator over the countries, per year."""
-    data = CountryData(spark, data_dir)
+    data = CountryData(spark, inputs)
     return indicators.yearly_spread(data.indicators, data.catalog)
 
 
 def missing_indicator_cells(
-    spark: SparkSession, data_dir: str, window: CoverageWindow = GRADED_YEARS
+    spark: SparkSession, inputs: Inputs, window: CoverageWindow = GRADED_YEARS
 ) -> DataFrame:
     """The countries behind each coverage shortfall, and whether a row came without a value."""
-    data = CountryData(spark, data_dir)
+    data = CountryData(spark, inputs)
     return indicators.missing_cells(data.indicators, data.bank, data.catalog, window)
 
 
-def country_group_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_group_indicators(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The indicators per bank region, income level and year, weighted by population."""
-    data = CountryData(spark, data_dir)
+    data = CountryData(spark, inputs)
     newest_bank = data.sources.read_newest("world_bank_countries")
     return indicators.group_totals(data.indicators, newest_bank, data.catalog)
 
 
-def indicator_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def indicator_revisions(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The values published, revised or withdrawn from each snapshot to the next."""
-    return indicators.revisions(Sources(spark, data_dir).read("world_bank_indicators"))
+    return indicators.revisions(Sources.of(spark, inputs).read("world_bank_indicators"))
 
 
-def coverage_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_by_snapshot(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How each indicator's coverage of each year grew from snapshot to snapshot."""
-    data = CountryData(spark, data_dir)
+    data = CountryData(spark, inputs)
     raw = map(data.sources.read, ["world_bank_indicators", "world_bank_countries"])
     return indicators.coverage_history(*raw, data.catalog)
 
 
-def country_registry_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_registry_changes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The countries added, removed or altered from each rest snapshot to the next."""
-    return registries.registry_changes(Sources(spark, data_dir).read("rest_countries"))
+    return registries.registry_changes(Sources.of(spark, inputs).read("rest_countries"))
 
 
-def country_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_attribute_conflicts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Where matched registries disagree on a name, short code or capital."""
-    data = CountryData(spark, data_dir)
+    data = CountryData(spark, inputs)
     return registries.attribute_conflicts(data.bank, data.rest, data.crosswalk)
 
 
-def crosswalk_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def crosswalk_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """What each crosswalk rule does today, exposing stale, dangling and colliding ones."""
-    data = CountryData(spark, data_dir)
+    data = CountryData(spark, inputs)
     return registries.rule_outcomes(data.bank, data.rest, data.crosswalk)
 
 
-def crosswalk_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def crosswalk_candidates(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Proposed crosswalk rules: unmatched countries with near names or one short code."""
-    return registries.rule_candidates(CountryData(spark, data_dir).countries)
+    return registries.rule_candidates(CountryData(spark, inputs).countries)
 
 
-def country_code_families(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_code_families(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The groups of codes that have stood for one country in any snapshot."""
     names = ["world_bank_countries", "rest_countries", "country_code_crosswalk"]
-    return registries.code_families(*map(Sources(spark, data_dir).read, names))
+    return registries.code_families(*map(Sources.of(spark, inputs).read, names))

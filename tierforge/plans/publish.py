@@ -1,4 +1,4 @@
-"""Publishing every model under its name in its layer's catalog schema."""
+"""Publishing every model under its name, with its description, in its layer's catalog schema."""
 
 from collections.abc import Collection
 from dataclasses import dataclass
@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from tierforge.operators.cleaning import union_all
 from tierforge.plans import countries, weather
+from tierforge.plans.descriptions import DESCRIPTIONS
 from tierforge.plans.domains import DOMAINS
 from tierforge.sources import Lake, Sources
 from tierforge.sources.catalog import LayerCatalog
 from tierforge.sources.lake import SILVER
+from tierforge.sources.tables import BUCKET_COLUMN
 
 _VIEWS = {weather.DOMAIN: weather.STAGING, countries.DOMAIN: countries.STAGING}
 _TABLES = {weather.DOMAIN: weather.TABLES, countries.DOMAIN: countries.TABLES}
@@ -38,10 +40,12 @@ def publish_lake(
     catalog, entries = LayerCatalog(lake, prefix), []
     for domain in domains:
         for view in _VIEWS[domain]:
-            name = catalog.publish_query(view.view_sql(sources), SILVER, view.name)
+            about = DESCRIPTIONS[view.name]
+            name = catalog.publish_query(view.view_sql(sources), SILVER, view.name, about)
             entries.append(Published(catalog.schema_name(SILVER), view.name, "view", name))
         for spec in _TABLES[domain]:
-            name = catalog.publish_to_layer(lake.table(spec), spec.layer, spec.name)
+            about = DESCRIPTIONS[spec.name]
+            name = catalog.publish_to_layer(lake.table(spec), spec.layer, spec.name, about)
             entries.append(Published(catalog.schema_name(spec.layer), spec.name, "table", name))
     return entries
 
@@ -58,3 +62,32 @@ def published_row_counts(spark: SparkSession, entries: list[Published]) -> DataF
         for entry in entries
     )
     return union_all(*counts)
+
+
+def data_dictionary(spark: SparkSession, entries: list[Published]) -> DataFrame:
+    """Every published column with its descriptions, as the catalog has them, and its null count.
+
+    Each table is scanned once. The column that only names a storage bucket is left out.
+    """
+
+    def describe(entry: Published) -> DataFrame:
+        about = spark.catalog.getTable(entry.identifier).description
+        columns = [
+            F.struct(
+                F.lit(column.name).alias("column_name"),
+                F.lit(about).cast("string").alias("table_description"),
+                F.lit(column.description).cast("string").alias("column_description"),
+                F.count("*").alias("row_count"),
+                F.count_if(F.col(column.name).isNull()).alias("null_count"),
+            )
+            for column in spark.catalog.listColumns(entry.identifier)
+            if column.name != BUCKET_COLUMN
+        ]
+        counted = spark.table(entry.identifier).agg(F.array(columns).alias("columns"))
+        return counted.select(
+            F.lit(entry.schema_name).alias("schema_name"),
+            F.lit(entry.table_name).alias("table_name"),
+            F.inline("columns"),
+        )
+
+    return union_all(*map(describe, entries))

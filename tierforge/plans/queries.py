@@ -16,12 +16,12 @@ from tierforge.countries.queries import GRADED_YEARS
 from tierforge.plans import countries, monitoring, weather
 from tierforge.plans.domains import build_domains
 from tierforge.plans.layers import Gate, build_summary
-from tierforge.plans.publish import publish_lake, published_row_counts
+from tierforge.plans.publish import Published, data_dictionary, publish_lake, published_row_counts
 from tierforge.plans.quarantine import load_with_quarantine
 from tierforge.quality.checks import AcceptedValues, Check, Relationships, of_kind
 from tierforge.quality.report import offending_values, quality_report
 from tierforge.session import materialize, run_together
-from tierforge.sources import Lake, Sources
+from tierforge.sources import Inputs, Lake, Sources
 from tierforge.sources.lake import BRONZE, SILVER
 from tierforge.sources.schemas import INPUTS
 from tierforge.weather import checks as weather_checks
@@ -31,43 +31,43 @@ CHECK_TIME = datetime(2026, 2, 2, 12)
 _RECORD_ONLY = Gate(stop_on_error=False)
 
 
-def weather_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_build(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Build the weather domain, recording failed checks, and return the stored daily summary."""
     lake = Lake.scratch(spark)
-    weather.build_weather(Sources(spark, data_dir), lake, gate=_RECORD_ONLY)
+    weather.build_weather(Sources.of(spark, inputs), lake, gate=_RECORD_ONLY)
     return lake.table(weather_models.FCT_WEATHER_DAILY).read()
 
 
-def int_weather_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+def int_weather_hourly(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Store the last-ingested reading per city and time by day, and return the table."""
-    return weather.load_hourly(Sources(spark, data_dir), Lake.scratch(spark)).read()
+    return weather.load_hourly(Sources.of(spark, inputs), Lake.scratch(spark)).read()
 
 
-def dim_city(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_city(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Store every city as its newest snapshot lists it, and return the dimension."""
-    return weather.load_cities(Sources(spark, data_dir), Lake.scratch(spark)).read()
+    return weather.load_cities(Sources.of(spark, inputs), Lake.scratch(spark)).read()
 
 
-def weather_quarantine_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_quarantine_load(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Load the sound readings, quarantine the others, and count each day's rows by outcome."""
-    return load_with_quarantine(Sources(spark, data_dir), Lake.scratch(spark))
+    return load_with_quarantine(Sources.of(spark, inputs), Lake.scratch(spark))
 
 
 def countries_build(
-    spark: SparkSession, data_dir: str, window: CoverageWindow = GRADED_YEARS
+    spark: SparkSession, inputs: Inputs, window: CoverageWindow = GRADED_YEARS
 ) -> DataFrame:
     """Build the countries domain, recording failed checks, and return the stored coverage."""
     lake = Lake.scratch(spark)
-    countries.build_countries(Sources(spark, data_dir), lake, window, _RECORD_ONLY)
+    countries.build_countries(Sources.of(spark, inputs), lake, window, _RECORD_ONLY)
     return lake.table(country_models.DQ_INDICATOR_COVERAGE).read()
 
 
 def build_all_domains(
-    spark: SparkSession, data_dir: str, window: CoverageWindow = GRADED_YEARS
+    spark: SparkSession, inputs: Inputs, window: CoverageWindow = GRADED_YEARS
 ) -> DataFrame:
     """Build both domains behind their gates and report each layer. Countries fail only in gold."""
     results = build_domains(
-        Sources(spark, data_dir),
+        Sources.of(spark, inputs),
         Lake.scratch(spark),
         coverage_window=window,
         gates={countries.DOMAIN: Gate(warn_only=(BRONZE, SILVER))},
@@ -76,10 +76,23 @@ def build_all_domains(
 
 
 def publish_layers(
-    spark: SparkSession, data_dir: str, prefix: str = "dev_", window: CoverageWindow = GRADED_YEARS
+    spark: SparkSession, inputs: Inputs, prefix: str = "dev_", window: CoverageWindow = GRADED_YEARS
 ) -> DataFrame:
     """Store and publish every model, and count the rows found under each published name."""
-    sources, lake = Sources(spark, data_dir), Lake.scratch(spark)
+    return published_row_counts(spark, _build_and_publish(spark, inputs, prefix, window))
+
+
+def lake_data_dictionary(
+    spark: SparkSession, inputs: Inputs, prefix: str = "dev_", window: CoverageWindow = GRADED_YEARS
+) -> DataFrame:
+    """Store and publish every model, and list each column's meaning and how often it is null."""
+    return data_dictionary(spark, _build_and_publish(spark, inputs, prefix, window))
+
+
+def _build_and_publish(
+    spark: SparkSession, inputs: Inputs, prefix: str, window: CoverageWindow
+) -> list[Published]:
+    sources, lake = Sources.of(spark, inputs), Lake.scratch(spark)
     run_together(
         spark,
         partial(weather.refresh_weather, sources, lake),
@@ -87,37 +100,39 @@ def publish_layers(
         partial(weather.load_codes, sources, lake),
         partial(countries.replace_country_tables, sources, lake, window),
     )
-    return published_row_counts(spark, publish_lake(sources, lake, prefix))
+    return publish_lake(sources, lake, prefix)
 
 
-def source_freshness(spark: SparkSession, data_dir: str, as_of: datetime = CHECK_TIME) -> DataFrame:
+def source_freshness(
+    spark: SparkSession, inputs: Inputs, as_of: datetime = CHECK_TIME
+) -> DataFrame:
     """Grade how long before ``as_of`` each raw table was last loaded."""
-    return monitoring.check_freshness(Sources(spark, data_dir), as_of).report
+    return monitoring.check_freshness(Sources.of(spark, inputs), as_of).report
 
 
-def source_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_volume_check(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Grade the size of each raw table's daily loads against the loads before them."""
-    return monitoring.load_volumes(Sources(spark, data_dir))
+    return monitoring.load_volumes(Sources.of(spark, inputs))
 
 
-def approx_source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_source_profile(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Count the nulls and estimate the distinct values of the two large raw tables' columns."""
-    sources = Sources(spark, data_dir)
+    sources = Sources.of(spark, inputs)
     return monitoring.column_profiles(sources, "weather_hourly", "world_bank_indicators")
 
 
-def source_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_checks(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Report every declared check on the raw tables and lookups."""
-    sources = Sources(spark, data_dir)
+    sources = Sources.of(spark, inputs)
     checks = [*weather_checks.BRONZE_CHECKS, *country_checks.BRONZE_CHECKS]
     return quality_report(checks, {name: sources.read(name) for name in INPUTS})
 
 
 def weather_model_checks(
-    spark: SparkSession, data_dir: str, extra_checks: Sequence[Check] = ()
+    spark: SparkSession, inputs: Inputs, extra_checks: Sequence[Check] = ()
 ) -> DataFrame:
     """Report every declared check on the weather models, and any others, without a lake."""
-    sources = Sources(spark, data_dir)
+    sources = Sources.of(spark, inputs)
     codes, locations = sources.read("weather_codes"), weather_models.STG_LOCATIONS.read(sources)
     staged = weather_models.STG_WEATHER_HOURLY.read(sources)
     locations, hourly = run_together(
@@ -137,16 +152,18 @@ def weather_model_checks(
 
 
 def country_model_checks(
-    spark: SparkSession, data_dir: str, window: CoverageWindow = GRADED_YEARS
+    spark: SparkSession, inputs: Inputs, window: CoverageWindow = GRADED_YEARS
 ) -> DataFrame:
     """Report every declared check on the country models."""
-    tables = countries.replace_country_tables(Sources(spark, data_dir), Lake.scratch(spark), window)
+    tables = countries.replace_country_tables(
+        Sources.of(spark, inputs), Lake.scratch(spark), window
+    )
     return quality_report([*country_checks.SILVER_CHECKS, *country_checks.GOLD_CHECKS], tables)
 
 
-def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_accepted_values(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List the city regions and code statuses that are outside their accepted lists."""
-    sources = Sources(spark, data_dir)
+    sources = Sources.of(spark, inputs)
     tables = {
         "dim_city": weather_models.dim_city(weather_models.STG_LOCATIONS.read(sources)),
         "rest_countries": sources.read("rest_countries"),
@@ -155,9 +172,9 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return offending_values(checks, tables, "bad_value")
 
 
-def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_relationships(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List the cities, weather codes and indicators that facts name and their parents lack."""
-    sources = Sources(spark, data_dir)
+    sources = Sources.of(spark, inputs)
     hourly = weather_models.readings(weather_models.STG_WEATHER_HOURLY.read(sources))
     locations = weather_models.STG_LOCATIONS.read(sources)
     tables = {name: sources.read(name) for name in INPUTS} | {

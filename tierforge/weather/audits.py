@@ -79,7 +79,8 @@ def lookback_drift(
 def backfill_windows(drift: DataFrame) -> DataFrame:
     """The fewest unbroken ranges of ``dt`` that hold the readings of a ``lookback_drift``.
 
-    Run them oldest first, since a later merge overwrites an earlier one.
+    Load them with ``plans.repair_weather``, in any order. An ordinary backfill would also overwrite
+    revisions that were filed under days outside the ranges.
     """
     counts = {f"{kind}_readings": F.count_if(F.col("problem") == kind) for kind in _DRIFT_KINDS}
     days = summarize(drift.withColumn("day", F.to_date("backfill_dt")), ["day"], counts)

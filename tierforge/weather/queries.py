@@ -8,166 +8,166 @@ from tierforge.functions.conditions import out_of_bounds
 from tierforge.operators.joins import groups_with
 from tierforge.operators.sketches import distinct_growth
 from tierforge.quality import violations
-from tierforge.sources import Sources
+from tierforge.sources import Inputs, Sources
 from tierforge.weather import audits, checks, models, reports, sites
 
 FIRST_DAY, LAST_DAY = date(2025, 12, 22), date(2026, 2, 1)
 LAST_FULL_LOAD = datetime(2026, 1, 25)
 
 
-def _input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return Sources(spark, data_dir).read(name)
+def _input(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
+    return Sources.of(spark, inputs).read(name)
 
 
-def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.STG_WEATHER_HOURLY.read(Sources(spark, data_dir))
+def _staged(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    return models.STG_WEATHER_HOURLY.read(Sources.of(spark, inputs))
 
 
-def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.readings(_staged(spark, data_dir))
+def _readings(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    return models.readings_by_day(_staged(spark, inputs))
 
 
-def _cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.dim_city(models.STG_LOCATIONS.read(Sources(spark, data_dir)))
+def _cities(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    return models.dim_city(models.STG_LOCATIONS.read(Sources.of(spark, inputs)))
 
 
-def stg_weather_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_weather_hourly(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The raw readings, read through a view whose column names carry their units."""
-    return models.STG_WEATHER_HOURLY.publish(Sources(spark, data_dir))
+    return models.STG_WEATHER_HOURLY.publish(Sources.of(spark, inputs))
 
 
-def stg_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_locations(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every city ever listed, as its newest snapshot has it, read through its view."""
-    return models.STG_LOCATIONS.publish(Sources(spark, data_dir))
+    return models.STG_LOCATIONS.publish(Sources.of(spark, inputs))
 
 
-def fct_weather_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def fct_weather_daily(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The daily summary per city, straight from the raw readings and without storing a table."""
-    codes = _input(spark, data_dir, "weather_codes")
-    return models.fct_weather_daily(_readings(spark, data_dir), codes)
+    codes = _input(spark, inputs, "weather_codes")
+    return models.fct_weather_daily(_readings(spark, inputs), codes)
 
 
-def weather_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_report(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each listed city's daily high, rain and worst condition, newest day first."""
-    return reports.daily_report(fct_weather_daily(spark, data_dir), _cities(spark, data_dir))
+    return reports.daily_report(fct_weather_daily(spark, inputs), _cities(spark, inputs))
 
 
-def region_weather_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_weather_rollup(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The weather per week, by state, by region and for the whole network."""
-    daily = models.daily_measures(_readings(spark, data_dir))
-    return reports.weekly_rollup(daily, _cities(spark, data_dir))
+    daily = models.daily_measures(_readings(spark, inputs))
+    return reports.weekly_rollup(daily, _cities(spark, inputs))
 
 
-def city_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_history(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each city's versions of state, region and coordinates, with their validity ranges."""
-    return reports.city_versions(_input(spark, data_dir, "weather_locations"))
+    return reports.city_versions(_input(spark, inputs, "weather_locations"))
 
 
-def weather_daily_as_listed(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_daily_as_listed(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The daily summary with the state and region that each city had on that day."""
-    daily = fct_weather_daily(spark, data_dir)
-    return reports.daily_as_listed(daily, city_history(spark, data_dir))
+    daily = fct_weather_daily(spark, inputs)
+    return reports.daily_as_listed(daily, city_history(spark, inputs))
 
 
-def weather_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_spells(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each city's unbroken runs of wet and of dry days."""
-    return reports.spells(models.daily_measures(_readings(spark, data_dir)))
+    return reports.spells(models.daily_measures(_readings(spark, inputs)))
 
 
-def weather_hourly_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_hourly_gap_fill(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each city's temperatures on an hourly grid, with short gaps interpolated and marked."""
-    return reports.regular_temperatures(_staged(spark, data_dir))
+    return reports.regular_temperatures(_staged(spark, inputs))
 
 
-def approx_weather_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_weather_quantiles(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The estimated median and tails of each measure per city."""
-    return reports.measure_quantiles(_readings(spark, data_dir))
+    return reports.measure_quantiles(_readings(spark, inputs))
 
 
-def approx_reading_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_reading_growth(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """An estimate of the distinct readings in each day's load, and in all loads up to it."""
-    return distinct_growth(_staged(spark, data_dir), "dt", models.READING_KEY)
+    return distinct_growth(_staged(spark, inputs), "dt", models.READING_KEY)
 
 
-def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_not_null(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The raw readings that lack a required column, once per such column."""
-    raw = _input(spark, data_dir, "weather_hourly")
+    raw = _input(spark, inputs, "weather_hourly")
     return violations.check_not_null(raw, checks.REQUIRED_IN_RAW_READINGS)
 
 
-def assert_one_row_per_city_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def assert_one_row_per_city_hour(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The cities and times with several raw rows: what deduplication has to remove."""
-    return checks.repeated_city_hours(_input(spark, data_dir, "weather_hourly"))
+    return checks.repeated_city_hours(_input(spark, inputs, "weather_hourly"))
 
 
-def assert_weather_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+def assert_weather_ranges(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The deduplicated readings that hold a physically impossible value."""
     # Only a key with an impossible raw row can have an impossible reading.
     impossible = out_of_bounds(models.PHYSICAL_RANGES)
-    suspects = groups_with(_staged(spark, data_dir), models.READING_KEY, impossible)
-    codes = _input(spark, data_dir, "weather_codes")
+    suspects = groups_with(_staged(spark, inputs), models.READING_KEY, impossible)
+    codes = _input(spark, inputs, "weather_codes")
     return checks.impossible_readings(models.int_weather_hourly(suspects, codes))
 
 
 def assert_days_complete(
-    spark: SparkSession, data_dir: str, start: date = FIRST_DAY, end: date = LAST_DAY
+    spark: SparkSession, inputs: Inputs, start: date = FIRST_DAY, end: date = LAST_DAY
 ) -> DataFrame:
     """The days of a window without data, and its city-days without exactly 24 hours."""
-    return checks.incomplete_days(models.daily_hours(_staged(spark, data_dir)), start, end)
+    return checks.incomplete_days(models.daily_hours(_staged(spark, inputs)), start, end)
 
 
-def assert_newest_day_complete(spark: SparkSession, data_dir: str) -> DataFrame:
+def assert_newest_day_complete(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The cities that do not have exactly 24 hours on the newest day."""
-    return checks.incomplete_days(models.daily_hours(_staged(spark, data_dir)))
+    return checks.incomplete_days(models.daily_hours(_staged(spark, inputs)))
 
 
 def incremental_drift_audit(
-    spark: SparkSession, data_dir: str, last_full_load: datetime = LAST_FULL_LOAD
+    spark: SparkSession, inputs: Inputs, last_full_load: datetime = LAST_FULL_LOAD
 ) -> DataFrame:
     """The readings that a lookback run misses or leaves stale, with the day to backfill."""
-    return audits.lookback_drift(_staged(spark, data_dir), last_full_load)
+    return audits.lookback_drift(_staged(spark, inputs), last_full_load)
 
 
 def weather_backfill_plan(
-    spark: SparkSession, data_dir: str, last_full_load: datetime = LAST_FULL_LOAD
+    spark: SparkSession, inputs: Inputs, last_full_load: datetime = LAST_FULL_LOAD
 ) -> DataFrame:
-    """The date ranges to backfill in order to repair what a lookback run leaves behind."""
-    return audits.backfill_windows(incremental_drift_audit(spark, data_dir, last_full_load))
+    """The date ranges over which a repair run mends what a lookback run leaves behind."""
+    return audits.backfill_windows(incremental_drift_audit(spark, inputs, last_full_load))
 
 
-def city_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_name_variants(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The unlisted city names among the readings, with the listed name that each may mean."""
-    locations = _input(spark, data_dir, "weather_locations")
-    return audits.misspelt_cities(_staged(spark, data_dir), locations)
+    locations = _input(spark, inputs, "weather_locations")
+    return audits.misspelt_cities(_staged(spark, inputs), locations)
 
 
-def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_arrival_profile(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How many days readings take to arrive and to settle."""
-    return audits.arrival_delays(_staged(spark, data_dir))
+    return audits.arrival_delays(_staged(spark, inputs))
 
 
-def weather_reingestion_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_reingestion_changes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """What repeated loads did to each reading."""
-    return audits.reingestion_changes(_staged(spark, data_dir))
+    return audits.reingestion_changes(_staged(spark, inputs))
 
 
-def city_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_day_gaps(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The expected days on which a monitored city is absent or lacks hours."""
-    locations = _input(spark, data_dir, "weather_locations")
-    return audits.incomplete_city_days(_staged(spark, data_dir), locations)
+    locations = _input(spark, inputs, "weather_locations")
+    return audits.incomplete_city_days(_staged(spark, inputs), locations)
 
 
-def weather_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_outages(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each city's unbroken runs of missing hours."""
-    return audits.outages(_staged(spark, data_dir))
+    return audits.outages(_staged(spark, inputs))
 
 
-def weather_measure_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_measure_coverage(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Per region, day and measure, the share of readings that have a value."""
-    return audits.measure_coverage(_readings(spark, data_dir), _cities(spark, data_dir))
+    return audits.measure_coverage(_readings(spark, inputs), _cities(spark, inputs))
 
 
-def city_site_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_site_groups(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The groups of city names that report from one place."""
-    sources = Sources(spark, data_dir)
+    sources = Sources.of(spark, inputs)
     return sites.site_groups(sources.read("weather_hourly"), sources.read("weather_locations"))
