@@ -4,6 +4,8 @@ Statistics and verdicts are built-in Spark expressions over whole texts, with no
 search for rules runs elsewhere, on the statistics of a bounded sample of labelled documents.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,18 @@ _RATIOS = {
 FEATURES = (*_RATIOS, "n_words")
 
 
+@dataclass(frozen=True)
+class BaseRules:
+    """What a document needs whatever the labels say: enough words, and few of them repeats."""
+
+    min_words: int = 20
+    max_repeat_percent: int = 30
+
+    def failed(self) -> Column:
+        words, repeats = F.col("n_words"), F.col("n_repeat_words")
+        return (words < self.min_words) | (100 * repeats > self.max_repeat_percent * words)
+
+
 def text_statistics(docs: DataFrame) -> DataFrame:
     """One row per input row: ``doc_id``, these counts, and the ratios in ``FEATURES``.
 
@@ -67,17 +81,22 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
 
 def learn_quality_rules(
-    statistics: DataFrame, labels: DataFrame, max_examples: int = 30_000, seed: int = 7
+    statistics: DataFrame,
+    labels: DataFrame,
+    base: BaseRules = BaseRules(),
+    max_examples: int = 30_000,
+    seed: int = 7,
 ) -> DecisionList:
     """Learn which documents to keep, from ``labels``: ``doc_id`` and ``quality`` (0 is bad).
 
-    At most ``max_examples`` labelled documents are used, chosen by hash. Null ids and null labels
-    teach nothing, repeated rows count once, and of conflicting labels the worst holds. Without
-    any label, the list keeps everything.
+    The list decides only on documents that pass the ``base`` rules, so it learns from those: at
+    most ``max_examples`` of them, chosen by hash. Null ids and null labels teach nothing, repeated
+    rows count once, and of conflicting labels the worst holds. Without any label, it keeps all.
     """
     known = labels.where(F.col("quality").isNotNull()).groupBy("doc_id")
     known = known.agg((F.min(F.col("quality").cast("double")) > 0).alias("good"))
-    examples = join_dimension(statistics.select("doc_id", *FEATURES).distinct(), known, ["doc_id"])
+    undecided = statistics.where(~base.failed()).select("doc_id", *FEATURES).distinct()
+    examples = join_dimension(undecided, known, ["doc_id"])
     draw = F.xxhash64(F.lit(seed), "doc_id", *FEATURES) / 2.0**64 + 0.5
     # Thinning first spares the final task from receiving a full sample of every partition.
     rate = 1.2 * max_examples / max(examples.count(), 1)
@@ -87,16 +106,14 @@ def learn_quality_rules(
 
 
 def judge_quality(
-    statistics: DataFrame, rules: DecisionList, min_words: int = 20, max_repeat_percent: int = 30
+    statistics: DataFrame, rules: DecisionList, base: BaseRules = BaseRules()
 ) -> DataFrame:
     """Add ``base_failed``, ``kept`` and ``rule`` (the learned rule that applies, or null).
 
-    A document fails the base rules if it has fewer than ``min_words`` words, as a null or empty
-    one has, or if more than ``max_repeat_percent`` of them are repeats. It is kept if it passes
-    them and the learned ``rules``. The three replace any columns of those names.
+    A document is kept if it passes the ``base`` rules, which a null or empty one does not, and the
+    learned ``rules``. The three replace any columns of those names.
     """
-    words, repeats = F.col("n_words"), F.col("n_repeat_words")
-    failed = (words < min_words) | (100 * repeats > max_repeat_percent * words)
+    failed = base.failed()
     return statistics.withColumns(
         {"base_failed": failed, "kept": ~failed & rules.verdict(), "rule": rules.deciding_rule()}
     )
