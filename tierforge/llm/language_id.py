@@ -16,11 +16,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierforge.llm.arrays import list_column, owners_of, run_starts
 from tierforge.llm.batches import Columns, map_chunks, map_groups, text_function
+from tierforge.llm.sampling import least_draws, thin
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -107,14 +108,9 @@ def fit_language_model(
     spark = labelled.sparkSession
     usable = F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     rows = labelled.where(usable).select(F.col("lang").cast("string"), "text")
-    census = rows.groupBy("lang").agg(F.count("*"), F.approx_count_distinct("text"))
-    census = census.limit(MAX_LANGUAGES + 1).collect()
-    if len(census) > MAX_LANGUAGES:
-        raise ValueError(f"More than {MAX_LANGUAGES} languages are labelled")
-
-    idf = _inverse_frequencies(rows, sum(count for _, count, _ in census))
-    rates = {lang: 1.2 * sample_per_language / distinct for lang, _, distinct in census}
-    sample = _sampled_vectors(rows, idf, rates, sample_per_language)
+    few = thin(rows, "lang", F.xxhash64("text"), sample_per_language, MAX_LANGUAGES)
+    idf = _inverse_frequencies(rows)
+    sample = least_draws(_vectorized(few, idf), "lang", sample_per_language)
     cluster = partial(_cluster, centroids_per_language)
     found = map_groups(sample, "lang", cluster, "lang string, centroid binary").collect()
     found = sorted((lang, bytes(centroid)) for lang, centroid in found)
@@ -205,27 +201,25 @@ def _cosines(vectors: _Vectors, count: int, centroids: np.ndarray) -> np.ndarray
     return cosines
 
 
-def _inverse_frequencies(rows: DataFrame, total: int) -> np.ndarray:
+def _inverse_frequencies(rows: DataFrame) -> np.ndarray:
+    """One more feature, which every text holds, counts the texts in the same pass."""
+
     def count(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        holders = np.zeros(_FEATURES, np.int64)
+        holders = np.zeros(_FEATURES + 1, np.int64)
         for chunk in chunks:
-            holders += np.bincount(_count_grams(chunk["text"]).features, minlength=_FEATURES)
+            holders[:-1] += np.bincount(_count_grams(chunk["text"]).features, minlength=_FEATURES)
+            holders[-1] += len(chunk)
         yield {"feature": np.flatnonzero(holders), "holders": holders[holders > 0]}
 
     counts = map_chunks(rows.select("text"), count, "feature long, holders long", _CHUNK_BYTES)
     totals = counts.groupBy("feature").agg(F.sum("holders").alias("holders")).toArrow()
-    holders = np.zeros(_FEATURES)
+    holders = np.zeros(_FEATURES + 1)
     holders[totals["feature"].to_numpy()] = totals["holders"].to_numpy()
-    return (np.log((1 + total) / (1 + holders)) + 1).astype(np.float32)
-
+    return (np.log((1 + holders[-1]) / (1 + holders[:-1])) + 1).astype(np.float32)
 
-def _sampled_vectors(
-    rows: DataFrame, idf: np.ndarray, rates: dict[str, float], limit: int
-) -> DataFrame:
-    """The vectors of each language's ``limit`` distinct texts with the least hashes.
 
-    The ``rates`` discard nearly all other texts at the scan, before anything is shuffled.
-    """
+def _vectorized(drawn: DataFrame, idf: np.ndarray) -> DataFrame:
+    """Texts as vectors, which unlike texts are of bounded size."""
 
     def vectorize(chunk: pa.RecordBatch) -> Columns:
         vectors = _unit_vectors(chunk["text"], idf)
@@ -236,17 +230,8 @@ def _sampled_vectors(
             "values": list_column(vectors.rows, len(chunk), vectors.values),
         }
 
-    rate = F.map_from_arrays(F.lit(list(rates)), F.lit(list(rates.values())))
-    drawn = rows.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
-    vectors = map_chunks(
-        drawn.where(F.col("draw") <= rate.cast("map<string, double>")[F.col("lang")]),
-        lambda chunks: map(vectorize, chunks),
-        "lang string, draw double, features array<int>, values array<float>",
-        _CHUNK_BYTES,
-    )
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    ranked = vectors.dropDuplicates(["lang", "draw"]).withColumn("rank", rank)
-    return ranked.where(F.col("rank") <= limit)
+    schema = "lang string, draw double, features array<int>, values array<float>"
+    return map_chunks(drawn, lambda chunks: map(vectorize, chunks), schema, _CHUNK_BYTES)
 
 
 def _cluster(clusters: int, sample: pa.Table) -> Columns:

@@ -14,12 +14,13 @@ from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierforge.llm.batches import Columns, map_chunks, text_function
 from tierforge.llm.corpus import store
 from tierforge.llm.pii_rules import KINDS, is_valid, respellings, shaped_spans
+from tierforge.llm.sampling import least_draws, thin
 from tierforge.llm.span_tagger import Span, SpanTagger
 
 MAX_KINDS = 32
@@ -55,12 +56,9 @@ def fit_tagger(
         lambda chunks: map(_cut_examples, chunks),
         f"sort string, text string, spans {_SPANS}",
     )
-    # Spark applies the limit before the shuffle too, so no task receives a whole sort.
-    draw = Window.partitionBy("sort").orderBy(F.xxhash64(F.lit(seed), "text", "spans"))
-    ranked = examples.distinct().withColumn("rank", F.row_number().over(draw))
-    sample = store(ranked.where(F.col("rank") <= examples_per_kind), "span-examples")
-    if sample.where("rank = 1 AND sort LIKE 'span %'").count() > MAX_KINDS:
-        raise ValueError(f"More than {MAX_KINDS} kinds of span are labelled")
+    hashed = F.xxhash64(F.lit(seed), "text", "spans")
+    few = thin(store(examples, "span-examples"), "sort", hashed, examples_per_kind, MAX_KINDS + 2)
+    sample = least_draws(few, "sort", examples_per_kind)
     rows = sorted(sample.collect(), key=lambda row: (row["sort"], row["rank"]))
     labelled = [(row["text"], [Span(*span) for span in row["spans"]]) for row in rows]
     labelled += _transplants(labelled, examples_per_kind, random.Random(seed))
