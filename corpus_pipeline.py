@@ -6,6 +6,9 @@ repeats part of one stage at most. All but the last return the columns that they
 whatever other columns those include. An empty table stays empty, and no text is ever shortened.
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tierforge.llm.corpus import read_table, spread, store
@@ -14,6 +17,7 @@ from tierforge.llm.language_id import keep_identified
 from tierforge.llm.mixing import mix_documents
 from tierforge.llm.queries import language_model, standard_mix, write_and_list_tokens
 from tierforge.llm.simhash import drop_near_duplicates
+from tierforge.session import create_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,12 +53,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_documents(docs, standard_mix(docs))
 
 
-def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_token_files(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None
+) -> DataFrame:
     """Write every row, repeats included, as token ids, and list them from the written files.
 
     A null or empty text is the end id alone, and null ids come first.
     """
-    return write_and_list_tokens(docs)
+    return write_and_list_tokens(docs, folder)
 
 
 STAGES = [
@@ -66,9 +72,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table, and return the last one's listing."""
+def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` table, and return the last one's listing.
+
+    The dataset goes to the new folder ``token_folder``, or else into the session's shared folder.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    *filters, (last_name, write) = STAGES
+    for name, stage in [*filters, (last_name, partial(write, folder=token_folder))]:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--tables", required=True, help="folder of documents and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the token dataset")
+    args = parser.parse_args()
+    print(f"{run(create_session(), args.tables, args.output).count()} documents written")
+
+
+if __name__ == "__main__":
+    main()
