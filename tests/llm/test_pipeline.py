@@ -5,6 +5,7 @@ import corpus_pipeline
 from tests.llm import brute_force
 from tests.llm.corpora import frame, odd_documents, table
 from tierforge.llm.corpus import read_table, store
+from tierforge.llm.token_files import read_tokens
 
 COLUMNS = ("doc_id", "text", "lang", "source")
 SCHEMA = "doc_id long, text string, lang string, source string"
@@ -48,8 +49,9 @@ def test_each_stage_does_its_job_on_what_the_last_one_kept(spark, medium_dir):
     assert Counter(row["doc_id"] for row in listing) == Counter(row[0] for row in mixed)
 
 
-def test_a_whole_run_gives_one_gapless_token_stream(spark, small_dir):
-    rows = corpus_pipeline.run(spark, small_dir).orderBy("start").collect()
+def test_a_whole_run_gives_one_gapless_token_stream(spark, small_dir, tmp_path):
+    rows = corpus_pipeline.run(spark, small_dir, str(tmp_path)).orderBy("start").collect()
+    assert rows == read_tokens(spark, str(tmp_path), with_ids=False).orderBy("start").collect()
     assert [row["doc_id"] for row in rows] == sorted(row["doc_id"] for row in rows)
     ends = [row["start"] + row["n_tokens"] for row in rows]
     assert len(rows) > 100 and [row["start"] for row in rows] == [0, *ends[:-1]]

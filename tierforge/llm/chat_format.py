@@ -143,8 +143,8 @@ def format_conversations(
     ``start`` and ``end`` in code points of ``formatted``.
 
     A null role, text or list of parts is empty, and long texts stay whole. Null turn numbers come
-    last. Rows with the same number all stay, ordered by role and then content. A null ``conv_id``
-    is one conversation. No turns give no rows, and other columns are ignored.
+    last. Rows with the same number all stay, in one segment, ordered by role and then content. A
+    null ``conv_id`` is one conversation. No turns give no rows, and other columns are ignored.
     """
 
     def visited(part: Column) -> Column:

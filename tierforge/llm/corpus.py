@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierforge.session import materialize
+from tierforge.session import materialize, planned_bytes
 
+_ROW_GROUP_BYTES = 128 << 20
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -14,8 +15,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def spread(docs: DataFrame) -> DataFrame:
-    """Deal out a corpus that lies in a single file, whose one row group would occupy one core."""
-    if len(docs.inputFiles()) != 1:
+    """Deal out a corpus that is one small file, and would so occupy one core. No row changes."""
+    if len(docs.inputFiles()) != 1 or planned_bytes(docs) > _ROW_GROUP_BYTES:
         return docs
     return docs.repartition(docs.sparkSession.sparkContext.defaultParallelism, document_key())
 

@@ -26,9 +26,9 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 
 
-def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in 13-word windows of benchmark items."""
-    found = contamination(_documents(spark, sf_dir), read_table(spark, sf_dir, "benchmark"))
+    found = contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
     return found.select(
         *("doc_id", "n_words", "n_hit"),
         F.size("item_ids").cast("long").alias("n_items"),
@@ -40,64 +40,64 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def linked_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+def linked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credentials in each document: the strong kinds counted, and all spans listed."""
     strong = [kind.name for kind in secret_scan.STRONG_KINDS]
-    found = secret_scan.find_secrets(_documents(spark, sf_dir))
+    found = secret_scan.find_secrets(_documents(spark, data_dir))
     return _span_report(found, F.filter("spans", lambda span: span["kind"].isin(strong)), strong)
 
 
-def token_dataset(spark: SparkSession, sf_dir: str) -> DataFrame:
+def token_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files, and list each document's place and checksum from them."""
-    return write_and_list_tokens(read_table(spark, sf_dir, "documents"))
+    return write_and_list_tokens(read_table(spark, data_dir, "documents"))
 
 
-def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 50-word passages that earlier ones hold."""
     single_spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\x09-\x0D]", " ")
-    return remove_repeats(_documents(spark, sf_dir)).select(
+    return remove_repeats(_documents(spark, data_dir)).select(
         *("doc_id", "n_words", "n_removed"),
         F.sha2(F.trim(single_spaced), 256).alias("kept_sha256"),
         F.size("repeats").cast("long").alias("n_repeats"),
     )
 
 
-def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents pass the base rules and the rules learned from ``labels``."""
-    statistics = store(text_statistics(_documents(spark, sf_dir)), "text-statistics")
-    rules = learn_quality_rules(statistics, read_table(spark, sf_dir, "labels"))
+    statistics = store(text_statistics(_documents(spark, data_dir)), "text-statistics")
+    rules = learn_quality_rules(statistics, read_table(spark, data_dir, "labels"))
     return judge_quality(statistics, rules).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         *("base_failed", "kept", "rule"),
     )
 
 
-def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, and the least id among its near duplicates."""
     digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
-    groups = near_duplicate_groups(_documents(spark, sf_dir))
+    groups = near_duplicate_groups(_documents(spark, data_dir))
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
-def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen the ``held_out`` third."""
-    docs = _documents(spark, sf_dir)
+    docs = _documents(spark, data_dir)
     predicted = identify_languages(docs, language_model(docs))
     return predicted.select(
         "doc_id", _held_out().alias("held_out"), "lang_pred", "score", "rejected"
     )
 
 
-def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the standard mix takes."""
-    return standard_mix(_documents(spark, sf_dir)).documents.select(
+    return standard_mix(_documents(spark, data_dir)).documents.select(
         "doc_id", "size", "source_size", "target", "taken", "source", "copies"
     )
 
 
-def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data in each document: the rules' matches counted, and all spans listed."""
-    docs = _documents(spark, sf_dir)
+    docs = _documents(spark, data_dir)
     found = find_personal_data(docs, fit_tagger(docs))
     return _span_report(found, F.filter("spans", lambda span: span["by_rule"]), pii_rules.KINDS)
 
@@ -166,8 +166,8 @@ def write_and_list_tokens(
     return read_tokens(spark, folder, with_ids=False)
 
 
-def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return spread(read_table(spark, sf_dir, "documents"))
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "documents"))
 
 
 def _held_out() -> Column:
