@@ -147,9 +147,9 @@ class Sources:
         """For each day folder of a raw table, a text that changes whenever its files do.
 
         It comes from their names, sizes and times, so no file is opened. A table that is not kept
-        as day folders has none.
+        as day folders has none, nor has a pinned one, whose rows may be older than its files.
         """
-        if not self._folder_days(name):
+        if name in self._listed or not self._folder_days(name):
             return {}
         listing = self.spark.read.format("binaryFile").load(self.location(name))
         signature = F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
