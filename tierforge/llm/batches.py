@@ -1,4 +1,9 @@
-"""Running NumPy code over texts in executors, in chunks of bounded size."""
+"""Running NumPy code over texts in executors, in chunks of bounded size.
+
+Python workers live beside the executor's heap and outlast their tasks. To keep them small, a
+session that has not chosen a size for Arrow batches gets a modest one here, and workers hand freed
+memory back as they go.
+"""
 
 import io
 import zipfile
@@ -21,6 +26,8 @@ from tierforge.sources.files import absolute, create_bytes
 
 CHUNK_BYTES = 2 << 20
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 # Result columns by name: Arrow arrays, NumPy arrays or lists.
 Columns = Mapping[str, object]
 Task = Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]]
@@ -46,6 +53,7 @@ def map_chunks(df: DataFrame, task: Task, schema: str, chunk_bytes: int = CHUNK_
         for batch in batches:
             for bounds in chunk_bounds(batch["text"], chunk_bytes):
                 yield batch.slice(*bounds)
+            _release_memory()
 
     return map_batches(df, lambda batches: task(chunks(batches)), schema)
 
@@ -72,6 +80,7 @@ def text_function(
     as_batch = _batch_builder(spark, schema)
 
     def run(texts: pa.Array) -> pa.Array:
+        _release_memory()
         chunks = (texts.slice(*bounds) for bounds in chunk_bounds(texts, chunk_bytes))
         return pa.concat_arrays([as_batch(function(chunk)).to_struct_array() for chunk in chunks])
 
@@ -80,10 +89,18 @@ def text_function(
 
 def _batch_builder(spark: SparkSession, schema: str) -> Callable[[Columns], pa.RecordBatch]:
     _ship_package(spark.sparkContext)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return lambda columns: pa.RecordBatch.from_pydict(dict(columns), schema=fields)
 
 
+def _release_memory() -> None:
+    """Trim Arrow's allocator, and the C library's, which NumPy uses."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 @cache
 def _ship_package(context: SparkContext) -> None:
     """Let executors import this package even where it is not installed."""

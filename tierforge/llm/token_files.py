@@ -41,7 +41,7 @@ _MAGIC = b"TFTOK001"
 # The magic bytes, and the number of bytes in an id.
 _HEADER = struct.Struct("<8sB")
 _MANIFEST = "name string, n_documents long, n_tokens long, index_bytes long"
-_ENCODE_BYTES = 4 << 20
+_ENCODE_BYTES = 2 << 20
 _READ_TOKENS = 1 << 21
 
 
