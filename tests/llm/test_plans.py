@@ -31,6 +31,14 @@ def test_every_pass_is_built_in_expressions_without_a_cross_join(
     assert len(passes) > 1 and not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plans)
 
 
+def test_picking_documents_moves_their_texts_once(spark, small_dir, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs, key = corpus.read_table(spark, small_dir, "documents"), corpus.document_key()
+    chosen = corpus.store(docs.select(key.alias("key"), F.lit(2).alias("copies")), "chosen")
+    plan = corpus.pick_documents(docs, key, chosen)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 2 and "row_number(), 1, Partial" in plan
+
+
 def test_a_passage_in_every_document_is_looked_up_once_per_chunk(spark, monkeypatch):
     looked_up, resolve = [], substring_dedup._resolve
 

@@ -49,6 +49,8 @@ def pick_documents(docs: DataFrame, key: Column, chosen: DataFrame) -> DataFrame
     identity, rank, copies = (unused_name(docs, name) for name in ("key", "rank", "copies"))
     others = [f"`{name.replace('`', '``')}`" for name in docs.columns if name != "text"]
     repeats = Window.partitionBy(identity).orderBy(F.to_json(F.struct(*others)))
+    # A cast left to the join, even one of nullability alone, would cost a second shuffle.
+    key = key.cast(chosen.schema["key"].dataType)
     ranked = docs.select("*", key.alias(identity)).withColumn(rank, F.row_number().over(repeats))
     wanted = chosen.select(F.col("key").alias(identity), F.col("copies").cast("int").alias(copies))
     picked = ranked.where(F.col(rank) == 1).join(wanted, identity)
