@@ -42,12 +42,17 @@ _MIN_NEIGHBOURHOOD = 3
 
 @dataclass(frozen=True)
 class FaultLimits:
-    """How unusual a stretch must be to count as a fault."""
+    """How unusual a stretch must be to count as a fault.
+
+    The days of a drift are each over ``drift_deviations`` usual errors off, and what they exceed
+    that by adds up to ``drift_evidence``. So a slight drift has to last longer than a gross one.
+    """
 
     stuck_hours: int = 6
     stuck_chance: float = 1e-7
     drift_days: int = 3
-    drift_deviations: float = 3.0
+    drift_deviations: float = 2.0
+    drift_evidence: float = 6.0
     inverted_deviations: float = 2.0
     neighbourhood_km: float = 400.0
     misplaced_km: float = 25.0
@@ -201,8 +206,8 @@ def _city_days(series: DataFrame) -> DataFrame:
 def _own_errors(days: DataFrame, limits: FaultLimits) -> DataFrame:
     """Add the ``error`` that neighbours do not explain, and the ``usual_error`` of such a day.
 
-    Neighbours are the cities of a grid cube, so no pair of cities is formed. A day with few hours
-    has a greater usual error, and so needs a greater one to count.
+    Neighbours are the cities of a grid cube, so no pair of cities is formed. The usual error is
+    greater for a day with few hours, and for a rough day: weather roughens a day, a drift does not.
     """
     placed = days.withColumn("cube", grid_cube(_position(), limits.neighbourhood_km))
     everywhere, area = ["measure", "day"], ["measure", "day", "cube"]
@@ -225,8 +230,9 @@ def _own_errors(days: DataFrame, limits: FaultLimits) -> DataFrame:
         median(F.abs("error")) * _MAD_TO_DEVIATION, _per_measure(_LEAST_DEVIATION)
     )
     sampling = F.coalesce(median("scatter"), F.lit(0.0)) / F.sqrt("hours")
+    unrest = F.greatest(sampling, F.col("scatter") - median("scatter"))
     return compared.withColumn("error", error(F.least(*misfits)["col2"])).withColumn(
-        "usual_error", F.hypot(deviation, sampling)
+        "usual_error", F.hypot(deviation, unrest)
     )
 
 
@@ -236,13 +242,12 @@ def _faulty_days(days: DataFrame, limits: FaultLimits) -> DataFrame:
     One day without any reading does not end a stretch.
     """
     error, fault = F.col("error"), F.col("fault")
-    verdicts = {
-        "misplaced": F.col("follows") < -limits.inverted_deviations,
-        "drifting": F.abs(error) > limits.drift_deviations * F.col("usual_error"),
-    }
+    excess = F.abs(error) / F.col("usual_error") - limits.drift_deviations
+    verdicts = {"misplaced": F.col("follows") < -limits.inverted_deviations, "drifting": excess > 0}
     drifting = fault == "drifting"
     state = F.struct(fault, drifting & (error > 0))
     runs = number_runs(days.withColumn("fault", first_label(verdicts)), _SERIES, "day", state, 2)
-    extent = {**_extent(F.avg(F.when(drifting, error))), "days": F.count("*")}
+    proven = (F.count("*") >= limits.drift_days) & (F.sum(excess) >= limits.drift_evidence)
+    extent = {**_extent(F.avg(F.when(drifting, error))), "proven": proven}
     stretches = summarize(runs.where(fault.isNotNull()), _STRETCH, extent)
-    return stretches.where(~drifting | (F.col("days") >= limits.drift_days)).drop("days")
+    return stretches.where(~drifting | F.col("proven")).drop("proven")
