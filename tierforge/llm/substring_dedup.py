@@ -18,7 +18,7 @@ fills a third of the corpus weighs one entry per chunk.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from enum import IntEnum
 from functools import partial
 
@@ -26,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from numpy.lib.recfunctions import require_fields
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +40,7 @@ from tierforge.llm.arrays import (
     run_starts,
     span_column,
 )
-from tierforge.llm.batches import Columns, map_chunks, map_groups
+from tierforge.llm.batches import Columns, map_batches, map_chunks
 from tierforge.llm.corpus import document_key, store
 from tierforge.llm.words import byte_class, split_words
 
@@ -57,6 +58,7 @@ _ANCHOR = np.dtype([("key", "<u4"), ("start", "<i4"), ("doc_id", ">i8")])
 _EXTENSION = np.dtype(
     [("key", "<u8"), ("check", "<u8"), ("start", "<i4"), ("doc_id", ">i8"), ("digest", "<i8")]
 )
+_PLACE = np.dtype([("start", "<i4"), ("doc_id", "<i8"), ("digest", "<i8")])
 _PACKED = "bucket int, role byte, entries binary"
 
 
@@ -66,7 +68,9 @@ class _Role(IntEnum):
     SETTLED = 2
 
 
-def remove_repeats(docs: DataFrame, window: int = 50, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, window: int = 50, bucket_bytes: int = BUCKET_BYTES
+) -> DataFrame:
     """Cut each word covered by ``window`` consecutive words that a smaller ``doc_id`` also holds.
 
     Words are split at ASCII white space and compared unchanged. Windows are judged on the input,
@@ -86,12 +90,9 @@ def remove_repeats(docs: DataFrame, window: int = 50, bucket_bytes: int = BUCKET
     buckets = _bucket_count(ordered, bucket_bytes)
 
     probes = map_chunks(ordered, partial(_index_and_probe, block, buckets), _PACKED)
-    anchors = map_groups(probes, "bucket", _find_anchors, "doc_id long, starts array<int>")
-    anchored = ordered.join(_gathered(anchors, "anchors"), "doc_id")
-
+    anchored = ordered.join(_resolve(probes, _find_anchors, buckets).drop("digest"), "doc_id")
     extensions = map_chunks(anchored, partial(_extend, block, window, buckets), _PACKED)
-    schema = "doc_id long, digest long, starts array<int>"
-    held = _gathered(map_groups(extensions, "bucket", _confirm, schema), "repeated-windows")
+    held = _resolve(extensions, _confirm, buckets)
     held = held.select(F.struct("doc_id", "digest").alias("key"), "starts")
 
     return map_chunks(
@@ -108,10 +109,24 @@ def _bucket_count(docs: DataFrame, bucket_bytes: int) -> int:
     return max(partitions, math.ceil((size or 0) / bucket_bytes))
 
 
-def _gathered(places: DataFrame, label: str) -> DataFrame:
-    """One stored row of ``starts`` per document, which has at most as many as it has words."""
-    starts = F.sort_array(F.array_distinct(F.flatten(F.collect_list("starts"))))
-    return store(places.groupBy(*places.columns[:-1]).agg(starts.alias("starts")), label)
+def _resolve(
+    packed: DataFrame, choose: Callable[[pa.Table], np.ndarray], buckets: int
+) -> DataFrame:
+    """Let ``choose`` pick entries in each bucket, and store their ``starts`` by document.
+
+    The way back is packed too, since a bucket holds a few entries each of very many documents.
+    """
+
+    def each_bucket(rows: DataFrame, work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
+        def task(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            if bucket := list(batches):
+                yield work(pa.Table.from_batches(bucket))
+
+        return map_batches(rows.repartitionById(buckets, F.col("bucket")), task, schema)
+
+    chosen = each_bucket(packed, lambda bucket: _pack_settled(choose(bucket), buckets), _PACKED)
+    schema = "doc_id long, digest long, starts array<int>"
+    return store(each_bucket(chosen, _starts_by_document, schema), "word-places")
 
 
 class _Chunk:
@@ -170,11 +185,11 @@ def _index_and_probe(block: int, buckets: int, chunks: Iterator) -> Iterator[Col
         for role, sent in (_Role.BLOCK, aligned[run_starts(keys[aligned])]), (_Role.PROBE, last):
             entries = chunk.entries(places[sent], _ANCHOR, key=keys[sent] >> 8)
             yield _pack(entries, role, keys[sent], buckets)
-        yield _pack_settled(chunk.entries(np.sort(places[~(first & last)]), _ANCHOR), buckets)
+        yield _pack_settled(chunk.entries(places[~(first & last)], _PLACE), buckets)
 
 
 def _find_anchors(bucket: pa.Table) -> Columns:
-    blocks, probes, settled = (_unpack(bucket, role, _ANCHOR) for role in _Role)
+    blocks, probes = (_unpack(bucket, role, _ANCHOR) for role in (_Role.BLOCK, _Role.PROBE))
     keys, block_slots = np.unique(blocks["key"], return_inverse=True)
     found = pc.index_in(np.ascontiguousarray(probes["key"]), value_set=pa.array(keys))
     probes, probe_slots = probes[found.is_valid().to_numpy(False)], found.drop_null().to_numpy()
@@ -184,7 +199,10 @@ def _find_anchors(bucket: pa.Table) -> Columns:
     np.maximum.at(latest_probe, probe_slots, probes["doc_id"].astype(np.int64))
     hits = probes[probes["doc_id"] > earliest_block[probe_slots]]
     sources = blocks[blocks["doc_id"] < latest_probe[block_slots]]
-    return _starts_by(["doc_id"], np.concatenate((hits, sources, settled)))
+    anchors = _places(hits, sources, _unpack(bucket, _Role.SETTLED, _PLACE))
+    # Rows that share an id share their anchors; a needless one does no harm.
+    anchors["digest"] = 0
+    return anchors
 
 
 def _extend(block: int, window: int, buckets: int, chunks: Iterator) -> Iterator[Columns]:
@@ -199,14 +217,13 @@ def _extend(block: int, window: int, buckets: int, chunks: Iterator) -> Iterator
         held = _has_earlier(entries)
         sent = entries[~held & run_starts(entries["key"], entries["check"], entries["digest"])]
         yield _pack(sent, _Role.PROBE, sent["key"], buckets)
-        yield _pack_settled(chunk.entries(np.sort(places[held]), _EXTENSION), buckets)
+        yield _pack_settled(chunk.entries(places[held], _PLACE), buckets)
 
 
 def _confirm(bucket: pa.Table) -> Columns:
-    entries, settled = (_unpack(bucket, role, _EXTENSION) for role in (_Role.PROBE, _Role.SETTLED))
+    entries = _unpack(bucket, _Role.PROBE, _EXTENSION)
     entries = entries[np.lexsort((entries["check"], entries["key"]))]
-    held = np.concatenate((entries[_has_earlier(entries)], settled))
-    return _starts_by(["doc_id", "digest"], held)
+    return _places(entries[_has_earlier(entries)], _unpack(bucket, _Role.SETTLED, _PLACE))
 
 
 def _has_earlier(entries: np.ndarray) -> np.ndarray:
@@ -262,12 +279,12 @@ def _pack(entries: np.ndarray, role: _Role, hashes: np.ndarray, buckets: int) ->
     }
 
 
-def _pack_settled(entries: np.ndarray, buckets: int) -> Columns:
-    """Entries that need no lookup only pass through a bucket, a document's together."""
-    hashes = entries["doc_id"].astype(np.uint64) * np.uint64(_BASES[0])
-    order = np.lexsort((entries["start"], hashes))
-    order = order[run_starts(*(entries[name][order] for name in entries.dtype.names))]
-    return _pack(entries[order], _Role.SETTLED, hashes[order], buckets)
+def _pack_settled(places: np.ndarray, buckets: int) -> Columns:
+    """Distinct places that need no lookup, in the buckets of their documents."""
+    hashes = (places["doc_id"] ^ places["digest"]).astype(np.uint64) * np.uint64(_BASES[0])
+    order = np.lexsort((places["start"], hashes))
+    order = order[run_starts(*(places[name][order] for name in _PLACE.names))]
+    return _pack(places[order], _Role.SETTLED, hashes[order], buckets)
 
 
 def _unpack(bucket: pa.Table, role: _Role, layout: np.dtype) -> np.ndarray:
@@ -275,9 +292,13 @@ def _unpack(bucket: pa.Table, role: _Role, layout: np.dtype) -> np.ndarray:
     return flat_bytes(packed)[0].view(layout)
 
 
-def _starts_by(names: list[str], entries: np.ndarray) -> Columns:
-    """One row for each distinct value of the fields ``names``, with its entries' ``starts``."""
-    fields = {name: entries[name].astype(np.int64) for name in (*names, "start")}
-    grouped = pa.table(fields).group_by(names, use_threads=False).aggregate([("start", "list")])
-    columns = grouped.rename_columns({"start_list": "starts"})
-    return {name: columns[name].combine_chunks() for name in columns.column_names}
+def _places(*entries: np.ndarray) -> np.ndarray:
+    return np.concatenate([require_fields(part, _PLACE) for part in entries])
+
+
+def _starts_by_document(bucket: pa.Table) -> Columns:
+    places = _unpack(bucket, _Role.SETTLED, _PLACE)
+    rows = pa.table({name: places[name].copy() for name in _PLACE.names})
+    rows = rows.group_by(["doc_id", "digest"], use_threads=False).aggregate([("start", "distinct")])
+    rows = rows.rename_columns({"start_distinct": "starts"})
+    return {name: rows[name].combine_chunks() for name in rows.column_names}
