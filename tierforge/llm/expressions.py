@@ -1,4 +1,4 @@
-"""Column expressions shared by the operators that run without Python workers."""
+"""Column expressions that several operators share."""
 
 from collections.abc import Callable
 
@@ -16,6 +16,11 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def fields_once(struct: Column) -> Column:
+    """A struct's fields as columns. Otherwise Spark computes it anew for a filter on one."""
+    return F.inline(F.array(struct))
+
+
 def word_count(text: Column | str) -> Column:
     """The number of runs between ASCII white space; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tierforge.llm.arrays import list_column, owners_of, run_starts
 from tierforge.llm.batches import Columns, map_chunks, map_groups, text_function
+from tierforge.llm.expressions import fields_once
 from tierforge.llm.sampling import least_draws, thin
 
 UNDETERMINED = "und"
@@ -124,7 +125,7 @@ def fit_language_model(
         np.zeros((len(languages), _LENGTH_CLASSES)),
     )
 
-    scored = rows.select("lang", model.prediction(spark).alias("p")).select("lang", "p.*")
+    scored = rows.select("lang", fields_once(model.prediction(spark)))
     mean, deviation = F.avg("score"), F.stddev_pop("score")
     limit = F.least(min_cosine_ratio * mean, mean - max_deviations * deviation)
     classes = (
@@ -145,8 +146,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     language calls every text ``und`` and rejects no other. Ties go to the language that sorts
     first. Repeated rows give repeated results, and no documents give no rows.
     """
-    predicted = docs.select("doc_id", model.prediction(docs.sparkSession).alias("p"))
-    return predicted.select("doc_id", "p.lang_pred", "p.score", "p.rejected")
+    predicted = docs.select("doc_id", fields_once(model.prediction(docs.sparkSession)))
+    return predicted.drop("length_class")
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierforge.llm.decision_list import DecisionList, learn_decision_list
-from tierforge.llm.expressions import WORD, bind
+from tierforge.llm.expressions import WORD, bind, fields_once
 from tierforge.operators.joins import join_dimension
 
 _REPEAT_WINDOW = 8
@@ -76,8 +76,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     ratios = {
         name: F.col(top) / F.greatest(under, F.lit(1)) for name, (top, under) in _RATIOS.items()
     }
-    # A generator is evaluated once, whereas a struct would be rebuilt for each of its fields.
-    return docs.select("doc_id", F.inline(F.array(measured))).withColumns(ratios)
+    return docs.select("doc_id", fields_once(measured)).withColumns(ratios)
 
 
 def learn_quality_rules(
