@@ -1,16 +1,20 @@
+from os.path import commonprefix
+
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.comparison import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpora import frame, odd_documents, prose, table
 from tierforge.llm.decontamination import contamination, decontaminate, longest_matches
+from tierforge.llm.phrase_chains import Sites, longest_chains
 from tierforge.llm.queries import benchmark_contamination
 from tierforge.llm.suffix_array import sort_suffixes
 
 ITEMS = "item_id long, text string"
+CHAINS = st.lists(st.lists(st.integers(0, 1), min_size=1, max_size=20), min_size=1, max_size=4)
 
 
 @given(st.lists(st.integers(0, 2), max_size=80))
@@ -20,6 +24,22 @@ def test_suffixes_are_sorted(symbols):
     assert sort_suffixes(np.array(symbols)).tolist() == expected
 
 
+@settings(deadline=None)
+@given(CHAINS, CHAINS)
+def test_longest_chains_equal_comparing_all_suffixes(seekers, targets):
+    def sites(chains: list[list[int]]) -> Sites:
+        line = np.array([phrase for chain in chains for phrase in (*chain, -1)])
+        return Sites(np.flatnonzero(line >= 0), line[line >= 0])
+
+    def suffixes(chains: list[list[int]]) -> list[list[int]]:
+        return [chain[start:] for chain in chains for start in range(len(chain))]
+
+    targets = [*targets, [0], [1]]
+    shared = [[len(commonprefix([a, b])) for b in suffixes(targets)] for a in suffixes(seekers)]
+    lengths, partners = longest_chains(sites(seekers), sites(targets))
+    assert list(zip(lengths, partners)) == [(max(row), row.index(max(row))) for row in shared]
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 400])
 def test_hits_equal_brute_force_in_one_block_or_several(spark, block_bytes):
     docs = [(number, prose(number, 150, vocabulary=2)) for number in range(40)] + odd_documents()
@@ -78,6 +98,14 @@ def test_every_suffix_gets_its_longest_match_across_shards(spark):
     assert_same_rows(longest_matches(frame(spark, docs[::-1]), items, 3).collect(), expected)
 
 
+def test_very_long_items_are_matched_whole_even_if_they_repeat_one_word(spark):
+    book, chant = prose(1, 40_000), "la " * 40_000
+    docs = frame(spark, [(1, f"a preface {book}"), (2, f"oh {chant} la")])
+    items = frame(spark, [(9, book), (8, f"{book} more"), (7, chant)], ITEMS)
+    found = contamination(docs, items).select("doc_id", "n_hit", "longest_match").collect()
+    assert sorted(found) == [(1, 40_000, (40_000, 2, "8")), (2, 40_001, (40_000, 1, "7"))]
+
+
 def test_empty_tables(spark):
     assert contamination(frame(spark, []), frame(spark, [(1, "a")], ITEMS)).count() == 0
     (row,) = contamination(frame(spark, [(1, "a")]), frame(spark, [], ITEMS)).collect()

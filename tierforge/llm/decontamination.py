@@ -1,9 +1,9 @@
 """Finding benchmark text in a training corpus, with suffix arrays over the corpus.
 
 Each task cuts its documents into shards, sorts a shard's word suffixes, and binary-searches every
-suffix of every benchmark item there. The corpus is never shuffled, so copies and common passages
-cause no skew. The benchmark travels instead, in blocks of a checked size; each block beyond the
-first costs one more pass.
+suffix of every benchmark item there: word by word for the length of a window, and then as a whole.
+The corpus is never shuffled, so copies and common passages cause no skew. The benchmark travels
+instead, in blocks of a checked size; each block beyond the first costs one more pass.
 
 Words are runs of digits, letters and non-ASCII characters, with A-Z lower-cased. A benchmark has
 ``item_id`` and ``text``. Item ids are compared as text, a null one being empty.
@@ -29,6 +29,7 @@ from tierforge.llm.arrays import (
 )
 from tierforge.llm.batches import Columns, map_chunks
 from tierforge.llm.corpus import document_key, store, unused_name
+from tierforge.llm.phrase_chains import Sites, longest_chains
 from tierforge.llm.suffix_array import Matches, SuffixArray
 from tierforge.llm.words import Words, byte_class, split_words
 from tierforge.operators.cleaning import union_all
@@ -62,9 +63,9 @@ def contamination(
     - ``contaminated``: some word is hit, and the hits reach ``max_hit_percent`` of the words.
 
     Null and empty texts have no words, are never contaminated and, as items, match nothing. Long
-    texts are searched whole. Repeated rows give one row, and a repeated item counts once. A null
-    ``doc_id`` is kept. No documents give no rows, and no items give no hits. Other columns are
-    ignored.
+    texts and items are searched whole. Repeated rows give one row, and a repeated item counts once.
+    A null ``doc_id`` is kept. No documents give no rows, and no items give no hits. Other columns
+    are ignored.
     """
     if window < 1:
         raise ValueError("A window needs at least one word")
@@ -116,6 +117,8 @@ def longest_matches(
     and the ``doc_id`` and ``doc_start`` of its first occurrence. Positions count words from 0.
     Odd rows are read as by ``contamination``.
     """
+    if min_words < 1:
+        raise ValueError("A match needs at least one word")
     schema = "item_id string, item_start long, words long, doc_id long, doc_start long"
     ordered = docs.select(F.col("doc_id").cast("long"), "text").sortWithinPartitions("doc_id")
     report = partial(_suffix_matches, min_words)
@@ -176,6 +179,14 @@ def _occurrences(index: SuffixArray, found: Matches):
     return first, phrases, counts, index.order[ranges(low, counts)]
 
 
+def _sites(index: SuffixArray, found: Matches, item_of: np.ndarray) -> tuple[Sites, Sites]:
+    """Where the matched phrases start in the shard, and in the items in the order of ``found``."""
+    _, phrases, counts, positions = _occurrences(index, found)
+    ascending = np.argsort(positions)
+    in_shard = Sites(positions[ascending], owners_of(counts)[ascending])
+    return in_shard, Sites(found.suffixes + item_of[found.suffixes], phrases)
+
+
 def _document_hits(window: int, shard: pa.RecordBatch, item_ids: pa.Array, items: Words) -> Columns:
     words = _words(shard["text"])
     index = SuffixArray(words)
@@ -185,16 +196,23 @@ def _document_hits(window: int, shard: pa.RecordBatch, item_ids: pa.Array, items
     # For each position of the shard, the longest match that starts there, and its least item.
     length, source = np.zeros((2, len(index.symbols)), np.int64)
     sightings = [np.empty(0, np.int64)]
-    for found in index.search(items):
-        found = found.where(needed[found.suffixes] <= found.length)
+    for found in index.search(items, window):
+        found = found.where(needed[found.suffixes] == found.length)
+        if not len(found.suffixes):
+            continue
         first, phrases, counts, positions = _occurrences(index, found)
-        length[positions] = found.length
-        source[positions] = np.repeat(item_of[found.suffixes[first]], counts)
-        if (is_window := needed[found.suffixes] == found.length).any():
-            holders = _distinct_pairs("row", owners_of(counts), index.locate(positions)[0])
-            owners = _distinct_pairs("item", phrases[is_window], item_of[found.suffixes[is_window]])
-            met = holders.join(owners, "phrase", join_type="inner", use_threads=False)
-            sightings.append(np.unique(met["row"].to_numpy() << 32 | met["item"].to_numpy()))
+        holders = _distinct_pairs("row", owners_of(counts), index.locate(positions)[0])
+        owners = _distinct_pairs("item", phrases, item_of[found.suffixes])
+        met = holders.join(owners, "phrase", join_type="inner", use_threads=False)
+        sightings.append(np.unique(met["row"].to_numpy() << 32 | met["item"].to_numpy()))
+        if found.length < window:
+            length[positions] = found.length
+            source[positions] = np.repeat(item_of[found.suffixes[first]], counts)
+        else:
+            in_shard, in_items = _sites(index, found, item_of)
+            windows, partner = longest_chains(in_shard, in_items)
+            length[in_shard.places] = window + windows - 1
+            source[in_shard.places] = item_of[found.suffixes[partner]]
 
     rows = len(shard)
     hit = np.flatnonzero(length)
@@ -226,18 +244,19 @@ def _suffix_matches(
     min_words: int, shard: pa.RecordBatch, item_ids: pa.Array, items: Words
 ) -> Columns:
     index = SuffixArray(_words(shard["text"]))
+    item_of = owners_of(items.counts)
     length, position = np.zeros((2, len(items.ids)), np.int64)
-    for found in index.search(items):
-        if found.length >= min_words:
-            _, phrases, counts, positions = _occurrences(index, found)
-            earliest = np.minimum.reduceat(positions, offsets_of(counts)[:-1])
-            length[found.suffixes], position[found.suffixes] = found.length, earliest[phrases]
+    for found in index.search(items, min_words):
+        if found.length == min_words and len(found.suffixes):
+            in_shard, in_items = _sites(index, found, item_of)
+            phrases, partner = longest_chains(in_items, in_shard)
+            length[found.suffixes] = min_words + phrases - 1
+            position[found.suffixes] = in_shard.places[partner]
     matched = np.flatnonzero(length)
-    item_of = owners_of(items.counts)[matched]
     rows, starts = index.locate(position[matched])
     return {
-        "item_id": item_ids.take(item_of),
-        "item_start": matched - items.bounds[item_of],
+        "item_id": item_ids.take(item_of[matched]),
+        "item_start": matched - items.bounds[item_of[matched]],
         "words": length[matched],
         "doc_id": shard["doc_id"].take(rows),
         "doc_start": starts,

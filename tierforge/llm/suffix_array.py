@@ -65,10 +65,10 @@ class SuffixArray:
         documents = np.searchsorted(self.document_starts, positions, "right") - 1
         return documents, positions - self.document_starts[documents]
 
-    def search(self, queries: Words) -> Iterator[Matches]:
+    def search(self, queries: Words, max_length: int) -> Iterator[Matches]:
         """Binary-search every suffix of every query text, yielding the matches of each length.
 
-        A suffix drops out after its longest match.
+        A suffix drops out after its longest match, or after ``max_length`` words.
         """
         known = pc.index_in(queries.vocabulary, value_set=self.vocabulary).fill_null(-1)
         wanted = known.to_numpy()[queries.ids]
@@ -77,7 +77,7 @@ class SuffixArray:
         found = Matches(
             0, suffixes, np.zeros_like(suffixes), np.full_like(suffixes, len(self.order))
         )
-        while len(found.suffixes):
+        while len(found.suffixes) and found.length < max_length:
             found = self._narrow(found, wanted[found.suffixes + found.length])
             yield found
             found = found.where(found.suffixes + found.length < text_end[found.suffixes])
