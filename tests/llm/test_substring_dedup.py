@@ -1,8 +1,11 @@
+from unittest import mock
+
 import pytest
 
 from tests.comparison import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpora import frame, odd_documents, prose, table
+from tierforge.llm import substring_dedup
 from tierforge.llm.queries import repeated_passages
 from tierforge.llm.substring_dedup import remove_repeats
 
@@ -22,6 +25,15 @@ def test_dense_overlapping_repeats_equal_brute_force(spark, window, vocabulary):
     assert 0 < sum(row["n_removed"] for row in rows) < sum(row["n_words"] for row in rows)
 
 
+def test_buckets_that_overflow_with_common_phrases_lose_no_repeat(spark, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    common = prose(1, 20)
+    docs = [((37 * n) % 83, f"{prose(n, 30, vocabulary=3)} {common}") for n in range(90)]
+    with mock.patch.object(substring_dedup, "_OVERFLOW", 0):
+        rows = assert_equals_brute_force(spark, docs, 9)
+    assert len({row["n_removed"] for row in rows}) > 5
+
+
 def test_fifty_words_go_at_every_alignment_and_forty_nine_stay(spark):
     docs = []
     for shift in range(26):

@@ -14,7 +14,8 @@ source. So it is enough to index those blocks:
 
 Entries travel as packed records, in hash buckets whose number grows with the corpus. A chunk of
 documents settles the repeats within itself and sends each distinct phrase once, so a phrase that
-fills a third of the corpus weighs one entry per chunk.
+fills a third of the corpus weighs one entry per chunk. A task whose bucket overflows with those
+settles its repeats in the same way as they arrive, and so never holds them all.
 """
 
 import math
@@ -40,12 +41,14 @@ from tierforge.llm.arrays import (
     run_starts,
     span_column,
 )
-from tierforge.llm.batches import Columns, map_batches, map_chunks
+from tierforge.llm.batches import Columns, Task, map_batches, map_chunks
 from tierforge.llm.corpus import document_key, store
 from tierforge.llm.words import byte_class, split_words
 
 # Bytes of text whose entries make up one bucket, which a task holds in memory.
 BUCKET_BYTES = 8 << 20
+# A task settles the repeats in its bucket whenever it has received this many times as many bytes.
+_OVERFLOW = 8
 
 _WORD_BYTES = byte_class(rb"[^\x20\x09-\x0D]")
 
@@ -68,6 +71,9 @@ class _Role(IntEnum):
     SETTLED = 2
 
 
+_Entries = dict[_Role, np.ndarray]
+
+
 def remove_repeats(
     docs: DataFrame, window: int = 50, bucket_bytes: int = BUCKET_BYTES
 ) -> DataFrame:
@@ -90,9 +96,10 @@ def remove_repeats(
     buckets = _bucket_count(ordered, bucket_bytes)
 
     probes = map_chunks(ordered, partial(_index_and_probe, block, buckets), _PACKED)
-    anchored = ordered.join(_resolve(probes, _find_anchors, buckets).drop("digest"), "doc_id")
+    anchors = _resolve(probes, _find_anchors, _settle_anchors, buckets, bucket_bytes)
+    anchored = ordered.join(anchors.drop("digest"), "doc_id")
     extensions = map_chunks(anchored, partial(_extend, block, window, buckets), _PACKED)
-    held = _resolve(extensions, _confirm, buckets)
+    held = _resolve(extensions, _confirm, _settle_extensions, buckets, bucket_bytes)
     held = held.select(F.struct("doc_id", "digest").alias("key"), "starts")
 
     return map_chunks(
@@ -110,23 +117,40 @@ def _bucket_count(docs: DataFrame, bucket_bytes: int) -> int:
 
 
 def _resolve(
-    packed: DataFrame, choose: Callable[[pa.Table], np.ndarray], buckets: int
+    packed: DataFrame,
+    choose: Callable[[pa.Table], np.ndarray],
+    settle: Callable[[pa.Table], tuple[np.ndarray, _Entries]],
+    buckets: int,
+    bucket_bytes: int,
 ) -> DataFrame:
     """Let ``choose`` pick entries in each bucket, and store their ``starts`` by document.
 
-    The way back is packed too, since a bucket holds a few entries each of very many documents.
+    ``settle`` shrinks the part of a bucket that has arrived: it gives the places that can be picked
+    already, and the entries that must wait. The way back is packed too, since a bucket holds a few
+    entries each of very many documents.
     """
 
-    def each_bucket(rows: DataFrame, work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
-        def task(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            if bucket := list(batches):
-                yield work(pa.Table.from_batches(bucket))
-
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        held, received = [], 0
+        for batch in batches:
+            if received > _OVERFLOW * bucket_bytes:
+                settled, waiting = settle(pa.Table.from_batches(held))
+                yield _pack_settled(settled, buckets)
+                held, received = [_repack(waiting, batch.schema)], 0
+            held.append(batch)
+            received += batch.nbytes
+        if held:
+            yield _pack_settled(choose(pa.Table.from_batches(held)), buckets)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        if bucket := list(batches):
+            yield _starts_by_document(pa.Table.from_batches(bucket))
+
+    def each_bucket(rows: DataFrame, task: Task, schema: str) -> DataFrame:
         return map_batches(rows.repartitionById(buckets, F.col("bucket")), task, schema)
 
-    chosen = each_bucket(packed, lambda bucket: _pack_settled(choose(bucket), buckets), _PACKED)
     schema = "doc_id long, digest long, starts array<int>"
-    return store(each_bucket(chosen, _starts_by_document, schema), "word-places")
+    return store(each_bucket(each_bucket(packed, pick, _PACKED), gather, schema), "word-places")
 
 
 class _Chunk:
@@ -188,7 +212,7 @@ def _index_and_probe(block: int, buckets: int, chunks: Iterator) -> Iterator[Col
         yield _pack_settled(chunk.entries(places[~(first & last)], _PLACE), buckets)
 
 
-def _find_anchors(bucket: pa.Table) -> Columns:
+def _find_anchors(bucket: pa.Table) -> np.ndarray:
     blocks, probes = (_unpack(bucket, role, _ANCHOR) for role in (_Role.BLOCK, _Role.PROBE))
     keys, block_slots = np.unique(blocks["key"], return_inverse=True)
     found = pc.index_in(np.ascontiguousarray(probes["key"]), value_set=pa.array(keys))
@@ -199,7 +223,23 @@ def _find_anchors(bucket: pa.Table) -> Columns:
     np.maximum.at(latest_probe, probe_slots, probes["doc_id"].astype(np.int64))
     hits = probes[probes["doc_id"] > earliest_block[probe_slots]]
     sources = blocks[blocks["doc_id"] < latest_probe[block_slots]]
-    anchors = _places(hits, sources, _unpack(bucket, _Role.SETTLED, _PLACE))
+    return _anchor_places(bucket, hits, sources)
+
+
+def _settle_anchors(bucket: pa.Table) -> tuple[np.ndarray, _Entries]:
+    """Each phrase's earliest block and latest probe wait. Its other entries become anchors."""
+    waiting, others = {}, []
+    for role, direction in (_Role.BLOCK, 1), (_Role.PROBE, -1):
+        entries = _unpack(bucket, role, _ANCHOR)
+        entries = entries[np.lexsort((entries["doc_id"], entries["key"]))[::direction]]
+        speaks = run_starts(entries["key"])
+        waiting[role] = entries[speaks]
+        others.append(entries[~speaks])
+    return _anchor_places(bucket, *others), waiting
+
+
+def _anchor_places(bucket: pa.Table, *chosen: np.ndarray) -> np.ndarray:
+    anchors = _places(*chosen, _unpack(bucket, _Role.SETTLED, _PLACE))
     # Rows that share an id share their anchors; a needless one does no harm.
     anchors["digest"] = 0
     return anchors
@@ -220,10 +260,17 @@ def _extend(block: int, window: int, buckets: int, chunks: Iterator) -> Iterator
         yield _pack_settled(chunk.entries(places[held], _PLACE), buckets)
 
 
-def _confirm(bucket: pa.Table) -> Columns:
+def _confirm(bucket: pa.Table) -> np.ndarray:
+    return _settle_extensions(bucket)[0]
+
+
+def _settle_extensions(bucket: pa.Table) -> tuple[np.ndarray, _Entries]:
+    """Extensions with an earlier equal hold. The earliest of each phrase wait."""
     entries = _unpack(bucket, _Role.PROBE, _EXTENSION)
     entries = entries[np.lexsort((entries["check"], entries["key"]))]
-    return _places(entries[_has_earlier(entries)], _unpack(bucket, _Role.SETTLED, _PLACE))
+    held = _has_earlier(entries)
+    places = _places(entries[held], _unpack(bucket, _Role.SETTLED, _PLACE))
+    return places, {_Role.PROBE: entries[~held]}
 
 
 def _has_earlier(entries: np.ndarray) -> np.ndarray:
@@ -287,6 +334,11 @@ def _pack_settled(places: np.ndarray, buckets: int) -> Columns:
     return _pack(places[order], _Role.SETTLED, hashes[order], buckets)
 
 
+def _repack(waiting: _Entries, schema: pa.Schema) -> pa.RecordBatch:
+    rows = [{"role": role, "entries": entries.tobytes()} for role, entries in waiting.items()]
+    return pa.RecordBatch.from_pylist(rows, schema)
+
+
 def _unpack(bucket: pa.Table, role: _Role, layout: np.dtype) -> np.ndarray:
     packed = bucket["entries"].filter(pc.equal(bucket["role"], int(role))).combine_chunks()
     return flat_bytes(packed)[0].view(layout)
