@@ -5,8 +5,8 @@ secret is a login. Patterns find candidate parts, each with a role and a weight
 interval join links every part to the nearby parts of other roles in its scope: a paragraph, or a
 section of a settings file. A part is reported if the linked evidence is enough.
 
-Everything is built-in Spark expressions. The texts are read once, and only offsets are stored or
-shuffled, never a secret.
+Everything is built-in Spark expressions. A scan reads the texts once, and stores or shuffles only
+offsets, never a secret.
 """
 
 from collections.abc import Sequence
@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierforge.llm.corpus import document_key, store
+from tierforge.llm.corpus import document_key, store, unused_name
 from tierforge.llm.expressions import bind, running_total
 from tierforge.operators.joins import join_dimension, never_broadcast
 
@@ -98,21 +98,69 @@ def find_secrets(docs: DataFrame, kinds: Sequence[PartKind] = KINDS, reach: int
     Null and empty texts have no spans, and long ones are scanned whole. Repeated rows and null ids
     give a result each. No documents give no rows. Other columns are ignored.
     """
-    if reach < 1 or not kinds:
-        raise ValueError("A scan needs a kind of part and a positive reach")
-    scanned = docs.select(document_key().alias("key"), _matches(F.col("text"), kinds))
-    scanned = store(scanned, "secret-matches")
-    parts = store(_located_parts(scanned, kinds), "secret-parts")
+    keys, parts = _scan(docs, kinds, reach)
     span = F.struct("start", "rank", "kind", "end", "partners")
-    found = _reported_parts(parts, reach).groupBy("key").agg(F.collect_list(span).alias("spans"))
+    found = parts.groupBy("key").agg(F.collect_list(span).alias("spans"))
     spans = F.transform(
         F.sort_array(F.coalesce("spans", F.array())),
         lambda span: F.struct(*(span[f].alias(f) for f in ("kind", "start", "end", "partners"))),
     )
-    everything = join_dimension(scanned.select("key"), found, ["key"], "left")
+    everything = join_dimension(keys, found, ["key"], "left")
     return everything.select("key.doc_id", spans.alias("spans"))
 
 
+def redact_secrets(
+    docs: DataFrame, kinds: Sequence[PartKind] = KINDS, reach: int = 200
+) -> DataFrame:
+    """``docs`` with each span of ``find_secrets`` replaced by its kind, as in ``[ACCESS]``.
+
+    Overlapping spans become one mark, named after the first. A null text stays null; rows, their
+    repeats and other columns all stay. The cuts are stored first, so Spark broadcasts them if their
+    measured size allows, and otherwise shuffles the texts once.
+    """
+    _, parts = _scan(docs, kinds, reach)
+    name = unused_name(docs, "edit")
+    edits = store(_edits(parts).select(F.struct("*").alias(name)), "secret-edits")
+    edit = F.col(name)
+
+    # Slicing an array takes time by the piece, whereas ``substring`` counts from the text's start.
+    def redacted(characters: Column) -> Column:
+        def piece(start: Column, end: Column) -> Column:
+            return F.array_join(F.slice(characters, start + 1, end - start), "")
+
+        marked = F.transform(
+            edit["cuts"], lambda cut: F.concat(piece(cut["kept_from"], cut["start"]), cut["mark"])
+        )
+        return F.concat(F.array_join(marked, ""), piece(edit["rest_from"], F.size(characters)))
+
+    text = F.when(edit.isNull(), F.col("text")).otherwise(bind(F.split("text", ""), redacted))
+    edited = docs.join(edits, document_key() == edit["key"], "left")
+    return edited.withColumn("text", text).drop(name)
+
+
+def _scan(docs: DataFrame, kinds: Sequence[PartKind], reach: int) -> tuple[DataFrame, DataFrame]:
+    """The ``key`` of every input row, and the reported parts of each distinct one."""
+    if reach < 1 or not kinds:
+        raise ValueError("A scan needs a kind of part and a positive reach")
+    scanned = docs.select(document_key().alias("key"), _matches(F.col("text"), kinds))
+    scanned = store(scanned, "secret-matches")
+    parts = store(_located_parts(scanned, kinds), "secret-parts")
+    return scanned.select("key"), _reported_parts(parts, reach)
+
+
+def _edits(parts: DataFrame) -> DataFrame:
+    """Per ``key``: its ``cuts``, each with the start of the text before it, and ``rest_from``."""
+    in_order = Window.partitionBy("key").orderBy("start", "rank")
+    covered = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    cut = F.struct("start", "kept_from", F.format_string("[%s]", F.upper("kind")).alias("mark"))
+    cuts = F.sort_array(F.collect_list(F.when(F.col("start") >= F.col("kept_from"), cut)))
+    return (
+        parts.withColumn("kept_from", F.coalesce(covered, F.lit(0)))
+        .groupBy("key")
+        .agg(cuts.alias("cuts"), F.max("end").alias("rest_from"))
+    )
+
+
 def _matches(text: Column, kinds: Sequence[PartKind]) -> Column:
     """All matches, each with its ``length`` and the ``gap`` since the last one of its kind."""
 
