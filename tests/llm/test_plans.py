@@ -68,3 +68,9 @@ def test_a_report_runs_from_the_command_line(spark, small_dir, tmp_path):
     main(["linked_secrets", "--tables", small_dir, "--output", f"{tmp_path}/found"], spark)
     documents = corpus.read_table(spark, small_dir, "documents")
     assert spark.read.parquet(f"{tmp_path}/found").count() == documents.count()
+
+
+def test_conversations_are_formatted_from_the_command_line(spark, small_dir, tmp_path):
+    main(["chat_transcripts", "--tables", small_dir, "--output", f"{tmp_path}/chats"], spark)
+    (turns,) = spark.read.parquet(f"{tmp_path}/chats").agg(F.sum("n_turns")).first()
+    assert turns == corpus.read_table(spark, small_dir, "conversations").count()

@@ -18,6 +18,7 @@ _REPORTS = {
         queries.quality_verdicts,
         queries.simhash_groups,
         queries.language_predictions,
+        queries.chat_transcripts,
         queries.source_mix,
         queries.personal_data,
     )

@@ -102,6 +102,12 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(found, F.filter("spans", lambda span: span["by_rule"]), pii_rules.KINDS)
 
 
+def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``conversations`` as training text, with their loss masks and token counts."""
+    turns = chat_format.text_turns(read_table(spark, data_dir, "conversations"))
+    return chat_format.format_conversations(turns)
+
+
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Format plain-text conversations, store them, and digest what reads back from that output.
 
