@@ -318,3 +318,39 @@ def test_planted_faults_are_found_and_a_shared_heat_wave_is_not(spark):
     listings = [location(city, number) for city in cities * 2 for number in days]
     sources = sources_of(spark, weather_hourly=odd + rows, weather_locations=listings)
     assert tuples(queries.weather_feed_fault_model(spark, sources).drop("magnitude")) == expected
+
+
+def test_a_city_that_reports_a_distant_ones_readings_is_misplaced_and_its_source_is_not(spark):
+    noise, hours = np.random.default_rng(3), list(itertools.product(range(1, 13), range(24)))
+    latitudes = {"source": -10.0, "far": -20.0, "farther": -30.0, "once": 0.0}
+    latitudes |= {"town": -5.0, "suburb": -5.01}
+
+    def made_up(city):
+        return {
+            "temperature_2m": round(30 + latitudes[city] / 5 + noise.normal(0, 0.6), 1),
+            "relative_humidity_2m": round(noise.normal(60, 3), 1),
+            "wind_speed_10m": round(noise.normal(10, 1), 1),
+        }
+
+    measured = {(city, *hour): made_up(city) for city in latitudes for hour in hours}
+
+    def origin(city, number, hour):
+        borrowed = {
+            "far": number <= 8,
+            "farther": number == 11,
+            "once": (number, hour) == (10, 0),
+        }
+        return "town" if city == "suburb" else "source" if borrowed.get(city) else city
+
+    rows = [
+        reading(city, at(*hour), latitude=latitudes[city], **measured[origin(city, *hour), *hour])
+        for city, *hour in measured
+    ]
+    sources = sources_of(spark, weather_hourly=rows, weather_locations=[])
+    faults = queries.weather_feed_fault_model(spark, sources).withColumn(
+        "magnitude", F.round("magnitude", -2)
+    )
+    assert tuples(faults) == [
+        ("far", None, "misplaced", at(1), at(8, 23), 192, 1100),
+        ("farther", None, "misplaced", at(11), at(11, 23), 24, 2200),
+    ]

@@ -17,7 +17,7 @@ from tierforge.functions.conditions import first_label
 from tierforge.functions.dates import HOURS_PER_DAY, hour_number
 from tierforge.functions.geo import earth_position, great_circle_km, grid_cube, is_on_earth
 from tierforge.operators.cleaning import keep_valid_rows, union_all
-from tierforge.operators.joins import join_dimension
+from tierforge.operators.joins import join_dimension, restrict_to_members
 from tierforge.operators.latest import dedup_latest
 from tierforge.operators.series import number_runs
 from tierforge.operators.summaries import summarize
@@ -38,6 +38,8 @@ _LEAST_DEVIATION = dict(zip(MEASURES, (1.0, 3.0, 0.5, 1.5)))
 _COUPLINGS = (0.0, 0.25, 0.5, 0.75, 1.0)
 # With fewer cities in a cube, one faulty city could move its median, so the network's is used.
 _MIN_NEIGHBOURHOOD = 3
+# With fewer measures than this, the readings of two cities are too often equal by chance.
+_TELLING_MEASURES = 3
 
 
 @dataclass(frozen=True)
@@ -56,6 +58,7 @@ class FaultLimits:
     inverted_deviations: float = 2.0
     neighbourhood_km: float = 400.0
     misplaced_km: float = 25.0
+    borrowed_readings: int = 6
 
 
 def find_faults(
@@ -65,8 +68,9 @@ def find_faults(
 
     - 'stuck': the value ``magnitude`` for longer than the measure repeats by chance;
     - 'drifting': for days, ``magnitude`` off what normal and neighbours predict;
-    - 'misplaced': reported from ``magnitude`` km off the city's location (no measure), or with a
-      daily temperature cycle that runs against the city's own, as another longitude's would.
+    - 'misplaced': reported from ``magnitude`` km off the city's location, or with the readings of a
+      city that far away (no measure in either case); or with a daily temperature cycle that runs
+      against the city's own, as another longitude's would.
 
     Impossible values are left to the range checks. A drift that lasts over half of a city's
     history becomes its normal, and the rest of the history is flagged instead.
@@ -74,7 +78,7 @@ def find_faults(
     named = keep_valid_rows(readings, ["city"]).select(*_PLACE, "observed_at", *MEASURES)
     named = materialize(named, "named-readings")
     placed = join_dimension(named, _off_site(named, locations, limits), _PLACE, "left")
-    hours = materialize(_clock_hours(placed), "city-hours")
+    hours = _mark_borrowed(materialize(_clock_hours(placed), "city-hours"), limits)
 
     is_stuck, is_away = F.col("is_stuck"), F.col("off_site_km").isNotNull()
     away = hours.where(is_away).select("city", "hour", "off_site_km", "away.*")
@@ -150,6 +154,54 @@ def _clock_hours(readings: DataFrame) -> DataFrame:
     return summarize(timed, ["city", "hour"], measures)
 
 
+def _mark_borrowed(hours: DataFrame, limits: FaultLimits) -> DataFrame:
+    """Count the hours in which a city reports another's readings as coming from ``away``."""
+    marked = join_dimension(hours, _borrowed_hours(hours, limits), ["city", "hour"], "left")
+    whole_hour = F.struct(
+        F.array_min("measures.first").alias("first"),
+        F.array_max("measures.last").alias("last"),
+        F.array_max("measures.readings").alias("readings"),
+    )
+    away = F.when(F.col("apart_km").isNull(), F.col("away")).otherwise(whole_hour)
+    distance = F.coalesce("off_site_km", "apart_km")
+    return marked.withColumns({"away": away, "off_site_km": distance}).drop("apart_km")
+
+
+def _borrowed_hours(hours: DataFrame, limits: FaultLimits) -> DataFrame:
+    """The ``city`` and ``hour`` of readings that belong to a city ``apart_km`` away.
+
+    Equal readings meet on their hash, so no pair of cities is formed. A stretch of changing values
+    that distant cities share belongs to the one whose normal it fits better; if neither has other
+    readings to tell by, both are reported.
+    """
+    values, apart = F.col("measures.value"), F.col("apart_km")
+    signed = hours.where(F.size(F.array_compact(values)) >= _TELLING_MEASURES)
+    signed, reading = signed.withColumn("digest", F.xxhash64(values)), ["hour", "digest"]
+    corners = (earth_position(edge("latitude"), edge("longitude")) for edge in (F.min, F.max))
+    located = signed.where(_position().isNotNull())
+    twins = summarize(located, reading, {"apart_km": great_circle_km(*corners)})
+    twins = materialize(twins.where(apart > limits.misplaced_km), "twin-readings")
+    suspects = restrict_to_members(signed, restrict_to_members(signed, twins, reading), ["city"])
+    series = join_dimension(suspects, twins, reading, "left")
+    series = series.select("city", *reading, "apart_km", F.inline("measures"))
+
+    same_hour = Window.partitionBy(*_SERIES, F.pmod("hour", F.lit(HOURS_PER_DAY)))
+    normal = F.percentile(F.when(apart.isNull(), F.col("value")), 0.5).over(same_hour)
+    misfit = F.abs(F.col("value") - normal) / _per_measure(_LEAST_DEVIATION)
+    shared = series.withColumn("misfit", misfit).where(apart.isNotNull())
+    shared = summarize(shared, ["city", *reading, "apart_km"], {"misfit": F.avg("misfit")})
+    shared = materialize(shared, "shared-hours")
+
+    rivals = summarize(shared, reading, {"usual_misfit": F.avg("misfit")})
+    rated = join_dimension(shared, rivals, reading)
+    runs = number_runs(rated, ["city"], "hour", apart.isNotNull(), _BRIDGED_HOURS)
+    stretch = Window.partitionBy("city", "run")
+    changes = F.size(F.collect_set("digest").over(stretch)) >= limits.borrowed_readings
+    fits = (F.sum(F.col("misfit") - F.col("usual_misfit")).over(stretch) <= 0).eqNullSafe(True)
+    borrowed = runs.withColumn("borrowed", changes & ~fits).where("borrowed")
+    return materialize(borrowed.select("city", "hour", "apart_km"), "borrowed-hours")
+
+
 def _constant_runs(hours: DataFrame) -> DataFrame:
     """A row per city, measure and hour with a value, its ``run`` of equal values and its size."""
     series = hours.select(*_PLACE, "hour", "off_site_km", F.inline("measures"))
