@@ -80,6 +80,15 @@ def test_a_twentieth_of_the_words_contaminates_and_the_longest_match_is_located(
     assert sorted(row["doc_id"] for row in kept.collect()) == [2, 3, 4, 6, 6]
 
 
+def test_a_benchmark_of_many_blocks_takes_one_pass_and_gives_the_same_matches(spark):
+    docs = frame(spark, [(number, prose(number, 150, vocabulary=2)) for number in range(20)])
+    items = frame(spark, [(n, prose(100 + n % 6, 25, vocabulary=2)) for n in range(12)], ITEMS)
+    for search in (contamination, longest_matches):
+        in_blocks = search(docs, items, block_bytes=200)
+        assert in_blocks._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+        assert_same_rows(in_blocks.collect(), search(docs, items).collect())
+
+
 def test_every_suffix_gets_its_longest_match_across_shards(spark):
     docs = [(number, prose(number, 60, vocabulary=3)) for number in range(12)]
     item = prose(99, 30, vocabulary=3).split()
@@ -108,8 +117,9 @@ def test_very_long_items_are_matched_whole_even_if_they_repeat_one_word(spark):
 
 def test_empty_tables(spark):
     assert contamination(frame(spark, []), frame(spark, [(1, "a")], ITEMS)).count() == 0
-    (row,) = contamination(frame(spark, [(1, "a")]), frame(spark, [], ITEMS)).collect()
-    assert (row["n_words"], row["n_hit"], row["contaminated"]) == (1, 0, False)
+    for wordless in ([], [(1, "?!")]):
+        (row,) = contamination(frame(spark, [(1, "a")]), frame(spark, wordless, ITEMS)).collect()
+        assert (row["n_words"], row["n_hit"], row["contaminated"]) == (1, 0, False)
 
 
 def test_the_report_equals_brute_force(spark, medium_dir):

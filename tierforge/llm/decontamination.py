@@ -2,14 +2,14 @@
 
 Each task cuts its documents into shards, sorts a shard's word suffixes, and binary-searches every
 suffix of every benchmark item there: word by word for the length of a window, and then as a whole.
-The corpus is never shuffled, so copies and common passages cause no skew. The benchmark travels
-instead, in blocks of a checked size; each block beyond the first costs one more pass.
+The corpus is read once and never shuffled, so copies and common passages cause no skew. The
+benchmark streams past each suffix array from the shared folder, a block at a time.
 
 Words are runs of digits, letters and non-ASCII characters, with A-Z lower-cased. A benchmark has
 ``item_id`` and ``text``. Item ids are compared as text, a null one being empty.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -28,11 +28,11 @@ from tierforge.llm.arrays import (
     span_column,
 )
 from tierforge.llm.batches import Columns, map_chunks
+from tierforge.llm.benchmark_blocks import BenchmarkBlocks, Block
 from tierforge.llm.corpus import document_key, store, unused_name
 from tierforge.llm.phrase_chains import Sites, longest_chains
 from tierforge.llm.suffix_array import Matches, SuffixArray
 from tierforge.llm.words import Words, byte_class, split_words
-from tierforge.operators.cleaning import union_all
 
 SHARD_BYTES = 4 << 20
 BENCHMARK_BLOCK_BYTES = 8 << 20
@@ -42,6 +42,7 @@ _WORD_BYTES = byte_class(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
 _HITS = """key struct<doc_id: long, digest: long>, n_words long, item_ids array<string>,
     spans array<struct<start: long, end: long>>, match_words long, match_start long,
     match_item string"""
+_MATCH_COLUMNS = ("item_ids", "spans", "match_words", "match_start", "match_item")
 
 
 def contamination(
@@ -75,7 +76,7 @@ def contamination(
     merged = hits.groupBy("key", "n_words").agg(
         _covered_words(F.flatten(F.collect_set("spans"))).alias("n_hit"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
-        F.min(ranking).alias("best"),
+        F.min(F.when(F.col("match_words") > 0, ranking)).alias("best"),
     )
     best, n_hit = F.col("best"), F.col("n_hit")
     longest = F.struct(
@@ -134,34 +135,14 @@ def longest_matches(
 def _search_shards(
     docs: DataFrame, benchmark: DataFrame, report: Callable, schema: str, block_bytes: int
 ) -> DataFrame:
-    """The rows of ``report(shard, item_ids, items)`` for every shard and benchmark block."""
+    """The rows of ``report(shard, blocks)`` for every shard, in one pass over ``docs``."""
+    blocks = BenchmarkBlocks.store(benchmark, _words, block_bytes)
 
-    def search(rows: list[tuple[str, str]]) -> DataFrame:
-        ids, texts = (pa.array([row[field] for row in rows], pa.string()) for field in (0, 1))
-        block = docs.sparkSession.sparkContext.broadcast((ids, _words(texts)))
-        return map_chunks(
-            docs,
-            lambda shards: (report(shard, *block.value) for shard in shards),
-            schema,
-            SHARD_BYTES,
-        )
+    def search(shards: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for shard in shards:
+            yield from report(shard, blocks)
 
-    return union_all(*map(search, _benchmark_blocks(benchmark, block_bytes)))
-
-
-def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str, str]]]:
-    """Sorted lists of (id, text), at least one, each within ``block_bytes`` or a single item."""
-    items = benchmark.where(F.col("text") != "").select(
-        F.coalesce(F.col("item_id").cast("string"), F.lit("")), "text", F.octet_length("text")
-    )
-    block, used = [], 0
-    for item_id, text, size in items.toLocalIterator():
-        if block and used + size > block_bytes:
-            yield sorted(block)
-            block, used = [], 0
-        block.append((item_id, text))
-        used += size
-    yield sorted(block)
+    return map_chunks(docs, search, schema, SHARD_BYTES)
 
 
 def _words(texts: pa.Array) -> Words:
@@ -187,9 +168,23 @@ def _sites(index: SuffixArray, found: Matches, item_of: np.ndarray) -> tuple[Sit
     return in_shard, Sites(found.suffixes + item_of[found.suffixes], phrases)
 
 
-def _document_hits(window: int, shard: pa.RecordBatch, item_ids: pa.Array, items: Words) -> Columns:
+def _document_hits(
+    window: int, shard: pa.RecordBatch, blocks: Iterable[Block]
+) -> Iterator[Columns]:
+    """A row without matches for each document, then one for each block that hits it."""
     words = _words(shard["text"])
     index = SuffixArray(words)
+    unmatched = dict.fromkeys(_MATCH_COLUMNS, [None] * len(shard))
+    yield {"key": shard["key"], "n_words": words.counts, **unmatched}
+    for block in blocks:
+        rows, matches = _block_hits(window, index, *block)
+        yield {"key": shard["key"].take(rows), "n_words": words.counts[rows], **matches}
+
+
+def _block_hits(
+    window: int, index: SuffixArray, item_ids: pa.Array, items: Words
+) -> tuple[np.ndarray, Columns]:
+    """The rows of the shard that these items hit, and their ``_MATCH_COLUMNS``."""
     item_of = owners_of(items.counts)
     needed = np.minimum(items.counts, window)[item_of]
 
@@ -214,7 +209,6 @@ def _document_hits(window: int, shard: pa.RecordBatch, item_ids: pa.Array, items
             length[in_shard.places] = window + windows - 1
             source[in_shard.places] = item_of[found.suffixes[partner]]
 
-    rows = len(shard)
     hit = np.flatnonzero(length)
     starts, ends = merge_intervals(hit, hit + length[hit])
     span_rows, span_starts = index.locate(starts)
@@ -223,15 +217,14 @@ def _document_hits(window: int, shard: pa.RecordBatch, item_ids: pa.Array, items
     hit_rows, hit_starts = index.locate(hit)
     ranked = np.lexsort((-length[hit], hit_rows))
     best = ranked[run_starts(hit_rows[ranked])]
-    best_of_row = pc.index_in(np.arange(rows), value_set=pa.array(hit_rows[best]))
-    return {
-        "key": shard["key"],
-        "n_words": words.counts,
-        "item_ids": list_column(seen_rows, rows, item_ids.take(seen_items)),
-        "spans": span_column(span_rows, rows, span_starts, span_starts + ends - starts),
-        "match_words": pc.take(length[hit[best]], best_of_row).fill_null(0),
-        "match_start": pc.take(hit_starts[best], best_of_row),
-        "match_item": item_ids.take(source[hit[best]]).take(best_of_row),
+    rows = hit_rows[best]
+    seen_rows, span_rows = np.searchsorted(rows, seen_rows), np.searchsorted(rows, span_rows)
+    return rows, {
+        "item_ids": list_column(seen_rows, len(rows), item_ids.take(seen_items)),
+        "spans": span_column(span_rows, len(rows), span_starts, span_starts + ends - starts),
+        "match_words": length[hit[best]],
+        "match_start": hit_starts[best],
+        "match_item": item_ids.take(source[hit[best]]),
     }
 
 
@@ -241,26 +234,25 @@ def _distinct_pairs(name: str, phrases: np.ndarray, values: np.ndarray) -> pa.Ta
 
 
 def _suffix_matches(
-    min_words: int, shard: pa.RecordBatch, item_ids: pa.Array, items: Words
-) -> Columns:
+    min_words: int, shard: pa.RecordBatch, blocks: Iterable[Block]
+) -> Iterator[Columns]:
     index = SuffixArray(_words(shard["text"]))
-    item_of = owners_of(items.counts)
-    length, position = np.zeros((2, len(items.ids)), np.int64)
-    for found in index.search(items, min_words):
-        if found.length == min_words and len(found.suffixes):
+    for item_ids, items in blocks:
+        item_of = owners_of(items.counts)
+        for found in index.search(items, min_words):
+            if found.length < min_words or not len(found.suffixes):
+                continue
             in_shard, in_items = _sites(index, found, item_of)
             phrases, partner = longest_chains(in_items, in_shard)
-            length[found.suffixes] = min_words + phrases - 1
-            position[found.suffixes] = in_shard.places[partner]
-    matched = np.flatnonzero(length)
-    rows, starts = index.locate(position[matched])
-    return {
-        "item_id": item_ids.take(item_of[matched]),
-        "item_start": matched - items.bounds[item_of[matched]],
-        "words": length[matched],
-        "doc_id": shard["doc_id"].take(rows),
-        "doc_start": starts,
-    }
+            rows, starts = index.locate(in_shard.places[partner])
+            owners = item_of[found.suffixes]
+            yield {
+                "item_id": item_ids.take(owners),
+                "item_start": found.suffixes - items.bounds[owners],
+                "words": min_words + phrases - 1,
+                "doc_id": shard["doc_id"].take(rows),
+                "doc_start": starts,
+            }
 
 
 def _covered_words(spans: Column) -> Column:

@@ -19,11 +19,9 @@ import zlib
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,6 +30,7 @@ from tierforge.llm.arrays import offsets_of, run_starts
 from tierforge.llm.batches import Columns, map_batches, map_chunks
 from tierforge.llm.corpus import document_key
 from tierforge.llm.elias_fano import EliasFano
+from tierforge.llm.shared_folder import open_folder
 from tierforge.llm.tokenizing import TextEncoder
 from tierforge.sources.files import absolute
 
@@ -91,7 +90,7 @@ class TokenShard:
     """Random access to the documents of one shard. ``shard[i]`` is the ids of the i-th."""
 
     def __init__(self, folder: str, name: str):
-        self._files, root = _open_folder(folder)
+        self._files, root = open_folder(folder)
         self._ids_path = f"{root}/{name}.bin"
         with self._files.open_input_stream(f"{root}/{name}.idx") as stream:
             index = stream.read()
@@ -121,16 +120,10 @@ class TokenShard:
         return np.frombuffer(data, self._id_type, stop - start)
 
 
-def _open_folder(folder: str) -> tuple[FileSystem, str]:
-    if folder.startswith(("/", "file:")):
-        return FileSystem.from_uri(Path(folder.removeprefix("file:")).as_uri())
-    return FileSystem.from_uri(quote(folder.replace("s3a://", "s3://", 1), safe=":/@"))
-
-
 def _write_shards(
     folder: str, encoder: Broadcast, end_id: int, shard_tokens: int, chunks: Iterator
 ) -> Iterator[Columns]:
-    files, root = _open_folder(folder)
+    files, root = open_folder(folder)
     partition, number = TaskContext.get().partitionId(), 0
     chunk = next(chunks, None)
     while chunk is not None:
