@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows
 from tests.llm.brute_force import sha256
 from tests.llm.corpora import frame, table
-from tierforge.llm.chat_format import PART_FIELDS, escape, format_conversations, unescape
+from tierforge.llm.chat_format import (
+    PART_FIELDS,
+    escape,
+    format_conversations,
+    read_turns,
+    unescape,
+)
 from tierforge.llm.queries import conversation_digests
 
 # Every conversation in this file is made up for the tests.
@@ -85,6 +91,28 @@ def test_a_long_conversation_is_formatted_in_bounded_segments(spark):
     assert sorted(output.select("segment", "n_turns").collect()) == [(0, 10), (1, 10), (2, 5)]
 
 
+def test_repeated_and_missing_turn_numbers_are_cut_into_bounded_sections(spark):
+    turns = [(1, 3, "user", [{"text": "same"}])] * 25 + [(2, 0, "user", [])]
+    turns += [(None, None, "user", [{"text": f"{n:02d}"}]) for n in range(12)]
+    output = format_conversations(frame(spark, turns[::-1], TYPED), turns_per_segment=10)
+    rows = output.select("conv_id", "section", read_turns(F.col("formatted"))["text"]).collect()
+    assert {row[:2]: row[2] for row in rows} == {
+        (1, 0): ["same"] * 10,
+        (1, 1): ["same"] * 10,
+        (1, 2): ["same"] * 5,
+        (2, 0): [""],
+        (None, 0): [f"{n:02d}" for n in range(10)],
+        (None, 1): ["10", "11"],
+    }
+
+
+def test_a_crowded_conversation_reads_back_in_order(spark):
+    texts = enumerate(hostile_texts(1500))
+    rows = [(1, (None, 7, 300)[n % 3], ("user", "assistant")[n % 2], text) for n, text in texts]
+    report = conversation_digests(frame(spark, rows, PLAIN)).collect()
+    assert_same_rows([row[:5] for row in report], digests(rows))
+
+
 def test_the_stored_conversations_and_an_empty_table(spark, medium_dir):
     rows = table(medium_dir, "conversations", "conv_id", "turn", "role", "text")
     report = conversation_digests(frame(spark, rows, PLAIN)).collect()

@@ -16,7 +16,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierforge.llm.expressions import running_total, word_count
+from tierforge.llm.corpus import store
+from tierforge.llm.expressions import running_total, whole_quotient, word_count
+from tierforge.operators.joins import broadcast_if_small, join_null_safe
 
 # The fields of a content part. Each type uses those that it needs.
 PART_FIELDS = {
@@ -32,6 +34,9 @@ PART_FIELDS = {
 _TURN, _CONTENT, _END = "<|turn|>", "<|content|>", "<|end|>\n"
 _MARKERS_PER_TURN = 3
 
+_SEGMENT = ("conv_id", "segment")
+_TURN_ORDER = ("turn", "role", "parts")
+
 # What opens a control string: our own markers, and <s>, </s>, [INST] and [/INST].
 _CONTROL = r"(<(?=\\*+(?:\||/?s>))|\[(?=\\*+/?INST\]))"
 
@@ -44,7 +49,7 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, _CONTROL + r"\\", "$1")
 
 
-def content_part(kind: str, **fields: Column) -> Column:
+def content_part(kind: str | Column, **fields: Column) -> Column:
     """A part of type ``kind`` with the given fields, and null in the others."""
     values = {"type": F.lit(kind), **fields}
     return F.struct(
@@ -135,28 +140,29 @@ def format_conversations(
 ) -> DataFrame:
     """Format ``turns``: ``conv_id``, ``turn``, ``role`` and ``parts``, a list of ``PART_FIELDS``.
 
-    One row per ``conv_id`` and ``segment``. A segment is a range of ``turns_per_segment`` turn
-    numbers, so an endless conversation still spreads over tasks; its segments in order make up its
-    whole text. The other columns are ``n_turns``, ``formatted``, ``n_tokens`` (with markers and
-    expanded attachments), ``loss_spans`` (the text parts of ``trained_role``) and ``attachments``
-    (``type``, ``uri`` and ``n_tokens`` of each placeholder). Both lists are in order, and give
-    ``start`` and ``end`` in code points of ``formatted``.
+    One row per ``conv_id``, ``segment`` and ``section``, which in that order make up the whole
+    text. A segment is a range of ``turns_per_segment`` turn numbers. It has one section, unless
+    repeated or null numbers give it more turns than that. So no row holds more, and an endless
+    conversation still spreads over tasks.
+
+    The other columns are ``n_turns``, ``formatted``, ``n_tokens`` (with markers and expanded
+    attachments), ``loss_spans`` (the text parts of ``trained_role``) and ``attachments`` (``type``,
+    ``uri`` and ``n_tokens`` of each placeholder). Both lists are in order, and give ``start`` and
+    ``end`` in code points of ``formatted``.
 
     A null role, text or list of parts is empty, and long texts stay whole. Null turn numbers come
-    last. Rows with the same number all stay, in one segment, ordered by role and then content. A
-    null ``conv_id`` is one conversation. No turns give no rows, and other columns are ignored.
+    last. Rows with the same number all stay, ordered by role and then unescaped content. A null
+    ``conv_id`` is one conversation. No turns give no rows, and other columns are ignored.
     """
+    if turns_per_segment < 1:
+        raise ValueError("A segment needs at least one turn")
 
-    def visited(part: Column) -> Column:
-        return F.struct(
-            _Flatten().visit(part).alias("piece"),
-            F.coalesce(part["type"], F.lit("text")).alias("type"),
-            part["uri"].alias("uri"),
-            cost.visit(part).cast("long").alias("n_tokens"),
-        )
+    def declared(part: Column) -> Column:
+        fields = {name: part[name] for name in PART_FIELDS if name != "type"}
+        return content_part(F.coalesce(part["type"], F.lit("text")), **fields)
 
-    nothing = F.array(visited(content_part("text")))
-    parts = F.when(F.size("parts") > 0, F.transform("parts", visited)).otherwise(nothing)
+    nothing = F.array(content_part("text"))
+    parts = F.when(F.size("parts") > 0, F.transform("parts", declared)).otherwise(nothing)
     rows = turns.select(
         "conv_id",
         F.floor(F.col("turn") / turns_per_segment).alias("segment"),
@@ -165,19 +171,21 @@ def format_conversations(
         parts.alias("parts"),
     )
 
-    segment = Window.partitionBy("conv_id", "segment")
-    numbered = rows.withColumn(
-        "rank", F.row_number().over(segment.orderBy("turn", "role", "parts"))
+    section = Window.partitionBy(*_SEGMENT, "section")
+    numbered = _with_sections(rows, turns_per_segment).withColumn(
+        "rank", F.row_number().over(section.orderBy(*_TURN_ORDER))
     )
     first, last = F.col("pos") == 0, F.col("pos") == F.col("n_parts") - 1
     head = F.concat(F.lit(_TURN), escape(F.col("role")), F.lit(_CONTENT))
     after = F.when(last, _END).otherwise("\n")
     written = F.concat(F.when(first, head).otherwise(""), "piece", after)
-    reached = running_total(F.length("written"), segment.orderBy("rank", "pos"))
+    reached = running_total(F.length("written"), section.orderBy("rank", "pos"))
     placed = (
         numbered.withColumn("n_parts", F.size("parts"))
-        .select("conv_id", "segment", "role", "rank", "n_parts", F.posexplode("parts"))
-        .select("*", "col.*")
+        .select(*_SEGMENT, "section", "role", "rank", "n_parts", F.posexplode("parts"))
+        .select("*", "col.type", "col.uri")
+        .withColumn("piece", _Flatten().visit(F.col("col")))
+        .withColumn("n_tokens", cost.visit(F.col("col")).cast("long"))
         .withColumn("written", written)
         .withColumn("end", reached - F.length(after))
         .withColumn("start", F.col("end") - F.length("piece"))
@@ -187,7 +195,7 @@ def format_conversations(
         return F.sort_array(F.collect_list(F.when(wanted, F.struct("start", "end", *fields))))
 
     is_text = F.col("type") == "text"
-    return placed.groupBy("conv_id", "segment").agg(
+    return placed.groupBy(*_SEGMENT, "section").agg(
         F.count_if(first).alias("n_turns"),
         F.array_join(in_order(F.lit(True), "written")["written"], "").alias("formatted"),
         (F.sum("n_tokens") + _MARKERS_PER_TURN * F.count_if(first)).alias("n_tokens"),
@@ -219,5 +227,38 @@ def read_loss_texts(formatted: Column, loss_spans: Column) -> Column:
     )
 
 
+def _with_sections(rows: DataFrame, size: int) -> DataFrame:
+    """Add ``section``: the number of turns before the row in its segment, divided by ``size``.
+
+    That is 0 unless the segment is crowded, so only the turns of crowded segments are ranked.
+    """
+    crowded = rows.groupBy(*_SEGMENT).count().where(F.col("count") > size).drop("count")
+    crowded = broadcast_if_small(store(crowded, "crowded-segments"))
+    first = F.lit(0).cast("long")
+    if crowded.isEmpty():
+        return rows.withColumn("section", first)
+    roomy = join_null_safe(rows, crowded, _SEGMENT, "left_anti").withColumn("section", first)
+    ranked = _with_places(join_null_safe(rows, crowded, _SEGMENT, "left_semi"))
+    section = whole_quotient(F.col("place"), size)
+    return roomy.unionByName(ranked.select(*rows.columns, section.alias("section")))
+
+
+def _with_places(rows: DataFrame) -> DataFrame:
+    """Add ``place``, a turn's rank in its segment from 0, without bringing a segment together.
+
+    Rows are sorted into lanes and ranked there, after the turns of earlier lanes. Equal rows may
+    lie in any order, so sorting on their origin too lets a heap of them span several lanes.
+    """
+    lane = F.spark_partition_id()
+    ranges = rows.withColumn("lane", lane).repartitionByRange(*_SEGMENT, *_TURN_ORDER, "lane")
+    laned = store(ranges.withColumn("lane", lane), "crowded-turns")
+    keys = [*_SEGMENT, "lane"]
+    earlier = running_total("count", Window.partitionBy(*_SEGMENT).orderBy("lane")) - F.col("count")
+    starts = store(laned.groupBy(keys).count().select(*keys, earlier.alias("earlier")), "lanes")
+    within = F.row_number().over(Window.partitionBy(keys).orderBy(*_TURN_ORDER)) - 1
+    placed = join_null_safe(laned, broadcast_if_small(starts), keys, "inner")
+    return placed.withColumn("place", F.col("earlier") + within)
+
+
 def _units(amount: Column) -> Column:
     return F.greatest(F.ceil(amount), F.lit(1))

@@ -123,6 +123,7 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     segment = F.struct(
         F.col("segment").isNull().alias("unnumbered"),
         "segment",
+        "section",
         turns.alias("turns"),
         chat_format.read_loss_texts(formatted, F.col("loss_spans")).alias("trained"),
     )
