@@ -285,6 +285,7 @@ def test_planted_faults_are_found_and_a_shared_heat_wave_is_not(spark):
             "stuck off the hour": number in (3, 4),
         }
         offsets = {"drifting": -6, "drifting far": 30, "drifting sparsely": 6}
+        value += {"drifting mostly": 15 * (number >= 9), "sound summit": -12}.get(city, 0)
         value = 17.0 if stuck.get(city) else value + offsets.get(city, 0) * (20 <= number <= 23)
         return reading(
             city,
@@ -298,6 +299,7 @@ def test_planted_faults_are_found_and_a_shared_heat_wave_is_not(spark):
         ("damp", "relative_humidity_pct", "stuck", at(16), at(17, 23), 48),
         ("drifting", "temperature_c", "drifting", at(20), at(23, 23), 96),
         ("drifting far", "temperature_c", "drifting", at(20), at(23, 23), 96),
+        ("drifting mostly", "temperature_c", "drifting", at(9), at(30, 23), 528),
         ("drifting sparsely", "temperature_c", "drifting", at(20), at(23, 21), 32),
         ("inverted", "temperature_c", "misplaced", at(25), at(25, 23), 24),
         ("moved", None, "misplaced", at(7), at(8, 23), 48),
@@ -306,7 +308,7 @@ def test_planted_faults_are_found_and_a_shared_heat_wave_is_not(spark):
         ("stuck mostly", "temperature_c", "stuck", at(1), at(20, 23), 480),
         ("stuck off the hour", "temperature_c", "stuck", at(3, 0.5), at(4, 23.5), 48),
     ]
-    cities = [row[0] for row in expected] + [f"sound {n}" for n in range(6)]
+    cities = [row[0] for row in expected] + [f"sound {n}" for n in (*range(6), "summit")]
     rows = [
         made_up(city, number, hour)
         for city in cities

@@ -48,6 +48,7 @@ class FaultLimits:
 
     The days of a drift are each over ``drift_deviations`` usual errors off, and what they exceed
     that by adds up to ``drift_evidence``. So a slight drift has to last longer than a gross one.
+    A normal is doubted once it is ``normal_deviations`` of its neighbours' spread from theirs.
     """
 
     stuck_hours: int = 6
@@ -55,6 +56,7 @@ class FaultLimits:
     drift_days: int = 3
     drift_deviations: float = 2.0
     drift_evidence: float = 6.0
+    normal_deviations: float = 4.0
     inverted_deviations: float = 2.0
     neighbourhood_km: float = 400.0
     misplaced_km: float = 25.0
@@ -73,7 +75,8 @@ def find_faults(
       against the city's own, as another longitude's would.
 
     Impossible values are left to the range checks. A drift that lasts over half of a city's
-    history becomes its normal, and the rest of the history is flagged instead.
+    history becomes its normal. It is still flagged if that normal stands out among the neighbours'
+    and the other days do not; otherwise those other days are flagged instead.
     """
     named = keep_valid_rows(readings, ["city"]).select(*_PLACE, "observed_at", *MEASURES)
     named = materialize(named, "named-readings")
@@ -92,7 +95,7 @@ def find_faults(
     return union_all(
         stretches(series.where(is_stuck), "stuck", F.max("value")),
         stretches(away.withColumn("measure", F.lit(None)), "misplaced", F.avg("off_site_km")),
-        _faulty_days(_own_errors(days, limits), limits),
+        _faulty_days(_undo_long_drifts(_own_errors(days, limits), limits), limits),
     ).drop("run")
 
 
@@ -114,6 +117,11 @@ def _per_measure(values: dict) -> Column:
     return F.coalesce(*(F.when(F.col("measure") == name, value) for name, value in values.items()))
 
 
+def _median(value: Column | str) -> Column:
+    """The median over the row's own series."""
+    return F.percentile(value, 0.5).over(Window.partitionBy(*_SERIES))
+
+
 def _off_site(readings: DataFrame, locations: DataFrame, limits: FaultLimits) -> DataFrame:
     """The places that a city reported from, but was never listed near, with ``off_site_km``.
 
@@ -246,6 +254,7 @@ def _city_days(series: DataFrame) -> DataFrame:
         "last": F.max("last"),
         "readings": F.sum("readings"),
         "hours": F.count("*"),
+        "level": F.avg("normal"),
         "departure": F.percentile(departure, 0.5),
         "scatter": F.stddev_samp(departure),
         "follows": F.when(has_cycle, correlation * F.sqrt(F.count("*") - 1)),
@@ -263,31 +272,48 @@ def _own_errors(days: DataFrame, limits: FaultLimits) -> DataFrame:
     """
     placed = days.withColumn("cube", grid_cube(_position(), limits.neighbourhood_km))
     everywhere, area = ["measure", "day"], ["measure", "day", "cube"]
-    typical = F.percentile_approx("departure", 0.5)
+    typical = F.struct(
+        F.percentile_approx("departure", 0.5).alias("departure"),
+        F.percentile_approx("level", [0.25, 0.5, 0.75]).alias("levels"),
+    )
     trusted = F.when(F.count("*") >= _MIN_NEIGHBOURHOOD, typical)
     compared = join_dimension(placed, summarize(placed, area, {"nearby": trusted}), area)
     compared = join_dimension(compared, summarize(days, everywhere, {"all": trusted}), everywhere)
-
-    def median(value: Column | str) -> Column:
-        return F.percentile(value, 0.5).over(Window.partitionBy(*_SERIES))
+    compared = compared.withColumn("neighbours", F.coalesce("nearby", "all"))
 
     def error(coupling: Column | float) -> Column:
-        return F.col("departure") - coupling * F.coalesce("nearby", "all", F.lit(0.0))
+        return F.col("departure") - coupling * F.coalesce("neighbours.departure", F.lit(0.0))
 
     misfits = (
         F.struct(F.sum(F.abs(error(coupling))).over(Window.partitionBy(*_SERIES)), F.lit(coupling))
         for coupling in _COUPLINGS
     )
     deviation = F.greatest(
-        median(F.abs("error")) * _MAD_TO_DEVIATION, _per_measure(_LEAST_DEVIATION)
+        _median(F.abs("error")) * _MAD_TO_DEVIATION, _per_measure(_LEAST_DEVIATION)
     )
-    sampling = F.coalesce(median("scatter"), F.lit(0.0)) / F.sqrt("hours")
-    unrest = F.greatest(sampling, F.col("scatter") - median("scatter"))
+    sampling = F.coalesce(_median("scatter"), F.lit(0.0)) / F.sqrt("hours")
+    unrest = F.greatest(sampling, F.col("scatter") - _median("scatter"))
     return compared.withColumn("error", error(F.least(*misfits)["col2"])).withColumn(
         "usual_error", F.hypot(deviation, unrest)
     )
 
 
+def _undo_long_drifts(days: DataFrame, limits: FaultLimits) -> DataFrame:
+    """Where a drift has become the normal, measure ``error`` from the days before or after it.
+
+    Such a normal lies far from the neighbours', and some days return to them. A city that always
+    stands apart, as one on a mountain does, has no such days and keeps its normal.
+    """
+    low, middle, high = (F.col("neighbours.levels")[quartile] for quartile in range(3))
+    spread = F.greatest(_median(high - low) / 2 * _MAD_TO_DEVIATION, _per_measure(_LEAST_DEVIATION))
+    apart, error = _median(F.col("level") - middle), F.col("error")
+    doubted = F.abs(apart) > limits.normal_deviations * spread
+    marked = days.withColumn("returned", doubted & (F.abs(apart + error) < F.abs(apart) / 2))
+    often = F.count_if("returned").over(Window.partitionBy(*_SERIES)) >= limits.drift_days
+    shift = F.when(often, _median(F.when(F.col("returned"), error))).otherwise(0.0)
+    return marked.withColumn("error", error - shift)
+
+
 def _faulty_days(days: DataFrame, limits: FaultLimits) -> DataFrame:
     """Join days with the same fault, and for a drift the same sign, into stretches.
 
