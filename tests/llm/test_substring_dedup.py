@@ -34,6 +34,14 @@ def test_buckets_that_overflow_with_common_phrases_lose_no_repeat(spark, setting
     assert len({row["n_removed"] for row in rows}) > 5
 
 
+def test_an_id_that_a_third_of_the_rows_share_loses_no_repeat(spark, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
+    docs = [(n if n % 3 else 40, prose(n % 50, 30, vocabulary=3)) for n in range(90)]
+    with mock.patch.object(substring_dedup, "_OVERFLOW", 0):
+        rows = assert_equals_brute_force(spark, docs, 9)
+    assert len({row["n_removed"] for row in rows if row["doc_id"] == 40}) > 2
+
+
 def test_fifty_words_go_at_every_alignment_and_forty_nine_stay(spark):
     docs = []
     for shift in range(26):

@@ -127,7 +127,7 @@ def _resolve(
 
     ``settle`` shrinks the part of a bucket that has arrived: it gives the places that can be picked
     already, and the entries that must wait. The way back is packed too, since a bucket holds a few
-    entries each of very many documents.
+    entries each of very many documents. There, the places of a hot id are folded as they arrive.
     """
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -143,8 +143,15 @@ def _resolve(
             yield _pack_settled(choose(pa.Table.from_batches(held)), buckets)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        if bucket := list(batches):
-            yield _starts_by_document(pa.Table.from_batches(bucket))
+        held, received = [], 0
+        for batch in batches:
+            if received > _OVERFLOW * bucket_bytes:
+                places = np.unique(_unpack(pa.Table.from_batches(held), _Role.SETTLED, _PLACE))
+                held, received = [_repack({_Role.SETTLED: places}, batch.schema)], 0
+            held.append(batch)
+            received += batch.nbytes
+        if held:
+            yield _starts_by_document(pa.Table.from_batches(held))
 
     def each_bucket(rows: DataFrame, task: Task, schema: str) -> DataFrame:
         return map_batches(rows.repartitionById(buckets, F.col("bucket")), task, schema)
