@@ -1,6 +1,7 @@
 """The series operators against plain Python, on random series."""
 
 import random
+from collections import Counter
 from datetime import datetime, timedelta
 from itertools import pairwise
 
@@ -14,6 +15,17 @@ from tierforge.operators import series
 HOUR = timedelta(hours=1)
 
 
+@pytest.mark.parametrize("start", [datetime(2026, 3, 7), datetime(1969, 12, 30)])
+def test_repeated_times_equal_counting_every_time(spark, start):
+    chance = random.Random(4)
+    past = [timedelta(0), timedelta(microseconds=1), timedelta(minutes=59)]
+    times = [None, *(start + hour * HOUR + offset for hour in range(72) for offset in past)]
+    rows = [(chance.choice(["a", "b", None]), chance.choice(times)) for _ in range(700)]
+    rows += [(None, None)] * 3
+    found = series.repeated_times(frame(spark, "key string, t timestamp_ntz", rows), ["key"], "t")
+    assert_same_rows(found.collect(), [(*row, n) for row, n in Counter(rows).items() if n > 1])
+
+
 @pytest.mark.parametrize("start", [datetime(2026, 3, 5), datetime(1969, 12, 28)])
 def test_missing_hour_runs(spark, start):
     chance = random.Random(2)

@@ -48,6 +48,26 @@ def times_per_day(df: DataFrame, keys: Sequence[str], time_column: str) -> DataF
     return summarize(masks, [*keys, "day"], {name: F.sum(name) for name in hours})
 
 
+def repeated_times(df: DataFrame, keys: Sequence[str], time_column: str) -> DataFrame:
+    """The keys and times that occur more than once, with ``rows_found``. Null is a value too.
+
+    A day's times that lie equally far past the hour share one row, with a count for each hour. So
+    hourly data shuffles a row per key and day, where grouping by time would shuffle every row.
+    """
+    moment, hour = F.col(time_column), F.col("_hour")
+    folded = df.withColumn("_hour", F.coalesce(F.hour(moment), F.lit(0))).withColumn(
+        time_column, moment - F.make_dt_interval(hours=hour)
+    )
+    counts = F.array(*(F.count_if(hour == number) for number in range(HOURS_PER_DAY)))
+    return (
+        summarize(folded, [*keys, time_column], {"_counts": counts})
+        .where(F.array_max("_counts") > 1)
+        .select(*keys, moment, F.posexplode("_counts").alias("_hour", "rows_found"))
+        .where(F.col("rows_found") > 1)
+        .select(*keys, (moment + F.make_dt_interval(hours=hour)).alias(time_column), "rows_found")
+    )
+
+
 def missing_hour_runs(df: DataFrame, keys: Sequence[str], time_column: str) -> DataFrame:
     """Per key, each unbroken run of clock hours without a row between two hours that have one."""
     mask, hour = F.col("hour_mask"), F.col("hour")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierforge.functions.conditions import Bounds, out_of_bounds
-from tierforge.operators.summaries import duplicate_keys
+from tierforge.operators.series import repeated_times
 from tierforge.quality import violations
 
 PASS, WARN, ERROR = "pass", "warn", "error"
@@ -81,7 +81,7 @@ class UniqueTimes(Check):
     time: str
 
     def violations(self, tables: Tables) -> DataFrame:
-        return duplicate_keys(tables[self.table], [self.key, self.time])
+        return repeated_times(tables[self.table], [self.key], self.time)
 
 
 @dataclass(frozen=True)
