@@ -1,3 +1,4 @@
+from functools import partial
 from os.path import commonprefix
 
 import numpy as np
@@ -8,10 +9,12 @@ from hypothesis import strategies as st
 from tests.comparison import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpora import frame, odd_documents, prose, table
+from tierforge.llm.benchmark_blocks import BenchmarkBlocks
 from tierforge.llm.decontamination import contamination, decontaminate, longest_matches
 from tierforge.llm.phrase_chains import Sites, longest_chains
 from tierforge.llm.queries import benchmark_contamination
 from tierforge.llm.suffix_array import sort_suffixes
+from tierforge.llm.words import byte_class, split_words
 
 ITEMS = "item_id long, text string"
 CHAINS = st.lists(st.lists(st.integers(0, 1), min_size=1, max_size=20), min_size=1, max_size=4)
@@ -89,6 +92,14 @@ def test_a_benchmark_of_many_blocks_takes_one_pass_and_gives_the_same_matches(sp
         assert_same_rows(in_blocks.collect(), search(docs, items).collect())
 
 
+def test_a_small_benchmark_is_one_block_however_it_is_partitioned(spark):
+    items = frame(spark, [(n, prose(n, 20)) for n in range(30)] * 2, ITEMS).repartition(7)
+    split = partial(split_words, word_bytes=byte_class(rb"\S"))
+    (block,) = BenchmarkBlocks.store(items, split, block_bytes=1 << 20)
+    assert block.item_ids.to_pylist() == sorted(map(str, range(30)))
+    assert block.words.counts.tolist() == [20] * 30
+
+
 def test_every_suffix_gets_its_longest_match_across_shards(spark):
     docs = [(number, prose(number, 60, vocabulary=3)) for number in range(12)]
     item = prose(99, 30, vocabulary=3).split()

@@ -13,14 +13,14 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierforge.llm.batches import Columns, map_batches
+from tierforge.llm.batches import Columns, map_groups
 from tierforge.llm.shared_folder import open_folder
 from tierforge.llm.words import Words
 from tierforge.session import scratch_path
 from tierforge.sources.files import absolute, list_names
 
-_BLOCK = """item_ids array<string>, vocabulary array<binary>, ids array<int>, starts array<long>,
-    bounds array<long>"""
+_BLOCK = """block long, item_ids array<string>, vocabulary array<binary>, ids array<int>,
+    starts array<long>, bounds array<long>"""
 
 Splitter = Callable[[pa.Array], Words]
 
@@ -37,7 +37,7 @@ class BenchmarkBlocks:
 
     def __init__(self, folder: str, names: list[str]):
         self._folder, self._names = folder, names
-        self._held: dict[str, list[Block]] = {}
+        self._held: dict[str, Block] = {}
 
     @classmethod
     def store(cls, benchmark: DataFrame, split: Splitter, block_bytes: int) -> "BenchmarkBlocks":
@@ -46,35 +46,32 @@ class BenchmarkBlocks:
         item_id = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id")
         items = benchmark.where(F.col("text") != "").select(item_id, "text")
         (size,) = items.agg(F.sum(F.octet_length("item_id") + F.octet_length("text"))).first()
-        dealt = items.distinct().repartition((size or 0) // block_bytes + 1, "item_id", "text")
+        number = F.pmod(F.xxhash64("item_id", "text"), (size or 0) // block_bytes + 1)
+        dealt = items.distinct().withColumn("block", number)
         folder = absolute(spark, scratch_path(spark, "benchmark-blocks"))
-        packed = map_batches(dealt.sortWithinPartitions("item_id"), partial(_pack, split), _BLOCK)
-        packed.write.parquet(folder)
-        names = list_names(spark, folder)
+        packed = map_groups(dealt, "block", partial(_pack, split), _BLOCK)
+        packed.write.partitionBy("block").parquet(folder)
+        names = list_names(spark, folder, depth=2)
         return cls(folder, [name for name in names if name.endswith(".parquet")])
 
     def __iter__(self) -> Iterator[Block]:
         for name in self._names:
             if name not in self._held:
                 self._held = {name: self._read(name)}
-            yield from self._held[name]
+            yield self._held[name]
 
-    def _read(self, name: str) -> list[Block]:
+    def _read(self, name: str) -> Block:
         files, root = open_folder(self._folder)
         with files.open_input_file(f"{root}/{name}") as file:
-            rows = pq.ParquetFile(file).read(use_threads=False)
-        return [_unpack(*(cell.values for cell in row)) for row in zip(*rows.columns)]
-
-
-def _pack(split: Splitter, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    if batches := list(batches):
-        items = pa.concat_batches(batches)
-        fields = {"item_ids": items["item_id"], **vars(split(items["text"]))}
-        yield {
-            name: pa.ListArray.from_arrays([0, len(values)], values)
-            for name, values in fields.items()
-        }
-
-
-def _unpack(item_ids: pa.Array, vocabulary: pa.Array, *numbers: pa.Array) -> Block:
-    return Block(item_ids, Words(vocabulary, *(column.to_numpy() for column in numbers)))
+            row = pq.ParquetFile(file).read(use_threads=False)
+        item_ids, vocabulary, *numbers = (column[0].values for column in row.columns)
+        return Block(item_ids, Words(vocabulary, *(values.to_numpy() for values in numbers)))
+
+
+def _pack(split: Splitter, items: pa.Table) -> Columns:
+    """One block as a single row of lists."""
+    items = items.sort_by("item_id")
+    words = split(items["text"].combine_chunks())
+    fields = {"item_ids": items["item_id"].combine_chunks(), **vars(words)}
+    lists = {name: pa.ListArray.from_arrays([0, len(each)], each) for name, each in fields.items()}
+    return {"block": [items["block"][0].as_py()], **lists}
