@@ -2,10 +2,12 @@
 
 import itertools
 import math
+import random
 from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, assert_same_rows, connect
@@ -23,13 +25,15 @@ from tests.datasets import (
 from tierforge.countries.duckdb_sql import COUNTRY_MODELS
 from tierforge.countries.models import STG_REST_COUNTRIES, STG_WORLD_BANK_COUNTRIES
 from tierforge.countries.queries import CountryData
-from tierforge.learning import queries
+from tierforge.learning import matching, queries
 from tierforge.learning.climate import climate_types
 from tierforge.learning.matching import review_matches
 from tierforge.learning.poverty import impute_poverty
 from tierforge.learning.rain import forecast_rain
 from tierforge.learning.ranges import temperature_bands
 from tierforge.learning.regression import fit_probability
+from tierforge.operators.evidence import fit_evidence
+from tierforge.operators.linkage import as_side
 from tierforge.sources import Sources
 from tierforge.weather.duckdb_sql import WEATHER_MODELS
 from tierforge.weather.models import STG_WEATHER_HOURLY, readings, usable_temperatures
@@ -270,6 +274,61 @@ def test_whole_names_count_and_near_values_agree_across_grid_edges(spark):
     ]
 
 
+def test_partners_equal_all_pairs_scoring_with_a_third_of_the_records_in_one_place(
+    spark, monkeypatch
+):
+    draw, fitted = random.Random(5), []
+    words = ["".join(letters) for letters in itertools.product("bfgk", "lmnr", "stvz", "cdpq")]
+
+    def made_up(number):
+        traits = {"name": draw.choice(words), "capital": draw.choice(words), "code": f"S{number}"}
+        traits |= {"latitude": draw.uniform(-60, 60), "longitude": draw.uniform(-180, 180)}
+        traits["people"] = draw.choice([0, *[int(2 ** draw.uniform(10, 28))] * 20])
+        if number % 3 == 0:
+            traits |= {"name": f"{traits['name']} Islands", "capital": "Port", "code": "ZZ"}
+            traits |= {"latitude": 20 + draw.randrange(5) / 100, "longitude": 20.0}
+            return traits | {"people": 1_500_000 + draw.randrange(4)}
+        return {name: None if draw.random() < 0.1 else value for name, value in traits.items()}
+
+    rest, bank, people = [], [], []
+    for number in range(600):
+        name, capital, code, latitude, longitude, size = made_up(number).values()
+        key, place = f"C{number:03}", {"latitude": latitude, "longitude": longitude}
+        listed = {"name_common": name, "capital": capital, "alpha_2": code, "population": size}
+        rest.append(rest_country(key, **listed, **place))
+        size = size and size * draw.choice([1, 1, 1, 1.05, 1.3, 3])
+        if number % 7 == 0:
+            name, capital, code = "Islands", "Elsewhere", "YY"
+        if number >= 450:
+            key, name = f"X{number}", draw.choice([name, "Islands", "Unheard", None])
+            capital, code = draw.choice([capital, None]), draw.choice([code, None])
+        bank.append(bank_country(key, name=name, capital_city=capital, iso2=code, **place))
+        people.append(indicator(key, "POP", 2020, size))
+
+    def recorded(left, right, *others):
+        fitted.extend([left, right, fit_evidence(left, right, *others)])
+        return fitted[-1]
+
+    monkeypatch.setattr(matching, "fit_evidence", recorded)
+    sources = sources_of(
+        spark, rest_countries=rest, world_bank_countries=bank, world_bank_indicators=people
+    )
+    findings = queries.country_match_model(spark, sources).collect()
+    left, right, model = fitted
+    seekers = left.where(F.col("id").isin([row.world_bank_iso3 for row in findings]))
+    best_first = Window.partitionBy("left.id").orderBy(*model.ranking(), "right.id")
+    ranked = (
+        model.score(as_side(seekers, "left").crossJoin(as_side(right, "right")))
+        .where(F.col("log_odds") > model.prior)
+        .withColumn("rank", F.row_number().over(best_first))
+    )
+    expected = tuples(ranked.where(F.col("rank") <= 3), "left.id", "right.id", "rank")
+    actual = [(*row[:2], row["rank"]) for row in findings if row.finding == "candidate"]
+    missed = set(expected) - set(actual)
+    assert not missed, f"{len(missed)} of {len(expected)} ranked partners are missing"
+    assert len(actual) == len(expected) > 200
+
+
 def test_planted_faults_are_found_and_a_shared_heat_wave_is_not(spark):
     noise, days = np.random.default_rng(9), range(1, 31)
 

@@ -1,9 +1,8 @@
 """Matching countries by what they are rather than by their codes."""
 
-import itertools
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierforge.countries.models import with_sought_code
@@ -14,20 +13,22 @@ from tierforge.functions.text import spelling_keys, strip_to_null
 from tierforge.learning.regression import logistic
 from tierforge.operators.cleaning import keep_valid_rows, union_all
 from tierforge.operators.evidence import (
+    Ceiling,
     Comparison,
     fit_evidence,
     weigh_words,
+    word_mass,
     word_rarities,
     word_similarity,
+    word_similarity_ceiling,
 )
 from tierforge.operators.joins import join_dimension
 from tierforge.operators.latest import latest_non_null, latest_per_key
-from tierforge.operators.linkage import as_side, best_partners, fit_linkage, rare_key_pairs
+from tierforge.operators.linkage import as_side
+from tierforge.operators.partner_search import Blocking, block_may_hold, top_partners
 from tierforge.session import materialize, run_together
 
 _TEXTS = ("name_words", "capital_words")
-# Whole values, by which a record finds partners even if many others share each of them.
-_CLUES = ("spelling", "short_code", "seat", "area", "size")
 _AREA_KM = 1000.0
 
 
@@ -44,7 +45,8 @@ def review_matches(
     - 'candidate': one of the ``top`` partners, by ``rank``, that the evidence speaks for;
     - 'no_candidate': the evidence speaks against every partner.
 
-    A country whose rule says that it has no equivalent is left alone.
+    The partners are those that scoring every rest country would give, however crowded a word, code
+    or place is. A country whose rule says that it has no equivalent is left alone.
     """
     counted = populations.where(F.col("value") > 0)
     latest = latest_non_null(counted, ["country_iso3"], "value", "year")
@@ -72,27 +74,12 @@ def review_matches(
         "left",
     )
     matched = F.col("right").isNotNull()
-    model, coarse = run_together(
-        bank.sparkSession,
-        lambda: fit_evidence(left, right, by_code.where(matched), _comparisons()),
-        lambda: fit_linkage(left, right, by_code.where(matched), _CLUES),
-    )
+    model = fit_evidence(left, right, by_code.where(matched), _comparisons())
 
     open_cases = model.score(by_code).where(~matched | (F.col("log_odds") < 0))
     open_cases = materialize(open_cases, "open-matches")
-    seekers = open_cases.select("left.*")
-    nominees = union_all(
-        rare_key_pairs(seekers, right, _keys(slack=0.5), _keys(slack=0.0)),
-        best_partners(seekers, right, coarse, top).drop("rank"),
-    ).distinct()
-    best_first = Window.partitionBy("left.id").orderBy(*model.ranking(), "right.id")
-    partners = (
-        model.score(nominees)
-        .where(F.col("log_odds") > model.prior)
-        .withColumns({"rank": F.row_number().over(best_first), "id": F.col("left.id")})
-        .where(F.col("rank") <= top)
-        .drop("left")
-    )
+    ranked = top_partners(open_cases.select("left.*"), right, model, _blocking(), top)
+    partners = ranked.withColumn("id", F.col("left.id")).drop("left")
     proposals = join_dimension(open_cases.select("left", "left.id"), partners, ["id"], "left")
     kinds = {"no_candidate": ~matched, "doubtful_match": F.col("rank").isNull()}
     return union_all(open_cases.where(matched), proposals).select(
@@ -125,26 +112,62 @@ def _profiles(rows: DataFrame, *also: str) -> DataFrame:
         spelling_keys(F.col("name")).alias("name_words"),
         spelling_keys(F.col("capital")).alias("capital_words"),
     )
-    *area, size = (F.floor(coordinate).cast("string") for coordinate in _grid_coordinates())
-    whole = {"spelling": ["name_words"], "seat": ["capital_words"], "area": area, "size": [size]}
-    clues = {name: F.nullif(F.concat_ws(" ", *parts), F.lit("")) for name, parts in whole.items()}
-    return materialize(profiles.withColumns(clues), "country-profiles")
-
-
-def _grid_coordinates() -> list[Column]:
-    return [*(F.col("position")[axis] / _AREA_KM for axis in AXES), F.log2("population")]
+    return materialize(profiles, "country-profiles")
+
+
+def _blocking() -> Blocking:
+    """Blocks of like place and size, and how close each of ``_comparisons`` can come in one."""
+    left, block = F.col("left"), F.col("block")
+
+    def key(field: str, value: Column) -> Column:
+        return F.concat(F.lit(f"{field} "), value)
+
+    def word_keys(text: str) -> Column:
+        return F.transform(text, lambda entry: key(text, entry["word"]))
+
+    def words(text: str) -> Ceiling:
+        shareable = F.filter(left[text], lambda entry: block_may_hold(key(text, entry["word"])))
+        closeness = word_similarity_ceiling(left[text], shareable, block[text]["low"])
+        return Ceiling(closeness, block[text]["lacks"])
+
+    def nearest(measure: str, ours: Column) -> Column:
+        low, high = block[measure]["low"], block[measure]["high"]
+        return F.when(low.isNotNull(), F.least(F.greatest(ours, low), high))
+
+    same_code = block_may_hold(key("short_code", left["short_code"])).cast("double")
+    coded = left["short_code"].isNotNull() & block["short_code"]["low"].isNotNull()
+    spot = F.struct(*(nearest(axis, left["position"][axis]).alias(axis) for axis in AXES))
+    ratio = safe_ratio(nearest("population", left["population"]), left["population"])
+    return Blocking(
+        keys=F.concat(*map(word_keys, _TEXTS), F.array(key("short_code", F.col("short_code")))),
+        order=[_z_order(), F.col("position"), F.col("population")],
+        measures={
+            **{text: F.when(F.size(text) > 0, word_mass(F.col(text))) for text in _TEXTS},
+            **{axis: F.col("position")[axis] for axis in AXES},
+            "short_code": F.col("short_code"),
+            "population": F.when(F.col("population") > 0, F.col("population")),
+        },
+        ceilings={
+            "spelling": words("name_words"),
+            "short_code": Ceiling(F.when(coded, same_code), block["short_code"]["lacks"]),
+            "capital": words("capital_words"),
+            "area": Ceiling(-great_circle_km(left["position"], spot), block["x"]["lacks"]),
+            "size": Ceiling(-F.abs(F.log2(ratio)), block["population"]["lacks"]),
+        },
+    )
 
 
-def _keys(slack: float) -> Column:
-    """A record's words, its short code, and the cells of place and size within ``slack`` of it."""
+def _z_order() -> Column:
+    """The interleaved bits of place and size, so that sorting brings like countries together."""
 
-    def cell(shift: tuple[float, ...]) -> Column:
-        indices = (F.floor(place + step) for place, step in zip(_grid_coordinates(), shift))
-        return F.concat(*(F.concat(index, F.lit(" ")) for index in indices))
+    def spaced(coordinate: Column) -> Column:
+        step = F.least(F.greatest(F.floor(coordinate * 2**11), F.lit(0)), F.lit(2**15 - 1))
+        # Binary digits read as hexadecimal ones lie four bits apart.
+        return F.conv(F.bin(step), 16, 10).cast("long")
 
-    cells = map(cell, itertools.product({-slack, slack}, repeat=len(AXES) + 1))
-    others = F.array(F.concat(F.lit("#"), "short_code"), *cells)
-    return F.concat(*(F.col(text)["word"] for text in _TEXTS), others)
+    place = (F.col("position")[axis] / _AREA_KM + 8 for axis in AXES)
+    coordinates = [*place, F.log2("population") / 2]
+    return sum(spaced(coordinate) * 2**bit for bit, coordinate in enumerate(coordinates))
 
 
 def _distance_km() -> Column:

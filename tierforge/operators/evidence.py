@@ -7,7 +7,7 @@ import itertools
 import math
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +32,14 @@ class Comparison:
         return sum((closeness >= step).cast("int") for step in self.steps)
 
 
+@dataclass(frozen=True)
+class Ceiling:
+    """A ``closeness`` that no pair of a group exceeds, and whether some pair's may be unknown."""
+
+    closeness: Column
+    may_be_unknown: Column
+
+
 @dataclass(frozen=True)
 class EvidenceModel:
     """Log odds of a match: ``prior``, plus the weight of each comparison's level, if known."""
@@ -45,6 +53,19 @@ class EvidenceModel:
         total = sum(map(self._weight, self.comparisons), F.lit(self.prior))
         return _compare(pairs, self.comparisons).withColumn("log_odds", total)
 
+    def ceiling(self, groups: DataFrame, ceilings: Mapping[str, Ceiling]) -> DataFrame:
+        """Add the columns of ``score``, each with a value that no pair of the group exceeds."""
+
+        def most(name: str) -> Column:
+            return F.greatest(self._weight(name), F.when(ceilings[name].may_be_unknown, 0.0))
+
+        closest = {
+            name: replace(comparison, closeness=ceilings[name].closeness)
+            for name, comparison in self.comparisons.items()
+        }
+        total = sum(map(most, self.comparisons), F.lit(self.prior))
+        return _compare(groups, closest).withColumn("log_odds", total)
+
     def ranking(self) -> list[Column]:
         """Scored pairs, best first. Within the same levels, the closer pair comes first."""
         return [F.desc(name) for name in ("log_odds", *self.comparisons)]
@@ -119,11 +140,22 @@ def weigh_words(records: DataFrame, rarities: DataFrame, texts: Sequence[str]) -
 
 def word_similarity(ours: Column, theirs: Column) -> Column:
     """The cosine of two lists from ``weigh_words``; null if either is empty."""
+    shared = word_mass(F.array_intersect(ours, theirs))
+    return F.try_divide(shared, F.sqrt(word_mass(ours) * word_mass(theirs)))
+
+
+def word_similarity_ceiling(ours: Column, shareable: Column, least_mass: Column) -> Column:
+    """No list of ``least_mass`` or more is more similar if it shares only ``shareable`` words."""
+    own, shared = word_mass(ours), word_mass(shareable)
+    # A list also weighs at least what it shares. That bound rounds otherwise, hence the margin.
+    by_shared = F.sqrt(F.try_divide(shared, own)) * (1 + 1e-9)
+    by_least = F.try_divide(shared, F.sqrt(own * least_mass))
+    return F.when(least_mass.isNotNull(), F.least(by_shared, by_least))
 
-    def mass(words: Column) -> Column:
-        return F.aggregate(words, F.lit(0.0), lambda total, word: total + word["rarity"] ** 2)
 
-    return F.try_divide(mass(F.array_intersect(ours, theirs)), F.sqrt(mass(ours) * mass(theirs)))
+def word_mass(words: Column) -> Column:
+    """The squared length of a list from ``weigh_words``."""
+    return F.aggregate(words, F.lit(0.0), lambda total, word: total + word["rarity"] ** 2)
 
 
 def _words(records: DataFrame, texts: Sequence[str]) -> DataFrame:

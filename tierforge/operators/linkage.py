@@ -119,22 +119,3 @@ def best_partners(left: DataFrame, right: DataFrame, model: LinkageModel, top: i
     pairs = join_dimension(seekers, leaders, ["key"]).select("left", "right").distinct()
     rank = F.row_number().over(Window.partitionBy("left.id").orderBy(-model.log_odds(), "right.id"))
     return pairs.withColumn("rank", rank).where(F.col("rank") <= top)
-
-
-def rare_key_pairs(
-    left: DataFrame, right: DataFrame, sought: Column, offered: Column, max_holders: int = 100
-) -> DataFrame:
-    """All pairs in which a key that the left record seeks is one that few right records offer.
-
-    Both are lists of texts. A key with over ``max_holders`` singles nobody out; records that agree
-    only in such common ways are for ``best_partners`` to find. A pair may come more than once.
-    """
-
-    def keyed(records: DataFrame, side: str, keys: Column) -> DataFrame:
-        rows = records.select(F.struct("*").alias(side), F.explode(keys).alias("key"))
-        return never_broadcast(rows.dropna())
-
-    offers = keyed(right, "right", offered)
-    rare = offers.groupBy("key").count().where(F.col("count") <= max_holders)
-    rare_offers = restrict_to_members(offers, rare, ["key"])
-    return join_dimension(keyed(left, "left", sought), rare_offers, ["key"]).drop("key")
