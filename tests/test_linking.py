@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.datasets import frame, tuples
+from tierforge.operators.evidence import Comparison, fit_evidence
 from tierforge.operators.graph import connected_groups
 from tierforge.operators.linkage import LinkageModel, as_side, best_partners, fit_linkage
 from tierforge.operators.similarity import candidate_pairs, similar_texts
@@ -153,6 +154,36 @@ def test_best_partners_is_the_exact_top_even_when_most_records_share_a_value(spa
     assert tuples(partners, "left.id", "rank", "right.id") == expected
 
 
+def fitted_weights(spark, rows, **options):
+    records = frame(spark, "id string, code string, size double", rows)
+    matches = as_side(records, "left").withColumn("right", F.col("left"))
+    same_code = (F.col("left.code") == F.col("right.code")).cast("double")
+    comparisons = {
+        "code": Comparison(same_code, (1.0,), F.col("code")),
+        "size": Comparison(-F.abs(F.col("left.size") - F.col("right.size")), (-3.0,)),
+    }
+    return fit_evidence(records, records, matches, comparisons, **options).weights
+
+
+def weights_from_all_pairs(values, agree):
+    agreed = [agree(a, b) for a, b in itertools.product(values, repeat=2)]
+    count, rate = len(values), sum(agreed) / len(agreed)
+    odds = [0.5 / (count * (1 - rate) + 0.5), (count + 0.5) / (count * rate + 0.5)]
+    return pytest.approx(list(map(math.log, odds)))
+
+
+def test_chance_equality_is_counted_over_all_pairs(spark):
+    codes = [str(n % 280) for n in range(300)]
+    rows = [(str(n), code, None) for n, code in enumerate([*codes, None, None])]
+    assert fitted_weights(spark, rows)["code"] == weights_from_all_pairs(codes, str.__eq__)
+
+
+def test_enough_strangers_make_the_graded_levels_exact(spark):
+    sizes = [float(n) for n in range(100)]
+    weights = fitted_weights(spark, [(str(size), None, size) for size in sizes], strangers=100)
+    assert weights["size"] == weights_from_all_pairs(sizes, lambda a, b: abs(a - b) <= 3)
+
+
 def test_a_rare_clue_weighs_more_than_a_common_one(spark):
     records = frame(
         spark,

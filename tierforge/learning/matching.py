@@ -13,6 +13,7 @@ from tierforge.functions.text import spelling_keys, strip_to_null
 from tierforge.learning.regression import logistic
 from tierforge.operators.cleaning import keep_valid_rows, union_all
 from tierforge.operators.evidence import (
+    STRANGERS,
     Ceiling,
     Comparison,
     fit_evidence,
@@ -33,7 +34,12 @@ _AREA_KM = 1000.0
 
 
 def review_matches(
-    bank: DataFrame, rest: DataFrame, crosswalk: DataFrame, populations: DataFrame, top: int = 3
+    bank: DataFrame,
+    rest: DataFrame,
+    crosswalk: DataFrame,
+    populations: DataFrame,
+    top: int = 3,
+    strangers: int = STRANGERS,
 ) -> DataFrame:
     """Flag the doubtful matches, and rank partners for them and for unmatched bank countries.
 
@@ -47,6 +53,10 @@ def review_matches(
 
     The partners are those that scoring every rest country would give, however crowded a word, code
     or place is. A country whose rule says that it has no equivalent is left alone.
+
+    How often names, capitals and short codes are equal by chance is counted exactly. The chance of
+    partly shared words, distances and ratios is estimated from about ``strangers`` rest countries
+    per bank country; as many as the rest registry holds make that exact too.
     """
     counted = populations.where(F.col("value") > 0)
     latest = latest_non_null(counted, ["country_iso3"], "value", "year")
@@ -74,7 +84,7 @@ def review_matches(
         "left",
     )
     matched = F.col("right").isNotNull()
-    model = fit_evidence(left, right, by_code.where(matched), _comparisons())
+    model = fit_evidence(left, right, by_code.where(matched), _comparisons(), strangers)
 
     open_cases = model.score(by_code).where(~matched | (F.col("log_odds") < 0))
     open_cases = materialize(open_cases, "open-matches")
@@ -181,10 +191,13 @@ def _population_ratio() -> Column:
 def _comparisons() -> dict[str, Comparison]:
     name, capital = (word_similarity(F.col("left")[t], F.col("right")[t]) for t in _TEXTS)
     same_code = F.col("left.short_code") == F.col("right.short_code")
+    whole_name, whole_capital = (
+        F.when(F.size(text) > 0, F.array_join(F.col(text)["word"], " ")) for text in _TEXTS
+    )
     return {
-        "spelling": Comparison(name, (0.25, 0.5, 0.75, 0.99)),
-        "short_code": Comparison(same_code.cast("double"), (1.0,)),
-        "capital": Comparison(capital, (0.25, 0.5, 0.75, 0.99)),
+        "spelling": Comparison(name, (0.25, 0.5, 0.75, 0.99), whole_name),
+        "short_code": Comparison(same_code.cast("double"), (1.0,), F.col("short_code")),
+        "capital": Comparison(capital, (0.25, 0.5, 0.75, 0.99), whole_capital),
         "area": Comparison(-_distance_km(), (-2000.0, -500.0, -100.0)),
         "size": Comparison(-F.abs(F.log2(_population_ratio())), (-2.0, -0.5, -0.15)),
     }

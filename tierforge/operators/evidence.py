@@ -17,16 +17,21 @@ from tierforge.operators.joins import join_dimension, never_broadcast
 from tierforge.operators.linkage import as_side
 from tierforge.operators.summaries import summarize
 
-# Each record is compared with about this many strangers, to see how they agree by chance.
-_STRANGERS = 8
+# By default each record meets about this many strangers, to see how nearly they agree by chance.
+STRANGERS = 8
 
 
 @dataclass(frozen=True)
 class Comparison:
-    """A pair's ``closeness``, null if unknown, and the rising ``steps`` that cut it into levels."""
+    """A pair's ``closeness``, null if unknown, and the rising ``steps`` that cut it into levels.
+
+    ``value``, if given, is a text of each record. A pair with equal ones must be at the closest
+    level, and the closeness must be unknown just where either is null.
+    """
 
     closeness: Column
     steps: tuple[float, ...]
+    value: Column | None = None
 
     def level(self, closeness: Column) -> Column:
         return sum((closeness >= step).cast("int") for step in self.steps)
@@ -82,36 +87,75 @@ class EvidenceModel:
 
 
 def fit_evidence(
-    left: DataFrame, right: DataFrame, matches: DataFrame, comparisons: Mapping[str, Comparison]
+    left: DataFrame,
+    right: DataFrame,
+    matches: DataFrame,
+    comparisons: Mapping[str, Comparison],
+    strangers: int = STRANGERS,
 ) -> EvidenceModel:
-    """Weigh each level by how much more common it is among ``matches`` than among strangers.
+    """Weigh each level by how much more common it is among ``matches`` than among all pairs.
 
-    A closer level never weighs less than one that is less close.
+    For a comparison with a ``value``, the pairs with equal and with unequal ones are counted
+    exactly from its frequencies. How unequal pairs spread over the levels is estimated from about
+    ``strangers`` right records per left one; as many as there are right records make that exact
+    too. A closer level never weighs less than one that is less close.
     """
+    if strangers < 1:
+        raise ValueError("A record must be compared with at least one stranger")
     partners = right.count()
 
     def lots(records: DataFrame, side: str) -> DataFrame:
-        lot = F.pmod(F.xxhash64(F.lit(side), f"{side}.id"), max(partners // _STRANGERS, 1))
+        lot = F.pmod(F.xxhash64(F.lit(side), f"{side}.id"), max(partners // strangers, 1))
         return as_side(records, side).withColumn("lot", lot)
 
-    strangers = join_dimension(lots(left, "left"), lots(right, "right"), ["lot"])
+    drawn = join_dimension(lots(left, "left"), lots(right, "right"), ["lot"])
     pairs = union_all(
         matches.select("left", "right", F.lit(True).alias("is_match")),
-        strangers.select("left", "right", F.lit(False).alias("is_match")),
+        drawn.select("left", "right", F.lit(False).alias("is_match")),
     )
+    values = F.array(*(F.lit(each.value).cast("string") for each in comparisons.values()))
+    for side in ("left", "right"):
+        fields = pairs.select(F.struct("*").alias("_pair"), f"{side}.*")
+        pairs = fields.select("_pair.*", values.alias(f"{side}_values"))
     levels = F.array(*(comparison.level(F.col(name)) for name, comparison in comparisons.items()))
-    seen = _compare(pairs, comparisons).select("is_match", F.posexplode(levels))
-    counts = Counter({row[:3]: row[3] for row in seen.groupBy(seen.columns).count().collect()})
+    equal = F.get("left_values", F.col("pos")) == F.get("right_values", F.col("pos"))
+    seen = _compare(pairs, comparisons).select("*", F.posexplode(levels))
+    tallies = seen.groupBy("is_match", equal.eqNullSafe(True), "pos", "col").count()
+    counts = Counter({row[:4]: row[4] for row in tallies.collect()})
+    exact = _pair_counts(left, right, values)
 
     weights = {}
     for number, (name, comparison) in enumerate(comparisons.items()):
         levels = range(len(comparison.steps) + 1)
-        tallies = ([counts[kind, number, level] for level in levels] for kind in (True, False))
-        weights[name] = _level_weights(*tallies)
+        among_matches, by_chance = (
+            [counts[kind, False, number, level] for level in levels] for kind in (True, False)
+        )
+        if number in exact:
+            all_known, all_equal = exact[number]
+            spread = by_chance if any(by_chance) else [1, *by_chance[1:]]
+            by_chance = [(all_known - all_equal) * count / sum(spread) for count in spread]
+            by_chance[-1] += all_equal
+            among_matches[-1] += counts[True, True, number, levels[-1]]
+        weights[name] = _level_weights(among_matches, by_chance)
     return EvidenceModel(comparisons, weights, -math.log(max(partners, 1)))
 
 
-def _level_weights(among_matches: list[int], by_chance: list[int]) -> list[float]:
+def _pair_counts(left: DataFrame, right: DataFrame, values: Column) -> dict[int, tuple[int, int]]:
+    """By position in ``values``: how many of all pairs have it on both sides, and have it equal."""
+    held = union_all(
+        left.select(F.posexplode(values), F.lit(True).alias("is_left")),
+        right.select(F.posexplode(values), F.lit(False).alias("is_left")),
+    )
+    sides = {"ours": F.count_if("is_left"), "theirs": F.count_if(~F.col("is_left"))}
+    totals = (
+        summarize(held.dropna(), ["pos", "col"], sides)
+        .groupBy("pos")
+        .agg(F.sum("ours"), F.sum("theirs"), F.sum(F.col("ours") * F.col("theirs")))
+    )
+    return {number: (ours * theirs, equal) for number, ours, theirs, equal in totals.collect()}
+
+
+def _level_weights(among_matches: list[int], by_chance: list[float]) -> list[float]:
     """A level that never occurs has half the weight of the next closer one, if that is positive."""
     scale, weights = sum(among_matches) / max(sum(by_chance), 1), [0.0]
     for matches, strangers in reversed(list(zip(among_matches, by_chance))):
