@@ -2,8 +2,8 @@
 
 A user name, a random-looking token or an address proves nothing alone, but an identifier beside a
 secret is a login. Patterns find candidate parts, each with a role and a weight of evidence. An
-interval join links every part to the nearby parts of other roles in its scope: a paragraph, or a
-section of a settings file. A part is reported if the linked evidence is enough.
+interval join, done as a sweep, links every part to the parts of other roles in its scope: a
+paragraph, or a section of a settings file. A part is reported if the linked evidence is enough.
 
 Everything is built-in Spark expressions. A scan reads the texts once, and stores or shuffles only
 offsets, never a secret.
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tierforge.llm.corpus import document_key, store, unused_name
 from tierforge.llm.expressions import bind, running_total
-from tierforge.operators.joins import join_dimension, never_broadcast
+from tierforge.operators.joins import join_dimension
 
 ROLES = IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 
@@ -87,13 +87,15 @@ KINDS = (
 _SCOPE_END = PartKind("scope_end", None, 0, r"\n(?=[\x20\t\r]*+\n|\[[^\]\n]++\][\x20\t\r]*+\n)")
 
 
-def find_secrets(docs: DataFrame, kinds: Sequence[PartKind] = KINDS, reach: int = 200) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, kinds: Sequence[PartKind] = KINDS, reach: int | None = None
+) -> DataFrame:
     """One row per input row: ``doc_id`` and ``spans``, the reported parts by start, then by kind.
 
     A span has ``kind``, ``start`` and ``end`` (code points, end exclusive), and ``partners``: the
     kind and start of the weightiest, then nearest, linked part of each other role. Parts are
-    linked if they share a scope, do not overlap, and are at most ``reach`` characters apart. A part
-    is reported if its evidence and its partners' add up to ``CONCLUSIVE``.
+    linked if they share a scope and do not overlap, at any distance unless ``reach`` limits it to
+    so many characters. A part is reported if its evidence and its partners' reach ``CONCLUSIVE``.
 
     Null and empty texts have no spans, and long ones are scanned whole. Repeated rows and null ids
     give a result each. No documents give no rows. Other columns are ignored.
@@ -110,7 +112,7 @@ def find_secrets(docs: DataFrame, kinds: Sequence[PartKind] = KINDS, reach: int
 
 
 def redact_secrets(
-    docs: DataFrame, kinds: Sequence[PartKind] = KINDS, reach: int = 200
+    docs: DataFrame, kinds: Sequence[PartKind] = KINDS, reach: int | None = None
 ) -> DataFrame:
     """``docs`` with each span of ``find_secrets`` replaced by its kind, as in ``[ACCESS]``.
 
@@ -138,14 +140,16 @@ def redact_secrets(
     return edited.withColumn("text", text).drop(name)
 
 
-def _scan(docs: DataFrame, kinds: Sequence[PartKind], reach: int) -> tuple[DataFrame, DataFrame]:
+def _scan(
+    docs: DataFrame, kinds: Sequence[PartKind], reach: int | None
+) -> tuple[DataFrame, DataFrame]:
     """The ``key`` of every input row, and the reported parts of each distinct one."""
-    if reach < 1 or not kinds:
+    if not kinds or (reach is not None and reach < 1):
         raise ValueError("A scan needs a kind of part and a positive reach")
     scanned = docs.select(document_key().alias("key"), _matches(F.col("text"), kinds))
     scanned = store(scanned, "secret-matches")
     parts = store(_located_parts(scanned, kinds), "secret-parts")
-    return scanned.select("key"), _reported_parts(parts, reach)
+    return scanned.select("key"), _reported_parts(parts, kinds, reach)
 
 
 def _edits(parts: DataFrame) -> DataFrame:
@@ -212,29 +216,33 @@ def _located_parts(scanned: DataFrame, kinds: Sequence[PartKind]) -> DataFrame:
     )
 
 
-def _reported_parts(parts: DataFrame, reach: int) -> DataFrame:
+def _reported_parts(parts: DataFrame, kinds: Sequence[PartKind], reach: int | None) -> DataFrame:
     """Interval-join the parts, and keep those with enough evidence.
 
-    Parts meet in cells of ``reach`` characters. Matches of a kind do not overlap, so a cell holds a
-    bounded number of them, and the join grows in step with the text even if it is all keys.
+    Matches of a kind weigh the same and do not overlap, so only the nearest on either side can be
+    a partner. One sweep each way over a scope's starts and ends finds those, and the join grows in
+    step with the text even if it is all keys.
     """
+    start, end, other, opens = F.col("start"), F.col("end"), F.col("other"), F.col("opens")
+    offset = F.when(opens, start).otherwise(end)
 
-    def cells(*offsets: Column) -> Column:
-        numbers = [F.floor(offset / reach) for offset in offsets]
-        return F.explode(F.array_distinct(F.array(*numbers))).alias("cell")
+    def last_of_each_kind(passed: Column, *order: Column) -> Column:
+        sweep = Window.partitionBy("key", "scope").orderBy(*order)
+        so_far = sweep.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        part = F.struct("start", "end", "rank", "kind", "role", "evidence")
+        each = (F.when(passed & (F.col("rank") == rank), part) for rank in range(len(kinds)))
+        return F.array(*(F.last(of_kind, ignorenulls=True).over(so_far) for of_kind in each))
 
-    start, end, other = F.col("start"), F.col("end"), F.col("other")
-    seekers = parts.select("*", cells(start - reach, start, end, end + reach))
-    offers = parts.select("*", cells(start, end)).select(F.struct("*").alias("other"))
+    neighbours = F.array_compact(F.when(opens, F.col("earlier")).otherwise(F.col("later")))
     distance = F.greatest(other["start"] - end, start - other["end"])
-    linked = seekers.join(
-        never_broadcast(offers),
-        [
-            *(F.col(name) == other[name] for name in ("key", "scope", "cell")),
-            F.col("role") != other["role"],
-            distance.between(0, reach),
-        ],
-        "left",
+    in_reach = F.lit(True) if reach is None else distance <= reach
+    linked = (
+        parts.withColumn("opens", F.explode(F.lit([True, False])))
+        .withColumn("offset", offset)
+        .withColumn("earlier", last_of_each_kind(~opens, F.asc("offset"), opens.asc()))
+        .withColumn("later", last_of_each_kind(opens, F.desc("offset"), opens.desc()))
+        .withColumn("other", F.explode_outer(neighbours))
+        .withColumn("other", F.when((F.col("role") != other["role"]) & in_reach, other))
     )
     merit = F.struct(other["evidence"], -distance, -other["start"], -other["rank"])
     best = [F.max_by(other, F.when(other["role"] == role, merit)) for role in ROLES]
