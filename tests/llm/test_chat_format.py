@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows
 from tests.llm.brute_force import sha256
 from tests.llm.corpora import frame, table
+from tierforge.llm import queries
 from tierforge.llm.chat_format import (
     PART_FIELDS,
     escape,
@@ -113,6 +114,23 @@ def test_a_crowded_conversation_reads_back_in_order(spark):
     assert_same_rows([row[:5] for row in report], digests(rows))
 
 
+def test_long_conversations_are_digested_without_being_gathered(spark, monkeypatch, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    rows = [
+        ((1, 2, None)[n % 3], (n, n, n, 7, None)[n % 5], ("user", "assistant")[n % 2], text)
+        for n, text in enumerate(hostile_texts(4500))
+    ]
+    rows.append((3, 0, "assistant", "short"))
+    turns = frame(spark, rows[::-1], PLAIN)
+    expected = conversation_digests(turns).collect()
+    gathered, gather = [], queries._gathered_digests
+    monkeypatch.setattr(queries, "_gathered_digests", lambda df: gathered.append(df) or gather(df))
+    report = conversation_digests(turns, gather_chars=1000).collect()
+    assert_same_rows([row[:5] for row in report], digests(rows))
+    assert_same_rows(report, expected)
+    assert gathered[0].select("conv_id").collect() == [(3,)]
+
+
 def test_the_stored_conversations_and_an_empty_table(spark, medium_dir):
     rows = table(medium_dir, "conversations", "conv_id", "turn", "role", "text")
     report = conversation_digests(frame(spark, rows, PLAIN)).collect()

@@ -4,13 +4,17 @@ A report has one row per document. Lists and texts are reduced to digests, so th
 implementations can be compared cheaply.
 """
 
+import hashlib
+import itertools
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierforge.llm import chat_format, pii_rules, secret_scan
+from tierforge.llm.batches import Columns, map_batches
 from tierforge.llm.corpus import read_table, spread, store
 from tierforge.llm.decontamination import contamination
 from tierforge.llm.language_id import LanguageModel, fit_language_model, identify_languages
@@ -20,11 +24,14 @@ from tierforge.llm.quality_rules import judge_quality, learn_quality_rules, text
 from tierforge.llm.simhash import near_duplicate_groups
 from tierforge.llm.substring_dedup import remove_repeats
 from tierforge.llm.token_files import read_tokens, write_tokens
+from tierforge.operators.joins import broadcast_if_small, join_null_safe
 from tierforge.session import scratch_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 
+_SECTION_ORDER = ("unnumbered", "segment", "section")
+
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in 13-word windows of benchmark items."""
@@ -108,11 +115,11 @@ def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     return chat_format.format_conversations(turns)
 
 
-def conversation_digests(conversations: DataFrame) -> DataFrame:
+def conversation_digests(conversations: DataFrame, gather_chars: int = 16 << 20) -> DataFrame:
     """Format plain-text conversations, store them, and digest what reads back from that output.
 
-    A SHA-256 cannot be taken in parts, so this report, unlike the formatting, brings each
-    conversation's segments together.
+    Spark's SHA-256 needs its whole text in one row. A conversation of more than ``gather_chars``
+    formatted characters is instead streamed through Python's, which gives the same digests.
     """
     output = chat_format.format_conversations(chat_format.text_turns(conversations))
     formatted = F.col("formatted")
@@ -120,33 +127,22 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
         chat_format.read_turns(formatted),
         lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")),
     )
-    segment = F.struct(
+    sections = store(output, "formatted-conversations").select(
+        *("conv_id", "segment", "section", "n_tokens"),
         F.col("segment").isNull().alias("unnumbered"),
-        "segment",
-        "section",
         turns.alias("turns"),
         chat_format.read_loss_texts(formatted, F.col("loss_spans")).alias("trained"),
+        F.length(formatted).alias("formatted_chars"),
     )
-    whole = (
-        store(output, "formatted-conversations")
-        .groupBy("conv_id")
-        .agg(
-            F.sort_array(F.collect_list(segment)).alias("segments"),
-            F.sum(F.length(formatted)).alias("formatted_chars"),
-            F.sum("n_tokens").alias("n_tokens"),
-        )
-    )
-    all_turns = F.flatten("segments.turns")
-    trained = F.array_join(F.flatten("segments.trained"), "")
-    return whole.select(
-        "conv_id",
-        F.size(all_turns).cast("long").alias("n_turns"),
-        F.sha2(F.array_join(all_turns, ""), 256).alias("turns_sha256"),
-        F.length(trained).cast("long").alias("loss_chars"),
-        F.sha2(trained, 256).alias("loss_sha256"),
-        "formatted_chars",
-        "n_tokens",
+    sizes = sections.groupBy("conv_id").agg(F.sum("formatted_chars").alias("chars"))
+    long = store(sizes.where(F.col("chars") > gather_chars).drop("chars"), "long-conversations")
+    if long.isEmpty():
+        return _gathered_digests(sections)
+    short_sections, long_sections = (
+        join_null_safe(sections, broadcast_if_small(long), ["conv_id"], how)
+        for how in ("left_anti", "left_semi")
     )
+    return _gathered_digests(short_sections).unionByName(_streamed_digests(long_sections))
 
 
 def language_model(docs: DataFrame) -> LanguageModel:
@@ -181,6 +177,58 @@ def _held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
 
 
+def _gathered_digests(sections: DataFrame) -> DataFrame:
+    section = F.struct(*_SECTION_ORDER, "turns", "trained")
+    whole = sections.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(section)).alias("sections"),
+        F.sum("formatted_chars").alias("formatted_chars"),
+        F.sum("n_tokens").alias("n_tokens"),
+    )
+    all_turns = F.flatten("sections.turns")
+    trained = F.array_join(F.flatten("sections.trained"), "")
+    return whole.select(
+        "conv_id",
+        F.size(all_turns).cast("long").alias("n_turns"),
+        F.sha2(F.array_join(all_turns, ""), 256).alias("turns_sha256"),
+        F.length(trained).cast("long").alias("loss_chars"),
+        F.sha2(trained, 256).alias("loss_sha256"),
+        "formatted_chars",
+        "n_tokens",
+    )
+
+
+def _streamed_digests(sections: DataFrame) -> DataFrame:
+    """Spark sorts the sections, on disk if need be, and a task holds one batch at a time."""
+    hashed = ("turns_sha256", "loss_sha256")
+    summed = ("n_turns", "loss_chars", "formatted_chars", "n_tokens")
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for conv_id, group in itertools.groupby(rows, lambda row: row["conv_id"]):
+            hashes, totals = {name: hashlib.sha256() for name in hashed}, dict.fromkeys(summed, 0)
+            for row in group:
+                for name in hashed:
+                    hashes[name].update(row[name])
+                for name in summed:
+                    totals[name] += row[name]
+            digests = {name: state.hexdigest() for name, state in hashes.items()}
+            report = {"conv_id": conv_id, **digests, **totals}
+            yield {name: [value] for name, value in report.items()}
+
+    trained = F.array_join("trained", "")
+    ordered = sections.repartition("conv_id").sortWithinPartitions("conv_id", *_SECTION_ORDER)
+    pieces = ordered.select(
+        *("conv_id", "formatted_chars", "n_tokens"),
+        F.size("turns").alias("n_turns"),
+        F.length(trained).alias("loss_chars"),
+        F.array_join("turns", "").cast("binary").alias("turns_sha256"),
+        trained.cast("binary").alias("loss_sha256"),
+    )
+    fields = [f"conv_id {sections.schema['conv_id'].dataType.simpleString()}"]
+    fields += [f"{name} string" for name in hashed] + [f"{name} long" for name in summed]
+    return map_batches(pieces, digest, ", ".join(fields))
+
+
 def _span_report(found: DataFrame, base: Column, kinds: Sequence[str]) -> DataFrame:
     def count(kind: str) -> Column:
         matching = F.filter("base", lambda span: span["kind"] == kind)
