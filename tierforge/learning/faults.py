@@ -5,7 +5,8 @@ so what they cannot explain of a day's departure from normal is the city's own e
 used throughout, so no reading has to be dropped as an outlier, and no fault hides by being large.
 
 Every reading counts, on the hour or not. Readings are first folded into one row per city and clock
-hour, so that the calendar bounds every window, however often a city is polled.
+hour, so that the calendar bounds every window, however often a city is polled. Those rows are
+stored in buckets by city, and every step over a city's hours works on them where they lie.
 """
 
 from dataclasses import dataclass
@@ -14,14 +15,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierforge.functions.conditions import first_label
-from tierforge.functions.dates import HOURS_PER_DAY, hour_number
+from tierforge.functions.dates import HOURS_PER_DAY, hour_number, seconds_past_hour
 from tierforge.functions.geo import earth_position, great_circle_km, grid_cube, is_on_earth
 from tierforge.operators.cleaning import keep_valid_rows, union_all
-from tierforge.operators.joins import join_dimension, restrict_to_members
+from tierforge.operators.joins import broadcast_if_small, join_dimension
 from tierforge.operators.latest import dedup_latest
 from tierforge.operators.series import number_runs
 from tierforge.operators.summaries import summarize
-from tierforge.session import materialize
+from tierforge.session import materialize, materialize_by, planned_bytes
 from tierforge.weather.models import MEASURES, PHYSICAL_RANGES
 
 _PLACE = ["city", "latitude", "longitude"]
@@ -40,6 +41,10 @@ _COUPLINGS = (0.0, 0.25, 0.5, 0.75, 1.0)
 _MIN_NEIGHBOURHOOD = 3
 # With fewer measures than this, the readings of two cities are too often equal by chance.
 _TELLING_MEASURES = 3
+# Stored readings per bucket of cities. As a row per measure they take a hundred times the space.
+_BUCKET_BYTES = 2 << 20
+# The neighbours' figures grow with the area and the days, not with the cities.
+_BROADCAST_NEIGHBOUR_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -81,24 +86,38 @@ def find_faults(
     named = keep_valid_rows(readings, ["city"]).select(*_PLACE, "observed_at", *MEASURES)
     named = materialize(named, "named-readings")
     placed = join_dimension(named, _off_site(named, locations, limits), _PLACE, "left")
-    hours = _mark_borrowed(materialize(_clock_hours(placed), "city-hours"), limits)
+    buckets = _bucket_count(named)
+    hours = materialize_by(_clock_hours(placed, buckets), "city-hours", buckets, "city", "hour")
+    hours = _mark_borrowed(hours, buckets, limits)
 
-    is_stuck, is_away = F.col("is_stuck"), F.col("off_site_km").isNotNull()
+    is_away = F.col("off_site_km").isNotNull()
     away = hours.where(is_away).select("city", "hour", "off_site_km", "away.*")
     away = number_runs(away, ["city"], "hour", is_away, _BRIDGED_HOURS)
-    series = _mark_stuck(materialize(_constant_runs(hours), "constant-runs"), limits)
-    days = materialize(_city_days(series.where(~is_stuck & ~is_away)), "profiled-days")
+    stuck = _stuck_runs(_constant_runs(hours), limits)
+    sound = _series_without(hours.where(~is_away), stuck, buckets)
+    days = materialize(_city_days(sound), "profiled-days")
 
     def stretches(runs: DataFrame, fault: str, magnitude: Column) -> DataFrame:
         return summarize(runs.withColumn("fault", F.lit(fault)), _STRETCH, _extent(magnitude))
 
     return union_all(
-        stretches(series.where(is_stuck), "stuck", F.max("value")),
+        stretches(stuck, "stuck", F.max("value")),
         stretches(away.withColumn("measure", F.lit(None)), "misplaced", F.avg("off_site_km")),
         _faulty_days(_undo_long_drifts(_own_errors(days, limits), limits), limits),
     ).drop("run")
 
 
+def _bucket_count(readings: DataFrame) -> int:
+    spark = readings.sparkSession
+    wanted = max(planned_bytes(readings) // _BUCKET_BYTES, spark.sparkContext.defaultParallelism)
+    return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+
+
+def _join_by_city(hours: DataFrame, per_city: DataFrame, how: str) -> DataFrame:
+    """Join a row per city that is partitioned like the ``hours``, which then stay in place."""
+    return hours.join(per_city.hint("shuffle_hash"), "city", how)
+
+
 def _extent(magnitude: Column) -> dict[str, Column]:
     return {
         "first_observed_at": F.min("first"),
@@ -135,36 +154,74 @@ def _off_site(readings: DataFrame, locations: DataFrame, limits: FaultLimits) ->
     return materialize(distances.where(F.col("off_site_km") > limits.misplaced_km), "off-site")
 
 
-def _clock_hours(readings: DataFrame) -> DataFrame:
-    """Per city and clock hour: the readings that came from ``away``, and the ``measures``."""
+def _clock_hours(readings: DataFrame, buckets: int) -> DataFrame:
+    """Per city and clock hour: the readings that came from ``away``, and the ``measures``.
 
-    def span(value: Column) -> list[Column]:
-        moment = F.when(value.isNotNull(), F.col("observed_at"))
-        extent = {"first": F.min(moment), "last": F.max(moment), "readings": F.count(value)}
-        return [figure.alias(name) for name, figure in extent.items()]
+    The calendar bounds a city's readings on the hour, so they go to its bucket as they are. The
+    others, of which there may be any number, are tallied per hour before they go.
+    """
+    values = {name: PHYSICAL_RANGES[name].or_null(F.col(name)) for name in MEASURES}
+    values["off_site_km"] = F.col("off_site_km")
+    folds = dict(low=F.min, high=F.max, total=F.sum, first=F.min, last=F.max, readings=F.sum)
+    tallies, moment = F.col("tallies"), F.col("observed_at")
+
+    def tally(name: str) -> Column:
+        value, known = values[name], values[name].isNotNull()
+        seen = F.when(known, moment)
+        figures = zip(folds, (value, value, value, seen, seen, known.cast("long")))
+        return F.struct(*(figure.alias(label) for label, figure in figures)).alias(name)
+
+    def combined(name: str) -> Column:
+        figures = (fold(tallies[name][label]).alias(label) for label, fold in folds.items())
+        return F.struct(*figures).alias(name)
+
+    def per_hour(rows: DataFrame, own_tallies: Column) -> DataFrame:
+        timed = rows.withColumns({"hour": hour_number(moment), "tallies": own_tallies})
+        totals = {name: F.max(name) for name in ("latitude", "longitude", "observed_at")}
+        totals["tallies"] = F.struct(*map(combined, values))
+        return summarize(timed, ["city", "hour"], totals)
+
+    def span(name: str) -> list[Column]:
+        return [tallies[name][label].alias(label) for label in ("first", "last", "readings")]
 
     def folded(name: str) -> Column:
-        value = PHYSICAL_RANGES[name].or_null(F.col(name))
-        steady = F.min(value) == F.max(value)
-        level = F.when(steady, F.min(value)).otherwise(F.round(F.avg(value), 6))
+        own = tallies[name]
+        steady, mean = own["low"] == own["high"], F.try_divide(own["total"], own["readings"])
+        level = F.when(steady, own["low"]).otherwise(F.round(mean, 6))
         return F.struct(
-            F.lit(name).alias("measure"), level.alias("value"), steady.alias("steady"), *span(value)
+            F.lit(name).alias("measure"), level.alias("value"), steady.alias("steady"), *span(name)
         )
 
-    measures = {
-        "latitude": F.max("latitude"),
-        "longitude": F.max("longitude"),
-        "off_site_km": F.max("off_site_km"),
-        "away": F.struct(*span(F.col("off_site_km"))),
-        "measures": F.array(*map(folded, MEASURES)),
-    }
-    timed = readings.withColumn("hour", hour_number(F.col("observed_at")))
-    return summarize(timed, ["city", "hour"], measures)
+    single, on_the_hour = F.struct(*map(tally, values)), seconds_past_hour(moment).eqNullSafe(0)
+    bounded = union_all(readings.where(on_the_hour), per_hour(readings.where(~on_the_hour), single))
+    return per_hour(bounded.repartition(buckets, "city"), F.coalesce(tallies, single)).select(
+        *_PLACE,
+        "hour",
+        tallies["off_site_km"]["high"].alias("off_site_km"),
+        F.struct(*span("off_site_km")).alias("away"),
+        F.array(*map(folded, MEASURES)).alias("measures"),
+    )
 
 
-def _mark_borrowed(hours: DataFrame, limits: FaultLimits) -> DataFrame:
+def _with_distance(hours: DataFrame, marked: DataFrame, buckets: int, how: str) -> DataFrame:
+    """Add the ``apart_km`` of the ``marked`` hours; ``how`` joins the cities that have any.
+
+    A join by city and hour would shuffle all hours, so each city's marks come as one lookup.
+    """
+
+    def lookup(key: str, value: str) -> dict[str, Column]:
+        return {"marks": F.map_from_entries(F.collect_list(F.struct(key, value)))}
+
+    day = F.floor(F.col("hour") / HOURS_PER_DAY)
+    marks = keep_valid_rows(marked, ["hour"]).repartition(buckets, "city").withColumn("day", day)
+    marks = summarize(marks, ["city", "day"], lookup("hour", "apart_km"))
+    joined = _join_by_city(hours, summarize(marks, ["city"], lookup("day", "marks")), how)
+    return joined.withColumn("apart_km", F.col("marks")[day][F.col("hour")]).drop("marks")
+
+
+def _mark_borrowed(hours: DataFrame, buckets: int, limits: FaultLimits) -> DataFrame:
     """Count the hours in which a city reports another's readings as coming from ``away``."""
-    marked = join_dimension(hours, _borrowed_hours(hours, limits), ["city", "hour"], "left")
+    marked = _with_distance(hours, _borrowed_hours(hours, buckets, limits), buckets, "left")
     whole_hour = F.struct(
         F.array_min("measures.first").alias("first"),
         F.array_max("measures.last").alias("last"),
@@ -175,7 +232,7 @@ def _mark_borrowed(hours: DataFrame, limits: FaultLimits) -> DataFrame:
     return marked.withColumns({"away": away, "off_site_km": distance}).drop("apart_km")
 
 
-def _borrowed_hours(hours: DataFrame, limits: FaultLimits) -> DataFrame:
+def _borrowed_hours(hours: DataFrame, buckets: int, limits: FaultLimits) -> DataFrame:
     """The ``city`` and ``hour`` of readings that belong to a city ``apart_km`` away.
 
     Equal readings meet on their hash, so no pair of cities is formed. A stretch of changing values
@@ -185,12 +242,13 @@ def _borrowed_hours(hours: DataFrame, limits: FaultLimits) -> DataFrame:
     values, apart = F.col("measures.value"), F.col("apart_km")
     signed = hours.where(F.size(F.array_compact(values)) >= _TELLING_MEASURES)
     signed, reading = signed.withColumn("digest", F.xxhash64(values)), ["hour", "digest"]
-    corners = (earth_position(edge("latitude"), edge("longitude")) for edge in (F.min, F.max))
-    located = signed.where(_position().isNotNull())
-    twins = summarize(located, reading, {"apart_km": great_circle_km(*corners)})
-    twins = materialize(twins.where(apart > limits.misplaced_km), "twin-readings")
-    suspects = restrict_to_members(signed, restrict_to_members(signed, twins, reading), ["city"])
-    series = join_dimension(suspects, twins, reading, "left")
+    alike, axes, located = Window.partitionBy(*reading), _PLACE[1:], _position().isNotNull()
+    twins = signed.select("city", *(F.when(located, F.col(a)).alias(a) for a in axes), *reading)
+    edges = {"low": F.min, "high": F.max}
+    twins = twins.withColumns({f"{e}_{a}": edges[e](a).over(alike) for e in edges for a in axes})
+    corners = (earth_position(*(F.col(f"{edge}_{axis}") for axis in axes)) for edge in edges)
+    twins = twins.withColumn("apart_km", great_circle_km(*corners))
+    series = _with_distance(signed, twins.where(apart > limits.misplaced_km), buckets, "inner")
     series = series.select("city", *reading, "apart_km", F.inline("measures"))
 
     same_hour = Window.partitionBy(*_SERIES, F.pmod("hour", F.lit(HOURS_PER_DAY)))
@@ -198,15 +256,14 @@ def _borrowed_hours(hours: DataFrame, limits: FaultLimits) -> DataFrame:
     misfit = F.abs(F.col("value") - normal) / _per_measure(_LEAST_DEVIATION)
     shared = series.withColumn("misfit", misfit).where(apart.isNotNull())
     shared = summarize(shared, ["city", *reading, "apart_km"], {"misfit": F.avg("misfit")})
-    shared = materialize(shared, "shared-hours")
 
-    rivals = summarize(shared, reading, {"usual_misfit": F.avg("misfit")})
-    rated = join_dimension(shared, rivals, reading)
-    runs = number_runs(rated, ["city"], "hour", apart.isNotNull(), _BRIDGED_HOURS)
+    runs = number_runs(shared, ["city"], "hour", apart.isNotNull(), _BRIDGED_HOURS)
     stretch = Window.partitionBy("city", "run")
     changes = F.size(F.collect_set("digest").over(stretch)) >= limits.borrowed_readings
-    fits = (F.sum(F.col("misfit") - F.col("usual_misfit")).over(stretch) <= 0).eqNullSafe(True)
-    borrowed = runs.withColumn("borrowed", changes & ~fits).where("borrowed")
+    runs = runs.withColumn("changes", changes)
+    rated = runs.withColumn("excess", F.col("misfit") - F.avg("misfit").over(alike))
+    fits = (F.sum("excess").over(stretch) <= 0).eqNullSafe(True)
+    borrowed = rated.where("changes").withColumn("borrowed", ~fits).where("borrowed")
     return materialize(borrowed.select("city", "hour", "apart_km"), "borrowed-hours")
 
 
@@ -218,8 +275,8 @@ def _constant_runs(hours: DataFrame) -> DataFrame:
     return runs.withColumn("run_hours", F.count("*").over(Window.partitionBy(*_SERIES, "run")))
 
 
-def _mark_stuck(runs: DataFrame, limits: FaultLimits) -> DataFrame:
-    """Add ``is_stuck``, by how often a measure repeats from one reading to the next.
+def _stuck_runs(runs: DataFrame, limits: FaultLimits) -> DataFrame:
+    """A row per run that is stuck, by how often a measure repeats from one reading to the next.
 
     The rate is the median city's, so a sensor that is stuck throughout cannot make it normal. A
     coarse sensor, known by its many short runs, has its own rate. A measure at the end of its
@@ -229,21 +286,51 @@ def _mark_stuck(runs: DataFrame, limits: FaultLimits) -> DataFrame:
     resting = _per_measure(at_an_end).eqNullSafe(True)
     runs, kind = runs.withColumn("resting", resting), ["measure", "resting"]
     size, is_short = F.col("run_hours"), F.col("run_hours") < limits.stuck_hours
-    repeats = 1 - 1 / size
-    own = {"rate": F.avg(repeats), "short_rate": F.avg(F.when(is_short, repeats))}
+    figures = {
+        "run_hours": F.count("*"),
+        "repeats": F.sum(1 - 1 / size),
+        "value": F.max("value"),
+        "first_hour": F.min("hour"),
+        "last_hour": F.max("hour"),
+        "first": F.min("first"),
+        "last": F.max("last"),
+        "readings": F.sum("readings"),
+    }
+    # Short runs count only towards the rates, so a series keeps them in one row, without a number.
+    runs = runs.withColumn("run", F.when(~is_short, F.col("run")))
+    runs = materialize(summarize(runs, ["city", *kind, "run"], figures), "constant-runs")
+    pooled = F.col("run").isNull()
+    own = {
+        "rate": F.sum("repeats") / F.sum(size),
+        "short_rate": F.max(F.when(pooled, F.col("repeats") / size)),
+    }
     own = materialize(summarize(runs, ["city", *kind], own), "repeat-rates")
     usual = summarize(own, kind, {"usual_rate": F.percentile_approx("rate", 0.5)})
     rate = F.greatest("usual_rate", "short_rate")
     chance = F.pow(rate, (size - 1) / F.when(F.col("resting"), HOURS_PER_DAY / 4).otherwise(1))
-    rated = join_dimension(runs, join_dimension(own, usual, kind), ["city", *kind])
-    return rated.withColumn("is_stuck", ~is_short & (chance < limits.stuck_chance))
+    rated = join_dimension(runs.where(~pooled), join_dimension(own, usual, kind), ["city", *kind])
+    return materialize(rated.where(chance < limits.stuck_chance), "stuck-runs")
+
+
+def _series_without(hours: DataFrame, runs: DataFrame, buckets: int) -> DataFrame:
+    """A row per city, measure and hour with a value that lies in none of the ``runs``."""
+
+    def covers(run: Column) -> Column:
+        within = F.col("hour").between(run["first_hour"], run["last_hour"])
+        return within & (run["measure"] == F.col("measure"))
+
+    spans = {"runs": F.collect_list(F.struct("measure", "first_hour", "last_hour"))}
+    spans = summarize(runs.repartition(buckets, "city"), ["city"], spans)
+    hours = _join_by_city(hours, spans, "left")
+    series = keep_valid_rows(hours.select(*_PLACE, "hour", "runs", F.inline("measures")), ["value"])
+    return series.where(~F.exists("runs", covers).eqNullSafe(True)).drop("runs")
 
 
 def _city_days(series: DataFrame) -> DataFrame:
     """Per series and day: its ``departure`` from normal, and if it ``follows`` its cycle."""
     hour = F.col("hour")
     same_hour = Window.partitionBy(*_SERIES, F.pmod(hour, HOURS_PER_DAY))
-    profiled = series.repartition(*_SERIES).withColumns(
+    profiled = series.withColumns(
         {"normal": F.percentile("value", 0.5).over(same_hour), "day": F.floor(hour / HOURS_PER_DAY)}
     )
     departure, cycle = F.col("value") - F.col("normal"), F.stddev_pop("normal")
@@ -277,8 +364,11 @@ def _own_errors(days: DataFrame, limits: FaultLimits) -> DataFrame:
         F.percentile_approx("level", [0.25, 0.5, 0.75]).alias("levels"),
     )
     trusted = F.when(F.count("*") >= _MIN_NEIGHBOURHOOD, typical)
-    compared = join_dimension(placed, summarize(placed, area, {"nearby": trusted}), area)
-    compared = join_dimension(compared, summarize(days, everywhere, {"all": trusted}), everywhere)
+    compared = placed
+    for name, keys in {"nearby": area, "all": everywhere}.items():
+        figures = materialize(summarize(placed, keys, {name: trusted}), f"{name}-days")
+        figures = broadcast_if_small(figures, _BROADCAST_NEIGHBOUR_BYTES)
+        compared = join_dimension(compared, figures, keys)
     compared = compared.withColumn("neighbours", F.coalesce("nearby", "all"))
 
     def error(coupling: Column | float) -> Column:

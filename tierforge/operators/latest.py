@@ -5,6 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierforge.functions.dates import HOURS_PER_DAY
+
+
+def _ranking(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> list[str]:
+    return [*order_by, *(name for name in df.columns if name not in {*keys, *order_by})]
+
 
 def latest_per_key(
     df: DataFrame, keys: Sequence[str], order_by: Sequence[str], **aggregates: Column
@@ -17,9 +23,8 @@ def latest_per_key(
     This is a maximum over structs, not a window. Each task sends on one row per key, however hot
     the key is, and a caller that reads only the keys pays for nothing but a distinct.
     """
-    ranking = [*order_by, *(name for name in df.columns if name not in {*keys, *order_by})]
     winners = df.groupBy(*keys).agg(
-        F.max(F.struct(*ranking)).alias("_winner"),
+        F.max(F.struct(*_ranking(df, keys, order_by))).alias("_winner"),
         *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     )
     restored = (name if name in keys else F.col("_winner")[name].alias(name) for name in df.columns)
@@ -39,20 +44,21 @@ def dedup_latest_by_day(
     """``dedup_latest`` per key and time, leaving the hours of a key's day in one partition.
 
     A daily summary that follows then combines them in place, instead of shuffling every row again.
-    For that, rows are grouped by their time without its hour, and by a list of as many nulls as
-    the hour. Nulls add nothing to Spark's hash, so the list tells the hours apart without
-    scattering them. Repeats are still combined before they move, and times off the hour spread.
+    A day's times that lie equally far past the hour move as one row, with a winner for each hour,
+    so the key is sent once a day. Repeats are combined before they move, and other times spread.
     """
-
-    def hours(count: Column) -> Column:
-        return F.make_dt_interval(hours=count)
-
-    moment, hour = F.col(time_column), F.hour(time_column)
-    apart = df.withColumns(
-        {time_column: moment - hours(hour), "_hour": F.array_repeat(F.lit(None).cast("byte"), hour)}
+    moment, hour, winners = F.col(time_column), F.col("_hour"), F.col("_winners")
+    ranking = _ranking(df, [*keys, time_column], [version_column])
+    folded = df.withColumn("_hour", F.coalesce(F.hour(moment), F.lit(0))).withColumns(
+        {time_column: moment - F.make_dt_interval(hours=hour), "_row": F.struct(*ranking)}
     )
-    latest = dedup_latest(apart, [*keys, time_column, "_hour"], version_column)
-    return latest.withColumn(time_column, moment + hours(F.size("_hour"))).drop("_hour")
+    per_hour = (F.max(F.when(hour == number, F.col("_row"))) for number in range(HOURS_PER_DAY))
+    days = folded.groupBy(*keys, time_column).agg(F.array(*per_hour).alias("_winners"))
+    taken = F.transform(winners, lambda winner, number: F.when(winner.isNotNull(), number))
+    days = days.withColumns({"_hour": F.array_compact(taken), "_winners": F.array_compact(winners)})
+    days = days.select(*keys, moment, hour, *(winners[name].alias(name) for name in ranking))
+    rows = days.select(*keys, moment, F.inline(F.arrays_zip("_hour", *ranking)))
+    return rows.withColumn(time_column, moment + F.make_dt_interval(hours=hour)).select(df.columns)
 
 
 def latest_non_null(

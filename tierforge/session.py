@@ -71,6 +71,21 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def materialize_by(df: DataFrame, label: str, buckets: int, key: str, *order: str) -> DataFrame:
+    """``materialize`` in buckets of ``key``, so that no window, group or join by it shuffles again.
+
+    ``df`` should come as ``repartition(buckets, key)`` leaves it; each task then writes one file.
+    Only a catalog table can have buckets. Its entry is dropped at once, and its files stay.
+    """
+    spark, name = df.sparkSession, f"bucketed_{uuid.uuid4().hex}"
+    writer = df.write.bucketBy(buckets, key).sortBy(key, *order)
+    writer.saveAsTable(name, format="parquet", path=scratch_path(spark, label))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def planned_bytes(df: DataFrame) -> int:
     """The optimizer's size for ``df``: that of the files for a scan, a wary estimate otherwise."""
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
