@@ -6,10 +6,13 @@ from collections.abc import Callable
 import pytest
 from pyspark.sql import functions as F
 
-from tests.datasets import at, frame, sources_of, tuples
+from tests.datasets import at, day, frame, reading, sources_of, tuples
 from tierforge.functions.dates import utc_timestamp
 from tierforge.learning.queries import weather_feed_fault_model
+from tierforge.operators import incremental
 from tierforge.operators.latest import dedup_latest, dedup_latest_by_day
+from tierforge.plans import repair, weather
+from tierforge.weather import models
 
 CITIES, DAYS = 30, 6
 READINGS = CITIES * DAYS * 24
@@ -36,6 +39,21 @@ def sources(spark, tmp_path):
     return sources_of(spark).using(weather_hourly=path)
 
 
+@pytest.fixture
+def no_table_is_small(monkeypatch):
+    monkeypatch.setattr(incremental, "_WORTH_SPLITTING_BYTES", 0, raising=False)
+
+
+def seeing(sources, condition: str):
+    return sources.using(weather_hourly=sources.read("weather_hourly").where(condition))
+
+
+def assert_holds_all_readings(lake, sources):
+    expected = models.readings(models.STG_WEATHER_HOURLY.read(sources))
+    stored = lake.table(models.INT_WEATHER_HOURLY).read()
+    assert tuples(stored, *expected.columns) == tuples(expected)
+
+
 def shuffled_rows(spark, work: Callable[[], object]) -> int:
     """The rows that the jobs of ``work`` write to shuffles."""
     context, group = spark.sparkContext, uuid.uuid4().hex
@@ -72,3 +90,31 @@ def test_deduplicating_by_day_keeps_the_same_rows_as_by_time(spark):
     ]
     df = frame(spark, "key string, at timestamp_ntz, ingested_at timestamp_ntz, x double", rows)
     assert tuples(dedup_latest_by_day(df, ["key"], "at")) == tuples(dedup_latest(df, ["key", "at"]))
+
+
+def test_a_repair_shuffles_only_the_city_days_that_differ(spark, sources, lake, no_table_is_small):
+    weather.refresh_weather(seeing(sources, "city != '3' OR hour(observed_at) < 20"), lake)
+    assert shuffled_rows(spark, lambda: repair.repair_weather(sources, lake).collect()) < READINGS
+    assert_holds_all_readings(lake, sources)
+
+
+def test_a_repair_notices_a_value_that_moved_to_the_next_column(spark, lake):
+    old = reading(None, at(1), precipitation=None, wind_speed_10m=5.0)
+    new = reading(None, at(1), precipitation=5.0, wind_speed_10m=None)
+    weather.refresh_weather(sources_of(spark, weather_hourly=[old]), lake)
+    report = repair.repair_weather(sources_of(spark, weather_hourly=[old, new]), lake)
+    assert tuples(report, "observed_date", "hourly_replaced") == [(day(1), 1)]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_a_split_merge_keeps_null_keys_and_new_columns(
+    spark, lake, monkeypatch, no_table_is_small, broadcast_bytes
+):
+    monkeypatch.setattr(incremental, "_BROADCAST_GROUP_BYTES", broadcast_bytes)
+    schema = "city string, observed_at timestamp_ntz, observed_date date, x int"
+    old = [(city, at(1, hour), day(1), 1) for city in (None, "A") for hour in (0, 1)]
+    new = [(None, at(1, 1), day(1), 2, 9), ("B", at(1), day(1), 2, 9)]
+    table = lake.table(models.INT_WEATHER_HOURLY).replace(frame(spark, schema, old))
+    incremental.merge_into(table, frame(spark, f"{schema}, y int", new), models.READING_KEY)
+    kept = [(*row, None) for row in old]
+    assert tuples(table.read()) == [kept[0], new[0], *kept[2:], new[1]]

@@ -4,15 +4,22 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierforge.operators.cleaning import union_all
-from tierforge.operators.joins import join_null_safe
-from tierforge.session import materialize
+from tierforge.operators.joins import broadcast_if_small, join_null_safe
+from tierforge.operators.series import repeated_times
+from tierforge.operators.summaries import duplicate_keys, summarize
+from tierforge.session import materialize, planned_bytes, run_together
 from tierforge.sources.days import ALL_DAYS, DayRange
 from tierforge.sources.tables import Part, StoredTable
 
+# Up to some four million group hashes are sent to every task; more are joined by a shuffle.
+_BROADCAST_GROUP_BYTES = 32 << 20
+# Smaller parts are sooner shuffled whole than searched for the rows that a batch leaves alone.
+_WORTH_SPLITTING_BYTES = 4 << 20
+
 
 class RepeatedKeysError(ValueError):
     """A batch holds several rows for one key, so no merge can tell which is meant."""
@@ -80,18 +87,48 @@ def merge_into(
     The batch always wins, whatever the age of its rows. The key must determine the part. A batch
     with repeated keys is refused before the table is written to. Merging it again changes no row.
     """
-    # Stored once, so that the rows that are checked are the rows that are merged. A batch that has
-    # just been grouped by its keys is numbered where it lies, without a shuffle.
-    copy = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys))
-    batch = materialize(batch.withColumn("_copy", copy).where("_copy <= 2"), "merge-batch")
-    day, *bucket = table.folder_columns()
-    per_part = table.placed(batch).groupBy(F.to_date(day), *bucket)
-    per_part = per_part.agg(F.count_if(F.col("_copy") == 2)).collect()
-    if repeated := sum(row[-1] for row in per_part):
+    # Stored once, so that the rows that are checked are the rows that are merged.
+    batch = materialize(batch, "merge-batch")
+    repeated, parts = run_together(
+        table.spark, _repeated_keys(batch, keys).count, lambda: table.parts_of(batch)
+    )
+    if repeated:
         raise RepeatedKeysError(f"The batch repeats {repeated} values of ({', '.join(keys)})")
     if not table.exists():
-        return table.replace(batch.drop("_copy"), notes)
-    return _rewrite(table, {Part(*row[:-1]) for row in per_part}, batch.drop("_copy"), keys, notes)
+        return table.replace(batch, notes)
+    return _rewrite(table, parts, batch, keys, notes)
+
+
+def _repeated_keys(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that occur more than once. Those that end in a time are shuffled once a day."""
+    if dict(batch.dtypes).get(keys[-1]) == "timestamp_ntz":
+        return repeated_times(batch, keys[:-1], keys[-1])
+    return duplicate_keys(batch, keys)
+
+
+def changed_groups(
+    rows: DataFrame, stored: DataFrame, group: Sequence[str], compared: Sequence[str]
+) -> DataFrame:
+    """The groups of ``rows`` whose ``compared`` values are not those ``stored``, for ``in_groups``.
+
+    Each side sends a count and a 64-bit digest per group, so equal groups cost only their scan.
+    """
+    # A hash skips nulls, so their places are hashed too.
+    digest = F.xxhash64(*group, *compared, *(F.isnull(name) for name in (*group, *compared)))
+    hashes = F.xxhash64(*group).alias("_group"), digest.alias("digest")
+    both = union_all(
+        rows.select(*hashes, F.lit(1).alias("side")),
+        stored.select(*hashes, F.lit(-1).alias("side")),
+    )
+    changed = (F.max("side") == 1) & ((F.sum("side") != 0) | (F.bit_xor("digest") != 0))
+    groups = summarize(both, ["_group"], {"changed": changed}).where("changed")
+    return materialize(groups.select("_group"), "changed-groups")
+
+
+def in_groups(df: DataFrame, groups: DataFrame, group: Sequence[str | Column]) -> DataFrame:
+    """The rows of ``df`` in the ``changed_groups``, or in a group that has the same hash."""
+    wanted = broadcast_if_small(groups, _BROADCAST_GROUP_BYTES)
+    return df.join(wanted, F.xxhash64(*group) == F.col("_group"), "left_semi")
 
 
 def newer_rows(
@@ -128,6 +165,35 @@ def merge_newer(
     return _rewrite(table, table.parts_of(winners), winners, keys, notes)
 
 
+def _overlap_splitter(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str]
+) -> Callable[[DataFrame], tuple[DataFrame, DataFrame]]:
+    """A split of either side into the rows whose key the other may hold too, and the rest.
+
+    Keys are compared as hashes, with times cut to the day, so the split needs no shuffle of rows.
+    If the shared hashes are too many to broadcast, all rows count as overlapping.
+    """
+
+    def undivided(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return df, df.limit(0)
+
+    if planned_bytes(stored) <= _WORTH_SPLITTING_BYTES:
+        return undivided
+    kinds = {name: "date" if kind == "timestamp_ntz" else kind for name, kind in stored.dtypes}
+    group = [F.col(key).try_cast(kinds[key]) for key in keys if key in kinds]
+    hashed = F.xxhash64(*group)
+    old, new = (side.select(hashed.alias("_group")).distinct() for side in (stored, batch))
+    shared = materialize(old.join(new, "_group"), "shared-groups")
+    if planned_bytes(shared) > _BROADCAST_GROUP_BYTES:
+        return undivided
+
+    def split(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+        apart = df.join(F.broadcast(shared), hashed == F.col("_group"), "left_anti")
+        return in_groups(df, shared, group), apart
+
+    return split
+
+
 def _rewrite(
     table: StoredTable,
     parts: set[Part],
@@ -135,9 +201,12 @@ def _rewrite(
     keys: Sequence[str],
     notes: Mapping | None,
 ) -> StoredTable:
+    """Stored rows that the batch cannot replace are written by the task that reads them."""
     folders_first = list(dict.fromkeys([*table.folder_columns(), *keys]))
-    merged = merge_upsert(table.placed(table.read_parts(parts)), table.placed(batch), folders_first)
-    return table.replace_parts(merged, notes, arranged=True)
+    stored = table.read_parts(parts)
+    contested, kept = _overlap_splitter(stored, batch, keys)(table.placed(stored))
+    merged = merge_upsert(contested, table.placed(batch), folders_first)
+    return table.replace_parts(union_all(merged, kept), notes, arranged=True)
 
 
 def incremental_load(
@@ -146,13 +215,15 @@ def incremental_load(
     keys: Sequence[str],
     window: LoadWindow,
     notes: Mapping | None = None,
+    arranged: bool = False,
 ) -> StoredTable:
     """Bring ``table`` up to date; ``build`` gives the model's rows from some days of its source.
 
     A first run or a full refresh replaces the table. Any other run builds from the window's days
     alone and merges the result on ``keys``. Either stores ``notes`` with the rows.
+    ``arranged`` says that the rows for a replacement need no shuffle into their folders.
     """
     rows = build(window.days(table))
     if window.rebuilds(table):
-        return table.replace(rows, notes)
+        return table.replace(rows, notes, arranged)
     return merge_into(table, rows, keys, notes)

@@ -1,6 +1,6 @@
 """One row per key: the newest."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,13 +39,20 @@ def dedup_latest(
 
 
 def dedup_latest_by_day(
-    df: DataFrame, keys: Sequence[str], time_column: str, version_column: str = "ingested_at"
+    df: DataFrame,
+    keys: Sequence[str],
+    time_column: str,
+    version_column: str = "ingested_at",
+    gather: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """``dedup_latest`` per key and time, leaving the hours of a key's day in one partition.
 
     A daily summary that follows then combines them in place, instead of shuffling every row again.
     A day's times that lie equally far past the hour move as one row, with a winner for each hour,
     so the key is sent once a day. Repeats are combined before they move, and other times spread.
+
+    ``gather`` may repartition those rows, by their keys and day, before they are unfolded. They
+    then hold a list per column, which shuffles far fewer bytes than the single rows would.
     """
     moment, hour, winners = F.col(time_column), F.col("_hour"), F.col("_winners")
     ranking = _ranking(df, [*keys, time_column], [version_column])
@@ -57,6 +64,7 @@ def dedup_latest_by_day(
     taken = F.transform(winners, lambda winner, number: F.when(winner.isNotNull(), number))
     days = days.withColumns({"_hour": F.array_compact(taken), "_winners": F.array_compact(winners)})
     days = days.select(*keys, moment, hour, *(winners[name].alias(name) for name in ranking))
+    days = gather(days) if gather else days
     rows = days.select(*keys, moment, F.inline(F.arrays_zip("_hour", *ranking)))
     return rows.withColumn(time_column, moment + F.make_dt_interval(hours=hour)).select(df.columns)
 

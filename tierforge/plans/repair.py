@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tierforge.functions.conditions import differs
 from tierforge.operators.cleaning import union_all
+from tierforge.operators.incremental import changed_groups, in_groups
 from tierforge.operators.joins import join_null_safe, lookup_enrich
 from tierforge.operators.summaries import summarize
 from tierforge.plans.lookups import load_lookups
@@ -95,8 +96,11 @@ def _changes(
     """Flags to count: one for each stored row, and for each row added or replaced since then."""
     rewritten = table.parts(written_after=version)
     old = before.where(F.col("observed_date").isin(list({part.day for part in rewritten})))
+    new = table.read_parts(rewritten)
+    changed = changed_groups(new, old, DAILY_KEY, before.columns)
+    new, old = (in_groups(rows, changed, DAILY_KEY) for rows in (new, old))
     old = old.select(*keys, F.struct(*before.columns).alias("_old"))
-    compared = join_null_safe(table.read_parts(rewritten), old, keys, "left").select(
+    compared = join_null_safe(new, old, keys, "left").select(
         "observed_date",
         F.col("_old").isNull().alias(f"{name}_added"),
         (F.col("_old") != F.struct(*before.columns)).alias(f"{name}_replaced"),

@@ -11,8 +11,16 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
-
-from tierforge.operators.incremental import LoadWindow, incremental_load, merge_into, newer_rows
+from pyspark.sql import functions as F
+
+from tierforge.operators.incremental import (
+    LoadWindow,
+    changed_groups,
+    in_groups,
+    incremental_load,
+    merge_into,
+    newer_rows,
+)
 from tierforge.operators.joins import join_null_safe
 from tierforge.plans.layers import BuildResult, Gate, Layer, LayerResult, Run
 from tierforge.plans.lookups import LOOKUP_TABLES, store_lookups
@@ -44,24 +52,32 @@ def load_codes(sources: Sources, lake: Lake) -> Tables:
 
 def load_hourly(sources: Sources, lake: Lake, window: LoadWindow = LoadWindow()) -> StoredTable:
     """Merge the readings filed under the window's ``dt`` days into the hourly table."""
+    table = lake.table(models.INT_WEATHER_HOURLY)
+    replaced = table if window.rebuilds(table) else None
 
     def build(days: DayRange) -> DataFrame:
         filed = sources.read("weather_hourly", days)
         staged = models.STG_WEATHER_HOURLY.read(sources, weather_hourly=filed)
-        return models.int_weather_hourly(staged, sources.read("weather_codes"))
+        return models.int_weather_hourly(staged, sources.read("weather_codes"), replacing=replaced)
 
-    table = lake.table(models.INT_WEATHER_HOURLY)
-    if window.repair and not window.rebuilds(table):
+    if window.repair and not replaced:
         return repair_hourly(sources, lake, window.days(table))
-    return incremental_load(table, build, models.READING_KEY, window)
+    return incremental_load(table, build, models.READING_KEY, window, arranged=bool(replaced))
 
 
 def repair_hourly(sources: Sources, lake: Lake, days: DayRange = ALL_DAYS) -> StoredTable:
-    """Merge those readings filed under ``days`` that the hourly table lacks or holds outdated."""
+    """Merge those readings filed under ``days`` that the hourly table lacks or holds outdated.
+
+    Only the city-days that differ from the stored ones are compared reading by reading.
+    """
     table, filed = lake.table(models.INT_WEATHER_HOURLY), sources.read("weather_hourly", days)
-    staged = models.STG_WEATHER_HOURLY.read(sources, weather_hourly=filed)
+    staged, stored = models.STG_WEATHER_HOURLY.read(sources, weather_hourly=filed), table.read()
+    compared = ["observed_at", *models.NEWEST_BY]
+    suspects = changed_groups(models.readings_by_day(staged), stored, models.DAILY_KEY, compared)
+    staged = in_groups(staged, suspects, ["city", F.to_date("observed_at")])
+    stored = in_groups(stored, suspects, models.DAILY_KEY)
     readings = models.int_weather_hourly(staged, sources.read("weather_codes"), carry=["dt"])
-    missed = newer_rows(readings, table.read(), models.READING_KEY, models.NEWEST_BY)
+    missed = newer_rows(readings, stored, models.READING_KEY, models.NEWEST_BY)
     missed = materialize(missed, "missed-readings")
     raw_days = sorted(str(day) for (day,) in missed.select("dt").distinct().collect())
     _log.info("Raw days that hold missed readings: %s", ", ".join(raw_days) or "none")

@@ -91,6 +91,13 @@ def planned_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def scanned_bytes(df: DataFrame) -> int:
+    """The size of the tables that ``df`` is made from, as far as Spark knows it."""
+    tables = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(tables.apply(number).stats().sizeInBytes()) for number in range(tables.size()))
+    return sum(size for size in sizes if size < df.sparkSession._jconf.defaultSizeInBytes())
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit independent Spark actions at once, so that a small one never idles the cluster.
 

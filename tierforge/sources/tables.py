@@ -24,12 +24,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tierforge.session import scanned_bytes
 from tierforge.sources import files
 from tierforge.sources.days import day_of
 from tierforge.sources.raw import arrange, read_folders
 
 BUCKET_COLUMN = "key_bucket"
 
+# How much compressed input one task unfolds, sorts and writes.
+_GATHERED_BYTES = 4 << 20
+
 
 class Part(NamedTuple):
     """The unit in which a table is rewritten: a day, or one bucket of a day."""
@@ -133,11 +137,29 @@ class StoredTable:
         places = self.placed(df).select(F.to_date(day), *bucket).distinct()
         return {Part(*place) for place in places.collect()}
 
-    def replace(self, df: DataFrame, notes: Mapping | None = None) -> "StoredTable":
-        """Make ``df`` the whole table, with its own columns."""
+    def gather(self, groups: DataFrame) -> DataFrame:
+        """Partition folded rows so that, once unfolded, they are ``arranged`` for ``replace``.
+
+        Their shuffled size says little of what they unfold to, so for a large input it is the
+        input's size that sets the number of tasks.
+        """
+        buckets = self._empty(0, {}).buckets
+        placed, folder = self._placed(groups, buckets), self._folder_columns(buckets)
+        tasks = scanned_bytes(groups) // _GATHERED_BYTES
+        if tasks <= self.spark.sparkContext.defaultParallelism:
+            return placed.hint("rebalance", *folder)
+        return placed.repartitionByRange(tasks, *folder, *self.cluster_by)
+
+    def replace(
+        self, df: DataFrame, notes: Mapping | None = None, arranged: bool = False
+    ) -> "StoredTable":
+        """Make ``df`` the whole table, with its own columns.
+
+        Rows that come ``arranged``, each folder's in few partitions, are not shuffled again.
+        """
         current = self._pointer()
         return self._write(
-            self._empty(current.version, current.notes), df, notes, lambda _, new: new
+            self._empty(current.version, current.notes), df, notes, lambda _, new: new, arranged
         )
 
     def replace_parts(
@@ -145,7 +167,7 @@ class StoredTable:
     ) -> "StoredTable":
         """Replace the parts that occur in ``df``. The files of other parts are left alone.
 
-        Rows that come ``placed`` and ``arranged`` in folder order are not shuffled again.
+        Rows that come ``arranged``, each folder's in few partitions, are not shuffled again.
         """
         if self.day_column is None:
             raise ValueError(f"{self.path} is not stored by day")
@@ -197,9 +219,12 @@ class StoredTable:
         """Write ``df``, then point to what ``combine`` keeps of the old and the new folders."""
         version = current.version + 1
         load = f"{_load_name(version)}_{uuid.uuid4().hex[:8]}"
-        if self.day_column and not arranged:
-            placed = self._placed(df, current.buckets)
-            df = arrange(placed, self._folder_columns(current.buckets), self.cluster_by)
+        folder = self._folder_columns(current.buckets)
+        if self.day_column and arranged:
+            placed = df if BUCKET_COLUMN in df.columns else self._placed(df, current.buckets)
+            df = placed.sortWithinPartitions(*folder, *self.cluster_by)
+        elif self.day_column:
+            df = arrange(self._placed(df, current.buckets), folder, self.cluster_by)
         self._write_files(df, f"{self.path}/{load}")
         folders = combine(current.folders, self._folders_of(load))
         notes = {**current.notes, **(notes or {})}

@@ -19,6 +19,7 @@ from tierforge.operators.series import times_per_day
 from tierforge.operators.summaries import count_positive, summarize
 from tierforge.sources.lake import GOLD, SILVER, TableSpec
 from tierforge.sources.staging import StagingModel
+from tierforge.sources.tables import StoredTable
 
 READING_KEY = ("city", "observed_at")
 DAILY_KEY = ("city", "observed_date")
@@ -78,10 +79,21 @@ def readings(staged: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return latest.withColumn("observed_date", F.to_date("observed_at"))
 
 
-def readings_by_day(staged: DataFrame) -> DataFrame:
-    """The ``readings``, partitioned so that a summary per city and day has little to shuffle."""
-    latest = dedup_latest_by_day(_timed(staged), ["city"], "observed_at")
-    return latest.withColumn("observed_date", F.to_date("observed_at"))
+def readings_by_day(
+    staged: DataFrame, carry: Sequence[str] = (), replacing: StoredTable | None = None
+) -> DataFrame:
+    """The ``readings``, partitioned so that a summary per city and day has little to shuffle.
+
+    If they are ``replacing`` a table, they come arranged for its folders.
+    """
+
+    def dated(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("observed_date", F.to_date("observed_at"))
+
+    def gather(days: DataFrame) -> DataFrame:
+        return replacing.gather(dated(days)) if replacing else days
+
+    return dated(dedup_latest_by_day(_timed(staged, carry), ["city"], "observed_at", gather=gather))
 
 
 def _timed(staged: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -96,11 +108,15 @@ def usable_temperatures(staged: DataFrame) -> DataFrame:
     return hourly.where(PHYSICAL_RANGES["temperature_c"].includes(F.col("temperature_c")))
 
 
-def int_weather_hourly(staged: DataFrame, codes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """The readings, with the description of their weather code."""
-    labelled = lookup_enrich(
-        readings(staged, carry), codes, "weather_code", {"description": "weather_description"}
-    )
+def int_weather_hourly(
+    staged: DataFrame,
+    codes: DataFrame,
+    carry: Sequence[str] = (),
+    replacing: StoredTable | None = None,
+) -> DataFrame:
+    """The ``readings_by_day``, with the description of their weather code."""
+    latest = readings_by_day(staged, carry, replacing)
+    labelled = lookup_enrich(latest, codes, "weather_code", {"description": "weather_description"})
     return labelled.select(
         "city",
         "latitude",
