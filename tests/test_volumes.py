@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from tierforge.learning.queries import weather_feed_fault_model
 from tierforge.operators import incremental
 from tierforge.operators.latest import dedup_latest, dedup_latest_by_day
 from tierforge.plans import repair, weather
+from tierforge.streaming import Pace
+from tierforge.streaming import weather as streams
 from tierforge.weather import models
 
 CITIES, DAYS = 30, 6
@@ -118,3 +121,23 @@ def test_a_split_merge_keeps_null_keys_and_new_columns(
     incremental.merge_into(table, frame(spark, f"{schema}, y int", new), models.READING_KEY)
     kept = [(*row, None) for row in old]
     assert tuples(table.read()) == [kept[0], new[0], *kept[2:], new[1]]
+
+
+def shuffled_by_late_delivery(sources, lake, landing, job) -> int:
+    """Stream all but one city's evenings, then that whole city; count the second run's shuffles."""
+    landed = sources.using(weather_hourly=str(landing))
+    for delivery in ("city != '3' OR hour(observed_at) < 20", "city = '3'"):
+        sources.read("weather_hourly").where(delivery).write.mode("append").parquet(str(landing))
+        stream = job(landed, lake, Pace())
+        stream.awaitTermination()
+    return shuffled_in_group(lake.spark, stream.runId)
+
+
+def test_a_late_batch_keeps_the_daily_table_current_without_moving_stored_hours(
+    sources, lake, tmp_path, no_table_is_small
+):
+    lake = replace(lake, buckets=1)
+    moved = shuffled_by_late_delivery(sources, lake, tmp_path / "landing", streams.update_daily)
+    assert moved < READINGS / 2
+    daily = lake.table(models.FCT_WEATHER_DAILY).read()
+    assert tuples(daily, "hours_observed") == [(24,)] * CITIES * DAYS

@@ -151,17 +151,20 @@ def merge_newer(
     keys: Sequence[str],
     newest_by: Sequence[str],
     notes: Mapping | None = None,
+    arranged: bool = False,
 ) -> StoredTable:
     """Merge a batch that is unique by key, letting a stored row give way only to a newer one.
 
     Batches may therefore come in any order, or twice. Only the parts in which a row changes are
-    rewritten, so a batch of repeats writes no data file.
+    rewritten, so a batch of repeats writes no data file. A first batch may come ``arranged``.
     """
     if not table.exists():
-        return table.replace(batch, notes)
+        return table.replace(batch, notes, arranged)
     batch = materialize(batch, "merge-batch")
-    winners = newer_rows(batch, table.read_parts(table.parts_of(batch)), keys, newest_by)
-    winners = materialize(winners, "merge-winners")
+    stored = table.read_parts(table.parts_of(batch))
+    (rivals, _), (contested, fresh) = map(_overlap_splitter(stored, batch, keys), (stored, batch))
+    winners = materialize(newer_rows(contested, rivals, keys, newest_by), "merge-winners")
+    winners = union_all(winners, fresh)
     return _rewrite(table, table.parts_of(winners), winners, keys, notes)
 
 

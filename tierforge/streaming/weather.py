@@ -25,9 +25,10 @@ TRACKED_CITIES = TableSpec(GOLD, "dim_city_tracked")
 def _merge_readings(sources: Sources, lake: Lake, batch: DataFrame, notes: dict) -> None:
     """Merge those readings of a raw batch that are new or beat the stored one."""
     staged = models.STG_WEATHER_HOURLY.read(sources, weather_hourly=batch)
-    arrivals = models.int_weather_hourly(staged, sources.read("weather_codes"))
     table = lake.table(INT_WEATHER_HOURLY)
-    merge_newer(table, arrivals, models.READING_KEY, models.NEWEST_BY, notes)
+    new_table = None if table.exists() else table
+    arrivals = models.int_weather_hourly(staged, sources.read("weather_codes"), replacing=new_table)
+    merge_newer(table, arrivals, models.READING_KEY, models.NEWEST_BY, notes, bool(new_table))
 
 
 def update_hourly(sources: Sources, lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
