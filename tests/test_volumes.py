@@ -141,3 +141,12 @@ def test_a_late_batch_keeps_the_daily_table_current_without_moving_stored_hours(
     assert moved < READINGS / 2
     daily = lake.table(models.FCT_WEATHER_DAILY).read()
     assert tuples(daily, "hours_observed") == [(24,)] * CITIES * DAYS
+
+
+def test_a_late_batch_is_upserted_without_moving_stored_hours(
+    sources, lake, tmp_path, no_table_is_small
+):
+    lake = replace(lake, buckets=1)
+    moved = shuffled_by_late_delivery(sources, lake, tmp_path / "landing", streams.update_hourly)
+    assert moved < READINGS / 2
+    assert_holds_all_readings(lake, sources)
