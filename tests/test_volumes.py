@@ -150,3 +150,12 @@ def test_a_late_batch_is_upserted_without_moving_stored_hours(
     moved = shuffled_by_late_delivery(sources, lake, tmp_path / "landing", streams.update_hourly)
     assert moved < READINGS / 2
     assert_holds_all_readings(lake, sources)
+
+
+@pytest.mark.parametrize("bytes_per_task", [16 << 10, 4 << 20])
+def test_a_full_refresh_shuffles_days_not_hours(spark, sources, lake, monkeypatch, bytes_per_task):
+    monkeypatch.setattr("tierforge.sources.tables._GATHERED_BYTES", bytes_per_task, raising=False)
+    window = incremental.LoadWindow(full_refresh=True)
+    moved = shuffled_rows(spark, lambda: weather.refresh_weather(sources, lake, window))
+    assert moved < READINGS / 4
+    assert_holds_all_readings(lake, sources)
