@@ -159,3 +159,11 @@ def test_a_full_refresh_shuffles_days_not_hours(spark, sources, lake, monkeypatc
     moved = shuffled_rows(spark, lambda: weather.refresh_weather(sources, lake, window))
     assert moved < READINGS / 4
     assert_holds_all_readings(lake, sources)
+
+
+def test_a_window_loaded_again_moves_only_its_own_rows(spark, sources, lake, no_table_is_small):
+    lake, window = replace(lake, buckets=1), incremental.LoadWindow(day(1), day(DAYS))
+    weather.load_hourly(sources, lake)
+    again = seeing(sources, "city = '3'")
+    assert shuffled_rows(spark, lambda: weather.load_hourly(again, lake, window)) < READINGS / 4
+    assert_holds_all_readings(lake, sources)
