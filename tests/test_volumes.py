@@ -167,3 +167,15 @@ def test_a_window_loaded_again_moves_only_its_own_rows(spark, sources, lake, no_
     again = seeing(sources, "city = '3'")
     assert shuffled_rows(spark, lambda: weather.load_hourly(again, lake, window)) < READINGS / 4
     assert_holds_all_readings(lake, sources)
+
+
+def test_a_scheduled_day_with_late_readings_moves_no_old_day(
+    spark, sources, lake, no_table_is_small
+):
+    lake, last = replace(lake, buckets=1), day(DAYS)
+    filed = F.when(F.col("city") == "3", str(last)).otherwise(F.col("dt"))
+    sources = sources.using(weather_hourly=sources.read("weather_hourly").withColumn("dt", filed))
+    weather.refresh_weather(seeing(sources, f"dt < '{last}'"), lake)
+    moved = shuffled_rows(spark, lambda: weather.run_weather_days(sources, lake, last))
+    assert moved < READINGS / 2
+    assert_holds_all_readings(lake, sources)
