@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.datasets import at, day, frame, reading, sources_of, tuples
+from tierforge import session
 from tierforge.functions.dates import utc_timestamp
 from tierforge.learning.queries import weather_feed_fault_model
 from tierforge.operators import incremental
@@ -15,7 +16,7 @@ from tierforge.operators.latest import dedup_latest, dedup_latest_by_day
 from tierforge.plans import repair, weather
 from tierforge.streaming import Pace
 from tierforge.streaming import weather as streams
-from tierforge.weather import models
+from tierforge.weather import models, queries
 
 CITIES, DAYS = 30, 6
 READINGS = CITIES * DAYS * 24
@@ -57,15 +58,20 @@ def assert_holds_all_readings(lake, sources):
     assert tuples(stored, *expected.columns) == tuples(expected)
 
 
-def shuffled_rows(spark, work: Callable[[], object]) -> int:
-    """The rows that the jobs of ``work`` write to shuffles."""
+def in_job_group(spark, work: Callable[[], object]) -> str:
+    """Run ``work``, and return the group that holds its jobs."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
         work()
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
-    return shuffled_in_group(spark, group)
+    return group
+
+
+def shuffled_rows(spark, work: Callable[[], object]) -> int:
+    """The rows that the jobs of ``work`` write to shuffles."""
+    return shuffled_in_group(spark, in_job_group(spark, work))
 
 
 def shuffled_in_group(spark, group: str) -> int:
@@ -179,3 +185,28 @@ def test_a_scheduled_day_with_late_readings_moves_no_old_day(
     moved = shuffled_rows(spark, lambda: weather.run_weather_days(sources, lake, last))
     assert moved < READINGS / 2
     assert_holds_all_readings(lake, sources)
+
+
+@pytest.fixture
+def a_file_is_a_split(monkeypatch):
+    monkeypatch.setattr(session, "SPLIT_BYTES", 8 << 10, raising=False)
+
+
+def most_tasks(spark, group: str) -> int:
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    return max(stage.numTasks for stage in stages if stage)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.incremental_drift_audit,
+    ],
+)
+def test_more_readings_make_more_tasks_not_larger_ones(spark, sources, a_file_is_a_split, query):
+    before = spark.conf.getAll
+    assert most_tasks(spark, in_job_group(spark, query(spark, sources).collect)) >= CITIES
+    assert spark.conf.getAll == before

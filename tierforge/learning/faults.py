@@ -84,7 +84,7 @@ def find_faults(
     and the other days do not; otherwise those other days are flagged instead.
     """
     named = keep_valid_rows(readings, ["city"]).select(*_PLACE, "observed_at", *MEASURES)
-    named = materialize(named, "named-readings")
+    named = materialize(named, "named-readings", small_splits=True)
     placed = join_dimension(named, _off_site(named, locations, limits), _PLACE, "left")
     buckets = _bucket_count(named)
     hours = materialize_by(_clock_hours(placed, buckets), "city-hours", buckets, "city", "hour")
@@ -95,7 +95,7 @@ def find_faults(
     away = number_runs(away, ["city"], "hour", is_away, _BRIDGED_HOURS)
     stuck = _stuck_runs(_constant_runs(hours), limits)
     sound = _series_without(hours.where(~is_away), stuck, buckets)
-    days = materialize(_city_days(sound), "profiled-days")
+    days = materialize(_city_days(sound), "profiled-days", small_splits=True)
 
     def stretches(runs: DataFrame, fault: str, magnitude: Column) -> DataFrame:
         return summarize(runs.withColumn("fault", F.lit(fault)), _STRETCH, _extent(magnitude))

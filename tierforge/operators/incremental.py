@@ -88,7 +88,7 @@ def merge_into(
     with repeated keys is refused before the table is written to. Merging it again changes no row.
     """
     # Stored once, so that the rows that are checked are the rows that are merged.
-    batch = materialize(batch, "merge-batch")
+    batch = materialize(batch, "merge-batch", small_splits=True)
     repeated, parts = run_together(
         table.spark, _repeated_keys(batch, keys).count, lambda: table.parts_of(batch)
     )
@@ -160,11 +160,11 @@ def merge_newer(
     """
     if not table.exists():
         return table.replace(batch, notes, arranged)
-    batch = materialize(batch, "merge-batch")
+    batch = materialize(batch, "merge-batch", small_splits=True)
     stored = table.read_parts(table.parts_of(batch))
     (rivals, _), (contested, fresh) = map(_overlap_splitter(stored, batch, keys), (stored, batch))
-    winners = materialize(newer_rows(contested, rivals, keys, newest_by), "merge-winners")
-    winners = union_all(winners, fresh)
+    winners = newer_rows(contested, rivals, keys, newest_by)
+    winners = union_all(materialize(winners, "merge-winners", small_splits=True), fresh)
     return _rewrite(table, table.parts_of(winners), winners, keys, notes)
 
 

@@ -4,8 +4,10 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Results depend on none of these. Adaptive execution is what splits hot join keys and hot days.
@@ -32,6 +34,9 @@ _LOCAL_SETTINGS = {
     ),
 }
 
+# Compressed readings grow some thirtyfold as rows, so a task could not sort Spark's usual 128 MB.
+SPLIT_BYTES = 16 << 20
+
 
 def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings; master and sizing come from spark-submit."""
@@ -60,15 +65,49 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+def in_session(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """``df`` of another session, to be run with the settings of ``spark``."""
+    name = f"moved_{uuid.uuid4().hex}"
+    df.createGlobalTempView(name)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
+def in_small_splits(spark: SparkSession, scan: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """The files that ``scan`` opens in a session, with at most ``SPLIT_BYTES`` of them per task.
+
+    Files are split by the settings of the session that opened them. A large table or a stream is
+    therefore opened in a copy of ``spark``, whose own settings stay as they are.
+    """
+    rows, cores = scan(spark), spark.sparkContext.defaultParallelism
+    is_small = not rows.isStreaming and planned_bytes(rows) <= SPLIT_BYTES * cores
+    if is_small or spark._jconf.filesMaxPartitionBytes() <= SPLIT_BYTES:
+        return rows
+    opener = spark.newSession()
+    for key, value in spark.conf.getAll.items() - opener.conf.getAll.items():
+        # Spark refuses settings of the whole application here; a scan needs none of them.
+        with suppress(AnalysisException):
+            opener.conf.set(key, value)
+    opener.conf.set("spark.sql.files.maxPartitionBytes", SPLIT_BYTES)
+    return in_session(spark, scan(opener))
+
+
+def materialize(df: DataFrame, label: str, small_splits: bool = False) -> DataFrame:
     """Write ``df`` to the shared scratch folder and return it as read back.
 
     The copy outlives any executor, cuts the lineage, and gives the optimizer a measured size.
+    Rows that compress well should be read back in ``small_splits``.
     """
     spark = df.sparkSession
     path = scratch_path(spark, label)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+
+    def scan(session: SparkSession) -> DataFrame:
+        return session.read.schema(df.schema).parquet(path)
+
+    return in_small_splits(spark, scan) if small_splits else scan(spark)
 
 
 def materialize_by(df: DataFrame, label: str, buckets: int, key: str, *order: str) -> DataFrame:

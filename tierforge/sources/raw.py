@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierforge.operators.cleaning import latest_snapshot
+from tierforge.session import in_small_splits
 from tierforge.sources import files
 from tierforge.sources.days import ALL_DAYS, DayRange, day_of
 from tierforge.sources.schemas import INPUTS, schema_of
@@ -34,8 +35,15 @@ def read_folders(
     if not folders:
         nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
         return spark.range(0).select(*nulls).limit(0)
-    reader = spark.read.schema(schema).option("basePath", root)
-    return reader.parquet(*(f"{root}/{folder}" for folder in folders)).select(schema.names)
+    paths = [f"{root}/{folder}" for folder in folders]
+    return _scan(spark, schema, *paths, basePath=root).select(schema.names)
+
+
+def _scan(spark: SparkSession, schema: StructType | str, *paths: str, **options: str) -> DataFrame:
+    def scan(session: SparkSession) -> DataFrame:
+        return session.read.schema(schema).options(**options).parquet(*paths)
+
+    return in_small_splits(spark, scan)
 
 
 def _day_folders(spark: SparkSession, location: str) -> list[str]:
@@ -53,7 +61,7 @@ def read_source(
     if days != ALL_DAYS and (folders := _day_folders(spark, location)):
         wanted = [folder for folder in folders if day_of(folder) in days]
         return read_folders(spark, location, wanted, StructType.fromDDL(schema))
-    return days.select(spark.read.schema(schema).parquet(location), "dt")
+    return days.select(_scan(spark, schema, location), "dt")
 
 
 def arrange(

@@ -1,12 +1,12 @@
 """Applying each micro-batch to a stored table exactly once."""
 
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tierforge.session import in_session
 from tierforge.sources import Lake
 from tierforge.sources.lake import OPERATIONS, TableSpec
 
@@ -41,7 +41,8 @@ def start_stream(
         if not is_new and applied.get("stream_id") != stream_id:
             raise RuntimeError(f"{table.path} was not built from this stream's checkpoint")
         if applied.get("batch_id", -1) < batch_id:
-            write(_in_session(spark, batch), {"stream_id": stream_id, "batch_id": batch_id})
+            # The stream's private session may lack adaptive execution.
+            write(in_session(spark, batch), {"stream_id": stream_id, "batch_id": batch_id})
         else:
             # A stateful stream saves its state only if the batch is evaluated.
             batch.write.format("noop").mode("append").save()
@@ -54,13 +55,3 @@ def start_stream(
         .foreachBatch(apply)
         .start()
     )
-
-
-def _in_session(spark: SparkSession, batch: DataFrame) -> DataFrame:
-    """Move a batch from the stream's private session, which may lack adaptive execution."""
-    name = f"batch_{uuid.uuid4().hex}"
-    batch.createGlobalTempView(name)
-    try:
-        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
-    finally:
-        spark.catalog.dropGlobalTempView(name)
