@@ -14,7 +14,7 @@ from tierforge.learning.queries import weather_feed_fault_model
 from tierforge.operators import incremental
 from tierforge.operators.latest import dedup_latest, dedup_latest_by_day
 from tierforge.plans import repair, weather
-from tierforge.streaming import Pace
+from tierforge.streaming import Pace, monitors
 from tierforge.streaming import weather as streams
 from tierforge.weather import models, queries
 
@@ -210,3 +210,10 @@ def test_more_readings_make_more_tasks_not_larger_ones(spark, sources, a_file_is
     before = spark.conf.getAll
     assert most_tasks(spark, in_job_group(spark, query(spark, sources).collect)) >= CITIES
     assert spark.conf.getAll == before
+
+
+def test_city_activity_reads_a_large_batch_in_small_splits(spark, sources, lake, a_file_is_a_split):
+    stream = monitors.track_city_activity(sources, lake)
+    stream.awaitTermination()
+    assert most_tasks(spark, stream.runId) >= CITIES
+    assert tuples(monitors.city_freshness(lake), "rows_seen") == [(DAYS * 24,)] * CITIES

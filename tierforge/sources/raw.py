@@ -165,12 +165,16 @@ class Sources:
 
     def read_stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The named raw table as a stream of the Parquet files that land in its folder."""
-        reader = self.spark.readStream.schema(schema_of(name))
-        # By default Spark skips files modified over a week before the newest, however new to it.
-        reader = reader.option("maxFileAge", "36500d")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(self.location(name))
+
+        def scan(session: SparkSession) -> DataFrame:
+            reader = session.readStream.schema(schema_of(name))
+            # By default Spark skips files modified over a week before the newest, even unseen ones.
+            reader = reader.option("maxFileAge", "36500d")
+            if files_per_batch:
+                reader = reader.option("maxFilesPerTrigger", files_per_batch)
+            return reader.parquet(self.location(name))
+
+        return in_small_splits(self.spark, scan)
 
     def as_sql(self, name: str) -> str:
         """A query for the named raw table that a catalog view can hold."""
