@@ -217,3 +217,11 @@ def test_city_activity_reads_a_large_batch_in_small_splits(spark, sources, lake,
     stream.awaitTermination()
     assert most_tasks(spark, stream.runId) >= CITIES
     assert tuples(monitors.city_freshness(lake), "rows_seen") == [(DAYS * 24,)] * CITIES
+
+
+def test_fault_counts_read_a_large_batch_in_small_splits(spark, sources, lake, a_file_is_a_split):
+    stream = monitors.count_faults(sources, lake)
+    stream.awaitTermination()
+    assert most_tasks(spark, stream.runId) >= CITIES
+    counts = lake.table(monitors.FAULTS_PER_HOUR).read()
+    assert tuples(counts, "row_count") == [(CITIES * 24,)] * DAYS
