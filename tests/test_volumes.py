@@ -204,6 +204,7 @@ def most_tasks(spark, group: str) -> int:
     "query",
     [
         queries.incremental_drift_audit,
+        queries.weather_backfill_plan,
     ],
 )
 def test_more_readings_make_more_tasks_not_larger_ones(spark, sources, a_file_is_a_split, query):
