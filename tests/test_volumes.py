@@ -226,3 +226,11 @@ def test_fault_counts_read_a_large_batch_in_small_splits(spark, sources, lake, a
     assert most_tasks(spark, stream.runId) >= CITIES
     counts = lake.table(monitors.FAULTS_PER_HOUR).read()
     assert tuples(counts, "row_count") == [(CITIES * 24,)] * DAYS
+
+
+def test_relabelling_shuffles_no_stored_reading(spark, sources, lake):
+    hourly, _ = weather.refresh_weather(sources, lake)
+    codes = repair.edit_codes(sources.read("weather_codes"), {1: "Clear"})
+    moved = shuffled_rows(spark, lambda: repair.relabel_weather(lake, codes).collect())
+    assert moved < READINGS / 10
+    assert tuples(hourly.read(), "weather_description") == [("Clear",)] * READINGS

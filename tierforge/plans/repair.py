@@ -75,7 +75,8 @@ def _relabel(name: str, table: StoredTable, codes: DataFrame, code: str, label:
     before = table.read()
     if stale := table.parts_of(with_new_label(before).where(differs(F.col(label), F.col("_new")))):
         relabelled = with_new_label(table.read_parts(stale)).withColumn(label, F.col("_new"))
-        table.replace_parts(relabelled.drop("_new"))
+        # No row changes its part, so each is written by the task that read it.
+        table.replace_parts(relabelled.drop("_new"), arranged=True)
     compared = join_null_safe(
         label_counts(table.read(), "description", "row_count"),
         label_counts(before, "old_description", "old_rows"),
