@@ -206,6 +206,7 @@ def most_tasks(spark, group: str) -> int:
         queries.incremental_drift_audit,
         queries.weather_backfill_plan,
         queries.fct_weather_daily,
+        queries.weather_measure_coverage,
     ],
 )
 def test_more_readings_make_more_tasks_not_larger_ones(spark, sources, a_file_is_a_split, query):
