@@ -207,6 +207,7 @@ def most_tasks(spark, group: str) -> int:
         queries.weather_backfill_plan,
         queries.fct_weather_daily,
         queries.weather_measure_coverage,
+        queries.weather_report,
     ],
 )
 def test_more_readings_make_more_tasks_not_larger_ones(spark, sources, a_file_is_a_split, query):
