@@ -208,6 +208,7 @@ def most_tasks(spark, group: str) -> int:
         queries.fct_weather_daily,
         queries.weather_measure_coverage,
         queries.weather_report,
+        queries.weather_spells,
     ],
 )
 def test_more_readings_make_more_tasks_not_larger_ones(spark, sources, a_file_is_a_split, query):
