@@ -13,6 +13,7 @@ from tierforge.functions.dates import utc_timestamp
 from tierforge.learning.queries import weather_feed_fault_model
 from tierforge.operators import incremental
 from tierforge.operators.latest import dedup_latest, dedup_latest_by_day
+from tierforge.plans import queries as builds
 from tierforge.plans import repair, weather
 from tierforge.streaming import Pace, monitors
 from tierforge.streaming import weather as streams
@@ -238,3 +239,10 @@ def test_relabelling_shuffles_no_stored_reading(spark, sources, lake):
     moved = shuffled_rows(spark, lambda: repair.relabel_weather(lake, codes).collect())
     assert moved < READINGS / 10
     assert tuples(hourly.read(), "weather_description") == [("Clear",)] * READINGS
+
+
+def test_the_dictionary_is_built_without_shuffling_single_readings(spark, sources):
+    def describe():
+        return builds.lake_data_dictionary(spark, sources, "lean_described_").collect()
+
+    assert shuffled_rows(spark, describe) < READINGS / 2
