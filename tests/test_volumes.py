@@ -13,8 +13,8 @@ from tierforge.functions.dates import utc_timestamp
 from tierforge.learning.queries import weather_feed_fault_model
 from tierforge.operators import incremental
 from tierforge.operators.latest import dedup_latest, dedup_latest_by_day
+from tierforge.plans import StoredLake, repair, weather
 from tierforge.plans import queries as builds
-from tierforge.plans import repair, weather
 from tierforge.streaming import Pace, monitors
 from tierforge.streaming import weather as streams
 from tierforge.weather import models, queries
@@ -246,3 +246,11 @@ def test_the_dictionary_is_built_without_shuffling_single_readings(spark, source
         return builds.lake_data_dictionary(spark, sources, "lean_described_").collect()
 
     assert shuffled_rows(spark, describe) < READINGS / 2
+
+
+def test_a_lake_is_loaded_and_audited_without_shuffling_single_readings(spark, sources, lake):
+    def load_and_audit():
+        weather.refresh_weather(sources, lake)
+        assert StoredLake(lake, day(1), day(DAYS)).audit().succeeded
+
+    assert shuffled_rows(spark, load_and_audit) < READINGS / 2
