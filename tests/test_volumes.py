@@ -254,3 +254,11 @@ def test_a_lake_is_loaded_and_audited_without_shuffling_single_readings(spark, s
         assert StoredLake(lake, day(1), day(DAYS)).audit().succeeded
 
     assert shuffled_rows(spark, load_and_audit) < READINGS / 2
+
+
+def test_the_layers_are_published_without_shuffling_single_readings(spark, sources):
+    def publish():
+        published = builds.publish_layers(spark, sources, "lean_published_")
+        assert dict(tuples(published, "table_name", "row_count"))["int_weather_hourly"] == READINGS
+
+    assert shuffled_rows(spark, publish) < READINGS / 2
