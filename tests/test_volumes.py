@@ -7,7 +7,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.datasets import at, day, frame, reading, sources_of, tuples
+from tests.datasets import at, day, frame, location, reading, sources_of, tuples
 from tierforge import session
 from tierforge.functions.dates import utc_timestamp
 from tierforge.learning.queries import weather_feed_fault_model
@@ -262,3 +262,14 @@ def test_the_layers_are_published_without_shuffling_single_readings(spark, sourc
         assert dict(tuples(published, "table_name", "row_count"))["int_weather_hourly"] == READINGS
 
     assert shuffled_rows(spark, publish) < READINGS / 2
+
+
+def test_a_screened_load_shuffles_days_not_hours(spark, sources):
+    listed = sources_of(spark, weather_locations=[location(str(city)) for city in range(CITIES)])
+    sources = sources.using(weather_locations=listed.read("weather_locations"))
+
+    def load():
+        account = builds.weather_quarantine_load(spark, sources)
+        assert tuples(account, "outcome", "row_count") == [("loaded", CITIES * 24)] * DAYS
+
+    assert shuffled_rows(spark, load) < READINGS / 4

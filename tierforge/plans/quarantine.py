@@ -24,11 +24,9 @@ def load_with_quarantine(sources: Sources, lake: Lake) -> DataFrame:
     screened = screen_readings(raw, sources.read("weather_locations"), codes)
     faulty = F.col("outcome").isNotNull()
     sound = STG_WEATHER_HOURLY.read(sources, weather_hourly=screened.where(~faulty))
+    hourly = int_weather_hourly(sound, codes, carry=["dt"], replacing=lake.table(SCREENED_HOURLY))
     loaded, quarantined = lake.replace_tables(
-        {
-            SCREENED_HOURLY: int_weather_hourly(sound, codes, carry=["dt"]),
-            QUARANTINE: screened.where(faulty),
-        }
+        {SCREENED_HOURLY: hourly, QUARANTINE: screened.where(faulty)}, arranged=[SCREENED_HOURLY]
     ).values()
     return _account_for(raw, union_all(quarantined, loaded.withColumn("outcome", F.lit("loaded"))))
 

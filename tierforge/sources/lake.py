@@ -1,6 +1,6 @@
 """The target of a build: one storage location per layer, and each table's place in it."""
 
-from collections.abc import Mapping
+from collections.abc import Container, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -53,8 +53,16 @@ class Lake:
         layout = spec.day_column, spec.cluster_by, spec.bucket_by, self.buckets
         return StoredTable(self.spark, path, *layout)
 
-    def replace_tables(self, contents: Mapping[TableSpec, DataFrame]) -> dict[str, DataFrame]:
-        """Replace independent tables side by side, and return their stored rows by name."""
-        writes = (partial(self.table(spec).replace, rows) for spec, rows in contents.items())
+    def replace_tables(
+        self, contents: Mapping[TableSpec, DataFrame], arranged: Container[TableSpec] = ()
+    ) -> dict[str, DataFrame]:
+        """Replace independent tables side by side, and return their stored rows by name.
+
+        The rows of the ``arranged`` tables need no shuffle into their folders.
+        """
+        writes = (
+            partial(self.table(spec).replace, rows, arranged=spec in arranged)
+            for spec, rows in contents.items()
+        )
         stored = run_together(self.spark, *writes)
         return {spec.name: table.read() for spec, table in zip(contents, stored)}
