@@ -7,7 +7,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.datasets import at, day, frame, location, reading, sources_of, tuples
+from tests.datasets import at, day, frame, location, reading, sources_of, tuples, write_inputs
 from tierforge import session
 from tierforge.functions.dates import utc_timestamp
 from tierforge.learning.queries import weather_feed_fault_model
@@ -15,6 +15,7 @@ from tierforge.operators import incremental
 from tierforge.operators.latest import dedup_latest, dedup_latest_by_day
 from tierforge.plans import StoredLake, repair, weather
 from tierforge.plans import queries as builds
+from tierforge.sources import Sources
 from tierforge.streaming import Pace, monitors
 from tierforge.streaming import weather as streams
 from tierforge.weather import models, queries
@@ -41,7 +42,7 @@ def sources(spark, tmp_path):
     }
     path = str(tmp_path / "raw")
     spark.range(0, READINGS, 1, CITIES).withColumns(columns).drop("id").write.parquet(path)
-    return sources_of(spark).using(weather_hourly=path)
+    return Sources(spark, write_inputs(tmp_path / "inputs")).using(weather_hourly=path)
 
 
 @pytest.fixture
@@ -273,3 +274,10 @@ def test_a_screened_load_shuffles_days_not_hours(spark, sources):
         assert tuples(account, "outcome", "row_count") == [("loaded", CITIES * 24)] * DAYS
 
     assert shuffled_rows(spark, load) < READINGS / 4
+
+
+def test_a_backfill_shuffles_its_readings_singly_only_once(spark, sources, lake):
+    weather.load_hourly(seeing(sources, f"dt = '{day(1)}'"), lake)
+    window = incremental.LoadWindow(day(2), day(DAYS))
+    assert shuffled_rows(spark, lambda: weather.load_hourly(sources, lake, window)) < READINGS
+    assert_holds_all_readings(lake, sources)
