@@ -281,3 +281,17 @@ def test_a_backfill_shuffles_its_readings_singly_only_once(spark, sources, lake)
     window = incremental.LoadWindow(day(2), day(DAYS))
     assert shuffled_rows(spark, lambda: weather.load_hourly(sources, lake, window)) < READINGS
     assert_holds_all_readings(lake, sources)
+
+
+def test_new_days_of_a_stream_reach_their_folders_as_whole_days(
+    spark, sources, lake, tmp_path, no_table_is_small
+):
+    landing = str(tmp_path / "landing")
+    for delivery in (f"dt = '{day(1)}' AND city != '3'", f"dt > '{day(1)}' OR city = '3'"):
+        sources.read("weather_hourly").where(delivery).write.mode("append").parquet(landing)
+        stream = streams.update_hourly(sources.using(weather_hourly=landing), lake)
+        stream.awaitTermination()
+    assert shuffled_in_group(spark, stream.runId) < READINGS / 3
+    assert_holds_all_readings(lake, sources)
+    table = lake.table(models.INT_WEATHER_HOURLY)
+    assert len(table.read([day(DAYS)]).inputFiles()) == lake.buckets

@@ -11,7 +11,7 @@ from tierforge.operators.cleaning import union_all
 from tierforge.operators.joins import broadcast_if_small, join_null_safe
 from tierforge.operators.series import repeated_times
 from tierforge.operators.summaries import duplicate_keys, summarize
-from tierforge.session import materialize, planned_bytes, run_together
+from tierforge.session import materialize, planned_bytes, run_together, scanned_bytes
 from tierforge.sources.days import ALL_DAYS, DayRange
 from tierforge.sources.tables import Part, StoredTable
 
@@ -156,7 +156,8 @@ def merge_newer(
     """Merge a batch that is unique by key, letting a stored row give way only to a newer one.
 
     Batches may therefore come in any order, or twice. Only the parts in which a row changes are
-    rewritten, so a batch of repeats writes no data file. A first batch may come ``arranged``.
+    rewritten, so a batch of repeats writes no data file. Of a batch that comes ``arranged`` for
+    the table's folders, only the rows that meet stored ones are shuffled.
     """
     if not table.exists():
         return table.replace(batch, notes, arranged)
@@ -165,7 +166,7 @@ def merge_newer(
     (rivals, _), (contested, fresh) = map(_overlap_splitter(stored, batch, keys), (stored, batch))
     winners = newer_rows(contested, rivals, keys, newest_by)
     winners = union_all(materialize(winners, "merge-winners", small_splits=True), fresh)
-    return _rewrite(table, table.parts_of(winners), winners, keys, notes)
+    return _rewrite(table, table.parts_of(winners), winners, keys, notes, arranged)
 
 
 def _overlap_splitter(
@@ -180,7 +181,7 @@ def _overlap_splitter(
     def undivided(df: DataFrame) -> tuple[DataFrame, DataFrame]:
         return df, df.limit(0)
 
-    if planned_bytes(stored) <= _WORTH_SPLITTING_BYTES:
+    if max(planned_bytes(stored), scanned_bytes(batch)) <= _WORTH_SPLITTING_BYTES:
         return undivided
     kinds = {name: "date" if kind == "timestamp_ntz" else kind for name, kind in stored.dtypes}
     group = [F.col(key).try_cast(kinds[key]) for key in keys if key in kinds]
@@ -203,12 +204,17 @@ def _rewrite(
     batch: DataFrame,
     keys: Sequence[str],
     notes: Mapping | None,
+    arranged: bool = False,
 ) -> StoredTable:
-    """Stored rows that the batch cannot replace are written by the task that reads them."""
+    """Stored or ``arranged`` rows without a rival are written by the task that reads them."""
     folders_first = list(dict.fromkeys([*table.folder_columns(), *keys]))
     stored = table.read_parts(parts)
-    contested, kept = _overlap_splitter(stored, batch, keys)(table.placed(stored))
-    merged = merge_upsert(contested, table.placed(batch), folders_first)
+    split = _overlap_splitter(stored, batch, keys)
+    (contested, kept), batch = split(table.placed(stored)), table.placed(batch)
+    if arranged:
+        batch, fresh = split(batch)
+        kept = union_all(kept, fresh)
+    merged = merge_upsert(contested, batch, folders_first)
     return table.replace_parts(union_all(merged, kept), notes, arranged=True)
 
 

@@ -150,6 +150,13 @@ class StoredTable:
             return placed.hint("rebalance", *folder)
         return placed.repartitionByRange(tasks, *folder, *self.cluster_by)
 
+    def gather_batch(self, groups: DataFrame) -> DataFrame:
+        """Partition folded rows so that, once unfolded, they are ``arranged`` for a merge.
+
+        A batch may be any share of the input that it is picked from, so its own size counts.
+        """
+        return self.placed(groups).hint("rebalance", *self.folder_columns())
+
     def replace(
         self, df: DataFrame, notes: Mapping | None = None, arranged: bool = False
     ) -> "StoredTable":

@@ -26,9 +26,9 @@ def _merge_readings(sources: Sources, lake: Lake, batch: DataFrame, notes: dict)
     """Merge those readings of a raw batch that are new or beat the stored one."""
     staged = models.STG_WEATHER_HOURLY.read(sources, weather_hourly=batch)
     table = lake.table(INT_WEATHER_HOURLY)
-    new_table = None if table.exists() else table
-    arrivals = models.int_weather_hourly(staged, sources.read("weather_codes"), replacing=new_table)
-    merge_newer(table, arrivals, models.READING_KEY, models.NEWEST_BY, notes, bool(new_table))
+    target = {"merging_into" if table.exists() else "replacing": table}
+    arrivals = models.int_weather_hourly(staged, sources.read("weather_codes"), **target)
+    merge_newer(table, arrivals, models.READING_KEY, models.NEWEST_BY, notes, arranged=True)
 
 
 def update_hourly(sources: Sources, lake: Lake, pace: Pace = Pace()) -> StreamingQuery:

@@ -80,18 +80,23 @@ def readings(staged: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
 
 def readings_by_day(
-    staged: DataFrame, carry: Sequence[str] = (), replacing: StoredTable | None = None
+    staged: DataFrame,
+    carry: Sequence[str] = (),
+    replacing: StoredTable | None = None,
+    merging_into: StoredTable | None = None,
 ) -> DataFrame:
     """The ``readings``, partitioned so that a summary per city and day has little to shuffle.
 
-    If they are ``replacing`` a table, they come arranged for its folders.
+    If they are ``replacing`` a table or ``merging_into`` one, they come arranged for its folders.
     """
 
     def dated(rows: DataFrame) -> DataFrame:
         return rows.withColumn("observed_date", F.to_date("observed_at"))
 
     def gather(days: DataFrame) -> DataFrame:
-        return replacing.gather(dated(days)) if replacing else days
+        if replacing:
+            return replacing.gather(dated(days))
+        return merging_into.gather_batch(dated(days)) if merging_into else days
 
     return dated(dedup_latest_by_day(_timed(staged, carry), ["city"], "observed_at", gather=gather))
 
@@ -113,9 +118,10 @@ def int_weather_hourly(
     codes: DataFrame,
     carry: Sequence[str] = (),
     replacing: StoredTable | None = None,
+    merging_into: StoredTable | None = None,
 ) -> DataFrame:
     """The ``readings_by_day``, with the description of their weather code."""
-    latest = readings_by_day(staged, carry, replacing)
+    latest = readings_by_day(staged, carry, replacing, merging_into)
     labelled = lookup_enrich(latest, codes, "weather_code", {"description": "weather_description"})
     return labelled.select(
         "city",
