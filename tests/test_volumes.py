@@ -295,3 +295,38 @@ def test_new_days_of_a_stream_reach_their_folders_as_whole_days(
     assert_holds_all_readings(lake, sources)
     table = lake.table(models.INT_WEATHER_HOURLY)
     assert len(table.read([day(DAYS)]).inputFiles()) == lake.buckets
+
+
+@pytest.fixture
+def one_partition_is_too_few(monkeypatch, settings):
+    monkeypatch.setattr(session, "PARTITION_BYTES", 8 << 10, raising=False)
+    settings(
+        {
+            "spark.sql.shuffle.partitions": "1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+
+
+def most_rows_in_a_task(spark, group: str) -> float:
+    """The shuffled rows that a task reads on average, in the stage where that is greatest."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    numbers = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    stages = map(context.statusStore().lastStageAttempt, numbers)
+    return max(stage.shuffleReadRecords() / max(stage.numTasks(), 1) for stage in stages)
+
+
+def assert_spreads_city_days(spark, work: Callable[[], object]):
+    before = spark.conf.getAll
+    assert 0 < most_rows_in_a_task(spark, in_job_group(spark, work)) < CITIES * DAYS / 2
+    assert spark.conf.getAll == before
+
+
+def test_a_full_refresh_takes_the_partitions_that_its_input_needs(
+    spark, sources, lake, one_partition_is_too_few
+):
+    window = incremental.LoadWindow(full_refresh=True)
+    assert_spreads_city_days(spark, lambda: weather.refresh_weather(sources, lake, window))
+    assert_holds_all_readings(lake, sources)

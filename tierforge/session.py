@@ -36,6 +36,8 @@ _LOCAL_SETTINGS = {
 
 # Compressed readings grow some thirtyfold as rows, so a task could not sort Spark's usual 128 MB.
 SPLIT_BYTES = 16 << 20
+# How much compressed input one shuffle partition stands for.
+PARTITION_BYTES = 4 << 20
 
 
 def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -85,15 +87,45 @@ def in_small_splits(spark: SparkSession, scan: Callable[[SparkSession], DataFram
     is_small = not rows.isStreaming and planned_bytes(rows) <= SPLIT_BYTES * cores
     if is_small or spark._jconf.filesMaxPartitionBytes() <= SPLIT_BYTES:
         return rows
-    opener = spark.newSession()
-    for key, value in spark.conf.getAll.items() - opener.conf.getAll.items():
-        # Spark refuses settings of the whole application here; a scan needs none of them.
-        with suppress(AnalysisException):
-            opener.conf.set(key, value)
-    opener.conf.set("spark.sql.files.maxPartitionBytes", SPLIT_BYTES)
+    opener = _copy_of(spark, {"spark.sql.files.maxPartitionBytes": SPLIT_BYTES})
     return in_session(spark, scan(opener))
 
 
+def in_small_partitions(df: DataFrame) -> DataFrame:
+    """``df``, to be run with a shuffle partition for every ``PARTITION_BYTES`` that it scans.
+
+    Adaptive execution never splits the partitions of a grouping or a window, so with a fixed number
+    each task's sort grows with the input until it spills. Repartitioning first would instead move
+    the rows before they are combined. A large ``df``, and what is derived from it, therefore
+    belongs to a copy of its session; ``in_session`` brings it back, as for a temporary view.
+    """
+    spark, joined_up_to = df.sparkSession, "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    needed = 0 if df.isStreaming else scanned_bytes(df) // PARTITION_BYTES
+    given = spark._jconf.numShufflePartitions()
+    if needed <= min(given, spark.sparkContext.defaultParallelism):
+        return df
+    size = spark._jvm.org.apache.spark.util.Utils.byteStringAsBytes(spark.conf.get(joined_up_to))
+    if needed <= given and size <= SPLIT_BYTES:
+        return df
+    settings = {
+        "spark.sql.shuffle.partitions": max(needed, given),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": max(needed, given),
+        joined_up_to: min(size, SPLIT_BYTES),
+    }
+    return in_session(_copy_of(spark, settings), df)
+
+
+def _copy_of(spark: SparkSession, settings: Mapping[str, int]) -> SparkSession:
+    copy = spark.newSession()
+    for key, value in spark.conf.getAll.items() - copy.conf.getAll.items():
+        # Spark refuses settings of the whole application here; a query needs none of them.
+        with suppress(AnalysisException):
+            copy.conf.set(key, value)
+    for key, value in settings.items():
+        copy.conf.set(key, value)
+    return copy
+
+
 def materialize(df: DataFrame, label: str, small_splits: bool = False) -> DataFrame:
     """Write ``df`` to the shared scratch folder and return it as read back.
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierforge.session import scanned_bytes
+from tierforge.session import in_small_partitions, scanned_bytes
 from tierforge.sources import files
 from tierforge.sources.days import day_of
 from tierforge.sources.raw import arrange, read_folders
@@ -226,7 +226,7 @@ class StoredTable:
         """Write ``df``, then point to what ``combine`` keeps of the old and the new folders."""
         version = current.version + 1
         load = f"{_load_name(version)}_{uuid.uuid4().hex[:8]}"
-        folder = self._folder_columns(current.buckets)
+        df, folder = in_small_partitions(df), self._folder_columns(current.buckets)
         if self.day_column and arranged:
             placed = df if BUCKET_COLUMN in df.columns else self._placed(df, current.buckets)
             df = placed.sortWithinPartitions(*folder, *self.cluster_by)
