@@ -330,3 +330,42 @@ def test_a_full_refresh_takes_the_partitions_that_its_input_needs(
     window = incremental.LoadWindow(full_refresh=True)
     assert_spreads_city_days(spark, lambda: weather.refresh_weather(sources, lake, window))
     assert_holds_all_readings(lake, sources)
+
+
+def test_a_restarted_window_does_not_move_the_days_that_it_replaces(
+    spark, sources, lake, no_table_is_small
+):
+    window = incremental.LoadWindow(day(1), day(DAYS))
+    weather.load_hourly(sources, lake)
+    assert shuffled_rows(spark, lambda: weather.load_hourly(sources, lake, window)) < 1.5 * READINGS
+    assert_holds_all_readings(lake, sources)
+
+
+@pytest.mark.parametrize("arranged", [False, True])
+def test_a_merge_drops_only_the_stored_times_that_the_batch_brings(
+    spark, lake, no_table_is_small, arranged
+):
+    hours = {
+        "whole": ([0, 23], [0, 1, 23]),
+        "part": ([0, 23], [0]),
+        "off the hour": ([1, 1.5], [1]),
+        "as many": ([2, 3], [3, 4]),
+        "untimed": ([None, 0], [0]),
+        None: ([None, 5], [None, 5]),
+    }
+    old, new = (
+        {
+            (city, None if hour is None else at(1, hour), day(1)): side
+            for city, sides in hours.items()
+            for hour in sides[side]
+        }
+        for side in (0, 1)
+    )
+
+    def rows(values: dict):
+        schema = "city string, observed_at timestamp_ntz, observed_date date, x int"
+        return frame(spark, schema, [(*key, value) for key, value in values.items()])
+
+    table = lake.table(models.INT_WEATHER_HOURLY).replace(rows(old))
+    incremental.merge_newer(table, rows(new), models.READING_KEY, ["x"], arranged=arranged)
+    assert tuples(table.read()) == tuples(rows(old | new))

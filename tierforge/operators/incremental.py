@@ -11,7 +11,13 @@ from tierforge.operators.cleaning import union_all
 from tierforge.operators.joins import broadcast_if_small, join_null_safe
 from tierforge.operators.series import repeated_times
 from tierforge.operators.summaries import duplicate_keys, summarize
-from tierforge.session import materialize, planned_bytes, run_together, scanned_bytes
+from tierforge.session import (
+    in_small_partitions,
+    materialize,
+    planned_bytes,
+    run_together,
+    scanned_bytes,
+)
 from tierforge.sources.days import ALL_DAYS, DayRange
 from tierforge.sources.tables import Part, StoredTable
 
@@ -163,39 +169,63 @@ def merge_newer(
         return table.replace(batch, notes, arranged)
     batch = materialize(batch, "merge-batch", small_splits=True)
     stored = table.read_parts(table.parts_of(batch))
-    (rivals, _), (contested, fresh) = map(_overlap_splitter(stored, batch, keys), (stored, batch))
+    (rivals, _), (contested, fresh) = map(_overlap(stored, batch, keys).split, (stored, batch))
     winners = newer_rows(contested, rivals, keys, newest_by)
     winners = union_all(materialize(winners, "merge-winners", small_splits=True), fresh)
     return _rewrite(table, table.parts_of(winners), winners, keys, notes, arranged)
 
 
-def _overlap_splitter(
-    stored: DataFrame, batch: DataFrame, keys: Sequence[str]
-) -> Callable[[DataFrame], tuple[DataFrame, DataFrame]]:
-    """A split of either side into the rows whose key the other may hold too, and the rest.
+@dataclass(frozen=True)
+class _Overlap:
+    """The ``hashes`` of the groups in which a batch and stored rows meet; None stands for all."""
 
-    Keys are compared as hashes, with times cut to the day, so the split needs no shuffle of rows.
-    If the shared hashes are too many to broadcast, all rows count as overlapping.
-    """
+    group: Sequence[Column] = ()
+    hashes: DataFrame | None = None
+
+    def split(self, df: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of either side that lie in those groups, and the rest. None is shuffled."""
+        if self.hashes is None:
+            return df, df.limit(0)
+        listed = F.xxhash64(*self.group) == F.col("_group")
+        hashes = F.broadcast(self.hashes)
+        return df.join(hashes, listed, "left_semi"), df.join(hashes, listed, "left_anti")
 
-    def undivided(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-        return df, df.limit(0)
 
+def _overlap(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> _Overlap:
+    """Where both sides may hold the same key.
+
+    Keys are compared as hashes, with times cut to the day. If the shared hashes are too many to
+    broadcast, all rows count as overlapping.
+    """
     if max(planned_bytes(stored), scanned_bytes(batch)) <= _WORTH_SPLITTING_BYTES:
-        return undivided
+        return _Overlap()
     kinds = {name: "date" if kind == "timestamp_ntz" else kind for name, kind in stored.dtypes}
     group = [F.col(key).try_cast(kinds[key]) for key in keys if key in kinds]
     hashed = F.xxhash64(*group)
     old, new = (side.select(hashed.alias("_group")).distinct() for side in (stored, batch))
-    shared = materialize(old.join(new, "_group"), "shared-groups")
-    if planned_bytes(shared) > _BROADCAST_GROUP_BYTES:
-        return undivided
+    shared = materialize(in_small_partitions(old.join(new, "_group")), "shared-groups")
+    return _Overlap() if planned_bytes(shared) > _BROADCAST_GROUP_BYTES else _Overlap(group, shared)
 
-    def split(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-        apart = df.join(F.broadcast(shared), hashed == F.col("_group"), "left_anti")
-        return in_groups(df, shared, group), apart
 
-    return split
+def _with_survivors(
+    overlap: _Overlap, stored: DataFrame, batch: DataFrame, keys: Sequence[str]
+) -> _Overlap:
+    """The ``overlap`` without the days whose every stored key is in the batch too.
+
+    That is told from the exact keys, with one bit mask for the times equally far past the hour.
+    """
+    kinds = dict(set(stored.dtypes) & set(batch.dtypes))
+    if overlap.hashes is None or set(keys) - set(kinds) or kinds[keys[-1]] != "timestamp_ntz":
+        return overlap
+    old, new = (overlap.split(side.select(*keys))[0] for side in (stored, batch))
+    hour = F.coalesce(F.hour(keys[-1]), F.lit(0))
+    bit = F.call_function("shiftleft", F.lit(1), hour)
+    both = union_all(old.withColumn("_old", bit), new.withColumn("_new", bit))
+    folded = both.withColumn(keys[-1], F.col(keys[-1]) - F.make_dt_interval(hours=hour))
+    masks = summarize(folded, keys, {name: F.bit_or(name) for name in ("_old", "_new")})
+    surviving = masks.where("(_old & ~coalesce(_new, 0)) != 0")
+    hashes = surviving.select(F.xxhash64(*overlap.group).alias("_group")).distinct()
+    return _Overlap(overlap.group, materialize(in_small_partitions(hashes), "surviving-groups"))
 
 
 def _rewrite(
@@ -206,13 +236,18 @@ def _rewrite(
     notes: Mapping | None,
     arranged: bool = False,
 ) -> StoredTable:
-    """Stored or ``arranged`` rows without a rival are written by the task that reads them."""
+    """Stored or ``arranged`` rows without a rival are written by the task that reads them.
+
+    A stored day that the batch replaces whole is no rival: it is left out where it is read.
+    """
     folders_first = list(dict.fromkeys([*table.folder_columns(), *keys]))
     stored = table.read_parts(parts)
-    split = _overlap_splitter(stored, batch, keys)
-    (contested, kept), batch = split(table.placed(stored)), table.placed(batch)
+    overlap = _overlap(stored, batch, keys)
+    mixed = _with_survivors(overlap, stored, batch, keys)
+    stored, batch = table.placed(stored), table.placed(batch)
+    (contested, _), (_, kept) = mixed.split(stored), overlap.split(stored)
     if arranged:
-        batch, fresh = split(batch)
+        batch, fresh = mixed.split(batch)
         kept = union_all(kept, fresh)
     merged = merge_upsert(contested, batch, folders_first)
     return table.replace_parts(union_all(merged, kept), notes, arranged=True)
