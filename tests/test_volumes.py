@@ -369,3 +369,12 @@ def test_a_merge_drops_only_the_stored_times_that_the_batch_brings(
     table = lake.table(models.INT_WEATHER_HOURLY).replace(rows(old))
     incremental.merge_newer(table, rows(new), models.READING_KEY, ["x"], arranged=arranged)
     assert tuples(table.read()) == tuples(rows(old | new))
+
+
+def test_a_scheduled_day_reaches_its_folders_as_whole_days(spark, sources, lake, no_table_is_small):
+    table = weather.load_hourly(seeing(sources, f"dt < '{day(DAYS)}'"), lake)
+    window = incremental.LoadWindow(day(DAYS))
+    moved = shuffled_rows(spark, lambda: weather.load_hourly(sources, lake, window))
+    assert moved < READINGS / DAYS / 3
+    assert_holds_all_readings(lake, sources)
+    assert len(table.read([day(DAYS)]).inputFiles()) == lake.buckets

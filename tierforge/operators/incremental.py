@@ -86,12 +86,17 @@ def merge_upsert(existing: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
 
 
 def merge_into(
-    table: StoredTable, batch: DataFrame, keys: Sequence[str], notes: Mapping | None = None
+    table: StoredTable,
+    batch: DataFrame,
+    keys: Sequence[str],
+    notes: Mapping | None = None,
+    arranged: bool = False,
 ) -> StoredTable:
     """Upsert ``batch`` into a table stored by day, rewriting only the parts that it touches.
 
     The batch always wins, whatever the age of its rows. The key must determine the part. A batch
     with repeated keys is refused before the table is written to. Merging it again changes no row.
+    Of a batch that comes ``arranged``, only the rows that meet stored ones are shuffled.
     """
     # Stored once, so that the rows that are checked are the rows that are merged.
     batch = materialize(batch, "merge-batch", small_splits=True)
@@ -101,8 +106,8 @@ def merge_into(
     if repeated:
         raise RepeatedKeysError(f"The batch repeats {repeated} values of ({', '.join(keys)})")
     if not table.exists():
-        return table.replace(batch, notes)
-    return _rewrite(table, parts, batch, keys, notes)
+        return table.replace(batch, notes, arranged)
+    return _rewrite(table, parts, batch, keys, notes, arranged)
 
 
 def _repeated_keys(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -234,7 +239,7 @@ def _rewrite(
     batch: DataFrame,
     keys: Sequence[str],
     notes: Mapping | None,
-    arranged: bool = False,
+    arranged: bool,
 ) -> StoredTable:
     """Stored or ``arranged`` rows without a rival are written by the task that reads them.
 
@@ -265,9 +270,9 @@ def incremental_load(
 
     A first run or a full refresh replaces the table. Any other run builds from the window's days
     alone and merges the result on ``keys``. Either stores ``notes`` with the rows.
-    ``arranged`` says that the rows for a replacement need no shuffle into their folders.
+    ``arranged`` says that the built rows need no shuffle into their folders.
     """
     rows = build(window.days(table))
     if window.rebuilds(table):
         return table.replace(rows, notes, arranged)
-    return merge_into(table, rows, keys, notes)
+    return merge_into(table, rows, keys, notes, arranged)

@@ -53,16 +53,17 @@ def load_codes(sources: Sources, lake: Lake) -> Tables:
 def load_hourly(sources: Sources, lake: Lake, window: LoadWindow = LoadWindow()) -> StoredTable:
     """Merge the readings filed under the window's ``dt`` days into the hourly table."""
     table = lake.table(models.INT_WEATHER_HOURLY)
-    replaced = table if window.rebuilds(table) else None
+    rebuilds = window.rebuilds(table)
+    target = {"replacing" if rebuilds else "merging_into": table}
 
     def build(days: DayRange) -> DataFrame:
         filed = sources.read("weather_hourly", days)
         staged = models.STG_WEATHER_HOURLY.read(sources, weather_hourly=filed)
-        return models.int_weather_hourly(staged, sources.read("weather_codes"), replacing=replaced)
+        return models.int_weather_hourly(staged, sources.read("weather_codes"), **target)
 
-    if window.repair and not replaced:
+    if window.repair and not rebuilds:
         return repair_hourly(sources, lake, window.days(table))
-    return incremental_load(table, build, models.READING_KEY, window, arranged=bool(replaced))
+    return incremental_load(table, build, models.READING_KEY, window, arranged=True)
 
 
 def repair_hourly(sources: Sources, lake: Lake, days: DayRange = ALL_DAYS) -> StoredTable:
