@@ -378,3 +378,13 @@ def test_a_scheduled_day_reaches_its_folders_as_whole_days(spark, sources, lake,
     assert moved < READINGS / DAYS / 3
     assert_holds_all_readings(lake, sources)
     assert len(table.read([day(DAYS)]).inputFiles()) == lake.buckets
+
+
+def test_fault_counts_take_the_partitions_that_a_batch_needs(
+    spark, sources, lake, one_partition_is_too_few
+):
+    stream = monitors.count_faults(sources, lake)
+    stream.awaitTermination()
+    assert 0 < most_rows_in_a_task(spark, stream.runId) < CITIES * DAYS / 2
+    counts = lake.table(monitors.FAULTS_PER_HOUR).read()
+    assert tuples(counts, "row_count") == [(CITIES * 24,)] * DAYS
