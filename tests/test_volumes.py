@@ -388,3 +388,10 @@ def test_fault_counts_take_the_partitions_that_a_batch_needs(
     assert 0 < most_rows_in_a_task(spark, stream.runId) < CITIES * DAYS / 2
     counts = lake.table(monitors.FAULTS_PER_HOUR).read()
     assert tuples(counts, "row_count") == [(CITIES * 24,)] * DAYS
+
+
+def test_a_backfill_plan_takes_the_partitions_that_its_input_needs(
+    spark, sources, one_partition_is_too_few
+):
+    group = in_job_group(spark, queries.weather_backfill_plan(spark, sources).collect)
+    assert 0 < most_rows_in_a_task(spark, group) < READINGS / 8

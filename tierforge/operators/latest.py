@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierforge.functions.dates import HOURS_PER_DAY
+from tierforge.session import in_small_partitions
 
 
 def _ranking(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> list[str]:
@@ -23,6 +24,7 @@ def latest_per_key(
     This is a maximum over structs, not a window. Each task sends on one row per key, however hot
     the key is, and a caller that reads only the keys pays for nothing but a distinct.
     """
+    df = in_small_partitions(df)
     winners = df.groupBy(*keys).agg(
         F.max(F.struct(*_ranking(df, keys, order_by))).alias("_winner"),
         *(aggregate.alias(name) for name, aggregate in aggregates.items()),
