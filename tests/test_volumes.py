@@ -395,3 +395,7 @@ def test_a_backfill_plan_takes_the_partitions_that_its_input_needs(
 ):
     group = in_job_group(spark, queries.weather_backfill_plan(spark, sources).collect)
     assert 0 < most_rows_in_a_task(spark, group) < READINGS / 8
+
+
+def test_no_task_summarizes_all_city_days(spark, sources, one_partition_is_too_few):
+    assert_spreads_city_days(spark, queries.fct_weather_daily(spark, sources).collect)

@@ -57,7 +57,7 @@ def dedup_latest_by_day(
     then hold a list per column, which shuffles far fewer bytes than the single rows would.
     """
     moment, hour, winners = F.col(time_column), F.col("_hour"), F.col("_winners")
-    ranking = _ranking(df, [*keys, time_column], [version_column])
+    df, ranking = in_small_partitions(df), _ranking(df, [*keys, time_column], [version_column])
     folded = df.withColumn("_hour", F.coalesce(F.hour(moment), F.lit(0))).withColumns(
         {time_column: moment - F.make_dt_interval(hours=hour), "_row": F.struct(*ranking)}
     )
