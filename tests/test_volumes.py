@@ -399,3 +399,7 @@ def test_a_backfill_plan_takes_the_partitions_that_its_input_needs(
 
 def test_no_task_summarizes_all_city_days(spark, sources, one_partition_is_too_few):
     assert_spreads_city_days(spark, queries.fct_weather_daily(spark, sources).collect)
+
+
+def test_no_task_counts_the_values_of_all_city_days(spark, sources, one_partition_is_too_few):
+    assert_spreads_city_days(spark, queries.weather_measure_coverage(spark, sources).collect)
