@@ -407,3 +407,7 @@ def test_no_task_counts_the_values_of_all_city_days(spark, sources, one_partitio
 
 def test_no_task_orders_the_whole_report(spark, sources, one_partition_is_too_few):
     assert_spreads_city_days(spark, queries.weather_report(spark, sources).collect)
+
+
+def test_no_task_numbers_the_spells_of_all_cities(spark, sources, one_partition_is_too_few):
+    assert_spreads_city_days(spark, queries.weather_spells(spark, sources).collect)
