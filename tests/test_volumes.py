@@ -411,3 +411,10 @@ def test_no_task_orders_the_whole_report(spark, sources, one_partition_is_too_fe
 
 def test_no_task_numbers_the_spells_of_all_cities(spark, sources, one_partition_is_too_few):
     assert_spreads_city_days(spark, queries.weather_spells(spark, sources).collect)
+
+
+def test_no_task_builds_all_city_days_for_the_dictionary(spark, sources, one_partition_is_too_few):
+    def describe():
+        return builds.lake_data_dictionary(spark, sources, "spread_described_").collect()
+
+    assert_spreads_city_days(spark, describe)
