@@ -418,3 +418,11 @@ def test_no_task_builds_all_city_days_for_the_dictionary(spark, sources, one_par
         return builds.lake_data_dictionary(spark, sources, "spread_described_").collect()
 
     assert_spreads_city_days(spark, describe)
+
+
+def test_no_task_audits_all_city_days(spark, sources, lake, one_partition_is_too_few):
+    def audit():
+        assert StoredLake(lake, day(1), day(DAYS)).audit().succeeded
+
+    weather.refresh_weather(sources, lake)
+    assert_spreads_city_days(spark, audit)

@@ -19,7 +19,7 @@ from tierforge.operators.cleaning import union_all
 from tierforge.plans import countries, weather
 from tierforge.plans.layers import new_run_id
 from tierforge.quality.checks import ERROR, Check
-from tierforge.session import run_together
+from tierforge.session import in_small_partitions, run_together
 from tierforge.sources import Lake
 from tierforge.sources.lake import OPERATIONS
 from tierforge.weather import checks as weather_checks
@@ -93,7 +93,7 @@ class StoredLake:
 
         def record(check: Check) -> DataFrame:
             rows, path = self._violations(check), f"{folder}/{check.name}"
-            rows.write.parquet(path)
+            in_small_partitions(rows).write.parquet(path)
             return _listed(spark.read.schema(rows.schema).parquet(path), check.name, check.severity)
 
         built = {name for name, spec in _SPECS.items() if self.lake.table(spec).exists()}
