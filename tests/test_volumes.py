@@ -426,3 +426,11 @@ def test_no_task_audits_all_city_days(spark, sources, lake, one_partition_is_too
 
     weather.refresh_weather(sources, lake)
     assert_spreads_city_days(spark, audit)
+
+
+def test_no_task_builds_all_city_days_for_publishing(spark, sources, one_partition_is_too_few):
+    def publish():
+        published = builds.publish_layers(spark, sources, "spread_published_")
+        assert dict(tuples(published, "table_name", "row_count"))["int_weather_hourly"] == READINGS
+
+    assert_spreads_city_days(spark, publish)
