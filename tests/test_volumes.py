@@ -434,3 +434,12 @@ def test_no_task_builds_all_city_days_for_publishing(spark, sources, one_partiti
         assert dict(tuples(published, "table_name", "row_count"))["int_weather_hourly"] == READINGS
 
     assert_spreads_city_days(spark, publish)
+
+
+def test_no_task_checks_or_merges_all_city_days_of_a_backfill(
+    spark, sources, lake, no_table_is_small, one_partition_is_too_few
+):
+    weather.load_hourly(seeing(sources, f"dt != '{day(3)}'"), lake)
+    window = incremental.LoadWindow(day(1), day(DAYS))
+    assert_spreads_city_days(spark, lambda: weather.load_hourly(sources, lake, window))
+    assert_holds_all_readings(lake, sources)

@@ -100,9 +100,8 @@ def merge_into(
     """
     # Stored once, so that the rows that are checked are the rows that are merged.
     batch = materialize(batch, "merge-batch", small_splits=True)
-    repeated, parts = run_together(
-        table.spark, _repeated_keys(batch, keys).count, lambda: table.parts_of(batch)
-    )
+    repeats = _repeated_keys(in_small_partitions(batch), keys)
+    repeated, parts = run_together(table.spark, repeats.count, lambda: table.parts_of(batch))
     if repeated:
         raise RepeatedKeysError(f"The batch repeats {repeated} values of ({', '.join(keys)})")
     if not table.exists():
