@@ -443,3 +443,13 @@ def test_no_task_checks_or_merges_all_city_days_of_a_backfill(
     window = incremental.LoadWindow(day(1), day(DAYS))
     assert_spreads_city_days(spark, lambda: weather.load_hourly(sources, lake, window))
     assert_holds_all_readings(lake, sources)
+
+
+def task_metrics(spark, group: str) -> list:
+    """What each task of a job group read, held and wrote."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    numbers = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    stages = (context.statusStore().taskList(number, 0, 10_000) for number in numbers)
+    return [tasks.apply(n).taskMetrics().get() for tasks in stages for n in range(tasks.size())]

@@ -112,7 +112,12 @@ def in_small_partitions(df: DataFrame) -> DataFrame:
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": max(needed, given),
         joined_up_to: min(size, SPLIT_BYTES),
     }
-    return in_session(_copy_of(spark, settings), df)
+    return with_settings(df, settings)
+
+
+def with_settings(df: DataFrame, settings: Mapping[str, int]) -> DataFrame:
+    """``df``, to be run in a copy of its session that has these settings."""
+    return in_session(_copy_of(df.sparkSession, settings), df)
 
 
 def _copy_of(spark: SparkSession, settings: Mapping[str, int]) -> SparkSession:
