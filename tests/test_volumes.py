@@ -453,3 +453,43 @@ def task_metrics(spark, group: str) -> list:
     numbers = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
     stages = (context.statusStore().taskList(number, 0, 10_000) for number in numbers)
     return [tasks.apply(n).taskMetrics().get() for tasks in stages for n in range(tasks.size())]
+
+
+@pytest.fixture
+def one_row_group(sources, tmp_path, monkeypatch, a_file_is_a_split):
+    """The readings and their cities, the former as a row group that is too large for a task."""
+    monkeypatch.setattr(session, "TASK_ROWS", READINGS // 6, raising=False)
+    path, cities = str(tmp_path / "compacted"), [location(str(city)) for city in range(CITIES)]
+    sources.read("weather_hourly").coalesce(1).write.parquet(path)
+    listed = sources_of(sources.spark, weather_locations=cities).read("weather_locations")
+    return sources.using(weather_hourly=path, weather_locations=listed)
+
+
+def groups_per_scanning_task(spark, work: Callable[[], object], rows_read: int) -> list[int]:
+    """The groups that are made by each of the tasks that read a row group of this many rows."""
+    tasks = task_metrics(spark, in_job_group(spark, work))
+    scans = (task for task in tasks if task.inputMetrics().recordsRead() >= rows_read)
+    return [task.shuffleWriteMetrics().recordsWritten() for task in scans]
+
+
+def assert_shares_the_row_group(spark, work: Callable[[], object]):
+    assert 1 < max(groups_per_scanning_task(spark, work, READINGS)) < CITIES * DAYS / 3
+
+
+def test_no_task_sorts_a_whole_row_group_to_count_values(spark, one_row_group):
+    coverage = queries.weather_measure_coverage(spark, one_row_group)
+    assert_shares_the_row_group(spark, coverage.collect)
+    assert tuples(coverage, "readings", "missing") == [(CITIES * 24, 0)] * DAYS * 5
+
+
+def test_shares_hold_each_row_once_and_keep_keys_together(
+    spark, tmp_path, monkeypatch, a_file_is_a_split
+):
+    monkeypatch.setattr(session, "TASK_ROWS", 1000)
+    path, number = str(tmp_path / "rows"), F.col("id") % 4000
+    columns = F.nullif(number % 50, F.lit(0)).alias("key"), F.xxhash64(number).alias("value")
+    spark.range(0, 5000, 1, 1).select(*columns).write.parquet(path)
+    shared = session.in_small_shares(spark.read.parquet(path), "key")
+    assert tuples(shared) == tuples(spark.read.parquet(path))
+    places = set(tuples(shared.select("key", F.spark_partition_id().alias("task"))))
+    assert (len(places), len({task for _, task in places})) == (50, 5)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierforge.functions.dates import HOURS_PER_DAY
-from tierforge.session import in_small_partitions
+from tierforge.session import in_small_partitions, in_small_shares
 
 
 def _ranking(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> list[str]:
@@ -61,6 +61,7 @@ def dedup_latest_by_day(
     folded = df.withColumn("_hour", F.coalesce(F.hour(moment), F.lit(0))).withColumns(
         {time_column: moment - F.make_dt_interval(hours=hour), "_row": F.struct(*ranking)}
     )
+    folded = in_small_shares(folded, *keys, time_column)
     per_hour = (F.max(F.when(hour == number, F.col("_row"))) for number in range(HOURS_PER_DAY))
     days = folded.groupBy(*keys, time_column).agg(F.array(*per_hour).alias("_winners"))
     taken = F.transform(winners, lambda winner, number: F.when(winner.isNotNull(), number))

@@ -1,5 +1,6 @@
 """Spark sessions, and the shared folder in which jobs keep intermediate results."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
@@ -9,6 +10,7 @@ from contextlib import suppress
 from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Results depend on none of these. Adaptive execution is what splits hot join keys and hot days.
 _SETTINGS = {
@@ -38,6 +40,8 @@ _LOCAL_SETTINGS = {
 SPLIT_BYTES = 16 << 20
 # How much compressed input one shuffle partition stands for.
 PARTITION_BYTES = 4 << 20
+# How many rows a scanning task may sort: about as many readings as a full split holds.
+TASK_ROWS = 3_000_000
 
 
 def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -91,6 +95,24 @@ def in_small_splits(spark: SparkSession, scan: Callable[[SparkSession], DataFram
     return in_session(spark, scan(opener))
 
 
+def in_small_shares(df: DataFrame, *keys: str) -> DataFrame:
+    """The scan ``df``, with about ``TASK_ROWS`` rows per task at most, however its files are cut.
+
+    A split is never smaller than a Parquet row group, which may hold twenty million readings. So
+    the rows of a large scan's splits are counted at once. If one has too many, several tasks read
+    each split and keep a share of its ``keys`` each. Nothing is shuffled, and a key's rows stay
+    together. A ``df`` made of several tables is left alone, as counting it would repeat its joins.
+    """
+    if df.isStreaming or _tables(df).size() > 1 or scanned_bytes(df) <= SPLIT_BYTES:
+        return df
+    (largest,) = df.select().groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()
+    if (count := math.ceil((largest or 0) / TASK_ROWS)) <= 1:
+        return df
+    # With this hint, every pair of a split and a share is a task of its own.
+    shares = df.sparkSession.range(0, count, 1, count).toDF("_share").hint("shuffle_replicate_nl")
+    return df.join(shares, F.pmod(F.xxhash64(*keys), count) == F.col("_share")).drop("_share")
+
+
 def in_small_partitions(df: DataFrame) -> DataFrame:
     """``df``, to be run with a shuffle partition for every ``PARTITION_BYTES`` that it scans.
 
@@ -167,9 +189,13 @@ def planned_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _tables(df: DataFrame):
+    return df._jdf.queryExecution().optimizedPlan().collectLeaves()
+
+
 def scanned_bytes(df: DataFrame) -> int:
     """The size of the tables that ``df`` is made from, as far as Spark knows it."""
-    tables = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    tables = _tables(df)
     sizes = (int(tables.apply(number).stats().sizeInBytes()) for number in range(tables.size()))
     return sum(size for size in sizes if size < df.sparkSession._jconf.defaultSizeInBytes())
 
