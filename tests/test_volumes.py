@@ -493,3 +493,22 @@ def test_shares_hold_each_row_once_and_keep_keys_together(
     assert tuples(shared) == tuples(spark.read.parquet(path))
     places = set(tuples(shared.select("key", F.spark_partition_id().alias("task"))))
     assert (len(places), len({task for _, task in places})) == (50, 5)
+
+
+def test_no_task_sorts_a_whole_row_group_of_readings_for_the_report(spark, sources, one_row_group):
+    report = queries.weather_report(spark, one_row_group)
+    assert_shares_the_row_group(spark, report.collect)
+    small_files = one_row_group.using(weather_hourly=sources.location("weather_hourly"))
+    assert report.collect() == queries.weather_report(spark, small_files).collect()
+
+
+def test_no_task_sorts_a_whole_row_group_of_locations_for_the_report(
+    spark, one_row_group, tmp_path
+):
+    path, listings = str(tmp_path / "locations"), 2 * READINGS
+    others = one_row_group.read("weather_locations").limit(1).drop("city")
+    cities = spark.range(listings).select(F.col("id").cast("string").alias("city"))
+    cities.crossJoin(others).coalesce(1).write.parquet(path)
+    report = queries.weather_report(spark, one_row_group.using(weather_locations=path))
+    assert 1 < max(groups_per_scanning_task(spark, report.collect, listings)) < listings / 6
+    assert len(report.collect()) == CITIES * DAYS

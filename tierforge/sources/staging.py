@@ -5,6 +5,7 @@ from string import Formatter
 
 from pyspark.sql import DataFrame
 
+from tierforge.session import in_small_shares
 from tierforge.sources.catalog import publish_view
 from tierforge.sources.raw import Sources
 
@@ -18,16 +19,22 @@ class StagingModel:
 
     With ``newest_only``, it stands for the table's newest snapshot. Staging is SQL because a
     catalog stores views as text: one definition serves the builds and the published views.
+
+    A query that sorts its raw rows in order to group them names the keys in ``grouped_by``, so
+    that a large row group can be shared among tasks.
     """
 
     name: str
     sql: str
     newest_only: bool = False
+    grouped_by: tuple[str, ...] = ()
 
     def read(self, sources: Sources, **given: DataFrame) -> DataFrame:
         """The model's rows. A raw table that is ``given`` is used as it is, without scoping."""
         read = sources.read_newest if self.newest_only else sources.read
         others = {name: read(name) for name in self._inputs() - given.keys()}
+        if self.grouped_by:
+            others = {name: in_small_shares(df, *self.grouped_by) for name, df in others.items()}
         return sources.spark.sql(self.sql, **given, **others)
 
     def publish(self, sources: Sources) -> DataFrame:

@@ -67,6 +67,7 @@ STG_LOCATIONS = StagingModel(
     FROM (SELECT city, max(struct(dt, ingested_at, state, region, latitude, longitude)) AS newest
           FROM {weather_locations} GROUP BY city)
     """,
+    grouped_by=("city",),
 )
 
 
