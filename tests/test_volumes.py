@@ -512,3 +512,11 @@ def test_no_task_sorts_a_whole_row_group_of_locations_for_the_report(
     report = queries.weather_report(spark, one_row_group.using(weather_locations=path))
     assert 1 < max(groups_per_scanning_task(spark, report.collect, listings)) < listings / 6
     assert len(report.collect()) == CITIES * DAYS
+
+
+def test_no_task_sorts_a_whole_split_of_a_catalog_table_for_spells(spark, sources, one_row_group):
+    name = f"readings_{uuid.uuid4().hex}"
+    spark.catalog.createTable(name, one_row_group.location("weather_hourly"))
+    spells = queries.weather_spells(spark, sources.using(weather_hourly=f"table:{name}"))
+    assert_shares_the_row_group(spark, spells.collect)
+    assert tuples(spells) == tuples(queries.weather_spells(spark, sources))
