@@ -520,3 +520,12 @@ def test_no_task_sorts_a_whole_split_of_a_catalog_table_for_spells(spark, source
     spells = queries.weather_spells(spark, sources.using(weather_hourly=f"table:{name}"))
     assert_shares_the_row_group(spark, spells.collect)
     assert tuples(spells) == tuples(queries.weather_spells(spark, sources))
+
+
+def test_no_task_sorts_a_whole_row_group_for_the_dictionary(spark, one_row_group, tmp_path):
+    def describe():
+        stored = Sources(spark, one_row_group.root, {"weather_hourly": str(tmp_path / "compacted")})
+        columns = builds.lake_data_dictionary(spark, stored, "shared_described_")
+        assert dict(tuples(columns, "table_name", "row_count"))["int_weather_hourly"] == READINGS
+
+    assert_shares_the_row_group(spark, describe)
