@@ -529,3 +529,12 @@ def test_no_task_sorts_a_whole_row_group_for_the_dictionary(spark, one_row_group
         assert dict(tuples(columns, "table_name", "row_count"))["int_weather_hourly"] == READINGS
 
     assert_shares_the_row_group(spark, describe)
+
+
+def test_no_task_sorts_a_whole_row_group_for_publishing(spark, one_row_group, tmp_path):
+    def publish():
+        stored = Sources(spark, one_row_group.root, {"weather_hourly": str(tmp_path / "compacted")})
+        published = builds.publish_layers(spark, stored, "shared_published_")
+        assert dict(tuples(published, "table_name", "row_count"))["int_weather_hourly"] == READINGS
+
+    assert_shares_the_row_group(spark, publish)
