@@ -9,19 +9,23 @@ from pyspark.sql import functions as F
 
 from tests.datasets import at, day, frame, location, reading, sources_of, tuples, write_inputs
 from tierforge import session
+from tierforge.countries.models import STG_WORLD_BANK_INDICATORS
 from tierforge.functions.dates import utc_timestamp
 from tierforge.learning.queries import weather_feed_fault_model
 from tierforge.operators import incremental
 from tierforge.operators.latest import dedup_latest, dedup_latest_by_day
 from tierforge.plans import StoredLake, repair, weather
 from tierforge.plans import queries as builds
+from tierforge.plans.publish import Published, data_dictionary
 from tierforge.sources import Sources
+from tierforge.sources.catalog import LayerCatalog
 from tierforge.streaming import Pace, monitors
 from tierforge.streaming import weather as streams
 from tierforge.weather import models, queries
 
 CITIES, DAYS = 30, 6
 READINGS = CITIES * DAYS * 24
+COUNTRIES, YEARS = 600, 20
 
 
 @pytest.fixture
@@ -538,3 +542,47 @@ def test_no_task_sorts_a_whole_row_group_for_publishing(spark, one_row_group, tm
         assert dict(tuples(published, "table_name", "row_count"))["int_weather_hourly"] == READINGS
 
     assert_shares_the_row_group(spark, publish)
+
+
+@pytest.fixture
+def many_countries(spark, tmp_path, settings, a_file_is_a_split, one_partition_is_too_few):
+    """Made-up indicators in sixteen files, of more countries than can be broadcast."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    sources, number = Sources(spark, write_inputs(tmp_path / "inputs")), F.col("id")
+    code = (number % COUNTRIES).cast("string")
+    year = 2000 + F.floor(number / COUNTRIES)
+    tables = {
+        "world_bank_countries": spark.range(COUNTRIES).withColumns(
+            {"iso3": code, "is_aggregate": F.lit(False)}
+        ),
+        "world_bank_indicators": spark.range(0, COUNTRIES * YEARS, 1, 16).withColumns(
+            {"country_iso3": code, "year": year, "value": F.hash(number) / 7}
+        ),
+    }
+    for name, rows in tables.items():
+        filed = rows.withColumn("dt", F.lit(str(day(1)))).to(sources.read(name).schema)
+        filed.write.parquet(str(tmp_path / name))
+    return sources.using(**{name: str(tmp_path / name) for name in tables})
+
+
+@pytest.mark.parametrize("query", [builds.lake_data_dictionary, builds.publish_layers])
+def test_no_task_sorts_a_fixed_share_of_the_published_indicators(spark, many_countries, query):
+    def publish():
+        published = query(spark, many_countries, f"many_{query.__name__}_")
+        counts = dict(tuples(published, "table_name", "row_count"))
+        assert counts["stg_world_bank_indicators"] == COUNTRIES * YEARS
+        assert counts["fct_country_indicators_yearly"] == COUNTRIES * YEARS
+
+    before = spark.conf.getAll
+    tasks = task_metrics(spark, in_job_group(spark, publish))
+    assert max(task.shuffleReadMetrics().recordsRead() for task in tasks) < COUNTRIES * YEARS / 2
+    assert spark.conf.getAll == before
+
+
+def test_the_dictionary_reads_a_large_view_in_small_splits(spark, many_countries, lake):
+    query = STG_WORLD_BANK_INDICATORS.view_sql(many_countries)
+    name = LayerCatalog(lake, "split_").publish_query(query, "silver", "indicators")
+    columns = data_dictionary(spark, [Published("split_silver", "indicators", "view", name)])
+    assert max(groups_per_scanning_task(spark, columns.collect, 1)) < COUNTRIES * YEARS / 8
+    nulls = dict(tuples(columns, "column_name", "null_count"))
+    assert (nulls["value"], nulls["obs_status"]) == (0, COUNTRIES * YEARS)

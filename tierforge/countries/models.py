@@ -15,7 +15,7 @@ from tierforge.operators.cleaning import classify, keep_valid_rows, standardize
 from tierforge.operators.joins import join_dimension
 from tierforge.operators.reconcile import apply_crosswalk, reconcile_sources, resolve_attributes
 from tierforge.operators.summaries import summarize
-from tierforge.session import materialize
+from tierforge.session import in_small_partitions, materialize
 from tierforge.sources.lake import GOLD, SILVER, TableSpec
 from tierforge.sources.staging import StagingModel
 
@@ -171,7 +171,7 @@ def fct_country_indicators_yearly(
     )
     wide = panel.pivot_by_catalog(indicators, cell, "indicator_id", "value", catalog.ids_by_column)
     # Stored, so that the long table is read once although both the grid and its cells need it.
-    wide = materialize(wide, "indicator-cells")
+    wide = materialize(in_small_partitions(wide), "indicator-cells")
     grid = panel.build_grid(members, panel.distinct_periods(wide, "year"))
     yearly = panel.densify(grid, wide, cell).select(
         "country_key",

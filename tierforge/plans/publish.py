@@ -10,6 +10,7 @@ from tierforge.operators.cleaning import union_all
 from tierforge.plans import countries, weather
 from tierforge.plans.descriptions import DESCRIPTIONS
 from tierforge.plans.domains import DOMAINS
+from tierforge.session import in_small_partitions, in_small_splits
 from tierforge.sources import Lake, Sources
 from tierforge.sources.catalog import LayerCatalog
 from tierforge.sources.lake import SILVER
@@ -50,10 +51,17 @@ def publish_lake(
     return entries
 
 
+def _read(spark: SparkSession, entry: Published) -> DataFrame:
+    """The rows under an entry's name. A view may sort what it scans, so its splits are small."""
+    if entry.kind == "view":
+        return in_small_splits(spark, lambda session: session.table(entry.identifier))
+    return spark.table(entry.identifier)
+
+
 def published_row_counts(spark: SparkSession, entries: list[Published]) -> DataFrame:
     """Each entry with the number of rows that a query by its name finds."""
     counts = (
-        spark.table(entry.identifier).select(
+        _read(spark, entry).select(
             F.lit(entry.schema_name).alias("schema_name"),
             F.lit(entry.table_name).alias("table_name"),
             F.lit(entry.kind).alias("kind"),
@@ -61,7 +69,7 @@ def published_row_counts(spark: SparkSession, entries: list[Published]) -> DataF
         )
         for entry in entries
     )
-    return union_all(*counts)
+    return in_small_partitions(union_all(*counts))
 
 
 def data_dictionary(spark: SparkSession, entries: list[Published]) -> DataFrame:
@@ -83,11 +91,11 @@ def data_dictionary(spark: SparkSession, entries: list[Published]) -> DataFrame:
             for column in spark.catalog.listColumns(entry.identifier)
             if column.name != BUCKET_COLUMN
         ]
-        counted = spark.table(entry.identifier).agg(F.array(columns).alias("columns"))
+        counted = _read(spark, entry).agg(F.array(columns).alias("columns"))
         return counted.select(
             F.lit(entry.schema_name).alias("schema_name"),
             F.lit(entry.table_name).alias("table_name"),
             F.inline("columns"),
         )
 
-    return union_all(*map(describe, entries))
+    return in_small_partitions(union_all(*map(describe, entries)))
